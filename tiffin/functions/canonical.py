@@ -1,0 +1,89 @@
+"""Canonical JSON text, in which equal documents are equal byte for byte.
+
+This is the only per-row Python in the loads. Spark's own ``to_json(parse_json(...))`` respells
+numbers and sorts keys by UTF-16 unit, and it is no faster than this Arrow-batched helper.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import sys
+from datetime import datetime
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tiffin.functions.times import CLOCK_PATTERN, DAY_PATTERN, FRACTION_PATTERN, ZONE_PATTERN
+
+# Tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_TIME = re.compile(f"{DAY_PATTERN}[ T]{CLOCK_PATTERN}{FRACTION_PATTERN}{ZONE_PATTERN}", re.ASCII)
+_STRING_OR_NAN = re.compile(r'("(?:[^"\\]++|\\.)*+")|NaN')
+_PLACEHOLDER = float("nan")
+
+
+def _unwrap(members: dict) -> object:
+    if len(members) != 1:
+        return members
+    [(key, value)] = members.items()
+    if key == "$oid" and isinstance(value, str):
+        return value
+    if key == "$date" and isinstance(value, str) and _TIME.fullmatch(value):
+        try:
+            return datetime.fromisoformat(value[:19]).isoformat(" ")
+        except ValueError:
+            pass
+    return members
+
+
+def _fraction(spelling: str) -> float | bytes:
+    """A float if Python would print it the same way, and otherwise the spelling itself."""
+    number = float(spelling)
+    return number if repr(number) == spelling else spelling.encode()
+
+
+def _integer(spelling: str) -> int | bytes:
+    return int(spelling) if len(spelling) < 20 and spelling != "-0" else spelling.encode()
+
+
+class Canonicalizer:
+    """Rewrites well-formed JSON: wrappers replaced, keys sorted, numbers spelled as they came."""
+
+    def __init__(self) -> None:
+        self._spellings: list[str] = []
+        self._decode = json.JSONDecoder(
+            object_hook=_unwrap, parse_float=_fraction, parse_int=_integer
+        ).decode
+        self._encode = json.JSONEncoder(
+            sort_keys=True, ensure_ascii=False, check_circular=False, default=self._hold_place
+        ).encode
+
+    def _hold_place(self, spelling: bytes) -> float:
+        """Stand NaN, which no JSON text holds, in for a number until the text is written."""
+        self._spellings.append(spelling.decode())
+        return _PLACEHOLDER
+
+    def __call__(self, document: str) -> bytes:
+        self._spellings.clear()
+        text = self._encode(self._decode(document))
+        if self._spellings:
+            spellings = iter(self._spellings)
+            text = _STRING_OR_NAN.sub(lambda token: token[1] or next(spellings), text)
+        # Half of a surrogate pair has no UTF-8 form, so it stays escaped.
+        return text.encode(errors="backslashreplace")
+
+
+def _rewrite(documents: pa.Array) -> pa.Array:
+    canonical = Canonicalizer()
+    texts = [None if text is None else canonical(text) for text in documents.to_pylist()]
+    return pa.array(texts, pa.string())
+
+
+def canonical_json(document: Column | str) -> Column:
+    """The canonical text of a column of well-formed documents."""
+    return F.arrow_udf(_rewrite, StringType())(document)

@@ -1,0 +1,27 @@
+"""The ``{"$oid": ...}`` and ``{"$date": ...}`` wrappers of document exports."""
+
+from __future__ import annotations
+
+import re
+
+from tiffin.functions.times import CLOCK_PATTERN, DAY_PATTERN, FRACTION_PATTERN, ZONE_PATTERN
+
+_STRING = r'("(?:[^"\\]++|\\.)*+")'
+_TIME = rf'"({DAY_PATTERN})[ T]({CLOCK_PATTERN})({FRACTION_PATTERN}){ZONE_PATTERN}"'
+
+
+def _wrapper(key: str, value: str) -> str:
+    """A pattern for an object whose only key is ``key``, any letter of which may be escaped."""
+    spelled = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return rf'\{{(?:\s*+"{spelled}"\s*+:\s*+{value}\s*+,?)++\}}'
+
+
+def unwrap(document: str, keep_fraction: bool = False) -> str:
+    """Well-formed JSON text with each wrapper replaced by the string it stands for.
+
+    Times become ``yyyy-MM-dd HH:mm:ss``. A wrapper quoted inside a string is left alone,
+    because its quotes are escaped there.
+    """
+    time = '"$1 $2$3"' if keep_fraction else '"$1 $2"'
+    plain_ids = f"regexp_replace({document}, r'{_wrapper('$oid', _STRING)}', '$1')"
+    return f"regexp_replace({plain_ids}, r'{_wrapper('$date', _TIME)}', '{time}')"

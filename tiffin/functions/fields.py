@@ -1,0 +1,48 @@
+"""Typed fields of a JSON payload that has been parsed into a variant.
+
+Each reader takes the variant and a dotted path. A field that is absent, JSON null or unreadable
+as the type is null, and never spoils another field.
+"""
+
+from __future__ import annotations
+
+from tiffin.functions.times import read_time
+
+MONEY = "decimal(19,5)"
+
+_DECIMAL_PATTERN = r"^[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\z"
+_INTEGER_PATTERN = r"^[-+]?\d++\z"
+
+
+def _get(payload: str, path: str, sql_type: str) -> str:
+    return f"try_variant_get({payload}, '$.{path}', '{sql_type}')"
+
+
+def text(payload: str, path: str) -> str:
+    """A string with its escapes decoded; any other value reads as its JSON text."""
+    return _get(payload, path, "string")
+
+
+def money(payload: str, path: str) -> str:
+    """A bare or quoted decimal number, rounded half away from zero to five places."""
+    return f"try_cast(regexp_extract({text(payload, path)}, r'{_DECIMAL_PATTERN}', 0) as {MONEY})"
+
+
+def integer(payload: str, path: str, sql_type: str = "int") -> str:
+    """Bare or quoted digits with an optional sign. ``2.0`` is not an integer."""
+    kind = f"schema_of_variant({_get(payload, path, 'variant')})"
+    digits = f"regexp_extract({text(payload, path)}, r'{_INTEGER_PATTERN}', 0)"
+    return (
+        f"case {kind} when 'BIGINT' then {_get(payload, path, sql_type)} "
+        f"when 'STRING' then try_cast({digits} as {sql_type}) end"
+    )
+
+
+def time(payload: str, path: str) -> str:
+    """A time written as text, with its fraction and without its offset."""
+    return read_time(text(payload, path))
+
+
+def elements(payload: str, path: str) -> str:
+    """The elements of an array, each a variant; null for anything but an array."""
+    return _get(payload, path, "array<variant>")

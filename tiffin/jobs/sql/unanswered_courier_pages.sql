@@ -1,0 +1,4 @@
+select poll_id, page_offset, count(*) as attempts
+from counted_pages
+group by all
+having count(records) = 0
