@@ -17,7 +17,7 @@ from tiffin.operators.parsing import well_formed
 from tiffin.plans import pages
 from tiffin.plans.staging import LOOKBACK
 from tiffin.reports import feeds
-from tiffin.runtime.session import side_by_side
+from tiffin.runtime.session import together
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
 
@@ -58,9 +58,9 @@ def scan_courier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unanswered_courier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages of the courier list that no attempt delivered, whose couriers a poll missed."""
-    return pages.unanswered_offsets(Sources.in_folder(spark, data_dir)["courier_pages"])
+def courier_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each poll of the courier list how many answers failed, and whether it is complete."""
+    return feeds.poll_health(Sources.in_folder(spark, data_dir)["courier_pages"])
 
 
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +92,11 @@ def orders_backlog_drain(
     together, so they are staged in one write, however many there are.
     """
     versions = Sources.in_folder(spark, data_dir)["order_docs"]
-    steps = (
+    _, log = together(
+        spark,
         lambda: load_documents(new_warehouse(spark), STG_ORDERS, versions),
         lambda: feeds.batch_log(versions, HISTORY_START, cap),
     )
-    _, log = side_by_side(spark, lambda step: step(), steps)
     return log
 
 

@@ -7,20 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import (
-    DM_COURIER_LEDGER,
-    DM_COURIER_LEDGER_PER_ORDER,
-    DM_DELIVERIES,
-    DM_ORDERS,
-    DM_SETTLEMENT_REPORT,
-    FCT_PRODUCT_SALES,
-    MART_TABLES,
-    ORDER_TOTALS,
-)
+from tiffin.catalog import DM_DELIVERIES, DM_ORDERS, FCT_PRODUCT_SALES, MART_TABLES, ORDER_TOTALS
 from tiffin.loads.run import Run
-from tiffin.plans import marts
-from tiffin.plans.marts import STANDARD_TERMS, Terms
-from tiffin.plans.views import RECIPES
+from tiffin.plans.marts import MARTS, STANDARD_TERMS, Mart, Terms, order_totals
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
@@ -28,12 +17,6 @@ from tiffin.storage.warehouse import Warehouse
 
 RUN_TIME = Cursor("run_ts", "last_loaded_ts")
 
-PERIODS = {
-    DM_SETTLEMENT_REPORT: marts.SETTLEMENT_PERIOD,
-    DM_COURIER_LEDGER: marts.LEDGER_PERIOD,
-    DM_COURIER_LEDGER_PER_ORDER: marts.LEDGER_PERIOD,
-}
-
 
 def load_order_totals(warehouse: Warehouse) -> None:
     """Sum the facts anew for each order whose row, facts or delivery changed."""
@@ -50,7 +33,7 @@ def load_order_totals(warehouse: Warehouse) -> None:
         )
         linked = run.keys(touched.pick(order_versions, "order_key").selectExpr("delivery_id"))
         run.commit(
-            marts.order_totals(
+            order_totals(
                 warehouse.read(FCT_PRODUCT_SALES, touched),
                 warehouse.read(DM_ORDERS, touched),
                 warehouse.read(DM_DELIVERIES, linked),
@@ -65,7 +48,7 @@ def publish(warehouse: Warehouse, mart: Table, rows: DataFrame, run_time: dateti
 
 def refresh(
     warehouse: Warehouse,
-    mart: Table,
+    mart: Mart,
     payees: DataFrame,
     run_time: datetime,
     terms: Terms = STANDARD_TERMS,
@@ -75,24 +58,23 @@ def refresh(
 
     A period is restated whole if an order joined it, left it or changed in it, or if its payee
     was renamed. A period without orders, or one that now breaks a rule, loses its row. After a
-    change of terms, or a compaction that forgot where orders were before, all periods are.
+    change of terms, or a compaction that forgot where orders were before, all are restated.
     """
-    build = RECIPES[mart].build
-    with Run(warehouse, mart) as run:
+    key, stored = list(mart.table.key), warehouse.read(mart.table)
+    with Run(warehouse, mart.table) as run:
         seen = run.follow(totals)
         history_intact = any(batch.number <= seen for batch in warehouse.batches(totals))
         if history_intact and run.settings.get("terms") == repr(terms):
-            versions = warehouse.history(totals).selectExpr("order_key", *PERIODS[mart])
+            versions = warehouse.history(totals).selectExpr("order_key", *mart.period)
             changed = run.keys(warehouse.history(totals, seen).selectExpr("order_key"))
-            entered_or_left = changed.pick(versions, "order_key").selectExpr(*mart.key).dropna()
-            renamed = _renamed(warehouse.read(mart), payees).selectExpr(*mart.key)
+            entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
+            renamed = _renamed(stored, payees).selectExpr(*key)
             periods = run.scratch.keep(entered_or_left.union(renamed).distinct())
-            members = run.keys(versions.join(periods, list(mart.key), "semi").select("order_key"))
-            rows = build(warehouse.read(totals, members), payees, terms)
-            rows = rows.join(periods, list(mart.key), "semi")
+            members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
+            rows = mart.build(warehouse.read(totals, members), payees, terms)
+            rows = rows.join(periods, key, "left_semi")
         else:
-            periods = warehouse.read(mart)
-            rows = build(warehouse.read(totals), payees, terms)
+            periods, rows = stored, mart.build(warehouse.read(totals), payees, terms)
         run.settings["terms"] = repr(terms)
         _store(run, rows, periods, run_time)
 
@@ -118,11 +100,10 @@ def load_marts(
 ) -> None:
     """Bring marts up to date with the detail layer."""
 
-    def refresh_mart(mart: Table) -> None:
-        _, payees = RECIPES[mart].inputs
-        refresh(warehouse, mart, warehouse.read(payees), run_time, terms)
+    def refresh_mart(mart: Mart) -> None:
+        refresh(warehouse, mart, warehouse.read(mart.payees), run_time, terms)
 
-    chosen = [mart for mart in PERIODS if mart in tables]
+    chosen = [mart for mart in MARTS if mart.table in tables]
     if chosen:
         load_order_totals(warehouse)
         side_by_side(warehouse.spark, refresh_mart, chosen)

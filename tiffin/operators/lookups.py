@@ -63,7 +63,7 @@ class KeySet:
         union = reduce(DataFrame.union, keys).toDF("key")
         self._keys = scratch.keep(union.where("key is not null").distinct())
         self._low, self._high, self._bytes = self._keys.selectExpr(
-            "min(key)", "max(key)", f"sum(octet_length(cast(key as string)) + {_BYTES_PER_ENTRY})"
+            "string(min(key))", "string(max(key))", f"sum(octet_length(key) + {_BYTES_PER_ENTRY})"
         ).first()
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
@@ -71,7 +71,7 @@ class KeySet:
         if self._bytes is None:
             return rows.limit(0)
         key_type = self._keys.schema["key"].dataType
-        low, high = (F.lit(str(bound)).cast(key_type) for bound in (self._low, self._high))
+        low, high = (F.lit(bound).cast(key_type) for bound in (self._low, self._high))
         keys = self._keys.toDF(column)
         if self._bytes <= BROADCAST_BYTES:
             keys = F.broadcast(keys)

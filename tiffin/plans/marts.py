@@ -6,17 +6,25 @@ rounded once, last, half away from zero. Results carry a verdict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import CENTS
+from tiffin.catalog import (
+    CENTS,
+    DM_COURIER_LEDGER,
+    DM_COURIER_LEDGER_PER_ORDER,
+    DM_COURIERS,
+    DM_RESTAURANTS,
+    DM_SETTLEMENT_REPORT,
+)
 from tiffin.operators.groups import summarize
 from tiffin.operators.rules import Rule, check
 from tiffin.plans.detail import IS_CLOSED
+from tiffin.storage.table import Table
 
 
 class Tier(NamedTuple):
@@ -192,3 +200,21 @@ def _ledger(
         )
     )
     return check(priced, rules)
+
+
+@dataclass(frozen=True)
+class Mart:
+    """A mart's table, the dimension of its payees, an order's row in it, and its plan."""
+
+    table: Table
+    payees: Table
+    period: tuple[str, ...]
+    build: Callable[[DataFrame, DataFrame, Terms], DataFrame]
+
+
+SETTLEMENT = Mart(DM_SETTLEMENT_REPORT, DM_RESTAURANTS, SETTLEMENT_PERIOD, settlement_report)
+LEDGER = Mart(DM_COURIER_LEDGER, DM_COURIERS, LEDGER_PERIOD, courier_ledger)
+LEDGER_PER_ORDER = Mart(
+    DM_COURIER_LEDGER_PER_ORDER, DM_COURIERS, LEDGER_PERIOD, courier_ledger_per_order
+)
+MARTS = (SETTLEMENT, LEDGER, LEDGER_PER_ORDER)

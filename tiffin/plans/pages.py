@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import splittable
 from tiffin.operators.parsing import ARRAY, well_formed, with_payload
 from tiffin.operators.versions import latest_per_key
 
-_EMPTY_ARRAY = r"^[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
+IS_EMPTY = r"body rlike r'^[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z'"
 
 
 def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFrame:
@@ -17,12 +17,8 @@ def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFr
 
     If ``pages`` may hold only a part of a poll, ends are looked for in ``whole_polls``.
     """
-    ends = (
-        (pages if whole_polls is None else whole_polls)
-        .where(f"body rlike r'{_EMPTY_ARRAY}'")
-        .groupBy("poll_id")
-        .agg(F.expr("min(page_offset) as end_offset"))
-    )
+    empty_pages = (pages if whole_polls is None else whole_polls).where(IS_EMPTY)
+    ends = summarize(empty_pages, ["poll_id"], "min(page_offset) as end_offset")
     return (
         pages.join(splittable(ends), "poll_id", "left")
         .where("end_offset is null or page_offset < end_offset")
@@ -48,12 +44,16 @@ def scan(pages: DataFrame) -> DataFrame:
     return elements(latest_per_key(usable, ["poll_id", "page_offset"], ["page_id"]))
 
 
-def unanswered_offsets(pages: DataFrame) -> DataFrame:
-    """The offsets before a poll's end for which none of the ``attempts`` gave an array."""
-    answers = before_end(pages.selectExpr("*", f"{well_formed('body', ARRAY)} as usable"), pages)
-    return (
-        answers.groupBy("poll_id", "page_offset")
-        .agg(F.expr("any(usable) as answered"), F.expr("count(*) as attempts"))
-        .where("not answered")
-        .drop("answered")
+def offsets(pages: DataFrame) -> DataFrame:
+    """Each offset before its poll's end, with its ``attempts`` and how many were ``usable``."""
+    return summarize(
+        before_end(pages.selectExpr("*", f"{well_formed('body', ARRAY)} as is_array"), pages),
+        ["poll_id", "page_offset"],
+        "count(*) as attempts",
+        "count_if(is_array) as usable",
     )
+
+
+def unanswered_offsets(pages: DataFrame) -> DataFrame:
+    """The offsets for which no attempt gave an array, and whose records a poll therefore missed."""
+    return offsets(pages).where("usable = 0").drop("usable")

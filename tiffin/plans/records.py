@@ -13,6 +13,7 @@ from tiffin.operators.parsing import with_payload
 from tiffin.operators.versions import latest_per_key
 
 LINE_KEY = ("order_key", "product_id")
+DELIVERY_VERSION = ("update_ts", "record_no")
 PAYMENT_VERSION = ("event_ts", "event_id", "position")
 
 ORDER_FIELDS = (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions import fields
 from tiffin.functions.canonical import canonical_json
+from tiffin.functions.extended_json import unwrap
 from tiffin.functions.times import read_time, seconds_between
 from tiffin.operators.parsing import ARRAY, well_formed
 from tiffin.operators.rules import Rule, check, with_rejects
@@ -18,6 +19,8 @@ from tiffin.plans.pages import elements
 DOCUMENT_VERSION = ("update_ts", "document")
 FEED_VERSION = ("fetched_ts", "record_no")
 
+IS_USABLE = f"(object_id is not null and {well_formed('document')})"
+
 # How far back each poll of the courier service reaches, to catch late and edited deliveries.
 LOOKBACK = timedelta(days=7)
 
@@ -32,13 +35,17 @@ RANK_RULES = (
 
 def newest_documents(versions: DataFrame) -> DataFrame:
     """Each object's newest well-formed document."""
-    return latest_per_key(versions.where(well_formed("document")), ["object_id"], DOCUMENT_VERSION)
+    return latest_per_key(versions.where(IS_USABLE), ["object_id"], DOCUMENT_VERSION)
 
 
 def malformed_documents(versions: DataFrame) -> DataFrame:
     """The damaged documents, with their text unchanged as ``object_value``."""
-    damaged = versions.where(f"not {well_formed('document')}")
-    return damaged.withColumnRenamed("document", "object_value")
+    return versions.where(f"not {IS_USABLE}").withColumnRenamed("document", "object_value")
+
+
+def with_plain_text(documents: DataFrame) -> DataFrame:
+    """Add an ``object_value`` whose fields read like the staged one's, but with unsorted keys."""
+    return documents.selectExpr("*", f"{unwrap('document')} as object_value")
 
 
 def with_canonical_text(documents: DataFrame) -> DataFrame:

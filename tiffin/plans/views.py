@@ -13,14 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.catalog import (
-    DM_COURIER_LEDGER,
-    DM_COURIER_LEDGER_PER_ORDER,
     DM_COURIERS,
     DM_DELIVERIES,
     DM_ORDERS,
     DM_PRODUCTS,
     DM_RESTAURANTS,
-    DM_SETTLEMENT_REPORT,
     DM_TIMESTAMPS,
     DM_USERS,
     FCT_PRODUCT_SALES,
@@ -36,7 +33,6 @@ from tiffin.catalog import (
     STG_RESTAURANTS,
     STG_USERS,
 )
-from tiffin.functions.extended_json import unwrap
 from tiffin.operators.batches import past
 from tiffin.operators.rules import loadable
 from tiffin.plans import detail, marts, pages, records, staging
@@ -67,9 +63,7 @@ RECIPES = {
     ),
     FCT_PRODUCT_SALES: Recipe(detail.sales, (STG_ORDERS, STG_BONUS_EVENTS, DM_ORDERS, DM_PRODUCTS)),
     ORDER_TOTALS: Recipe(marts.order_totals, (FCT_PRODUCT_SALES, DM_ORDERS, DM_DELIVERIES)),
-    DM_SETTLEMENT_REPORT: Recipe(marts.settlement_report, (ORDER_TOTALS, DM_RESTAURANTS)),
-    DM_COURIER_LEDGER: Recipe(marts.courier_ledger, (ORDER_TOTALS, DM_COURIERS)),
-    DM_COURIER_LEDGER_PER_ORDER: Recipe(marts.courier_ledger_per_order, (ORDER_TOTALS, DM_COURIERS)),
+    **{mart.table: Recipe(mart.build, (ORDER_TOTALS, mart.payees)) for mart in marts.MARTS},
 }
 
 
@@ -188,6 +182,5 @@ class Preview(View):
 
 
 def _plain_documents(versions: DataFrame) -> DataFrame:
-    """Envelopes whose fields read like the staged ones, without the cost of sorting their keys."""
     newest = staging.newest_documents(past(versions, "update_ts", HISTORY_START))
-    return newest.selectExpr("object_id", "update_ts", f"{unwrap('document')} as object_value")
+    return staging.with_plain_text(newest)

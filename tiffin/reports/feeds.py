@@ -12,6 +12,7 @@ from tiffin.loads.staging import DOCUMENT_CURSOR, OUTBOX_CURSOR, RANK_CURSOR, RA
 from tiffin.operators.batches import Position, number_batches, past
 from tiffin.operators.groups import summarize
 from tiffin.operators.ordered import with_prior_max
+from tiffin.plans import pages
 from tiffin.plans.staging import FEED_VERSION, LOOKBACK, in_lookback
 from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
@@ -72,6 +73,25 @@ def batch_log(versions: DataFrame, cursor: Position, cap: int) -> DataFrame:
     )
 
 
+def poll_health(answers: DataFrame) -> DataFrame:
+    """Per poll: its pages, failed answers and lost pages, and whether it saw the whole list."""
+    polls = summarize(
+        answers,
+        ["poll_id"],
+        "min(fetched_ts) as fetched_ts",
+        f"count_if({pages.IS_EMPTY}) > 0 as ended",
+    )
+    counts = summarize(
+        pages.offsets(answers),
+        ["poll_id"],
+        "count(*) as pages",
+        "sum(attempts - usable) as failed_answers",
+        "count_if(usable = 0) as lost_pages",
+    )
+    health = polls.join(counts, "poll_id", "left").fillna(0, counts.columns[1:])
+    return health.selectExpr("* except (ended)", "ended and lost_pages = 0 as is_complete")
+
+
 def late_events(outbox: DataFrame) -> DataFrame:
     """Events written after one with a later time. A consumer with a time cursor would skip them."""
     events = outbox.where("event_ts is not null").selectExpr("id", "event_type", "event_ts")

@@ -52,3 +52,8 @@ def side_by_side(
     with ThreadPoolExecutor(len(items)) as pool:
         calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [call.result() for call in calls]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run different steps ``side_by_side``."""
+    return side_by_side(spark, lambda step: step(), steps)

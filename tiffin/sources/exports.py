@@ -52,3 +52,17 @@ def import_orders(spark: SparkSession, export: str, table: str, rejects: str) ->
     orders = typed_orders(lines)
     orders.write.parquet(table)
     return spark.read.schema(orders.schema).parquet(table)
+
+
+def order_summaries(orders: DataFrame) -> DataFrame:
+    """Imported orders with their items reduced to a count and a sum of readable quantities."""
+    return orders.selectExpr(
+        "order_key",
+        "update_ts",
+        "order_ts",
+        "order_status as final_status",
+        "restaurant_id",
+        "user_id",
+        "nvl(array_size(items), 0) as item_count",
+        "nvl(aggregate(items.quantity, 0L, (total, n) -> total + nvl(n, 0)), 0) as quantity_sum",
+    )
