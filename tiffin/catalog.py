@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from tiffin.functions.fields import MONEY
+from tiffin.functions.numbers import CENTS, MONEY
+from tiffin.functions.times import TIME
 from tiffin.storage.table import Link, Table
 
 # Documents and bonus events count from this moment on, exclusive.
@@ -19,9 +20,6 @@ ID_START = -1
 # The end of validity of a row that is still current.
 OPEN_END = datetime(2099, 12, 31)
 
-TIME = "timestamp_ntz"
-CENTS = "decimal(14,2)"
-
 _ENVELOPE = {"object_id": "string", "object_value": "string", "update_ts": TIME}
 
 STG_USERS = Table("stg", "stg_users", _ENVELOPE, ("object_id",))

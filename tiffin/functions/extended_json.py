@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from tiffin.functions.times import CLOCK_PATTERN, DAY_PATTERN, FRACTION_PATTERN, ZONE_PATTERN
 
-_STRING = r'("(?:[^"\\]++|\\.)*+")'
+_STRING = r'("[^"\\]*(?:\\.[^"\\]*)*+")'
 _TIME = rf'"({DAY_PATTERN})[ T]({CLOCK_PATTERN})({FRACTION_PATTERN}){ZONE_PATTERN}"'
 
 
-def _wrapper(key: str, value: str) -> str:
-    """A pattern for an object whose only key is ``key``, any letter of which may be escaped."""
-    spelled = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
-    return rf'\{{(?:\s*+"{spelled}"\s*+:\s*+{value}\s*+,?)++\}}'
+def _usual_spelling(key: str, value: str) -> str:
+    return rf'\{{"{re.escape(key)}": ?{value}\}}'
+
+
+def _any_spelling(key: str, value: str) -> str:
+    """Allows white space anywhere, a repeated key, and escapes for any letter of the key."""
+    letters = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return rf'\{{(?:\s*"{letters}"\s*:\s*{value}\s*,?)++\}}'
 
 
 def unwrap(document: str, keep_fraction: bool = False) -> str:
     """Well-formed JSON text with each wrapper replaced by the string it stands for.
 
     Times become ``yyyy-MM-dd HH:mm:ss``. A wrapper quoted inside a string is left alone,
-    because its quotes are escaped there.
+    because its quotes are escaped there. The general patterns take twice as long, so they run
+    only on text in which the usual ones may have left a wrapper.
     """
     time = '"$1 $2$3"' if keep_fraction else '"$1 $2"'
-    plain_ids = f"regexp_replace({document}, r'{_wrapper('$oid', _STRING)}', '$1')"
-    return f"regexp_replace({plain_ids}, r'{_wrapper('$date', _TIME)}', '{time}')"
+
+    def replaced(text: str, pattern: Callable[[str, str], str]) -> str:
+        plain_ids = f"regexp_replace({text}, r'{pattern('$oid', _STRING)}', '$1')"
+        return f"regexp_replace({plain_ids}, r'{pattern('$date', _TIME)}', '{time}')"
+
+    unusual = r"""contains(text, '"$') or contains(text, r'\u00')"""
+    finished = f"if({unusual}, {replaced('text', _any_spelling)}, text)"
+    return f"transform(array({replaced(document, _usual_spelling)}), text -> {finished})[0]"

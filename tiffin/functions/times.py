@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+TIME = "timestamp_ntz"
+
 # The parts of a time as the sources write it.
 DAY_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK_PATTERN = r"\d\d:\d\d:\d\d"
@@ -23,7 +25,7 @@ def literal(value: datetime | date | int) -> str:
 def read_time(text: str) -> str:
     """Text as a time, null unless it names a real one. An offset is dropped, not applied."""
     pattern = rf"^({DAY_PATTERN}[ T]{CLOCK_PATTERN}{FRACTION_PATTERN}){ZONE_PATTERN}\z"
-    return f"try_cast(regexp_extract({text}, r'{pattern}', 1) as timestamp_ntz)"
+    return f"try_cast(regexp_extract({text}, r'{pattern}', 1) as {TIME})"
 
 
 def time_of_day(time: str) -> str:

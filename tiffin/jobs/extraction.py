@@ -6,15 +6,15 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.catalog import CENTS, HISTORY_START, STG_ORDERS, TIME
-from tiffin.functions import fields
+from tiffin.catalog import HISTORY_START, STG_ORDERS
 from tiffin.functions.canonical import canonical_json
-from tiffin.functions.times import literal
+from tiffin.functions.numbers import CENTS
+from tiffin.functions.times import TIME, literal
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.staging import load_documents
 from tiffin.operators.batches import batch_end, past, up_to
 from tiffin.operators.parsing import well_formed
-from tiffin.plans import pages
+from tiffin.plans import pages, records
 from tiffin.plans.staging import LOOKBACK
 from tiffin.reports import feeds
 from tiffin.runtime.session import together
@@ -49,12 +49,8 @@ def scan_courier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the records of each poll of the courier list, and store which offsets went unanswered."""
     answers = Sources.in_folder(spark, data_dir)["courier_pages"]
     new_warehouse(spark).upsert(UNANSWERED_OFFSETS, pages.unanswered_offsets(answers))
-    return pages.scan(answers).selectExpr(
-        "poll_id",
-        "page_offset",
-        "position",
-        f"{fields.text('record', '_id')} as courier_id",
-        f"{fields.text('record', 'name')} as courier_name",
+    return pages.scan(answers, records.COURIER).selectExpr(
+        "poll_id", "page_offset", "position", "record._id as courier_id", "record.name as courier_name"
     )
 
 

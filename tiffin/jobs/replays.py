@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
-from tiffin.catalog import CENTS, HISTORY_START, TIME
-from tiffin.functions import fields
-from tiffin.functions.times import literal
+from tiffin.catalog import HISTORY_START
+from tiffin.functions.numbers import CENTS
+from tiffin.functions.times import TIME, literal
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.custom import CustomLoad
 from tiffin.loads.detail import DELIVERIES_CURSOR, ORDERS_CURSOR, load_timestamps
@@ -118,12 +118,13 @@ def timestamps_two_cursor_load(
 
 def promo_codes(staged_orders: DataFrame) -> DataFrame:
     """The staged orders that used a promotion code, a field that no built-in load reads."""
+    fields = "struct<final_status string, promo struct<code string>>"
     return (
-        with_payload(staged_orders, "object_value")
+        with_payload(staged_orders, "object_value", fields)
         .selectExpr(
             "object_id as order_key",
-            f"{fields.text('payload', 'promo.code')} as promo_code",
-            f"{fields.text('payload', 'final_status')} as order_status",
+            "payload.promo.code as promo_code",
+            "payload.final_status as order_status",
             "update_ts as first_update_ts",
         )
         .where("promo_code is not null")
@@ -159,7 +160,7 @@ def upsert_listed_columns(
     actions = summarize(
         warehouse.history(table),
         table.key,
-        "if(max(batch) = 1, 'kept', if(min(batch) = 1, 'updated', 'inserted')) as action",
+        "if(max(batch_no) = 1, 'kept', if(min(batch_no) = 1, 'updated', 'inserted')) as action",
     )
     return warehouse.read(table).join(actions, list(table.key))
 

@@ -46,7 +46,7 @@ def stg_ranks_incremental(spark: SparkSession, data_dir: str, batch_limit: int =
     warehouse = new_warehouse(spark)
     drain_ranks(warehouse, Sources.in_folder(spark, data_dir)["bonus_ranks"], batch_limit)
     # Each run writes one batch, and no rank is read twice.
-    return warehouse.history(catalog.STG_RANKS).withColumnRenamed("batch", "run_no")
+    return warehouse.history(catalog.STG_RANKS).withColumnRenamed("batch_no", "run_no")
 
 
 def stg_bonus_users(spark: SparkSession, data_dir: str) -> DataFrame:

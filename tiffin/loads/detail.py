@@ -31,6 +31,7 @@ from tiffin.catalog import (
     STG_USERS,
 )
 from tiffin.loads.run import Run
+from tiffin.operators.lookups import ALL_KEYS, SomeKeys
 from tiffin.operators.rules import broke
 from tiffin.plans import detail, records
 from tiffin.runtime.session import side_by_side
@@ -76,25 +77,31 @@ def load_timestamps(warehouse: Warehouse, since: datetime | None = None) -> None
     """
     orders_cursor = replace(ORDERS_CURSOR, start=since)
     with Run(warehouse, DM_TIMESTAMPS) as run:
-        staged = warehouse.read_past(STG_ORDERS, "update_ts", run.position(orders_cursor))
-        # Only finished orders move the cursor, so it can be placed only after parsing.
-        finished = run.scratch.keep(detail.order_times(records.orders(staged)))
-        orders = run.take(finished, orders_cursor)
+        seen = run.follow(STG_ORDERS)
         deliveries = run.take_stored(STG_DELIVERIES, replace(DELIVERIES_CURSOR, start=since))
-        if not run.idle:
-            run.commit(detail.timestamps(orders, records.deliveries(deliveries)))
+        if run.idle:
+            return
+        # Only finished orders move their cursor, so it can be placed only after parsing.
+        staged = warehouse.read_past(STG_ORDERS, "update_ts", run.position(orders_cursor), seen)
+        finished = run.scratch.keep(detail.order_times(records.order_headers(staged)))
+        orders = run.take(finished, orders_cursor)
+        run.commit(detail.timestamps(orders, records.deliveries(deliveries)))
 
 
 def load_deliveries(warehouse: Warehouse) -> None:
     """Upsert the valid ones of the new deliveries, and of those whose courier has arrived."""
-    with Run(warehouse, DM_DELIVERIES) as run:
-        changed = run.take_stored(STG_DELIVERIES, STAGED_CURSOR)
-        ready = run.ready_rows()
-        if run.idle:
-            return
-        touched = run.keys(changed.selectExpr("object_id"), ready.selectExpr("delivery_id"))
-        staged = records.deliveries(warehouse.read(STG_DELIVERIES, touched))
-        run.commit(detail.deliveries(staged, warehouse.read(DM_COURIERS)))
+    run = Run(warehouse, DM_DELIVERIES)
+    changed = run.take_stored(STG_DELIVERIES, STAGED_CURSOR)
+    run.follow_parents()
+    if run.idle:
+        return
+    deliveries = records.deliveries(changed)
+    if run.incremental:
+        # A pending delivery keeps its whole record as evidence, so staging is not read again.
+        restaged = changed.selectExpr("object_id as delivery_id")
+        ready = run.ready_rows().join(restaged, "delivery_id", "left_anti")
+        deliveries = deliveries.unionByName(ready.drop("failed_rules"))
+    run.commit(detail.deliveries(deliveries, warehouse.read(DM_COURIERS)))
 
 
 def load_products(warehouse: Warehouse) -> None:
@@ -104,15 +111,15 @@ def load_products(warehouse: Warehouse) -> None:
     the other menus read, since one of them may list that product too.
     """
     with Run(warehouse, DM_PRODUCTS) as run:
-        changed = records.restaurants(run.take_stored(STG_RESTAURANTS, STAGED_CURSOR))
+        changed = run.take_stored(STG_RESTAURANTS, STAGED_CURSOR)
         if run.idle:
             return
-        products = detail.products(changed)
-        if not run.first:
+        products = detail.products(records.restaurants(changed))
+        if run.incremental:
             products = run.scratch.keep(products)
-            owners = run.keys(changed.selectExpr("restaurant_id"))
-            owned = owners.pick(warehouse.read(DM_PRODUCTS), "restaurant_id")
-            dropped = run.keys(owned.join(products, "product_id", "left_anti").select("product_id"))
+            owners = SomeKeys(changed.selectExpr("object_id"))
+            owned = warehouse.read(DM_PRODUCTS, owners, by="restaurant_id").selectExpr("product_id")
+            dropped = run.keys(owned.join(products, "product_id", "left_anti"))
             everywhere = detail.products(records.restaurants(warehouse.read(STG_RESTAURANTS)))
             products = products.unionByName(dropped.pick(everywhere, "product_id"))
         run.commit(products)
@@ -125,33 +132,42 @@ def load_orders(warehouse: Warehouse) -> None:
     """
     with Run(warehouse, DM_ORDERS) as run:
         changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
-        restaged = run.take_stored(STG_DELIVERIES, DELIVERIES_CURSOR)
-        admitted = run.changes(DM_DELIVERIES)
-        ready = run.ready_rows()
+        restaged, admitted = run.changes(STG_DELIVERIES), run.changes(DM_DELIVERIES)
+        run.follow_parents()
         if run.idle:
             return
-        moved = run.keys(restaged.selectExpr("object_id"), admitted.selectExpr("delivery_id"))
-        delivery_versions = warehouse.history(STG_DELIVERIES)
-        touched = run.keys(
-            changed.selectExpr("object_id"),
-            ready.selectExpr("order_key"),
-            moved.pick(delivery_versions, "object_id").selectExpr("order_id"),
-            moved.pick(warehouse.history(DM_ORDERS), "delivery_id").selectExpr("order_key"),
-        )
-        orders = records.orders(warehouse.read(STG_ORDERS, touched)).drop("items")
-        if not run.first:
-            orders = run.scratch.keep(orders)
-        naming = run.keys(touched.pick(delivery_versions, "order_id").selectExpr("object_id"))
-        run.commit(
-            detail.orders(
-                orders,
-                warehouse.read(STG_DELIVERIES, naming).withColumnRenamed("object_id", "delivery_id"),
-                warehouse.read(DM_RESTAURANTS),
-                warehouse.read(DM_USERS),
-                warehouse.read(DM_TIMESTAMPS, run.keys(orders.selectExpr("order_ts"))),
-                warehouse.read(DM_DELIVERIES, naming),
+        touched = instants = named = ALL_KEYS
+        if run.incremental:
+            moved = SomeKeys(restaged.selectExpr("object_id").union(admitted.select("delivery_id")))
+            touched = run.keys(
+                changed.selectExpr("object_id"),
+                run.ready_rows().selectExpr("order_key"),
+                moved.pick(warehouse.history(STG_DELIVERIES), "object_id").selectExpr("order_id"),
             )
+        orders = records.order_headers(warehouse.read(STG_ORDERS, touched))
+        deliveries = warehouse.read(STG_DELIVERIES, touched, by="order_id").selectExpr(
+            "object_id as delivery_id", "order_id", "update_ts"
         )
+        if run.incremental:
+            # Instants and deliveries are as many as orders, so only those in use are looked up.
+            orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
+            instants = SomeKeys(orders.selectExpr("order_ts"))
+            named = SomeKeys(deliveries.selectExpr("delivery_id"))
+        parents = (
+            warehouse.read(DM_RESTAURANTS),
+            warehouse.read(DM_USERS),
+            warehouse.read(DM_TIMESTAMPS, instants),
+            warehouse.read(DM_DELIVERIES, named),
+        )
+        run.commit(detail.orders(orders, deliveries, *parents))
+
+
+def load_payments(warehouse: Warehouse) -> None:
+    """Flatten the bonus transactions staged since the last run into payments by order."""
+    run = Run(warehouse, BONUS_PAYMENTS)
+    events = run.take_stored(STG_BONUS_EVENTS, EVENTS_CURSOR)
+    if not run.idle:
+        run.commit(records.payment_lines(events).where("order_key is not null"))
 
 
 def load_sales(warehouse: Warehouse) -> None:
@@ -161,17 +177,19 @@ def load_sales(warehouse: Warehouse) -> None:
     """
     with Run(warehouse, FCT_PRODUCT_SALES) as run:
         changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
-        events = run.take_stored(STG_BONUS_EVENTS, EVENTS_CURSOR)
-        # An unpaid line needs no retry: its payment will touch the order.
-        ready = run.ready_rows().where(f"not {broke('no_payment')}")
+        paid = run.take_stored(BONUS_PAYMENTS, replace(EVENTS_CURSOR, column="event_id"))
+        run.follow_parents()
         if run.idle:
             return
-        warehouse.upsert(BONUS_PAYMENTS, records.payment_lines(events).where("order_key is not null"))
-        touched = run.keys(
-            changed.selectExpr("object_id"),
-            run.changes(BONUS_PAYMENTS).selectExpr("order_key"),
-            ready.selectExpr("order_key"),
-        )
+        touched = ALL_KEYS
+        if run.incremental:
+            # An unpaid line needs no retry: its payment will touch the order.
+            ready = run.ready_rows().where(f"not {broke('no_payment')}")
+            touched = run.keys(
+                changed.selectExpr("object_id"),
+                paid.selectExpr("order_key"),
+                ready.selectExpr("order_key"),
+            )
         sales = detail.sales(
             records.orders(warehouse.read(STG_ORDERS, touched)),
             warehouse.read(BONUS_PAYMENTS, touched),
@@ -191,6 +209,7 @@ _WAVES = (
         DM_RESTAURANTS: load_restaurants,
         DM_TIMESTAMPS: load_timestamps,
         DM_COURIERS: load_couriers,
+        BONUS_PAYMENTS: load_payments,
     },
     {DM_DELIVERIES: load_deliveries, DM_PRODUCTS: load_products},
     {DM_ORDERS: load_orders},
@@ -200,6 +219,8 @@ _WAVES = (
 
 def load_detail(warehouse: Warehouse, tables: Collection[Table] = DETAIL_TABLES) -> None:
     """Bring the detail layer, or only some of its tables, up to date with staging."""
+    if FCT_PRODUCT_SALES in tables:
+        tables = {*tables, BONUS_PAYMENTS}
     for wave in _WAVES:
         loads = [load for table, load in wave.items() if table in tables]
         side_by_side(warehouse.spark, lambda load: load(warehouse), loads)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.catalog import DM_DELIVERIES, DM_ORDERS, FCT_PRODUCT_SALES, MART_TABLES, ORDER_TOTALS
 from tiffin.loads.run import Run
+from tiffin.operators.lookups import ALL_KEYS, SomeKeys
 from tiffin.plans.marts import MARTS, STANDARD_TERMS, Mart, Terms, order_totals
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
@@ -24,14 +25,16 @@ def load_order_totals(warehouse: Warehouse) -> None:
         orders, sales, deliveries = map(run.changes, (DM_ORDERS, FCT_PRODUCT_SALES, DM_DELIVERIES))
         if run.idle:
             return
-        edited = run.keys(deliveries.selectExpr("delivery_id"))
-        order_versions = warehouse.history(DM_ORDERS)
-        touched = run.keys(
-            orders.selectExpr("order_key"),
-            sales.selectExpr("order_key"),
-            edited.pick(order_versions, "delivery_id").selectExpr("order_key"),
-        )
-        linked = run.keys(touched.pick(order_versions, "order_key").selectExpr("delivery_id"))
+        touched = linked = ALL_KEYS
+        if run.incremental:
+            edited = SomeKeys(deliveries.selectExpr("delivery_id"))
+            order_versions = warehouse.history(DM_ORDERS)
+            touched = run.keys(
+                orders.selectExpr("order_key"),
+                sales.selectExpr("order_key"),
+                edited.pick(order_versions, "delivery_id").selectExpr("order_key"),
+            )
+            linked = run.keys(touched.pick(order_versions, "order_key").selectExpr("delivery_id"))
         run.commit(
             order_totals(
                 warehouse.read(FCT_PRODUCT_SALES, touched),
@@ -58,15 +61,14 @@ def refresh(
 
     A period is restated whole if an order joined it, left it or changed in it, or if its payee
     was renamed. A period without orders, or one that now breaks a rule, loses its row. After a
-    change of terms, or a compaction that forgot where orders were before, all are restated.
+    change of terms, all periods are restated.
     """
     key, stored = list(mart.table.key), warehouse.read(mart.table)
     with Run(warehouse, mart.table) as run:
-        seen = run.follow(totals)
-        history_intact = any(batch.number <= seen for batch in warehouse.batches(totals))
-        if history_intact and run.settings.get("terms") == repr(terms):
+        changes = run.changes(totals)
+        if run.incremental and run.settings.get("terms") == repr(terms):
             versions = warehouse.history(totals).selectExpr("order_key", *mart.period)
-            changed = run.keys(warehouse.history(totals, seen).selectExpr("order_key"))
+            changed = SomeKeys(changes.selectExpr("order_key"))
             entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
             renamed = _renamed(stored, payees).selectExpr(*key)
             periods = run.scratch.keep(entered_or_left.union(renamed).distinct())

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tiffin.operators.batches import Position, batch_end, past, up_to
-from tiffin.operators.lookups import AllKeys, KeySet
+from tiffin.operators.lookups import Keys, SomeKeys
 from tiffin.runtime.scratch import Scratch
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
@@ -22,7 +23,11 @@ class Run:
 
     A run that dies before its cursors are saved is simply repeated: it takes the same rows
     again, and upserting them twice is harmless. Use it as a context manager if the load needs
-    ``scratch`` space or key sets.
+    ``scratch`` space.
+
+    Attributes:
+        settings: The cursors as they will be saved.
+        incremental: False if the run must work on all keys, as a first run does.
     """
 
     def __init__(self, warehouse: Warehouse, table: Table, workflow: str | None = None) -> None:
@@ -34,6 +39,7 @@ class Run:
         exists = bool(warehouse.batches(table))
         self._saved = warehouse.cursors(table.layer).load(self.workflow) if exists else None
         self.settings = dict(self._saved or {})
+        self.incremental = self._saved is not None
 
     def __enter__(self) -> Run:
         return self
@@ -41,11 +47,6 @@ class Run:
     def __exit__(self, *error: object) -> None:
         self.scratch.remove()
 
-    @property
-    def first(self) -> bool:
-        """Whether this workflow has never finished a run, so that every input row is new."""
-        return self._saved is None
-
     @property
     def idle(self) -> bool:
         """Whether none of the inputs taken so far had anything new."""
@@ -65,35 +66,46 @@ class Run:
         return up_to(waiting, cursor.column, self._advance(waiting, cursor, cap))
 
     def take_stored(self, table: Table, cursor: Cursor) -> DataFrame:
-        """``take`` for a warehouse table, with the cursor applied before versions are compared."""
-        start = self.position(cursor)
-        end = self._advance(past(self.warehouse.history(table), cursor.column, start), cursor)
-        return up_to(self.warehouse.read_past(table, cursor.column, start), cursor.column, end)
+        """``take`` for a warehouse table, opening only the batches written since the last run."""
+        start, seen = self.position(cursor), self.follow(table)
+        if self.settings[_batch_setting(table)] > seen or cursor.setting not in self.settings:
+            self._advance(past(self.warehouse.history(table, seen), cursor.column, start), cursor)
+        waiting = self.warehouse.read_past(table, cursor.column, start, seen)
+        return up_to(waiting, cursor.column, cursor.position(self.settings))
 
     def follow(self, table: Table) -> int:
         """Track a table by batch, and return the last batch that earlier runs have seen."""
-        setting = f"{table.name}_batch"
+        setting = _batch_setting(table)
         self.settings[setting] = max((b.number for b in self.warehouse.batches(table)), default=0)
         return (self._saved or {}).get(setting, 0)
 
     def changes(self, table: Table) -> DataFrame:
-        """Every row written to a table, or withdrawn from it, since the last run."""
-        return self.warehouse.history(table, after_batch=self.follow(table))
+        """Every row written to a table, or withdrawn from it, since the last run.
+
+        If a compaction has merged some of them with the rows they replaced, nobody can tell any
+        more what they changed, and the run stops being incremental.
+        """
+        seen = self.follow(table)
+        self.incremental &= self.warehouse.has_history(table, seen)
+        return self.warehouse.history(table, seen)
+
+    def follow_parents(self) -> None:
+        """Count news in a parent table as work, since it may release pending rows."""
+        for link in self.table.links:
+            self.follow(link.parent)
 
     def ready_rows(self) -> DataFrame:
         """The pending rows whose parents have all arrived by now."""
         rows = self.warehouse.pending(self.table)
         for link in self.table.links:
-            self.follow(link.parent)
-            if not self.first:
-                parents = self.warehouse.history(link.parent)
-                keys = parents.selectExpr(f"{link.parent.key[0]} as {link.column}")
-                rows = rows.join(keys, link.column, "left_semi")
+            parents = self.warehouse.history(link.parent)
+            keys = parents.selectExpr(f"{link.parent.key[0]} as {link.column}")
+            rows = rows.join(keys, link.column, "left_semi")
         return rows
 
-    def keys(self, *columns: DataFrame) -> KeySet | AllKeys:
-        """The union of single-column frames as the keys to work on; all keys in a first run."""
-        return AllKeys() if self.first else KeySet(self.scratch, *columns)
+    def keys(self, *columns: DataFrame) -> Keys:
+        """The values of single-column frames as keys, computed once and kept in scratch space."""
+        return SomeKeys(self.scratch.keep(reduce(DataFrame.union, columns).distinct()))
 
     def commit(self, rows: DataFrame, update_columns: Sequence[str] | None = None) -> None:
         """Upsert the rows, then save the cursors."""
@@ -109,3 +121,7 @@ class Run:
         end = batch_end(waiting, cursor.column, cap)
         self.settings |= cursor.at(self.position(cursor) if end is None else end)
         return end
+
+
+def _batch_setting(table: Table) -> str:
+    return f"last_batch_of_{table.name}"

@@ -7,12 +7,11 @@ and otherwise splits the children of a hot key over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.runtime.scratch import Scratch
+from tiffin.operators.groups import summarize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 48
@@ -38,48 +37,49 @@ def flag_missing(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keys that occur more than once, with their ``row_count``. Keys with a null are ignored."""
     complete = rows.where(" and ".join(f"{column} is not null" for column in key))
-    return complete.groupBy(*key).agg(F.expr("count(*) as row_count")).where("row_count > 1")
+    return summarize(complete, key, "count(*) as row_count").where("row_count > 1")
 
 
 def orphan_keys(references: DataFrame, parent_keys: DataFrame) -> DataFrame:
     """Each non-null ``missing_key`` that no parent has, and how many ``child_rows`` hold it."""
-    counted = (
-        references.toDF("missing_key")
-        .where("missing_key is not null")
-        .groupBy("missing_key")
-        .agg(F.expr("count(*) as child_rows"))
-    )
+    named = references.toDF("missing_key").where("missing_key is not null")
+    counted = summarize(named, ["missing_key"], "count(*) as child_rows")
     return counted.join(parent_keys.toDF("missing_key"), "missing_key", "left_anti")
 
 
-class KeySet:
-    """The keys that an incremental step works on, for picking their rows out of large tables.
+class Keys:
+    """The keys that a step works on: all of them, as in a first load."""
+
+    def pick(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is one of the keys."""
+        return rows
+
+
+ALL_KEYS = Keys()
+
 
-    The keys are written and measured once. Their range is pushed into the scan. Up to
-    ``BROADCAST_BYTES`` they are broadcast, so that the large table is never shuffled.
+class SomeKeys(Keys):
+    """The values of one column, for picking an increment's rows out of large tables.
+
+    The keys are measured once. Their range is pushed into the scan, and up to
+    ``BROADCAST_BYTES`` they are broadcast, so that the large table is never shuffled. Each use
+    reads them again, so they should come from a written table.
     """
 
-    def __init__(self, scratch: Scratch, *keys: DataFrame) -> None:
-        union = reduce(DataFrame.union, keys).toDF("key")
-        self._keys = scratch.keep(union.where("key is not null").distinct())
-        self._low, self._high, self._bytes = self._keys.selectExpr(
-            "string(min(key))", "string(max(key))", f"sum(octet_length(key) + {_BYTES_PER_ENTRY})"
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = keys
+        [(key, self._type)] = keys.dtypes
+        self._low, self._high, self._bytes = keys.selectExpr(
+            f"hex(string(min({key})))",
+            f"hex(string(max({key})))",
+            f"sum(octet_length(string({key})) + {_BYTES_PER_ENTRY})",
         ).first()
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is one of the keys."""
         if self._bytes is None:
             return rows.limit(0)
-        key_type = self._keys.schema["key"].dataType
-        low, high = (F.lit(bound).cast(key_type) for bound in (self._low, self._high))
+        # In hexadecimal, a key is safe in SQL text whatever characters it holds.
+        low, high = (f"cast(string(x'{end}') as {self._type})" for end in (self._low, self._high))
         keys = self._keys.toDF(column)
-        if self._bytes <= BROADCAST_BYTES:
-            keys = F.broadcast(keys)
-        return rows.where(F.col(column).between(low, high)).join(keys, column, "left_semi")
-
-
-class AllKeys:
-    """Stands in for a ``KeySet`` in a first load, which works on everything."""
-
-    def pick(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows
+        keys = F.broadcast(keys) if self._bytes <= BROADCAST_BYTES else splittable(keys.distinct())
+        return rows.where(f"{column} between {low} and {high}").join(keys, column, "left_semi")

@@ -1,4 +1,8 @@
-"""Strict parsing of JSON text."""
+"""Strict parsing of JSON text.
+
+Text goes through Spark's variant parser rather than ``from_json``, which accepts single quotes,
+sends decimals through floating point, and gives up a whole array for one odd element.
+"""
 
 from __future__ import annotations
 
@@ -17,24 +21,35 @@ def _framed(text: str) -> str:
     return f"try_parse_json(concat('[', {text}, ',', cast(xxhash64({text}) as string), ']'))"
 
 
-def _is_whole(text: str, framed: str, kind: str) -> str:
-    return (
-        rf"coalesce({text} rlike r'^\s*+\{kind}' "
-        f"and try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text}), false)"
-    )
+def _is_whole(text: str, framed: str) -> str:
+    return f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
 
 
 def well_formed(text: str, kind: str = OBJECT) -> str:
     """A predicate, never null: the whole text is one standard JSON object, or one array."""
-    return _is_whole(text, _framed(text), kind)
+    return rf"coalesce({text} rlike r'^\s*\{kind}' and {_is_whole(text, _framed(text))}, false)"
 
 
-def with_payload(rows: DataFrame, column: str, kind: str = OBJECT) -> DataFrame:
-    """Add ``payload``: the column's JSON as a variant, or null if it is not well-formed.
+def with_payload(rows: DataFrame, column: str, schema: str) -> DataFrame:
+    """Add ``payload``: a column's JSON as the struct, map or array ``schema``; null if malformed.
+
+    A part that is absent or has another shape is null, and spoils no other part. A ``string``
+    takes any value, other values than strings as their JSON text.
 
     The one-element ``explode`` makes Spark parse each text once. Through a plain projection
     it would push later filters down, each with its own copy of the parser call.
     """
-    payload = f"if({_is_whole(column, 'framed', kind)}, variant_get(framed, '$[0]'), null)"
-    framed = rows.selectExpr("*", f"explode(array({_framed(column)})) as framed")
-    return framed.selectExpr("* except (framed)", f"explode(array({payload})) as payload")
+    value = f"if({_is_whole(column, 'framed')}, try_variant_get(framed, '$[0]', '{schema}'), null)"
+    parsed = f"transform(array({_framed(column)}), framed -> {value})"
+    return rows.selectExpr("*", f"explode({parsed}) as payload")
+
+
+def unnest(rows: DataFrame, array: str) -> DataFrame:
+    """A row per element of an array of structs, with its fields and its ``position`` from 1.
+
+    Before a plain ``posexplode`` Spark would filter on the array's size, computing it thrice.
+    """
+    elements = rows.selectExpr(f"* except ({array})", f"posexplode_outer({array}) as (index, item)")
+    return elements.where("index is not null").selectExpr(
+        "* except (index, item)", "index + 1 as position", "item.*"
+    )

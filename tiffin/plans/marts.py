@@ -14,13 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
-    CENTS,
     DM_COURIER_LEDGER,
     DM_COURIER_LEDGER_PER_ORDER,
     DM_COURIERS,
     DM_RESTAURANTS,
     DM_SETTLEMENT_REPORT,
 )
+from tiffin.functions.numbers import to_cents
 from tiffin.operators.groups import summarize
 from tiffin.operators.rules import Rule, check
 from tiffin.plans.detail import IS_CLOSED
@@ -68,7 +68,7 @@ def _sum(amount: str, scale: int = 5) -> str:
 
 
 def _in_cents(amounts: Mapping[str, str]) -> list[str]:
-    return [f"try_cast({exact} as {CENTS}) as {name}" for name, exact in amounts.items()]
+    return [f"{to_cents(exact)} as {name}" for name, exact in amounts.items()]
 
 
 def _too_large(amounts: Mapping[str, str]) -> Rule:

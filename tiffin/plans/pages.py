@@ -26,22 +26,20 @@ def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFr
     )
 
 
-def elements(pages: DataFrame) -> DataFrame:
-    """A row per element of each well-formed body: the variant ``record`` and its ``position``."""
+def elements(pages: DataFrame, schema: str) -> DataFrame:
+    """A row per element of each well-formed body: the ``record`` and its ``position`` from 1."""
     return (
-        with_payload(pages, "body", ARRAY)
-        .selectExpr(
-            "* except (body, payload)",
-            "posexplode(cast(payload as array<variant>)) as (index, record)",
-        )
+        with_payload(pages, "body", f"array<{schema}>")
+        .selectExpr("* except (body, payload)", "posexplode_outer(payload) as (index, record)")
+        .where("index is not null")
         .selectExpr("* except (index)", "index + 1 as position")
     )
 
 
-def scan(pages: DataFrame) -> DataFrame:
+def scan(pages: DataFrame, schema: str) -> DataFrame:
     """The ``elements`` of each poll, read to its end, from each offset's last usable answer."""
     usable = before_end(pages).where(well_formed("body", ARRAY))
-    return elements(latest_per_key(usable, ["poll_id", "page_offset"], ["page_id"]))
+    return elements(latest_per_key(usable, ["poll_id", "page_offset"], ["page_id"]), schema)
 
 
 def offsets(pages: DataFrame) -> DataFrame:

@@ -6,64 +6,85 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import CENTS, HISTORY_START
-from tiffin.functions.fields import MONEY, elements, integer, money, text, time
+from tiffin.catalog import HISTORY_START
+from tiffin.functions.numbers import CENTS, MONEY, read_integer, read_money, to_cents
 from tiffin.functions.times import literal, read_time
-from tiffin.operators.parsing import with_payload
+from tiffin.operators.parsing import unnest, with_payload
 from tiffin.operators.versions import latest_per_key
 
+# The fields that are read of each payload. Times and numbers are converted in a second step.
+USER = "struct<name string, login string, device_id string>"
+COURIER = "struct<_id string, name string>"
+RESTAURANT = "struct<name string, menu array<struct<_id string, name string, price string>>>"
+ORDER_HEADER = (
+    "date string, final_status string, restaurant struct<id string>, user struct<id string>"
+)
+ORDER_ITEMS = "order_items array<struct<id string, quantity variant, price string>>"
+TRANSACTION = (
+    "struct<user_id variant, order_id string, product_payments "
+    "array<struct<product_id string, bonus_payment string, bonus_grant string>>>"
+)
+
+HEADER_COLUMNS = (
+    "payload.final_status as order_status",
+    "payload.date as time_text",
+    f"{read_time('payload.date')} as order_ts",
+    "payload.restaurant.id as restaurant_id",
+    "payload.user.id as user_id",
+)
+ITEMS_COLUMN = f"""
+    transform(payload.order_items, item -> struct(
+        item.id as product_id,
+        {read_integer("item.quantity")} as quantity,
+        {read_money("item.price")} as price)) as items"""
+
 LINE_KEY = ("order_key", "product_id")
 DELIVERY_VERSION = ("update_ts", "record_no")
 PAYMENT_VERSION = ("event_ts", "event_id", "position")
 
-ORDER_FIELDS = (
-    f"{text('payload', 'final_status')} as order_status",
-    f"{text('payload', 'date')} as time_text",
-    f"{time('payload', 'date')} as order_ts",
-    f"{text('payload', 'restaurant.id')} as restaurant_id",
-    f"{text('payload', 'user.id')} as user_id",
-    f"""transform({elements('payload', 'order_items')}, item -> struct(
-            {text('item', 'id')} as product_id,
-            {integer('item', 'quantity')} as quantity,
-            {money('item', 'price')} as price)) as items""",
-)
-
 
 def users(staged: DataFrame) -> DataFrame:
     """A row per staged user."""
-    return with_payload(staged, "object_value").selectExpr(
+    return with_payload(staged, "object_value", USER).selectExpr(
         "object_id as user_id",
-        f"{text('payload', 'name')} as user_name",
-        f"{text('payload', 'login')} as user_login",
-        f"{text('payload', 'device_id')} as device_id",
+        "payload.name as user_name",
+        "payload.login as user_login",
+        "payload.device_id",
     )
 
 
 def restaurants(staged: DataFrame, *carried: str) -> DataFrame:
     """A row per staged restaurant, with its ``menu`` nested and priced to the cent."""
-    return with_payload(staged, "object_value").selectExpr(
+    return with_payload(staged, "object_value", RESTAURANT).selectExpr(
         "object_id as restaurant_id",
         "update_ts",
         *carried,
-        f"{text('payload', 'name')} as restaurant_name",
-        f"""transform({elements('payload', 'menu')}, listing -> struct(
-                {text('listing', '_id')} as product_id,
-                {text('listing', 'name')} as product_name,
-                try_cast({money('listing', 'price')} as {CENTS}) as product_price)) as menu""",
+        "payload.name as restaurant_name",
+        f"""transform(payload.menu, listing -> struct(
+                listing._id as product_id,
+                listing.name as product_name,
+                {to_cents(read_money("listing.price"))} as product_price)) as menu""",
+    )
+
+
+def order_headers(staged: DataFrame) -> DataFrame:
+    """A row per staged order, without the cost of reading its items."""
+    return with_payload(staged, "object_value", f"struct<{ORDER_HEADER}>").selectExpr(
+        "object_id as order_key", "update_ts", *HEADER_COLUMNS
     )
 
 
 def orders(staged: DataFrame, *carried: str) -> DataFrame:
     """A row per staged order, with its ``items`` nested."""
-    return with_payload(staged, "object_value").selectExpr(
-        "object_id as order_key", "update_ts", *carried, *ORDER_FIELDS
+    return with_payload(staged, "object_value", f"struct<{ORDER_HEADER}, {ORDER_ITEMS}>").selectExpr(
+        "object_id as order_key", "update_ts", *carried, *HEADER_COLUMNS, ITEMS_COLUMN
     )
 
 
 def couriers(staged: DataFrame) -> DataFrame:
     """A row per staged courier."""
-    return with_payload(staged, "object_value").selectExpr(
-        "object_id as courier_id", f"{text('payload', 'name')} as courier_name"
+    return with_payload(staged, "object_value", COURIER).selectExpr(
+        "object_id as courier_id", "payload.name as courier_name"
     )
 
 
@@ -97,21 +118,14 @@ def deliveries(staged: DataFrame) -> DataFrame:
     )
 
 
-def _unnest(rows: DataFrame, array: str) -> DataFrame:
-    """A row per element of an array of structs, with its ``position`` from 1."""
-    return rows.selectExpr(f"* except ({array})", f"posexplode({array}) as (index, element)").selectExpr(
-        "* except (index, element)", "index + 1 as position", "element.*"
-    )
-
-
 def listings(restaurant_records: DataFrame) -> DataFrame:
     """A row per menu element."""
-    return _unnest(restaurant_records, "menu")
+    return unnest(restaurant_records, "menu")
 
 
 def order_lines(order_records: DataFrame) -> DataFrame:
     """A row per order item. ``total_sum`` is at the order's price, and null if too large."""
-    return _unnest(order_records, "items").selectExpr(
+    return unnest(order_records, "items").selectExpr(
         "*", f"try_cast(quantity * price as {MONEY}) as total_sum"
     )
 
@@ -119,26 +133,22 @@ def order_lines(order_records: DataFrame) -> DataFrame:
 def payment_lines(events: DataFrame, since: datetime = HISTORY_START) -> DataFrame:
     """A row per product payment of each well-formed bonus transaction after ``since``."""
     transactions = events.where(f"event_type = 'bonus_transaction' and event_ts > {literal(since)}")
-    payments = (
-        with_payload(transactions, "event_value")
-        .selectExpr(
-            "id as event_id",
-            "event_ts",
-            f"{integer('payload', 'user_id', 'bigint')} as account_id",
-            f"{text('payload', 'order_id')} as order_key",
-            "payload",
-        )
-        .selectExpr("*", f"posexplode({elements('payload', 'product_payments')}) as (index, item)")
+    parsed = with_payload(transactions, "event_value", TRANSACTION).selectExpr(
+        "id as event_id",
+        "event_ts",
+        f"{read_integer('payload.user_id', 'bigint')} as account_id",
+        "payload.order_id as order_key",
+        "payload.product_payments",
     )
-    return payments.selectExpr(
+    return unnest(parsed, "product_payments").selectExpr(
         "event_id",
-        "index + 1 as position",
+        "position",
         "event_ts",
         "account_id",
         "order_key",
-        f"{text('item', 'product_id')} as product_id",
-        f"{money('item', 'bonus_payment')} as bonus_payment",
-        f"{money('item', 'bonus_grant')} as bonus_grant",
+        "product_id",
+        f"{read_money('bonus_payment')} as bonus_payment",
+        f"{read_money('bonus_grant')} as bonus_grant",
     )
 
 

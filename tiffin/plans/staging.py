@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions import fields
 from tiffin.functions.canonical import canonical_json
 from tiffin.functions.extended_json import unwrap
 from tiffin.functions.times import read_time, seconds_between
@@ -63,7 +62,9 @@ def documents(versions: DataFrame) -> DataFrame:
 
 def couriers(pages: DataFrame) -> DataFrame:
     """One envelope per courier, from the newest record, stamped with the time of its poll."""
-    records = elements(pages).selectExpr("*", f"{fields.text('record', '_id')} as object_id")
+    records = elements(pages, "variant").selectExpr(
+        "*", "try_variant_get(record, '$._id', 'string') as object_id"
+    )
     newest = latest_per_key(
         records.where("object_id is not null"), ["object_id"], ["fetched_ts", "page_id", "position"]
     )

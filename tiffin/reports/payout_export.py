@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.catalog import CENTS
+from tiffin.functions.numbers import CENTS
 from tiffin.operators.ordered import with_row_number
 from tiffin.runtime.files import Folder
 from tiffin.runtime.scratch import keep

@@ -4,12 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import (
-    CENTS,
-    DM_COURIER_LEDGER,
-    DM_COURIER_LEDGER_PER_ORDER,
-    DM_SETTLEMENT_REPORT,
-)
+from tiffin.catalog import DM_COURIER_LEDGER, DM_COURIER_LEDGER_PER_ORDER, DM_SETTLEMENT_REPORT
+from tiffin.functions.numbers import CENTS
 from tiffin.functions.times import month_start
 from tiffin.operators.groups import summarize
 from tiffin.operators.versions import compare

@@ -108,9 +108,10 @@ def payload_profile(sources: Sources) -> DataFrame:
         sources[name].selectExpr(f"'{name}' as source_table", f"{column} as text")
         for name, column in PAYLOAD_COLUMNS.items()
     )
-    members = "coalesce(cast(payload as map<string, variant>), map('', payload))"
-    fields = with_payload(texts, "text").selectExpr(
-        "source_table", "payload is null as malformed", f"explode({members}) as (field_name, value)"
+    fields = with_payload(texts, "text", "map<string, variant>").selectExpr(
+        "source_table",
+        "payload is null as malformed",
+        "explode(coalesce(payload, map('', cast(null as variant)))) as (field_name, value)",
     )
     # Arrays are told apart first, because their schema would be merged from all their elements.
     json_type = """

@@ -16,13 +16,12 @@ from tiffin.catalog import (
     PUBLISHED_TABLES,
     STAGING_TABLES,
 )
-from tiffin.functions import fields
-from tiffin.loads.staging import DOCUMENT_CURSOR, OUTBOX_CURSOR
+from tiffin.loads.staging import OUTBOX_CURSOR, POLL_CURSOR
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import flag_missing
-from tiffin.operators.parsing import with_payload
 from tiffin.operators.rules import PENDING, QUARANTINED
 from tiffin.runtime.session import side_by_side
+from tiffin.storage.cursors import with_settings
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
@@ -48,10 +47,10 @@ def staging_status(warehouse: Warehouse) -> DataFrame:
     counts = _per_table(
         warehouse, STAGING_TABLES, lambda table: warehouse.read(table).selectExpr("count(*) as row_count")
     )
-    cursors = with_payload(warehouse.cursors("stg").rows(), "workflow_settings").selectExpr(
+    cursors = with_settings(warehouse.cursors("stg").rows()).selectExpr(
         "workflow_key as table_name",
-        f"{fields.time('payload', DOCUMENT_CURSOR.setting)} as cursor_ts",
-        f"{fields.integer('payload', OUTBOX_CURSOR.setting, 'bigint')} as cursor_id",
+        f"{POLL_CURSOR.saved} as cursor_ts",
+        f"{OUTBOX_CURSOR.saved} as cursor_id",
     )
     return counts.join(cursors, "table_name", "left")
 

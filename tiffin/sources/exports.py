@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.functions import fields
 from tiffin.functions.extended_json import unwrap
+from tiffin.functions.times import read_time
 from tiffin.operators.parsing import well_formed, with_payload
-from tiffin.plans.records import ORDER_FIELDS
+from tiffin.plans.records import HEADER_COLUMNS, ITEMS_COLUMN, ORDER_HEADER, ORDER_ITEMS
 
+_IDENTITY = "_id string, update_ts string"
+_UPDATE_TS = f"{read_time('payload.update_ts')} as update_ts"
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    """Add the ``payload`` of each line with its wrappers replaced; null for a damaged line."""
-    plain = f"if({well_formed('value')}, {unwrap('value', keep_fraction=True)}, null) as plain"
-    return with_payload(lines.selectExpr("value", plain), "plain")
+
+def _parsed(lines: DataFrame, *fields: str) -> DataFrame:
+    """Each line's text as ``value``, and its unwrapped ``payload``, which is null if damaged."""
+    plain = f"if({well_formed('value')}, {unwrap('value', keep_fraction=True)}, null)"
+    unwrapped = lines.toDF("value").selectExpr("value", f"explode(array({plain})) as plain")
+    return with_payload(unwrapped, "plain", f"struct<{', '.join(fields)}>")
 
 
 def as_documents(lines: DataFrame) -> DataFrame:
@@ -22,23 +26,17 @@ def as_documents(lines: DataFrame) -> DataFrame:
     Only ``_id`` and ``update_ts`` are read, so that fields unknown today reach staging. Both
     are null for a damaged line.
     """
-    return _parsed(lines.toDF("value")).selectExpr(
-        f"{fields.text('payload', '_id')} as object_id",
-        f"{fields.time('payload', 'update_ts')} as update_ts",
-        "value as document",
+    return _parsed(lines, _IDENTITY).selectExpr(
+        "payload._id as object_id", _UPDATE_TS, "value as document"
     )
 
 
 def typed_orders(lines: DataFrame) -> DataFrame:
     """One typed row per well-formed line, with its items nested and its times to the microsecond."""
     return (
-        _parsed(lines.toDF("value"))
+        _parsed(lines, _IDENTITY, ORDER_HEADER, ORDER_ITEMS)
         .where("payload is not null")
-        .selectExpr(
-            f"{fields.text('payload', '_id')} as order_key",
-            f"{fields.time('payload', 'update_ts')} as update_ts",
-            *ORDER_FIELDS,
-        )
+        .selectExpr("payload._id as order_key", _UPDATE_TS, *HEADER_COLUMNS, ITEMS_COLUMN)
     )
 
 

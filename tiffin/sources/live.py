@@ -9,8 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.catalog import CENTS
-from tiffin.functions import fields
+from tiffin.functions.numbers import read_integer, read_money, to_cents
 from tiffin.plans import pages
 from tiffin.plans.staging import LOOKBACK
 from tiffin.runtime.scratch import Scratch
@@ -24,7 +23,10 @@ TableReader = Callable[[SparkSession, str], DataFrame]
 COLLECTIONS = {"order_docs": "orders", "user_docs": "users", "restaurant_docs": "restaurants"}
 BONUS_TABLES = {"bonus_outbox": "outbox", "bonus_users": "users", "bonus_ranks": "ranks"}
 
-_DELIVERY_TEXTS = ("delivery_id", "order_id", "courier_id", "address", "delivery_ts")
+_DELIVERY = (
+    "struct<delivery_id string, order_id string, courier_id string, address string, "
+    "delivery_ts string, rate variant, tip_sum string>"
+)
 
 
 def exported_collections(folder: str) -> TableReader:
@@ -108,10 +110,12 @@ class LiveSystems:
 
 
 def _as_feed(answers: DataFrame) -> DataFrame:
-    return pages.scan(answers).selectExpr(
-        "bigint(page_offset) + position as record_no",
-        "fetched_ts",
-        *(f"{fields.text('record', name)} as {name}" for name in _DELIVERY_TEXTS),
-        f"{fields.integer('record', 'rate')} as rate",
-        f"try_cast({fields.money('record', 'tip_sum')} as {CENTS}) as tip_sum",
+    return (
+        pages.scan(answers, _DELIVERY)
+        .selectExpr("bigint(page_offset) + position as record_no", "fetched_ts", "record.*")
+        .selectExpr(
+            "* except (rate, tip_sum)",
+            f"{read_integer('rate')} as rate",
+            f"{to_cents(read_money('tip_sum'))} as tip_sum",
+        )
     )

@@ -9,8 +9,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.functions import fields
-from tiffin.functions.times import literal
+from tiffin.functions.numbers import read_integer
+from tiffin.functions.times import read_time
 from tiffin.operators.parsing import with_payload
 from tiffin.runtime.files import Folder
 
@@ -46,24 +46,28 @@ class Cursor:
         saved = position.isoformat(" ") if isinstance(position, datetime) else position
         return {self.setting: saved}
 
-    def read(self, payload: str) -> str:
-        """An expression for the position in parsed settings; the start if missing or unreadable."""
-        if self.follows_ids:
-            saved = fields.integer(payload, self.setting, "bigint")
-        else:
-            saved = fields.time(payload, self.setting)
-        return saved if self.start is None else f"coalesce({saved}, {literal(self.start)})"
+    @property
+    def saved(self) -> str:
+        """An expression for the position in a row ``with_settings``; null if unreadable."""
+        value = f"settings['{self.setting}']"
+        return read_integer(value, "bigint") if self.follows_ids else read_time(f"string({value})")
+
+
+def with_settings(cursor_table: DataFrame) -> DataFrame:
+    """Add each workflow's parsed ``settings``."""
+    parsed = with_payload(cursor_table, "workflow_settings", "map<string, variant>")
+    return parsed.withColumnRenamed("payload", "settings")
 
 
 def saved_positions(
-    settings: DataFrame, cursors: Mapping[str, Cursor]
+    cursor_table: DataFrame, cursors: Mapping[str, Cursor]
 ) -> dict[str, datetime | int | None]:
     """Look each workflow's cursor up in a cursor table, also one of an earlier installation."""
     lookups = [
-        f"max(if(workflow_key = '{workflow}', {cursor.read('payload')}, null))"
+        f"max(if(workflow_key = '{workflow}', {cursor.saved}, null))"
         for workflow, cursor in cursors.items()
     ]
-    found = with_payload(settings, "workflow_settings").selectExpr(*lookups).first()
+    found = with_settings(cursor_table).selectExpr(*lookups).first()
     return {
         workflow: cursor.start if position is None else position
         for (workflow, cursor), position in zip(cursors.items(), found)

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.batches import Position, past
-from tiffin.operators.lookups import AllKeys, KeySet
+from tiffin.operators.lookups import ALL_KEYS, Keys
 from tiffin.operators.rules import (
     LOADED,
     PENDING,
@@ -40,6 +41,8 @@ from tiffin.storage.table import Table
 WITHDRAWN = "withdrawn"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Batch(NamedTuple):
     generation: int
@@ -66,19 +69,31 @@ class Warehouse:
         complete = self._find_batches(table, "/_SUCCESS")
         return [batch for batch in complete if batch.generation == complete[-1].generation]
 
-    def read(self, table: Table, keys: KeySet | AllKeys | None = None) -> DataFrame:
-        """A table's current rows, or only those whose first key column is among ``keys``."""
-        keys = keys or AllKeys()
-        return self._current(table, self.batches(table), lambda rows: keys.pick(rows, table.key[0]))
+    def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
+        """A table's current rows, or those with one of ``keys`` in ``by`` or the first key column."""
+        column = by or table.key[0]
+        return self._current(table, self.batches(table), partial(keys.pick, column=column), not by)
+
+    def read_past(
+        self, table: Table, column: str, cursor: Position | None, after_batch: int = 0
+    ) -> DataFrame:
+        """The current rows past a cursor, on a column that no update of a row ever lowers.
 
-    def read_past(self, table: Table, column: str, cursor: Position | None) -> DataFrame:
-        """The current rows past a cursor, on a column that no update of a row ever lowers."""
-        return self._current(table, self.batches(table), lambda rows: past(rows, column, cursor))
+        Batches up to ``after_batch`` are taken to hold no such row, and are not opened.
+        """
+        batches = [batch for batch in self.batches(table) if batch.number > after_batch]
+        return self._current(table, batches, partial(past, column=column, cursor=cursor))
 
     def history(self, table: Table, after_batch: int = 0) -> DataFrame:
-        """Every version written after a batch, and every withdrawn key, each with its ``batch``."""
+        """Every version written after a batch, and every withdrawn key, with its ``batch_no``."""
         batches = [batch for batch in self.batches(table) if batch.number > after_batch]
-        return self._scan(table, batches, LOADED, WITHDRAWN).selectExpr(*table.columns, "batch")
+        versions = self._scan(table, batches, LOADED, WITHDRAWN)
+        return versions.where(f"batch_no > {after_batch}").selectExpr(*table.columns, "batch_no")
+
+    def has_history(self, table: Table, after_batch: int) -> bool:
+        """Whether no version written after a batch has been lost to a compaction."""
+        oldest = min(self.batches(table), default=Batch(1, 1))
+        return oldest.generation == 1 or oldest.number <= after_batch + 1
 
     def quarantine(self, table: Table) -> DataFrame:
         """Each row that was ever rejected, once, with its evidence and ``failed_rules``."""
@@ -91,7 +106,8 @@ class Warehouse:
         waiting = self._scan(table, batches[:1], PENDING)
         if batches[1:]:
             later = self._scan(table, batches[1:], LOADED, QUARANTINED, PENDING, WITHDRAWN)
-            waiting = _supersede(waiting, later, table.key).where(f"outcome = '{PENDING}'")
+            newest = _last_records(later, table, len(batches) - 1, PENDING)
+            waiting = _without(waiting, later, table).unionByName(newest)
         return waiting.selectExpr(*table.columns, *table.evidence, "failed_rules")
 
     def create(self, table: Table) -> None:
@@ -126,13 +142,14 @@ class Warehouse:
 
         Returns the folders of earlier generations. They may be deleted once no reader uses them.
         """
-        if len(self.batches(table)) > 1:
-            rows = with_verdict(self.read(table))
+        batches = self.batches(table)
+        if len(batches) > 1:
+            rows = self._latest(table, batches, lambda rows: rows)
             for outcome, held in (QUARANTINED, self.quarantine), (PENDING, self.pending):
                 aside = held(table).selectExpr("*", f"'{outcome}' as outcome")
                 rows = rows.unionByName(aside, allowMissingColumns=True)
-            rows = table.conform(rows, *VERDICT).repartitionByRange(*table.key)
-            self._append(table, rows.sortWithinPartitions("outcome", *table.key), generations=1)
+            rows = table.conform(rows, *VERDICT, "batch_no").repartitionByRange(*table.key)
+            self._append(table, rows.sortWithinPartitions("outcome", *table.key), compacted=True)
         current = max(self.batches(table), default=Batch(1, 0)).generation
         earlier = {batch.generation for batch in self._find_batches(table)} & set(range(current))
         return [self.folder.path(_generation_folder(table, number)) for number in sorted(earlier)]
@@ -146,20 +163,34 @@ class Warehouse:
         self.cursors(table.layer).save(workflow, settings)
 
     def _current(
-        self, table: Table, batches: list[Batch], narrow: Callable[[DataFrame], DataFrame]
+        self, table: Table, batches: list[Batch], narrow: Narrowing, by_key: bool = True
     ) -> DataFrame:
-        rows = narrow(self._scan(table, batches[:1], LOADED))
-        if batches[1:]:
-            later = narrow(self._scan(table, batches[1:], LOADED, WITHDRAWN))
-            rows = _supersede(rows, later, table.key).where(f"outcome = '{LOADED}'")
+        rows = self._latest(table, batches, narrow, by_key)
         return rows.selectExpr(*table.columns, *table.surrogates)
 
+    def _latest(
+        self, table: Table, batches: list[Batch], narrow: Narrowing, by_key: bool = True
+    ) -> DataFrame:
+        """Each key's last loaded row. The large first batch is only filtered, never ranked.
+
+        Unless ``narrow`` keeps every later version of a row that it keeps, as a choice ``by_key``
+        does, it has to wait until the later batches have been ranked.
+        """
+        rows = narrow(self._scan(table, batches[:1], LOADED))
+        if len(batches) < 2:
+            return rows
+        later = self._scan(table, batches[1:], LOADED, WITHDRAWN)
+        later = narrow(later) if by_key else later
+        newest = _last_records(later, table, len(batches) - 1, LOADED)
+        return _without(rows, later, table).unionByName(newest if by_key else narrow(newest))
+
     def _scan(self, table: Table, batches: Sequence[Batch], *outcomes: str) -> DataFrame:
         types = {
             **table.columns,
             **table.evidence,
             **dict.fromkeys(table.surrogates, "binary"),
             **dict.fromkeys(VERDICT, "string"),
+            "batch_no": "int",
             "batch": "int",
         }
         reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
@@ -171,15 +202,16 @@ class Warehouse:
         )
         return rows.where(f"outcome in ({', '.join(map(repr, outcomes))})")
 
-    def _append(self, table: Table, rows: DataFrame, generations: int = 0) -> None:
+    def _append(self, table: Table, rows: DataFrame, compacted: bool = False) -> None:
         # The number of a half-written batch is skipped, never used again.
         number = max((batch.number for batch in self._find_batches(table)), default=0) + 1
-        generation = max(self.batches(table), default=Batch(1, 0)).generation + generations
+        generation = max(self.batches(table), default=Batch(1, 0)).generation + compacted
         stored = rows.selectExpr(
             *table.columns,
             *(f"if(outcome = '{LOADED}', null, {name}) as {name}" for name in table.evidence),
             *(f"{expression} as {name}" for name, expression in table.surrogates.items()),
             *VERDICT,
+            "batch_no" if compacted else f"{number} as batch_no",
         )
         path = self.folder.path(f"{_generation_folder(table, generation)}/batch={number}")
         self.write_batch(table, stored, path)
@@ -193,7 +225,12 @@ def _generation_folder(table: Table, generation: int | str) -> str:
     return f"{table.layer}/{table.name}/generation={generation}"
 
 
-def _supersede(first: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last record. The large first batch is only filtered, never ranked."""
-    newest = latest_per_key(later, key, ["batch", f"outcome != '{WITHDRAWN}'"])
-    return first.join(newest.selectExpr(*key), list(key), "left_anti").unionByName(newest)
+def _last_records(records: DataFrame, table: Table, batches: int, outcome: str) -> DataFrame:
+    """The records of so many batches that are the last of their key and have the outcome."""
+    if batches > 1:
+        records = latest_per_key(records, table.key, ["batch", f"outcome != '{WITHDRAWN}'"])
+    return records.where(f"outcome = '{outcome}'")
+
+
+def _without(rows: DataFrame, later: DataFrame, table: Table) -> DataFrame:
+    return rows.join(later.selectExpr(*table.key), list(table.key), "left_anti")

@@ -14,12 +14,12 @@ from tiffin.catalog import (
     FCT_PRODUCT_SALES,
     HISTORY_START,
     ID_START,
-    TIME,
 )
-from tiffin.functions.fields import MONEY
+from tiffin.functions.numbers import MONEY
+from tiffin.functions.times import TIME
 from tiffin.loads.run import Run
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import KeySet
+from tiffin.operators.lookups import ALL_KEYS, SomeKeys
 from tiffin.operators.rules import LOADED, VERDICT, Rule, check, with_rejects
 from tiffin.operators.versions import latest_per_key
 from tiffin.plans import detail, records, staging
@@ -50,7 +50,7 @@ def _ranked_versions(
     logged = warehouse.history(log).drop("batch")
     if earlier:
         new = warehouse.history(log, earlier[-1].number).selectExpr("object_id", "update_ts")
-        logged = KeySet(scratch, new.drop("update_ts")).pick(logged, "object_id")
+        logged = SomeKeys(new.drop("update_ts")).pick(logged, "object_id")
         logged = logged.join(new, new.columns, "left_semi")
     rank = "dense_rank() over (partition by object_id, update_ts order by document) as text_rank"
     return staging.with_plain_text(logged.selectExpr("*", rank))
@@ -130,7 +130,8 @@ class LinePayments(StreamJob):
         )
         halves = (self.lines, self.payments)
         with Run(self.warehouse, self.table) as run:
-            touched = run.keys(*(run.changes(half).selectExpr("order_key") for half in halves))
+            changes = [run.changes(half).selectExpr("order_key") for half in halves]
+            touched = run.keys(*changes) if run.incremental else ALL_KEYS
             lines, payments = (self.warehouse.read(half, touched) for half in halves)
             run.commit(lines.join(payments, list(LINE_KEY)).withColumnRenamed("quantity", "count"))
 

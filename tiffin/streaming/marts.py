@@ -25,13 +25,13 @@ from tiffin.catalog import (
     STG_BONUS_EVENTS,
     STG_DELIVERIES,
     STG_ORDERS,
-    TIME,
 )
+from tiffin.functions.times import TIME
 from tiffin.loads.marts import refresh
 from tiffin.loads.run import Run
 from tiffin.loads.warehouse import now
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import AllKeys, KeySet, splittable
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, splittable
 from tiffin.operators.rules import loadable, with_rejects
 from tiffin.plans import detail, records, staging
 from tiffin.plans.marts import LEDGER, SETTLEMENT, Mart, order_totals
@@ -60,7 +60,7 @@ class _LiveMart(StreamJob):
     def _restate(
         self,
         run: Run,
-        touched: KeySet | AllKeys,
+        touched: Keys,
         orders: DataFrame,
         delivery_records: DataFrame,
         instants: DataFrame,
@@ -110,7 +110,8 @@ class SettlementReport(_LiveMart):
         self.warehouse.upsert(self.documents, with_rejects(newest, malformed_document=damaged))
 
         with Run(self.warehouse, self.totals) as run:
-            touched = run.keys(run.changes(self.documents).selectExpr("object_id"))
+            changes = run.changes(self.documents).selectExpr("object_id")
+            touched = SomeKeys(changes) if run.incremental else ALL_KEYS
             staged = staging.with_plain_text(self.warehouse.read(self.documents, touched))
             closed = scratch.keep(records.orders(staged).where(detail.IS_CLOSED))
             delivery_records = touched.pick(self._inputs[STG_DELIVERIES], "order_id")
@@ -140,23 +141,29 @@ class CourierLedger(_LiveMart):
         anonymous = records.feed_deliveries(batch.where("delivery_id is null"))
         self.warehouse.upsert(self.deliveries, with_rejects(newest, id_missing=anonymous))
 
-        all_orders, versions = self._inputs[STG_ORDERS], self.warehouse.history(self.deliveries)
+        all_orders = self._inputs[STG_ORDERS]
         with Run(self.warehouse, self.totals) as run:
-            changed = run.keys(run.changes(self.deliveries).selectExpr("delivery_id"))
-            old_and_new = changed.pick(versions, "delivery_id")
-            # An unfinished order counts only while some delivery or finished order shares its
-            # instant, so a delivery can touch an order that it does not name.
-            moments = run.keys(old_and_new.selectExpr("delivery_ts"))
-            touched = run.keys(
-                old_and_new.selectExpr("order_id"),
-                moments.pick(all_orders, "order_ts").selectExpr("order_key"),
+            changes = run.changes(self.deliveries).selectExpr("delivery_id")
+            touched = placed = ALL_KEYS
+            if run.incremental:
+                versions = self.warehouse.history(self.deliveries)
+                old_and_new = scratch.keep(SomeKeys(changes).pick(versions, "delivery_id"))
+                # An unfinished order counts only while a delivery or finished order shares its
+                # instant, so a delivery can touch an order that it does not name.
+                moments = SomeKeys(old_and_new.selectExpr("delivery_ts"))
+                touched = run.keys(
+                    old_and_new.selectExpr("order_id"),
+                    moments.pick(all_orders, "order_ts").selectExpr("order_key"),
+                )
+                placed = run.keys(touched.pick(all_orders, "order_key").selectExpr("order_ts"))
+            instants = detail.timestamps(
+                placed.pick(all_orders, "order_ts"),
+                self.warehouse.read(self.deliveries, placed, by="delivery_ts"),
             )
-            orders = touched.pick(all_orders, "order_key")
-            placed = run.keys(orders.selectExpr("order_ts"))
-            relevant = run.keys(
-                touched.pick(versions, "order_id").selectExpr("delivery_id"),
-                placed.pick(versions, "delivery_ts").selectExpr("delivery_id"),
+            self._restate(
+                run,
+                touched,
+                touched.pick(all_orders, "order_key"),
+                self.warehouse.read(self.deliveries, touched, by="order_id"),
+                loadable(instants),
             )
-            delivery_records = self.warehouse.read(self.deliveries, relevant)
-            instants = detail.timestamps(placed.pick(all_orders, "order_ts"), delivery_records)
-            self._restate(run, touched, orders, delivery_records, loadable(instants))

@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import HISTORY_START, ID_START, STG_BONUS_EVENTS, STG_ORDERS
-from tiffin.functions import fields
 from tiffin.operators.batches import past
 from tiffin.operators.parsing import with_payload
 from tiffin.operators.rules import with_rejects
@@ -34,9 +33,9 @@ class StagedOrders(StreamJob):
         newest = self.not_outdated(
             scratch, self.table, staging.newest_documents(versions), staging.DOCUMENT_VERSION
         )
-        staged = with_payload(staging.with_canonical_text(newest), "object_value").selectExpr(
-            "* except (payload)", f"{fields.text('payload', 'final_status')} as final_status"
-        )
+        staged = with_payload(
+            staging.with_canonical_text(newest), "object_value", "struct<final_status string>"
+        ).selectExpr("* except (payload)", "payload.final_status")
         damaged = staging.malformed_documents(versions)
         self.warehouse.upsert(self.table, with_rejects(staged, malformed_document=damaged))
 
