@@ -19,14 +19,19 @@ def assert_rows(actual, expected, label=""):
     assert actual == expected, f"{label} missing {missing[:5]}, unexpected {unexpected[:5]}"
 
 
+def query(statement, data_dir):
+    """Answer DuckDB SQL over the source tables in a folder."""
+    connection = duckdb.connect()
+    for table in SCHEMAS:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    return connection.execute(statement)
+
+
 def assert_matches_sql(actual, statement, data_dir):
     """The result has the columns and rows of a DuckDB query over the same source tables."""
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(statement)
-        assert actual.columns == expected.columns
-        assert_rows(actual, expected.fetchall())
+    expected = query(statement, data_dir)
+    assert actual.columns == [name for name, *_ in expected.description]
+    assert_rows(actual, expected.fetchall())
 
 
 def stored(warehouse, table, *columns):

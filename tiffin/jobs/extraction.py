@@ -13,7 +13,7 @@ from tiffin.functions.times import TIME, literal
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.staging import load_documents
 from tiffin.operators.batches import batch_end, past, up_to
-from tiffin.operators.parsing import well_formed
+from tiffin.operators.parsing import spread, well_formed
 from tiffin.plans import pages, records
 from tiffin.plans.staging import LOOKBACK
 from tiffin.reports import feeds
@@ -62,7 +62,7 @@ def courier_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every well-formed version of the restaurant documents as canonical JSON."""
     versions = Sources.in_folder(spark, data_dir)["restaurant_docs"].where(well_formed("document"))
-    return versions.withColumn("normal_text", canonical_json("document")).drop("document")
+    return spread(versions).withColumn("normal_text", canonical_json("document")).drop("document")
 
 
 def oldest_orders_batch(

@@ -10,7 +10,7 @@ import re
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
-_QUERIES = {
+QUERIES = {
     file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
     for file in files(__name__).iterdir()
     if file.name.endswith(".sql")
@@ -19,13 +19,13 @@ _QUERIES = {
 
 def _uses(name: str) -> dict[str, list[str]]:
     """For a query and all that it builds on, the queries that each reads."""
-    tables = re.findall(r"\b(?:from|join)\s+(\w+)", _QUERIES[name])
-    direct = sorted(set(tables) & set(_QUERIES))
+    tables = re.findall(r"\b(?:from|join)\s+(\w+)", QUERIES[name])
+    direct = sorted(set(tables) & set(QUERIES))
     return {name: direct} | {key: used for other in direct for key, used in _uses(other).items()}
 
 
 def statement(name: str) -> str:
     """A query as one self-contained statement."""
     steps = TopologicalSorter(_uses(name)).static_order()
-    definitions = ",\n".join(f"{step} as (\n{_QUERIES[step]})" for step in steps)
+    definitions = ",\n".join(f"{step} as (\n{QUERIES[step]})" for step in steps)
     return f"with {definitions}\nselect * from {name}"

@@ -46,39 +46,50 @@ def load_order_totals(warehouse: Warehouse) -> None:
 
 def publish(warehouse: Warehouse, mart: Table, rows: DataFrame, run_time: datetime) -> None:
     """Make checked ``rows`` the whole content of a mart, and record the run time."""
-    _store(Run(warehouse, mart), rows, warehouse.read(mart), run_time)
+    warehouse.replace(mart, rows, keys=warehouse.read(mart))
+    warehouse.save_cursors(mart, mart.name, RUN_TIME.at(run_time))
 
 
 def refresh(
     warehouse: Warehouse,
     mart: Mart,
-    payees: DataFrame,
     run_time: datetime,
     terms: Terms = STANDARD_TERMS,
-    totals: Table = ORDER_TOTALS,
+    payees: DataFrame | None = None,
 ) -> None:
-    """Bring a mart up to date with stored order totals and with its ``payees``' dimension.
+    """Bring a mart up to date with its stored order totals, and record the run time.
 
     A period is restated whole if an order joined it, left it or changed in it, or if its payee
     was renamed. A period without orders, or one that now breaks a rule, loses its row. After a
-    change of terms, all periods are restated.
+    change of terms, all periods are restated. ``payees`` stands in for the stored dimension.
     """
-    key, stored = list(mart.table.key), warehouse.read(mart.table)
     with Run(warehouse, mart.table) as run:
-        changes = run.changes(totals)
-        if run.incremental and run.settings.get("terms") == repr(terms):
-            versions = warehouse.history(totals).selectExpr("order_key", *mart.period)
-            changed = SomeKeys(changes.selectExpr("order_key"))
-            entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
-            renamed = _renamed(stored, payees).selectExpr(*key)
-            periods = run.scratch.keep(entered_or_left.union(renamed).distinct())
-            members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
-            rows = mart.build(warehouse.read(totals, members), payees, terms)
-            rows = rows.join(periods, key, "left_semi")
-        else:
-            periods, rows = stored, mart.build(warehouse.read(totals), payees, terms)
+        changes = run.changes(mart.totals)
+        run.follow(mart.payees)
+        run.incremental &= run.settings.get("terms") == repr(terms)
         run.settings["terms"] = repr(terms)
-        _store(run, rows, periods, run_time)
+        if not run.idle:
+            payees = warehouse.read(mart.payees) if payees is None else payees
+            _restate(run, mart, changes, payees, terms)
+        run.settings |= RUN_TIME.at(run_time)
+        run.save_cursors()
+
+
+def _restate(run: Run, mart: Mart, changes: DataFrame, payees: DataFrame, terms: Terms) -> None:
+    warehouse, key = run.warehouse, list(mart.table.key)
+    stored = warehouse.read(mart.table)
+    if not run.incremental:
+        warehouse.replace(mart.table, mart.build(warehouse.read(mart.totals), payees, terms), stored)
+        return
+    versions = warehouse.history(mart.totals).selectExpr("order_key", *mart.period)
+    changed = SomeKeys(changes.selectExpr("order_key"))
+    entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
+    renamed = _renamed(stored, payees).selectExpr(*key)
+    periods = run.scratch.keep(entered_or_left.union(renamed).distinct())
+    members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
+    rows = mart.build(warehouse.read(mart.totals, members), payees, terms)
+    # A former member may since have moved to a period of which only a part was read.
+    warehouse.replace(mart.table, rows.join(periods, key, "left_semi"), periods)
 
 
 def _renamed(stored: DataFrame, payees: DataFrame) -> DataFrame:
@@ -88,12 +99,6 @@ def _renamed(stored: DataFrame, payees: DataFrame) -> DataFrame:
     return stored.join(current, payee_id).where(f"not {name} <=> current_name")
 
 
-def _store(run: Run, rows: DataFrame, periods: DataFrame, run_time: datetime) -> None:
-    run.warehouse.replace(run.table, rows, periods)
-    run.settings |= RUN_TIME.at(run_time)
-    run.save_cursors()
-
-
 def load_marts(
     warehouse: Warehouse,
     run_time: datetime,
@@ -101,11 +106,7 @@ def load_marts(
     terms: Terms = STANDARD_TERMS,
 ) -> None:
     """Bring marts up to date with the detail layer."""
-
-    def refresh_mart(mart: Mart) -> None:
-        refresh(warehouse, mart, warehouse.read(mart.payees), run_time, terms)
-
     chosen = [mart for mart in MARTS if mart.table in tables]
     if chosen:
         load_order_totals(warehouse)
-        side_by_side(warehouse.spark, refresh_mart, chosen)
+        side_by_side(warehouse.spark, lambda mart: refresh(warehouse, mart, run_time, terms), chosen)

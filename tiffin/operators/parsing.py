@@ -30,6 +30,16 @@ def well_formed(text: str, kind: str = OBJECT) -> str:
     return rf"coalesce({text} rlike r'^\s*\{kind}' and {_is_whole(text, _framed(text))}, false)"
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows out among all cores if they come from fewer files than there are cores.
+
+    Long texts compress so well that one row group, which only one task can read, may hold
+    minutes of parsing. A table of many files is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if len(rows.inputFiles()) < cores else rows
+
+
 def with_payload(rows: DataFrame, column: str, schema: str) -> DataFrame:
     """Add ``payload``: a column's JSON as the struct, map or array ``schema``; null if malformed.
 

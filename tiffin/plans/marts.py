@@ -19,6 +19,7 @@ from tiffin.catalog import (
     DM_COURIERS,
     DM_RESTAURANTS,
     DM_SETTLEMENT_REPORT,
+    ORDER_TOTALS,
 )
 from tiffin.functions.numbers import to_cents
 from tiffin.operators.groups import summarize
@@ -204,12 +205,13 @@ def _ledger(
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's table, the dimension of its payees, an order's row in it, and its plan."""
+    """A mart's table, the dimension of its payees, an order's row in it, its plan and its input."""
 
     table: Table
     payees: Table
     period: tuple[str, ...]
     build: Callable[[DataFrame, DataFrame, Terms], DataFrame]
+    totals: Table = ORDER_TOTALS
 
 
 SETTLEMENT = Mart(DM_SETTLEMENT_REPORT, DM_RESTAURANTS, SETTLEMENT_PERIOD, settlement_report)

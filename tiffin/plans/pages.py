@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import splittable
-from tiffin.operators.parsing import ARRAY, well_formed, with_payload
+from tiffin.operators.parsing import ARRAY, spread, well_formed, with_payload
 from tiffin.operators.versions import latest_per_key
 
 IS_EMPTY = r"body rlike r'^[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z'"
@@ -29,7 +29,7 @@ def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFr
 def elements(pages: DataFrame, schema: str) -> DataFrame:
     """A row per element of each well-formed body: the ``record`` and its ``position`` from 1."""
     return (
-        with_payload(pages, "body", f"array<{schema}>")
+        with_payload(spread(pages), "body", f"array<{schema}>")
         .selectExpr("* except (body, payload)", "posexplode_outer(payload) as (index, record)")
         .where("index is not null")
         .selectExpr("* except (index)", "index + 1 as position")

@@ -63,7 +63,7 @@ RECIPES = {
     ),
     FCT_PRODUCT_SALES: Recipe(detail.sales, (STG_ORDERS, STG_BONUS_EVENTS, DM_ORDERS, DM_PRODUCTS)),
     ORDER_TOTALS: Recipe(marts.order_totals, (FCT_PRODUCT_SALES, DM_ORDERS, DM_DELIVERIES)),
-    **{mart.table: Recipe(mart.build, (ORDER_TOTALS, mart.payees)) for mart in marts.MARTS},
+    **{mart.table: Recipe(mart.build, (mart.totals, mart.payees)) for mart in marts.MARTS},
 }
 
 
@@ -90,9 +90,13 @@ class View(ABC):
         recipe = RECIPES[table]
         return recipe.build(*self.tables(*recipe.inputs))
 
+    def derived(self, table: Table) -> DataFrame:
+        """A detail table or mart, computed from its inputs."""
+        return loadable(self.candidates(table)).selectExpr(*table.columns)
+
 
 class Stored(View):
-    """The tables of a loaded warehouse."""
+    """The tables of a loaded warehouse. One that it does not hold is derived from those it does."""
 
     _PARSERS = {
         STG_USERS: records.users,
@@ -108,6 +112,8 @@ class Stored(View):
         self._warehouse = warehouse
 
     def table(self, table: Table) -> DataFrame:
+        if table in RECIPES and not self._warehouse.batches(table):
+            return self.derived(table)
         rows = self._warehouse.read(table).selectExpr(*table.columns)
         return self._PARSERS[table](rows) if table in self._PARSERS else rows
 
@@ -168,7 +174,7 @@ class Preview(View):
             return self._kept[table]
         if table in self._staged:
             return self._staged[table]()
-        return loadable(self.candidates(table)).selectExpr(*table.columns)
+        return self.derived(table)
 
     def tables(self, *tables: Table) -> list[DataFrame]:
         return side_by_side(self.spark, self._shared, tables)

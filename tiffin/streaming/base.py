@@ -44,6 +44,7 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, static: View | None = None) -> None:
         self.warehouse = warehouse
         self.static = static or Stored(warehouse)
+        self.checkpoint = warehouse.folder.path(f"{LAYER}/checkpoints/{self.table.name}")
 
     @abstractmethod
     def apply(self, scratch: Scratch, *batches: DataFrame) -> None:
@@ -61,9 +62,8 @@ class StreamJob(ABC):
         )
         merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
         trigger = {"processingTime": REFRESH_INTERVAL} if continuous else {"availableNow": True}
-        checkpoint = self.warehouse.folder.path(f"{LAYER}/checkpoints/{self.table.name}")
         writer = merged.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def result(self) -> DataFrame:
         """The table as it is stored now."""

@@ -41,9 +41,12 @@ from tiffin.storage.table import Table
 from tiffin.streaming.base import LAYER, StreamJob
 
 
+def _totals(name: str) -> Table:
+    return replace(ORDER_TOTALS, layer=LAYER, name=name)
+
+
 class _LiveMart(StreamJob):
     mart: Mart
-    totals: Table
     static_half: Table
 
     @cached_property
@@ -79,10 +82,10 @@ class _LiveMart(StreamJob):
         linked = run.scratch.keep(loadable(linked).drop("items"))
         payments = touched.pick(static[STG_BONUS_EVENTS], "order_key")
         sales = loadable(detail.sales(orders, payments, linked, static[DM_PRODUCTS]))
-        before = self.warehouse.read(self.totals, touched)
-        self.warehouse.replace(self.totals, order_totals(sales, linked, deliveries), before)
+        before = self.warehouse.read(self.mart.totals, touched)
+        self.warehouse.replace(self.mart.totals, order_totals(sales, linked, deliveries), before)
         run.save_cursors()
-        refresh(self.warehouse, self.mart, static[self.mart.payees], now(), totals=self.totals)
+        refresh(self.warehouse, self.mart, now(), payees=static[self.mart.payees])
 
 
 class SettlementReport(_LiveMart):
@@ -90,8 +93,7 @@ class SettlementReport(_LiveMart):
 
     sources = ("order_docs",)
     table = replace(DM_SETTLEMENT_REPORT, layer=LAYER)
-    mart = replace(SETTLEMENT, table=table)
-    totals = replace(ORDER_TOTALS, layer=LAYER, name="settlement_totals")
+    mart = replace(SETTLEMENT, table=table, totals=_totals("settlement_totals"))
     static_half = STG_DELIVERIES
     documents = Table(
         LAYER,
@@ -109,7 +111,7 @@ class SettlementReport(_LiveMart):
         damaged = staging.malformed_documents(versions)
         self.warehouse.upsert(self.documents, with_rejects(newest, malformed_document=damaged))
 
-        with Run(self.warehouse, self.totals) as run:
+        with Run(self.warehouse, self.mart.totals) as run:
             changes = run.changes(self.documents).selectExpr("object_id")
             touched = SomeKeys(changes) if run.incremental else ALL_KEYS
             staged = staging.with_plain_text(self.warehouse.read(self.documents, touched))
@@ -125,8 +127,7 @@ class CourierLedger(_LiveMart):
 
     sources = ("delivery_feed",)
     table = replace(DM_COURIER_LEDGER, layer=LAYER)
-    mart = replace(LEDGER, table=table)
-    totals = replace(ORDER_TOTALS, layer=LAYER, name="ledger_totals")
+    mart = replace(LEDGER, table=table, totals=_totals("ledger_totals"))
     static_half = STG_ORDERS
     deliveries = Table(
         LAYER,
@@ -142,7 +143,7 @@ class CourierLedger(_LiveMart):
         self.warehouse.upsert(self.deliveries, with_rejects(newest, id_missing=anonymous))
 
         all_orders = self._inputs[STG_ORDERS]
-        with Run(self.warehouse, self.totals) as run:
+        with Run(self.warehouse, self.mart.totals) as run:
             changes = run.changes(self.deliveries).selectExpr("delivery_id")
             touched = placed = ALL_KEYS
             if run.incremental:
