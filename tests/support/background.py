@@ -15,7 +15,7 @@ def started_ahead(request, test_name, check):
         for item in request.session.items
         if item.module is request.module and item.originalname == test_name
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     try:
         yield {case: pool.submit(check, *case) for case in cases}
     finally:

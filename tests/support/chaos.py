@@ -20,7 +20,7 @@ DAMAGE = [
     lambda text: text + " trailing",
     lambda text: text + text,
     lambda text: text.replace('"', "'"),
-    lambda text: f"{text[:-1]},{text[-1]}",
+    lambda text: text.replace(":", "=", 1),
     lambda text: "7",
 ]
 

@@ -1,8 +1,6 @@
 """Lets ``python -m tiffin`` and ``spark-submit`` start the command line."""
 
-import sys
-
-from tiffin.cli import main
+from tiffin.cli import run_program
 
 if __name__ == "__main__":
-    sys.exit(main())
+    run_program()

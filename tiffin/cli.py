@@ -9,6 +9,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tiffin.plans.views import Preview, Stored
 from tiffin.reports import loyalty, payouts, quality, reconciliation, sales, status
 from tiffin.reports.ad_hoc import run_sql
 from tiffin.reports.payout_export import write_export
+from tiffin.runtime.scratch import Scratch
 from tiffin.runtime.session import build_session
 from tiffin.sources.live import LiveSystems
 from tiffin.sources.tables import Sources
@@ -30,7 +32,7 @@ from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.detail import Deliveries, LinePayments, Products
 from tiffin.streaming.marts import CourierLedger, SettlementReport
 from tiffin.streaming.staging import BonusEvents, StagedOrders
-from tiffin.streaming.sync import keep_in_sync, sync
+from tiffin.streaming.sync import keep_in_sync, repeat, sync
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -87,9 +89,12 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring all layers up to date with landed sources, and report control totals."""
-    warehouse = _warehouse(spark, args)
+    warehouse, sources = _warehouse(spark, args), Sources.in_folder(spark, args.sources)
     tables = [TABLES[name] for name in args.table] or PUBLISHED_TABLES
-    load_warehouse(warehouse, Sources.in_folder(spark, args.sources), tables, args.run_time)
+    if args.continuous:
+        repeat(warehouse, "load", partial(load_warehouse, warehouse, sources, tables)).awaitTermination()
+    else:
+        load_warehouse(warehouse, sources, tables, args.run_time)
     return status.control_totals(warehouse)
 
 
@@ -185,8 +190,9 @@ def _parser() -> ArgumentParser:
         return command
 
     add("init", _init, "--warehouse")
-    add("load", _load, "--sources", "--warehouse", "--table", "--run-time", "--strict", "--output")
-    stage = add("stage", _stage, "--sources", "--warehouse", "--strict", "--output")
+    loading = ("--sources", "--warehouse", "--strict", "--output")
+    add("load", _load, *loading, "--table", "--run-time", "--continuous")
+    stage = add("stage", _stage, *loading)
     stage.add_argument("--system", action="append", choices=SYSTEMS)
     add("detail", _detail, "--warehouse", "--strict", "--output")
     add("marts", _marts, "--warehouse", "--run-time", "--strict")
@@ -225,3 +231,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     elif result is not None:
         result.show(SHOWN_ROWS, truncate=False)
     return 0
+
+
+def run_program() -> None:
+    """``main`` as a whole process, which leaves no scratch space behind."""
+    try:
+        sys.exit(main())
+    finally:
+        if spark := SparkSession.getActiveSession():
+            Scratch(spark).remove_with_siblings()

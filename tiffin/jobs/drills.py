@@ -62,6 +62,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     ):
         with suppress(Crash):
             load_warehouse(doomed, sources, [mart])
+            raise RuntimeError(f"the load survived {type(doomed).__name__}")
     warehouse = Warehouse(spark, root)
     load_warehouse(warehouse, sources, [mart])
     return warehouse.read(mart).selectExpr(*mart.columns)

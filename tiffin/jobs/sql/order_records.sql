@@ -9,7 +9,8 @@ select
     object_id as order_key,
     update_ts,
     document ->> 'final_status' as order_status,
-    coalesce(left(document ->> '$.date."$date"', 19), document ->> 'date') as time_text,
+    coalesce(regexp_replace(document ->> '$.date."$date"', '\.\d{1,6}', ''), document ->> 'date')
+        as time_text,
     try_cast(regexp_extract(time_text,
         '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?$', 1)
         as timestamp) as order_ts,

@@ -10,7 +10,8 @@ staged_orders as (
         partition by run_no, object_id order by update_ts desc, document desc) = 1
 ),
 finished as (
-    select *, coalesce(left(document ->> '$.date."$date"', 19), document ->> 'date') as time_text
+    select *, coalesce(regexp_replace(document ->> '$.date."$date"', '\.\d{1,6}', ''), document ->> 'date')
+        as time_text
     from staged_orders
     where (document ->> 'final_status') in ('CLOSED', 'CANCELLED')
 ),

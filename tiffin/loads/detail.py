@@ -11,6 +11,8 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from tiffin.catalog import (
     BONUS_PAYMENTS,
     DETAIL_TABLES,
@@ -31,8 +33,7 @@ from tiffin.catalog import (
     STG_USERS,
 )
 from tiffin.loads.run import Run
-from tiffin.operators.lookups import ALL_KEYS, SomeKeys
-from tiffin.operators.rules import broke
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
 from tiffin.plans import detail, records
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
@@ -77,12 +78,13 @@ def load_timestamps(warehouse: Warehouse, since: datetime | None = None) -> None
     """
     orders_cursor = replace(ORDERS_CURSOR, start=since)
     with Run(warehouse, DM_TIMESTAMPS) as run:
-        seen = run.follow(STG_ORDERS)
+        run.follow(STG_ORDERS)
         deliveries = run.take_stored(STG_DELIVERIES, replace(DELIVERIES_CURSOR, start=since))
         if run.idle:
             return
         # Only finished orders move their cursor, so it can be placed only after parsing.
-        staged = warehouse.read_past(STG_ORDERS, "update_ts", run.position(orders_cursor), seen)
+        start, seen = run.position(orders_cursor), run.last_seen(STG_ORDERS)
+        staged = warehouse.read_past(STG_ORDERS, orders_cursor.column, start, seen)
         finished = run.scratch.keep(detail.order_times(records.order_headers(staged)))
         orders = run.take(finished, orders_cursor)
         run.commit(detail.timestamps(orders, records.deliveries(deliveries)))
@@ -92,15 +94,15 @@ def load_deliveries(warehouse: Warehouse) -> None:
     """Upsert the valid ones of the new deliveries, and of those whose courier has arrived."""
     run = Run(warehouse, DM_DELIVERIES)
     changed = run.take_stored(STG_DELIVERIES, STAGED_CURSOR)
-    run.follow_parents()
+    run.follow(DM_COURIERS)
     if run.idle:
         return
     deliveries = records.deliveries(changed)
     if run.incremental:
         # A pending delivery keeps its whole record as evidence, so staging is not read again.
         restaged = changed.selectExpr("object_id as delivery_id")
-        ready = run.ready_rows().join(restaged, "delivery_id", "left_anti")
-        deliveries = deliveries.unionByName(ready.drop("failed_rules"))
+        released = run.released({"courier_unknown": DM_COURIERS}).drop("failed_rules")
+        deliveries = deliveries.unionByName(released.join(restaged, "delivery_id", "left_anti"))
     run.commit(detail.deliveries(deliveries, warehouse.read(DM_COURIERS)))
 
 
@@ -128,38 +130,51 @@ def load_products(warehouse: Warehouse) -> None:
 def load_orders(warehouse: Warehouse) -> None:
     """Link new orders, pending ones whose parents have arrived, and those of changed deliveries.
 
-    A changed delivery touches the order it names now and the order it was linked to before.
+    A changed delivery touches the order it names now and any that it named before.
     """
+    parents = {
+        "restaurant_unknown": DM_RESTAURANTS,
+        "user_unknown": DM_USERS,
+        "time_unknown": DM_TIMESTAMPS,
+    }
     with Run(warehouse, DM_ORDERS) as run:
         changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
-        restaged, admitted = run.changes(STG_DELIVERIES), run.changes(DM_DELIVERIES)
-        run.follow_parents()
+        restaged = run.changes(STG_DELIVERIES).selectExpr("object_id")
+        admitted = run.changes(DM_DELIVERIES).selectExpr("delivery_id")
+        run.follow(*parents.values())
         if run.idle:
             return
-        touched = instants = named = ALL_KEYS
+        touched = ALL_KEYS
         if run.incremental:
-            moved = SomeKeys(restaged.selectExpr("object_id").union(admitted.select("delivery_id")))
+            moved = SomeKeys(restaged.union(admitted))
             touched = run.keys(
                 changed.selectExpr("object_id"),
-                run.ready_rows().selectExpr("order_key"),
+                run.released(parents).selectExpr("order_key"),
                 moved.pick(warehouse.history(STG_DELIVERIES), "object_id").selectExpr("order_id"),
             )
-        orders = records.order_headers(warehouse.read(STG_ORDERS, touched))
-        deliveries = warehouse.read(STG_DELIVERIES, touched, by="order_id").selectExpr(
-            "object_id as delivery_id", "order_id", "update_ts"
-        )
-        if run.incremental:
-            # Instants and deliveries are as many as orders, so only those in use are looked up.
-            orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
-            instants = SomeKeys(orders.selectExpr("order_ts"))
-            named = SomeKeys(deliveries.selectExpr("delivery_id"))
-        parents = (
-            warehouse.read(DM_RESTAURANTS),
-            warehouse.read(DM_USERS),
-            warehouse.read(DM_TIMESTAMPS, instants),
-            warehouse.read(DM_DELIVERIES, named),
-        )
-        run.commit(detail.orders(orders, deliveries, *parents))
+        run.commit(_linked_orders(run, touched))
+
+
+def _linked_orders(run: Run, touched: Keys) -> DataFrame:
+    warehouse = run.warehouse
+    orders = records.order_headers(warehouse.read(STG_ORDERS, touched))
+    deliveries = warehouse.read(STG_DELIVERIES, touched, by="order_id").selectExpr(
+        "object_id as delivery_id", "order_id", "update_ts"
+    )
+    users = instants = named = ALL_KEYS
+    if run.incremental:
+        # Three of the parents grow with the orders, so only their rows in use enter the joins.
+        orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
+        in_use = orders.select("user_id"), orders.select("order_ts"), deliveries.select("delivery_id")
+        users, instants, named = side_by_side(warehouse.spark, SomeKeys, in_use)
+    return detail.orders(
+        orders,
+        deliveries,
+        warehouse.read(DM_RESTAURANTS),
+        warehouse.read(DM_USERS, users),
+        warehouse.read(DM_TIMESTAMPS, instants),
+        warehouse.read(DM_DELIVERIES, named),
+    )
 
 
 def load_payments(warehouse: Warehouse) -> None:
@@ -175,20 +190,19 @@ def load_sales(warehouse: Warehouse) -> None:
 
     A new half meets all of the other side, so it does not matter which of them came first.
     """
+    parents = {"order_not_loaded": DM_ORDERS, "unknown_product": DM_PRODUCTS}
     with Run(warehouse, FCT_PRODUCT_SALES) as run:
         changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
         paid = run.take_stored(BONUS_PAYMENTS, replace(EVENTS_CURSOR, column="event_id"))
-        run.follow_parents()
+        run.follow(*parents.values())
         if run.idle:
             return
         touched = ALL_KEYS
         if run.incremental:
-            # An unpaid line needs no retry: its payment will touch the order.
-            ready = run.ready_rows().where(f"not {broke('no_payment')}")
             touched = run.keys(
                 changed.selectExpr("object_id"),
                 paid.selectExpr("order_key"),
-                ready.selectExpr("order_key"),
+                run.released(parents).selectExpr("order_key"),
             )
         sales = detail.sales(
             records.orders(warehouse.read(STG_ORDERS, touched)),

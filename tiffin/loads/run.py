@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tiffin.operators.batches import Position, batch_end, past, up_to
 from tiffin.operators.lookups import Keys, SomeKeys
+from tiffin.operators.rules import broke
 from tiffin.runtime.scratch import Scratch
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
@@ -67,17 +68,21 @@ class Run:
 
     def take_stored(self, table: Table, cursor: Cursor) -> DataFrame:
         """``take`` for a warehouse table, opening only the batches written since the last run."""
-        start, seen = self.position(cursor), self.follow(table)
-        if self.settings[_batch_setting(table)] > seen or cursor.setting not in self.settings:
+        start, seen = self.position(cursor), self.last_seen(table)
+        if self.follow(table) or cursor.setting not in self.settings:
             self._advance(past(self.warehouse.history(table, seen), cursor.column, start), cursor)
         waiting = self.warehouse.read_past(table, cursor.column, start, seen)
         return up_to(waiting, cursor.column, cursor.position(self.settings))
 
-    def follow(self, table: Table) -> int:
-        """Track a table by batch, and return the last batch that earlier runs have seen."""
-        setting = _batch_setting(table)
-        self.settings[setting] = max((b.number for b in self.warehouse.batches(table)), default=0)
-        return (self._saved or {}).get(setting, 0)
+    def last_seen(self, table: Table) -> int:
+        """The last batch of a followed table that earlier runs have dealt with."""
+        return (self._saved or {}).get(_batch_setting(table), 0)
+
+    def follow(self, *tables: Table) -> bool:
+        """Note that this run deals with the tables as they stand, and say whether any has news."""
+        latest = {table: self.warehouse.last_batch(table) for table in tables}
+        self.settings |= {_batch_setting(table): number for table, number in latest.items()}
+        return any(number > self.last_seen(table) for table, number in latest.items())
 
     def changes(self, table: Table) -> DataFrame:
         """Every row written to a table, or withdrawn from it, since the last run.
@@ -85,23 +90,23 @@ class Run:
         If a compaction has merged some of them with the rows they replaced, nobody can tell any
         more what they changed, and the run stops being incremental.
         """
-        seen = self.follow(table)
+        self.follow(table)
+        seen = self.last_seen(table)
         self.incremental &= self.warehouse.has_history(table, seen)
         return self.warehouse.history(table, seen)
 
-    def follow_parents(self) -> None:
-        """Count news in a parent table as work, since it may release pending rows."""
-        for link in self.table.links:
-            self.follow(link.parent)
-
-    def ready_rows(self) -> DataFrame:
-        """The pending rows whose parents have all arrived by now."""
-        rows = self.warehouse.pending(self.table)
-        for link in self.table.links:
-            parents = self.warehouse.history(link.parent)
-            keys = parents.selectExpr(f"{link.parent.key[0]} as {link.column}")
-            rows = rows.join(keys, link.column, "left_semi")
-        return rows
+    def released(self, parents: Mapping[str, Table]) -> DataFrame:
+        """The pending rows that waited for a parent which has arrived since the last run.
+
+        ``parents`` gives the table that each rule waits for. The run must ``follow`` them.
+        """
+        pending, columns = self.warehouse.pending(self.table), self.table.link_columns
+        released = []
+        for rule, parent in parents.items():
+            arrivals = self.warehouse.history(parent, self.last_seen(parent))
+            keys = arrivals.selectExpr(f"{parent.key[0]} as {columns[parent]}")
+            released.append(pending.where(broke(rule)).join(keys, columns[parent], "left_semi"))
+        return reduce(DataFrame.unionByName, released)
 
     def keys(self, *columns: DataFrame) -> Keys:
         """The values of single-column frames as keys, computed once and kept in scratch space."""

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Position = datetime | int
 
-BATCHES_PER_BLOCK = 50
+BATCHES_PER_BLOCK = 8
 
 
 def past(rows: DataFrame, column: str, cursor: Position | None) -> DataFrame:

@@ -53,3 +53,8 @@ def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name:
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows from 1, without gaps."""
     return with_running_total(rows, order, "1L", name)
+
+
+def with_sort_key(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that rises in the order, with gaps. It takes one sort and no second pass."""
+    return rows.orderBy(*order).selectExpr("*", f"monotonically_increasing_id() as {name}")

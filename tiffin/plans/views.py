@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.catalog import (
+    ALL_TABLES,
     DM_COURIERS,
     DM_DELIVERIES,
     DM_ORDERS,
@@ -74,16 +75,37 @@ class View(ABC):
     ``records``; the bonus events show as payment lines.
     """
 
+    # Tables that are costly to compute, and that several steps read or look keys up in.
+    _WORTH_KEEPING: tuple[Table, ...] = ()
+
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        self._scratch = Scratch(spark)
+        self._kept: dict[Table, DataFrame] = {}
+        self._locks = {table: Lock() for table in ALL_TABLES}
 
     @abstractmethod
+    def _open(self, table: Table) -> DataFrame:
+        """The plan that reads or computes a table."""
+
     def table(self, table: Table) -> DataFrame:
         """One table, for a plan that scans it once."""
+        return self._kept[table] if table in self._kept else self._open(table)
 
-    @abstractmethod
     def tables(self, *tables: Table) -> list[DataFrame]:
-        """Tables for a plan that joins them or scans them more than once."""
+        """Tables for a plan that joins them, prepared side by side."""
+
+        def prepared(table: Table) -> DataFrame:
+            return self.kept(table) if table in self._WORTH_KEEPING else self.table(table)
+
+        return side_by_side(self.spark, prepared, tables)
+
+    def kept(self, table: Table) -> DataFrame:
+        """A table for many scans, written to scratch space the first time it is asked for."""
+        with self._locks[table]:
+            if table not in self._kept:
+                self._kept[table] = self._scratch.keep(self._open(table))
+        return self._kept[table]
 
     def candidates(self, table: Table) -> DataFrame:
         """Every row that a detail table or mart is offered, with its verdict."""
@@ -111,25 +133,22 @@ class Stored(View):
         super().__init__(warehouse.spark)
         self._warehouse = warehouse
 
-    def table(self, table: Table) -> DataFrame:
+    def _open(self, table: Table) -> DataFrame:
         if table in RECIPES and not self._warehouse.batches(table):
             return self.derived(table)
         rows = self._warehouse.read(table).selectExpr(*table.columns)
         return self._PARSERS[table](rows) if table in self._PARSERS else rows
 
-    def tables(self, *tables: Table) -> list[DataFrame]:
-        return [self.table(table) for table in tables]
-
 
 class Preview(View):
     """What a first, complete load would store, computed from the sources without a warehouse.
 
-    It skips canonical JSON, surrogate ids, quarantines and cursors. Tables that several steps
-    read or look keys up in are written to scratch space once, so no payload is parsed twice.
+    It skips canonical JSON, surrogate ids, quarantines and cursors.
     """
 
-    _SHARED = (
+    _WORTH_KEEPING = (
         STG_ORDERS,
+        STG_BONUS_EVENTS,
         STG_DELIVERIES,
         STG_RESTAURANTS,
         DM_USERS,
@@ -142,9 +161,6 @@ class Preview(View):
 
     def __init__(self, sources: Sources) -> None:
         super().__init__(sources.spark)
-        self._scratch = Scratch(sources.spark)
-        self._kept: dict[Table, DataFrame] = {}
-        self._locks = {table: Lock() for table in self._SHARED}
         self._staged: dict[Table, Callable[[], DataFrame]] = {
             STG_USERS: lambda: records.users(_plain_documents(sources["user_docs"])),
             STG_RESTAURANTS: lambda: records.restaurants(
@@ -169,23 +185,11 @@ class Preview(View):
         """A preview of the source tables landed in a folder."""
         return cls(Sources.in_folder(spark, folder))
 
-    def table(self, table: Table) -> DataFrame:
-        if table in self._kept:
-            return self._kept[table]
+    def _open(self, table: Table) -> DataFrame:
         if table in self._staged:
             return self._staged[table]()
         return self.derived(table)
 
-    def tables(self, *tables: Table) -> list[DataFrame]:
-        return side_by_side(self.spark, self._shared, tables)
-
-    def _shared(self, table: Table) -> DataFrame:
-        if table in self._locks:
-            with self._locks[table]:
-                if table not in self._kept:
-                    self._kept[table] = self._scratch.keep(self.table(table))
-        return self.table(table)
-
 
 def _plain_documents(versions: DataFrame) -> DataFrame:
     newest = staging.newest_documents(past(versions, "update_ts", HISTORY_START))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +11,9 @@ from tiffin.catalog import ALL_TABLES
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
+# Views belong to the session, so a name must not pass to another warehouse before it is resolved.
+_VIEW_NAMES = Lock()
+
 
 def run_sql(
     warehouse: Warehouse,
@@ -22,6 +26,7 @@ def run_sql(
     ``:name`` markers take their values from ``parameters``. Spark binds them as values, so they
     can never change the statement, whatever quotes they hold.
     """
-    for table in tables:
-        warehouse.read(table).createOrReplaceTempView(table.name)
-    return warehouse.spark.sql(statement, args=dict(parameters or {}))
+    with _VIEW_NAMES:
+        for table in tables:
+            warehouse.read(table).createOrReplaceTempView(table.name)
+        return warehouse.spark.sql(statement, args=dict(parameters or {}))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.runtime.files import Folder
 
+_PROCESS_FOLDER = f"tiffin-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -35,8 +37,9 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/tiffin-{uuid4().hex}")
+        self._parent = f"{shared_folder(spark).rstrip('/')}/{_PROCESS_FOLDER}"
         self._spark = spark
+        super().__init__(spark, f"{self._parent}/{uuid4().hex}")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a scan of the result."""
@@ -48,6 +51,10 @@ class Scratch(Folder):
         """Remove the folder that this object made, with everything kept in it."""
         self._files.delete(self._hadoop_path(self.root), True)
 
+    def remove_with_siblings(self) -> None:
+        """Remove all scratch folders that this process made. Call it last, before exiting."""
+        self._files.delete(self._hadoop_path(self._parent), True)
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -57,6 +57,11 @@ class Table:
         own = {"id": surrogate_id(self.key)} if self.has_id else {}
         return own | {link.name: surrogate_id([link.column]) for link in self.links}
 
+    @property
+    def link_columns(self) -> dict[Table, str]:
+        """For each parent, the column that holds its natural key."""
+        return {link.parent: link.column for link in self.links}
+
     def with_column(self, name: str, sql_type: str) -> Table:
         """The table with one more nullable column. Stored rows read as null in it, unrewritten."""
         if self.columns.get(name, sql_type) != sql_type:

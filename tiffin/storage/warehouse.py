@@ -69,6 +69,10 @@ class Warehouse:
         complete = self._find_batches(table, "/_SUCCESS")
         return [batch for batch in complete if batch.generation == complete[-1].generation]
 
+    def last_batch(self, table: Table) -> int:
+        """The number of a table's newest complete batch; 0 if the table does not exist."""
+        return max((batch.number for batch in self.batches(table)), default=0)
+
     def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
         """A table's current rows, or those with one of ``keys`` in ``by`` or the first key column."""
         column = by or table.key[0]

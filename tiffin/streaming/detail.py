@@ -20,6 +20,7 @@ from tiffin.functions.times import TIME
 from tiffin.loads.run import Run
 from tiffin.operators.batches import past
 from tiffin.operators.lookups import ALL_KEYS, SomeKeys
+from tiffin.operators.ordered import with_sort_key
 from tiffin.operators.rules import LOADED, VERDICT, Rule, check, with_rejects
 from tiffin.operators.versions import latest_per_key
 from tiffin.plans import detail, records, staging
@@ -45,15 +46,14 @@ def _ranked_versions(
     of their elements. So they are always handled together, and ``text_rank`` stands in for it.
     """
     versions = past(batch, "update_ts", HISTORY_START).distinct()
-    earlier = warehouse.batches(log)
+    earlier = warehouse.last_batch(log)
     warehouse.upsert(log, check(versions, [Rule("malformed_document", f"not {staging.IS_USABLE}")]))
-    logged = warehouse.history(log).drop("batch")
+    logged = warehouse.history(log).drop("batch_no")
     if earlier:
-        new = warehouse.history(log, earlier[-1].number).selectExpr("object_id", "update_ts")
+        new = warehouse.history(log, earlier).selectExpr("object_id", "update_ts")
         logged = SomeKeys(new.drop("update_ts")).pick(logged, "object_id")
         logged = logged.join(new, new.columns, "left_semi")
-    rank = "dense_rank() over (partition by object_id, update_ts order by document) as text_rank"
-    return staging.with_plain_text(logged.selectExpr("*", rank))
+    return staging.with_plain_text(with_sort_key(logged, log.key, "text_rank"))
 
 
 class Deliveries(StreamJob):

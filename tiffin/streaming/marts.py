@@ -35,8 +35,8 @@ from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, splittable
 from tiffin.operators.rules import loadable, with_rejects
 from tiffin.plans import detail, records, staging
 from tiffin.plans.marts import LEDGER, SETTLEMENT, Mart, order_totals
-from tiffin.runtime.scratch import Scratch, keep
-from tiffin.runtime.session import together
+from tiffin.runtime.scratch import Scratch
+from tiffin.runtime.session import side_by_side
 from tiffin.storage.table import Table
 from tiffin.streaming.base import LAYER, StreamJob
 
@@ -51,14 +51,10 @@ class _LiveMart(StreamJob):
 
     @cached_property
     def _inputs(self) -> dict[Table, DataFrame]:
-        """The static tables, with the JSON of the large ones parsed once rather than per batch."""
-        names = (self.static_half, DM_USERS, DM_RESTAURANTS, DM_COURIERS, DM_PRODUCTS)
-        tables, payments = together(
-            self.warehouse.spark,
-            lambda: self.static.tables(*names),
-            lambda: keep(self.static.table(STG_BONUS_EVENTS)),
-        )
-        return {**dict(zip(names, tables)), STG_BONUS_EVENTS: payments}
+        """The static tables as of one moment, with their JSON parsed once and not per batch."""
+        dimensions = (DM_USERS, DM_RESTAURANTS, DM_COURIERS, DM_PRODUCTS)
+        tables = (self.static_half, STG_BONUS_EVENTS, *dimensions)
+        return dict(zip(tables, side_by_side(self.warehouse.spark, self.static.kept, tables)))
 
     def _restate(
         self,

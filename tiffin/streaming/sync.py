@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql.streaming import StreamingQuery
@@ -20,14 +21,19 @@ def sync(warehouse: Warehouse, systems: LiveSystems, run_time: datetime | None =
         load_staging(warehouse, systems.sources(warehouse.spark, scratch, run_time or now()))
 
 
-def keep_in_sync(
-    warehouse: Warehouse, systems: LiveSystems, interval: str = REFRESH_INTERVAL
+def keep_in_sync(warehouse: Warehouse, systems: LiveSystems) -> StreamingQuery:
+    """``sync`` now and then at every refresh interval."""
+    return repeat(warehouse, "sync", lambda: sync(warehouse, systems))
+
+
+def repeat(
+    warehouse: Warehouse, name: str, load: Callable[[], object], interval: str = REFRESH_INTERVAL
 ) -> StreamingQuery:
-    """``sync`` at every interval. Spark's trigger keeps time, so two runs never overlap."""
+    """Call a load at every interval. Spark's trigger keeps time, so two runs never overlap."""
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
-        ticks.writeStream.foreachBatch(lambda tick, number: sync(warehouse, systems))
-        .option("checkpointLocation", warehouse.folder.path(f"{LAYER}/checkpoints/sync"))
+        ticks.writeStream.foreachBatch(lambda tick, number: load())
+        .option("checkpointLocation", warehouse.folder.path(f"{LAYER}/checkpoints/{name}"))
         .trigger(processingTime=interval)
         .start()
     )
