@@ -65,6 +65,21 @@ def newest_records(feed):
     return {record.delivery_id: record for record in in_order if record.delivery_id is not None}
 
 
+def deliveries(feed):
+    fields = ("address", "courier_id", "delivery_id", "delivery_ts", "order_id", "rate", "tip_sum")
+    return {
+        key: Staged(key, record.fetched_ts, {name: getattr(record, name) for name in fields})
+        for key, record in newest_records(feed).items()
+    }
+
+
+def envelopes(rows):
+    """Rows of a real staging table, in the form that this module gives them."""
+    parsed = [Staged(row.object_id, row.update_ts, values.parse(row.object_value)) for row in rows]
+    assert len({staged.key for staged in parsed}) == len(parsed)
+    return {staged.key: staged for staged in parsed}
+
+
 def valid_delivery(record, known_couriers):
     row = Delivery(
         record.delivery_id,
@@ -236,6 +251,18 @@ class Model:
                 yield *payee, year, month, len(units), amounts[0], rating, *amounts[1:]
 
 
+def restatements(before, after, mart):
+    """How each row of a mart differs between two models."""
+    key_end = 3 if mart == "dm_settlement_report" else 4
+    old, new = ({(row[0], *row[2:key_end]): row for row in m.rows(mart)} for m in (before, after))
+    for key in old | new:
+        if key in old and key in new:
+            change = "unchanged" if old[key] == new[key] else "updated"
+        else:
+            change = "deleted" if key in old else "inserted"
+        yield *key, change, *(rows[key][-1] if key in rows else None for rows in (old, new))
+
+
 def _tier(rating):
     for below, percent, minimum in (("4", 5, 100), ("4.5", 7, 150), ("4.9", 8, 175)):
         if rating < Fraction(below):

@@ -7,17 +7,6 @@ from tiffin.jobs import drills, replays
 from tiffin.runtime.session import side_by_side
 
 
-def restatements(before, after, key_positions):
-    old, new = ({tuple(row[i] for i in key_positions): row for row in rows} for rows in (before, after))
-    for key in old | new:
-        if key in old and key in new:
-            yield *key, "unchanged" if old[key] == new[key] else "updated", old[key][-1], new[key][-1]
-        elif key in old:
-            yield *key, "deleted", old[key][-1], None
-        else:
-            yield *key, "inserted", None, new[key][-1]
-
-
 def test_second_runs_and_restarts(spark, chaos, chaos_dir):
     jobs = (
         replays.warehouse_incremental_load,
@@ -31,8 +20,8 @@ def test_second_runs_and_restarts(spark, chaos, chaos_dir):
 
     assert set(second.rows("fct_product_sales")) > set(at_once.rows("fct_product_sales"))
     assert_rows(sales, second.rows("fct_product_sales"))
-    for changes, mart, key in (days, "dm_settlement_report", (0, 2)), (months, "dm_courier_ledger", (0, 2, 3)):
-        assert_rows(changes, restatements(first.rows(mart), second.rows(mart), key), mart)
+    assert_rows(days, model.restatements(first, second, "dm_settlement_report"))
+    assert_rows(months, model.restatements(first, second, "dm_courier_ledger"))
     assert_rows(restarted, at_once.rows("dm_settlement_report"))
 
 

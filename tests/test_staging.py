@@ -3,7 +3,7 @@
 import json
 from decimal import Decimal
 
-from tests.support import model, values
+from tests.support import model
 from tests.support.chaos import DAYS
 from tests.support.compare import assert_rows, stored
 from tests.support.world import World, at, town
@@ -14,18 +14,7 @@ from tiffin.sources.tables import Sources
 
 
 def envelopes(rows):
-    return {
-        row.object_id: (row.object_id, row.update_ts, values.parse(row.object_value))
-        for row in rows.collect()
-    }
-
-
-def expected_deliveries(feed):
-    fields = ("address", "courier_id", "delivery_id", "delivery_ts", "order_id", "rate", "tip_sum")
-    return {
-        key: (key, record.fetched_ts, {name: getattr(record, name) for name in fields})
-        for key, record in model.newest_records(feed).items()
-    }
+    return model.envelopes(rows.collect())
 
 
 def test_a_first_load_stages_each_winner_whole_with_sorted_keys(spark, chaos, chaos_dir):
@@ -37,12 +26,11 @@ def test_a_first_load_stages_each_winner_whole_with_sorted_keys(spark, chaos, ch
         jobs.stg_restaurants: model.documents(chaos["restaurant_docs"]),
         jobs.stg_orders: model.documents(chaos["order_docs"]),
         jobs.stg_couriers: model.couriers(chaos["courier_pages"]),
-        jobs.stg_deliveries: expected_deliveries(chaos["delivery_feed"]),
+        jobs.stg_deliveries: model.deliveries(chaos["delivery_feed"]),
     }.items():
         staged = job(spark, chaos_dir)
-        texts = [row.object_value for row in staged.collect()]
-        assert envelopes(staged) == expected and len(texts) == len(expected)
-        for text in texts:
+        assert envelopes(staged) == expected
+        for _, text, _ in staged.collect():
             assert "\\u" not in text
             json.loads(text, object_pairs_hook=require_sorted)
 
@@ -55,7 +43,7 @@ def test_loading_in_parts_equals_one_load_and_a_rerun_writes_nothing(spark, ware
     orders, couriers, deliveries, events = map(warehouse.read, tables)
     assert envelopes(orders) == model.documents(chaos["order_docs"])
     assert envelopes(couriers) == model.couriers(chaos["courier_pages"])
-    assert envelopes(deliveries) == expected_deliveries(chaos["delivery_feed"])
+    assert envelopes(deliveries) == model.deliveries(chaos["delivery_feed"])
     assert_rows(events, [event for event in chaos["bonus_outbox"] if event.id > -1])
     assert [len(warehouse.batches(table)) for table in tables] == [2, 2, 2, 2]
     assert not warehouse.batches(catalog.STG_USERS)

@@ -61,6 +61,7 @@ REPORTS = {
         reconciliation.settlement_coverage,
         reconciliation.menu_price_gaps,
         payouts.ledger_method_gap,
+        payouts.courier_tier_outlook,
         payouts.restaurant_monthly_statement,
         payouts.monthly_platform_margin,
         sales.order_lines,

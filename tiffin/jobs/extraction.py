@@ -120,3 +120,13 @@ def late_outbox_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_edit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover from the polls each change of courier, rating or tip that staging overwrites."""
     return feeds.delivery_edits(Sources.in_folder(spark, data_dir)["delivery_feed"])
+
+
+def order_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each change of an order's status, date or value, to explain restated payouts."""
+    return feeds.order_revisions(Sources.in_folder(spark, data_dir)["order_docs"])
+
+
+def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the price history that the product dimension overwrites."""
+    return feeds.menu_price_changes(Sources.in_folder(spark, data_dir)["restaurant_docs"])

@@ -60,6 +60,11 @@ def ledger_method_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.ledger_method_gap(Preview.of_folder(spark, data_dir))
 
 
+def courier_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many top ratings each courier's month lacked for the next tier, and its worth."""
+    return payouts.courier_tier_outlook(Preview.of_folder(spark, data_dir))
+
+
 def restaurant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add daily settlements up into monthly statements with a running total."""
     return payouts.restaurant_monthly_statement(Preview.of_folder(spark, data_dir))

@@ -46,7 +46,7 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def held_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the whole warehouse, and count what each table quarantines or keeps pending, by rule."""
+    """Load the whole warehouse, and count by rule the rows that each table holds back."""
     warehouse = new_warehouse(spark)
     load_warehouse(warehouse, Sources.in_folder(spark, data_dir))
     return status.held_rows(warehouse)

@@ -1,13 +1,3 @@
 -- The fields of each restaurant's newest well-formed document.
-with newest as (
-    select object_id, update_ts, document
-    from restaurant_docs
-    where update_ts > timestamp '2022-01-01' and json_valid(document) and ltrim(document) ^@ '{'
-    qualify row_number() over (partition by object_id order by update_ts desc, document desc) = 1
-)
-select
-    object_id as restaurant_id,
-    update_ts,
-    document ->> 'name' as restaurant_name,
-    json_extract(document, '$.menu[*]') as menu
-from newest
+select * from restaurant_versions
+qualify update_ts = max(update_ts) over (partition by restaurant_id)

@@ -2,24 +2,14 @@ with runs (run_no, cut) as (
     values (1, timestamp '2024-01-27 06:00:00'), (2, timestamp '2024-01-28'), (3, timestamp 'infinity')
 ),
 staged_orders as (
-    select run_no, update_ts, document
-    from runs
-    join order_docs on update_ts < cut
-    where update_ts > timestamp '2022-01-01' and json_valid(document) and ltrim(document) ^@ '{'
-    qualify row_number() over (
-        partition by run_no, object_id order by update_ts desc, document desc) = 1
-),
-finished as (
-    select *, coalesce(regexp_replace(document ->> '$.date."$date"', '\.\d{1,6}', ''), document ->> 'date')
-        as time_text
-    from staged_orders
-    where (document ->> 'final_status') in ('CLOSED', 'CANCELLED')
+    select * from runs
+    join order_versions on update_ts < cut
+    qualify update_ts = max(update_ts) over (partition by run_no, order_key)
 ),
 seen (seen_in, order_update, delivery_update, ts) as (
-    select run_no, update_ts, null, try_cast(regexp_extract(time_text,
-        '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?$', 1)
-        as timestamp)
-    from finished
+    select run_no, update_ts, null, order_ts
+    from staged_orders
+    where order_status in ('CLOSED', 'CANCELLED')
     union all
     select run_no, null, fetched_ts, instant
     from runs

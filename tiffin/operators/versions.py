@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.ordered import with_prior_max
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``version`` columns; a null is the least value.
@@ -76,3 +78,23 @@ def compare(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFram
                 when before = after then 'unchanged'
                 else 'updated' end as change""",
     )
+
+
+def edits(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], watched: Sequence[str]
+) -> DataFrame:
+    """Each version that differs from its key's version before in a ``watched`` column.
+
+    The result has the key, the version, and ``old_x`` and ``new_x`` for each watched ``x``. Two
+    nulls are equal. Unlike ``lag`` over the key, this spreads a key's versions over many tasks.
+    """
+    order = [*key, *version]
+    states = rows.selectExpr(*order, f"struct({', '.join(watched)}) as state")
+    paired = with_prior_max(states, order, f"struct({', '.join(order)}, state)", "previous")
+    same_key = " and ".join(f"previous.{part} = {part}" for part in key)
+    values = (
+        f"{state}.{name} as {age}_{name}"
+        for name in watched
+        for age, state in (("old", "previous.state"), ("new", "state"))
+    )
+    return paired.where(f"{same_key} and previous.state != state").selectExpr(*order, *values)

@@ -7,12 +7,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from tiffin.catalog import HISTORY_START
 from tiffin.functions.times import literal
 from tiffin.loads.staging import DOCUMENT_CURSOR, OUTBOX_CURSOR, RANK_CURSOR, RANKS_BY_ID_WORKFLOW
 from tiffin.operators.batches import Position, number_batches, past
 from tiffin.operators.groups import summarize
 from tiffin.operators.ordered import with_prior_max
-from tiffin.plans import pages
+from tiffin.operators.versions import edits, latest_per_key
+from tiffin.plans import pages, records, staging
 from tiffin.plans.staging import FEED_VERSION, LOOKBACK, in_lookback
 from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
@@ -104,20 +106,38 @@ def late_events(outbox: DataFrame) -> DataFrame:
 
 def delivery_edits(feed: DataFrame) -> DataFrame:
     """Each record whose courier, rating or tip differs from its delivery's record before."""
-    order = ["delivery_id", *FEED_VERSION]
-    polled = feed.where("delivery_id is not null").selectExpr(*order, f"{_PAYOUT} as payout")
-    paired = with_prior_max(polled, order, f"struct({', '.join(order)}, payout)", "previous")
-    edits = paired.where("previous.delivery_id = delivery_id and previous.payout != payout")
-    return edits.selectExpr(
-        "record_no",
-        "delivery_id",
-        "fetched_ts",
-        *(
-            f"{state}.{column} as {age}_{column}"
-            for column in _PAYOUT_COLUMNS
-            for age, state in (("old", "previous.payout"), ("new", "payout"))
-        ),
+    polled = feed.where("delivery_id is not null")
+    return edits(polled, ["delivery_id"], FEED_VERSION, _PAYOUT_COLUMNS).selectExpr(
+        "record_no", "* except (record_no)"
+    )
+
+
+def _document_history(versions: DataFrame) -> DataFrame:
+    """An envelope for each object and time: the version that staging held at that time."""
+    usable = past(versions, "update_ts", HISTORY_START).where(staging.IS_USABLE)
+    return staging.with_plain_text(latest_per_key(usable, ["object_id", "update_ts"], ["document"]))
+
+
+def order_revisions(versions: DataFrame) -> DataFrame:
+    """Each version that changed an order's status, date or value, and so restated its payouts."""
+    value = """
+        aggregate(items, cast(0 as decimal(37,5)), (total, item) ->
+            cast(total + nvl(item.quantity * item.price, 0) as decimal(37,5)))"""
+    watched = ("order_status", "order_ts", "order_value")
+    orders = records.orders(_document_history(versions)).selectExpr(
+        "order_key", "update_ts", "order_status", "order_ts", f"nvl({value}, 0) as order_value"
     )
+    return edits(keep(orders), ["order_key"], ["update_ts"], watched)
+
+
+def menu_price_changes(versions: DataFrame) -> DataFrame:
+    """Each time a restaurant listed a product at another price than the time before."""
+    key = ["restaurant_id", "product_id"]
+    listings = records.listings(records.restaurants(_document_history(versions)))
+    prices = latest_per_key(
+        listings.where("product_id is not null"), [*key, "update_ts"], ["position"]
+    ).selectExpr(*key, "update_ts", "product_price as price")
+    return edits(keep(prices), key, ["update_ts"], ["price"])
 
 
 def lookback_coverage(feed: DataFrame, window: timedelta = LOOKBACK) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import DM_COURIER_LEDGER, DM_COURIER_LEDGER_PER_ORDER, DM_SETTLEMENT_REPORT
-from tiffin.functions.numbers import CENTS
+from tiffin.functions.numbers import CENTS, to_cents
 from tiffin.functions.times import month_start
 from tiffin.operators.groups import summarize
+from tiffin.operators.rules import loadable
 from tiffin.operators.versions import compare
+from tiffin.plans.marts import STANDARD_TERMS
 from tiffin.plans.views import View
 from tiffin.storage.table import Table
 
@@ -44,6 +46,28 @@ def ledger_method_gap(view: View) -> DataFrame:
     )
 
 
+def courier_tier_outlook(view: View) -> DataFrame:
+    """For each payout below the top tier, how far the next tier was and what it would have paid.
+
+    ``top_ratings_needed`` is the number of further five-star lines that reach ``next_rating``.
+    ``commission_gain`` is what that tier adds on the month's orders as they are.
+    """
+    tiers = ", ".join(
+        f"struct(cast({rating:f} as decimal(4,2)) as rating, {share:f} as share, {least:f} as least)"
+        for rating, share, least in sorted(STANDARD_TERMS.tiers)
+    )
+    next_tier = f"get(filter(array({tiers}), tier -> rate_sum < orders_count * tier.rating), 0)"
+    months = loadable(view.candidates(DM_COURIER_LEDGER)).selectExpr("*", f"{next_tier} as next")
+    needed = "ceil((orders_count * next.rating - rate_sum) / (5 - next.rating))"
+    return months.where("next is not null").selectExpr(
+        *DM_COURIER_LEDGER.key,
+        "rate_avg",
+        "next.rating as next_rating",
+        f"bigint({needed}) as top_ratings_needed",
+        f"{to_cents('greatest(total * next.share, next.least) - commission')} as commission_gain",
+    )
+
+
 def restaurant_monthly_statement(view: View) -> DataFrame:
     """Each restaurant's daily settlements added up by month, with its reward to date.
 
