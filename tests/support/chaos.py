@@ -11,7 +11,7 @@ from decimal import Decimal
 from tests.support.world import World, at
 
 DAYS = [at(f"2024-{day}") for day in ("01-05", "01-20", "01-27 12:00", "02-10", "02-20", "03-10")]
-NAMES = ["Ana", "", " O'Neil ", 'Say "hi", \\n', "two\r\nlines\r", "Иван 🛵", '{"$oid": "x"}', "null"]
+NAMES = ["Ana", "", " O'Neil ", 'Say "hi", \\n', "a\r\nb\r", "Иван 🛵", '{"$oid": "x"}', "null"]
 INSTANTS = [f"2024-0{month}-1{day} 12:00:00" for month in (1, 2) for day in range(4)]
 BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-01-10", "2024-01-10 12:00:00.1234567"]
 BAD_NUMBERS = [None, "two", "", [1], True, 1e20]

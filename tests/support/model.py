@@ -89,7 +89,8 @@ def valid_delivery(record, known_couriers):
         record.rate,
         record.tip_sum,
     )
-    valid = None not in row and row.courier in known_couriers and 1 <= row.rate <= 5 and row.tip >= 0
+    complete = None not in row and row.courier in known_couriers
+    valid = complete and 1 <= row.rate <= 5 and row.tip >= 0
     return row if valid else None
 
 
@@ -104,7 +105,8 @@ def products(menus):
 
 def line_of(item):
     quantity, price = integer(get(item, "quantity")), money(get(item, "price"))
-    return Line(quantity, price, None if None in (quantity, price) else fit(quantity * price, 19, 5))
+    total = None if None in (quantity, price) else fit(quantity * price, 19, 5)
+    return Line(quantity, price, total)
 
 
 def lines(orders):
@@ -158,7 +160,8 @@ class Model:
             "dm_courier_ledger": lambda: self._ledger(per_order=False),
             "dm_courier_ledger_per_order": lambda: self._ledger(per_order=True),
         }
-        return [tuple(row) for row in (marts[name]() if name in marts else self.tables[name].values())]
+        rows = marts[name]() if name in marts else self.tables[name].values()
+        return [tuple(row) for row in rows]
 
     def run(self, world, cut=None):
         sources = visible(world, cut)

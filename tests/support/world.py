@@ -59,7 +59,7 @@ class World:
         self.document("user_docs", user_id, **fields)
 
     def restaurant(self, restaurant_id, name, **prices):
-        menu = [{"_id": key, "name": f"dish {key}", "price": price} for key, price in prices.items()]
+        menu = [{"_id": key, "name": f"dish {key}", "price": prices[key]} for key in prices]
         self.document("restaurant_docs", restaurant_id, name=name, menu=menu)
 
     def order(self, order_id, date, items, status="CLOSED", restaurant="r1", user="u1", **fields):

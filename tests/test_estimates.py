@@ -36,7 +36,8 @@ def view(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def delivered(data_dir):
-    orders, rated = (query(statement(name), data_dir).df() for name in ("dm_orders", "dm_deliveries"))
+    orders = query(statement("dm_orders"), data_dir).df()
+    rated = query(statement("dm_deliveries"), data_dir).df()
     both = orders.merge(rated, on="delivery_id").set_index("order_key").sort_index()
     return both.assign(seconds=(both.delivery_ts - both.order_ts).dt.total_seconds())
 
@@ -50,7 +51,7 @@ def test_customer_estimates_are_close_and_order_counts_exact(view, data_dir):
         for key, group in orders.assign(period=period).groupby(["restaurant_id", "period"])
     }
     estimates = sales.customer_estimates(sales.customer_sketches(view)).collect()
-    assert_rows([row[:3] for row in estimates], [(*key, counts[0]) for key, counts in exact.items()])
+    assert_rows([row[:3] for row in estimates], [(*key, exact[key][0]) for key in exact])
     for row in estimates:
         assert row.customers == pytest.approx(exact[row[:2]][1], rel=0.05, abs=1)
 
@@ -62,7 +63,8 @@ def test_quantiles_are_real_durations_at_nearly_the_right_place(view, delivered)
     for restaurant, count, *estimates in rows:
         durations = sorted(by_restaurant.get_group(restaurant) // 1)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            first, last = max(1, math.floor((share - 0.005) * count)), math.ceil((share + 0.005) * count)
+            first = max(1, math.floor((share - 0.005) * count))
+            last = math.ceil((share + 0.005) * count)
             assert estimate in durations[first - 1 : last]
 
 
@@ -73,7 +75,8 @@ def test_delivery_times_beat_the_median(view, delivered, tmp_path):
     earlier, later = minutes[delivered.order_ts < CUT], minutes[delivered.order_ts >= CUT]
     np.testing.assert_allclose(result.actual_minutes, later)
     assert result.predicted_minutes.between(1, 240).all()
-    error, baseline = ((guess - later).abs().mean() for guess in (result.predicted_minutes, earlier.median()))
+    error = (result.predicted_minutes - later).abs().mean()
+    baseline = (earlier.median() - later).abs().mean()
     assert error <= 0.6 * baseline
 
 
@@ -83,7 +86,8 @@ def test_low_ratings_are_ranked_well_and_beat_the_base_rate(view, delivered, tmp
     is_low, probability = delivered.rate < 4, result.low_probability
     earlier, later = is_low[delivered.order_ts < CUT], is_low[delivered.order_ts >= CUT]
     assert result.is_low.equals(later) and probability.between(0, 1).all()
-    area_under_curve = np.greater.outer(probability[later].values, probability[~later].values).mean()
+    low, good = probability[later].values, probability[~later].values
+    area_under_curve = np.greater.outer(low, good).mean()
     assert area_under_curve >= 0.85
     assert ((probability - later) ** 2).mean() < ((earlier.mean() - later) ** 2).mean()
 
@@ -103,7 +107,10 @@ def test_models_cope_with_no_history_or_a_uniform_one(spark, tmp_path, rates):
 
 def test_the_forecast_beats_repeating_the_last_week(view):
     settlements = view.table(DM_SETTLEMENT_REPORT)
-    totals = {(row[0], row.settlement_date): float(row.orders_total_sum) for row in settlements.collect()}
+    totals = {
+        (row.restaurant_id, row.settlement_date): float(row.orders_total_sum)
+        for row in settlements.collect()
+    }
     result = turnover.with_actuals(turnover.forecast(settlements, START, 14), settlements).collect()
     assert len(result) == 14 * len({restaurant for restaurant, day in totals if day < START})
     actual = np.array([totals.get(row[:2], 0) for row in result])

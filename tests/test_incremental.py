@@ -106,7 +106,8 @@ def test_a_new_name_keeps_the_id_and_reaches_old_periods(story):
     assert values_of(read(catalog.DM_RESTAURANTS), "id") == values_of(
         story.before[catalog.DM_RESTAURANTS], "id"
     )
-    assert values_of(read(catalog.DM_SETTLEMENT_REPORT), "restaurant_name") == {"Ramen", "Roti & Co"}
+    names = values_of(read(catalog.DM_SETTLEMENT_REPORT), "restaurant_name")
+    assert names == {"Ramen", "Roti & Co"}
     assert "Ivan" in values_of(read(catalog.DM_COURIER_LEDGER), "courier_name")
 
 
@@ -163,7 +164,8 @@ def test_loads_carry_on_after_a_compaction_even_of_unseen_changes(spark, story,
 
 
 def test_a_custom_load_settles_repeated_keys_and_quarantines(copy):
-    target = Table("dds", "last_orders", {"restaurant_id": "string", "order_key": "string"}, ("restaurant_id",))
+    columns = {"restaurant_id": "string", "order_key": "string"}
+    target = Table("dds", "last_orders", columns, ("restaurant_id",))
     load = CustomLoad(
         "last_orders",
         catalog.STG_ORDERS,

@@ -26,7 +26,7 @@ RULES = [Rule("negative", "n < 0"), Rule("odd", "n % 2 != 0"), Rule("large", "n
 
 
 def test_the_greatest_version_wins_and_null_is_the_least(spark):
-    rows = [("a", 1, "x"), ("a", 2, "a"), ("a", 2, "b"), ("a", None, "z"), ("b", 1, "x"), ("b", 1, "x")]
+    rows = [("a", 1, "x"), ("a", 2, "a"), ("a", 2, "b"), ("a", None, "z"), *[("b", 1, "x")] * 2]
     latest = latest_per_key(frame(spark, "k string, v int, t string", rows), ["k"], ["v", "t"])
     assert_rows(latest, [("a", 2, "b"), ("b", 1, "x")])
 
@@ -64,7 +64,8 @@ def test_a_verdict_names_every_broken_rule_and_waiting_comes_first(spark):
         (-2, "quarantined", "negative"),
         (11, "pending", "odd,large"),
     ]
-    assert_rows(count_violations(checked, RULES), [("negative", 5, 2), ("odd", 5, 2), ("large", 5, 1)])
+    counts = [("negative", 5, 2), ("odd", 5, 2), ("large", 5, 1)]
+    assert_rows(count_violations(checked, RULES), counts)
     assert_rows(count_violations(checked.limit(0), RULES[:1]), [("negative", 0, 0)])
     with pytest.raises(RejectedBatch, match=r"2 rows .* negative \(2\), odd \(1\)"):
         require_clean(checked, "numbers")
@@ -80,7 +81,7 @@ def test_keys_compare_exactly_and_null_matches_nothing(spark):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
-def test_picking_keys_is_exact_whether_or_not_they_fit_a_broadcast(spark, monkeypatch, broadcast_bytes):
+def test_picking_keys_is_exact_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     wanted = [("",), ("it's \\",), ("😀",)]
     rows = frame(spark, "k string", [*wanted, ("between",), (None,)])
@@ -101,7 +102,7 @@ def test_running_values_carry_across_ranges(spark):
     dice = random.Random(0)
     numbers = [None if 40 < place < 140 else dice.randrange(place + 1) for place in range(200)]
     rows = frame(spark, "place int, n int", dice.sample(list(enumerate(numbers)), 200))
-    highs = [max((n for n in numbers[:place] if n is not None), default=None) for place in range(200)]
+    highs = [max(set(numbers[:place]) - {None}, default=None) for place in range(200)]
     assert_rows(with_prior_max(rows, ["place"], "n", "high"), zip(range(200), numbers, highs))
     totals = with_running_total(rows, ["place"], "place", "total")
     assert_rows(totals, zip(range(200), numbers, accumulate(range(200))))
@@ -111,7 +112,7 @@ def test_running_values_carry_across_ranges(spark):
 
 def test_a_batch_ends_at_the_value_that_fills_it(spark):
     rows = frame(spark, "n bigint", [(1,), (5,), (5,), (5,), (8,), (None,)])
-    ends = [batch_end(past(rows, "n", cursor), "n", cap) for cursor, cap in [(-1, 2), (5, 2), (8, 2)]]
+    ends = [batch_end(past(rows, "n", cursor), "n", cap=2) for cursor in (-1, 5, 8)]
     assert ends == [5, 8, None]
     with pytest.raises(ValueError, match="at least one row"):
         batch_end(rows, "n", 0)

@@ -1,6 +1,5 @@
 """The arithmetic of both marts, on cases worked out by hand."""
 
-from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -59,7 +58,8 @@ def test_tiers_start_at_their_boundary_and_use_the_unrounded_rating(spark):
         for mean, ratings in lines_by_rate.items()
         for rate, lines in ratings.items()
     ]
-    ledger = build(spark, marts.LEDGER, orders).select("courier_id", "rate_avg", "courier_order_sum")
+    ledger = build(spark, marts.LEDGER, orders)
+    ledger = ledger.select("courier_id", "rate_avg", "courier_order_sum")
     expected = ["4.00 500", "4.00 700", "4.50 700", "4.50 800", "4.90 1000"]
     assert_rows(ledger, [(mean, *amounts(row)) for mean, row in zip(lines_by_rate, expected)])
 
@@ -94,7 +94,7 @@ def test_rows_that_break_a_constraint_are_named(spark):
 
 def test_terms_are_parameters(spark):
     flat = (marts.Tier(Decimal(0), Decimal("0.0125"), Decimal(1)),)
-    terms = replace(marts.STANDARD_TERMS, processing_fee=Decimal("0.3"), tiers=flat, first_year=1990)
+    terms = marts.Terms(processing_fee=Decimal("0.3"), tiers=flat, first_year=1990)
     for mart in (marts.LEDGER, marts.LEDGER_PER_ORDER):
         ledger = build(spark, mart, [("a", 1999, 1, 5, 1000, 0)], terms)
         paid = ledger.select("outcome", "order_processing_fee", "courier_order_sum")

@@ -20,7 +20,8 @@ def plan(rows):
 
 @pytest.fixture
 def sources(spark, chaos_dir, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.maxMetadataStringLength": "999"})
     return Sources.in_folder(spark, chaos_dir)
 
 
@@ -62,7 +63,8 @@ def test_a_lookup_splits_the_children_of_a_hot_key(spark, settings, prepare):
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         }
     )
-    children = spark.range(0, 30000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) as k", "md5(string(id))")
+    numbers = spark.range(30000, numPartitions=8)
+    children = numbers.selectExpr("if(id % 3 = 0, 0, id) as k", "md5(string(id))")
     looked_up = flag_missing(children, "k", prepare(children.select("k").distinct()), "missing")
     assert len(looked_up.collect()) == 30000
     assert "skew=true" in plan(looked_up)

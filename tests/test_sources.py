@@ -19,6 +19,7 @@ from tiffin.sources.tables import SCHEMAS
 from tiffin.streaming.sync import keep_in_sync, sync
 
 NOON = datetime(2024, 3, 10, 12)
+URL = "https://couriers.invalid"
 
 
 def listing(size, broken=()):
@@ -35,7 +36,7 @@ def listing(size, broken=()):
         numbers = range(size)[params["offset"] :][: params["limit"]]
         return json.dumps([{"_id": str(number)} for number in numbers])
 
-    return PagedService("https://couriers.invalid", {"X-Key": "made-up"}, fetch=fetch, pause_seconds=0)
+    return PagedService(URL, {"X-Key": "made-up"}, fetch=fetch, pause_seconds=0)
 
 
 @pytest.mark.parametrize(("size", "readers"), [(0, 2), (50, 1), (101, 2), (420, 3)])
@@ -51,10 +52,10 @@ def test_failed_pages_are_asked_for_again_and_reported_if_lost(spark):
 
 
 def test_a_dead_service_is_given_up_and_an_unpaged_one_asked_once():
-    dead = PagedService("https://couriers.invalid", fetch=lambda *request: None, pause_seconds=0)
+    dead = PagedService(URL, fetch=lambda *request: None, pause_seconds=0)
     with pytest.raises(ConnectionError, match="5 pages in a row"):
         list(dead.walk(0, 1))
-    unpaged = PagedService("", page_size=None, fetch=lambda url, headers, params: json.dumps([*params]))
+    unpaged = PagedService(URL, page_size=None, fetch=lambda url, _, params: json.dumps([*params]))
     assert list(unpaged.walk(0, 1)) == [(0, 0, '["sort_field", "sort_direction"]')]
 
 
@@ -70,7 +71,8 @@ def test_requests_carry_headers_and_encoded_parameters(monkeypatch):
 @pytest.fixture
 def bonus_database(spark):
     """JDBC options of an in-memory database inside Spark's own JVM, and a way to add rows."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
     options = {"url": f"jdbc:derby:memory:bonus_{uuid4().hex};create=true"}
 
     def insert(table, rows):
@@ -117,7 +119,8 @@ def test_a_connector_frame_becomes_documents(spark, tmp_path):
     users.write.parquet(str(tmp_path / "users"))
     read = connected_collections("parquet", {"path": f"{tmp_path}/{{collection}}"})
     document = '{"_id":1,"name":null,"update_ts":"2024-03-10 12:00:00"}'
-    assert_rows(read(spark, "users").select("object_id", "update_ts", "document"), [("1", NOON, document)])
+    documents = read(spark, "users").select("object_id", "update_ts", "document")
+    assert_rows(documents, [("1", NOON, document)])
 
 
 def test_syncing_pulls_the_changes_of_all_three_systems(spark, warehouse, tmp_path, bonus_database):

@@ -35,7 +35,7 @@ def test_a_first_load_stages_each_winner_whole_with_sorted_keys(spark, chaos, ch
             json.loads(text, object_pairs_hook=require_sorted)
 
 
-def test_loading_in_parts_equals_one_load_and_a_rerun_writes_nothing(spark, warehouse, chaos, chaos_dir):
+def test_two_loads_equal_one_and_a_rerun_writes_nothing(spark, warehouse, chaos, chaos_dir):
     sources = Sources.in_folder(spark, chaos_dir)
     tables = (catalog.STG_ORDERS, *SYSTEMS["couriers"], catalog.STG_BONUS_EVENTS)
     for visible in (sources.as_of(DAYS[3]), sources, sources):

@@ -40,6 +40,13 @@ def test_upserts_keep_ids_and_leave_open_readers_alone(warehouse, stock):
     assert_rows(stored(warehouse, STOCK, "item", "id").where("item < 'c'"), first.drop("units"))
 
 
+def test_a_created_table_exists_but_does_not_slow_its_first_load(warehouse, stock):
+    warehouse.create(STOCK)
+    assert warehouse.batches(STOCK) and not stored(warehouse, STOCK).collect()
+    warehouse.upsert(STOCK, stock(a=1))
+    assert [batch.number for batch in warehouse.batches(STOCK)] == [1]
+
+
 def test_rows_set_aside_change_nothing_and_stop_waiting_once_decided(warehouse, stock):
     warehouse.upsert(STOCK, stock(a=1, b=0, c=0, d=0))
     for _ in range(2):
@@ -113,7 +120,9 @@ def test_defaults_fill_omitted_columns_but_not_nulls(spark):
     assert_rows(STG_RANKS.conform(rows), [(1, None, None, Decimal(0))])
 
 
-@pytest.mark.parametrize("change", [{"name": "../up"}, {"key": ("absent",)}, {"key": ()}])
+@pytest.mark.parametrize(
+    "change", [{"name": "../up"}, {"key": ("absent",)}, {"key": ()}, {"evidence": {"id": "int"}}]
+)
 def test_unusable_declarations_are_refused(change):
     with pytest.raises(ValueError):
         replace(STOCK, **change)

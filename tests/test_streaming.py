@@ -1,4 +1,4 @@
-"""Each stream ends with the brute-force result, whatever the order of arrival, stops and replays."""
+"""Each stream ends with the brute-force result, despite shuffled rows, stops and replays."""
 
 import random
 from pathlib import Path
@@ -18,7 +18,8 @@ from tiffin.streaming.staging import BonusEvents, StagedOrders
 
 
 def check_orders(job, world):
-    actual = {key: (time, values.parse(text), status) for key, text, time, status in job.result().collect()}
+    rows = job.result().collect()
+    actual = {key: (time, values.parse(text), status) for key, text, time, status in rows}
     assert actual == {
         key: (time, value, value["final_status"])
         for key, time, value in model.documents(world["order_docs"]).values()
@@ -44,7 +45,8 @@ def check_products(job, world):
 
 
 def check_line_payments(job, world):
-    lines, paid = model.lines(model.versions(world["order_docs"])), model.payments(world["bonus_outbox"])
+    lines = model.lines(model.versions(world["order_docs"]))
+    paid = model.payments(world["bonus_outbox"])
     assert_rows(job.result(), [(*key, *lines[key], *paid[key]) for key in lines if key in paid])
 
 

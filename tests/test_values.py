@@ -76,7 +76,8 @@ def test_money_is_exact_and_rounds_half_away_from_zero(spark):
 
 def test_integers_are_digits_that_fit(spark):
     cases = {"3": 3, '"+03"': 3, "-2147483648": -(2**31)}
-    cases |= dict.fromkeys(["2147483648", "1.5", "2.0", "1e2", '"two"', '"3 "', "true", "null", "{}"])
+    cases |= dict.fromkeys(["2147483648", "1.5", "2.0", "1e2", '"two"', '"3 "'])
+    cases |= dict.fromkeys(["true", "null", "{}"])
     assert field(spark, "variant", read_integer("payload.x"), cases) == list(cases.values())
 
 
@@ -96,7 +97,8 @@ def test_well_formed_means_exactly_one_standard_object(spark):
 
 def test_odd_array_elements_keep_their_place(spark):
     texts = [('{"a": [5, {"b": "x"}, null]}',), ('{"a": {"b": "x"}}',), ('{"a": []}',), ("{",)]
-    parsed = with_payload(frame(spark, "text string", texts), "text", "struct<a array<struct<b string>>>")
+    schema = "struct<a array<struct<b string>>>"
+    parsed = with_payload(frame(spark, "text string", texts), "text", schema)
     assert unnest(parsed.selectExpr("payload.a"), "a").collect() == [(1, None), (2, "x"), (3, None)]
 
 

@@ -93,7 +93,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse, sources = _warehouse(spark, args), Sources.in_folder(spark, args.sources)
     tables = [TABLES[name] for name in args.table] or PUBLISHED_TABLES
     if args.continuous:
-        repeat(warehouse, "load", partial(load_warehouse, warehouse, sources, tables)).awaitTermination()
+        load = partial(load_warehouse, warehouse, sources, tables)
+        repeat(warehouse, "load", load).awaitTermination()
     else:
         load_warehouse(warehouse, sources, tables, args.run_time)
     return status.control_totals(warehouse)
@@ -141,7 +142,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on a warehouse, or straight on landed sources."""
-    view = Preview.of_folder(spark, args.sources) if args.sources else Stored(_warehouse(spark, args))
+    if args.sources:
+        view = Preview.of_folder(spark, args.sources)
+    else:
+        view = Stored(_warehouse(spark, args))
     return REPORTS[args.name](view)
 
 
@@ -163,7 +167,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each table's batches into one, and print the folders that are no longer needed."""
     warehouse = _warehouse(spark, args)
-    for table in [TABLES[name] for name in args.table] or ALL_TABLES:
+    tables = [TABLES[name] for name in args.table]
+    for job in map(STREAMS.get, args.stream):
+        tables += [job.table, *job.working_tables]
+    for table in tables or ALL_TABLES:
         for folder in warehouse.compact(table):
             print(folder)
 
@@ -213,7 +220,8 @@ def _parser() -> ArgumentParser:
     sql.add_argument("--param", action="append", default=[], nargs=2, metavar=("NAME", "VALUE"))
     add("held", _held, "--warehouse", "--output")
     add("export-payouts", _export, "--warehouse").add_argument("folder")
-    add("compact", _compact, "--warehouse", "--table")
+    compact = add("compact", _compact, "--warehouse", "--table")
+    compact.add_argument("--stream", action="append", default=[], choices=STREAMS)
     return parser
 
 

@@ -20,7 +20,7 @@ def to_cents(amount: str) -> str:
 
 
 def read_integer(value: str, sql_type: str = "int") -> str:
-    """Digits with an optional sign. It takes a variant, because as text ``2.0`` would read ``2``."""
+    """Digits with an optional sign. Takes a variant, as Spark would turn 2.0 into the text 2."""
     digits = f"regexp_extract(cast({value} as string), r'{_INTEGER_PATTERN}', 0)"
     return (
         f"case schema_of_variant({value}) when 'BIGINT' then try_cast({value} as {sql_type}) "

@@ -37,7 +37,7 @@ MONTHLY_ORDERS_OF_STATUS = """
 
 
 def warehouse_sql_query(spark: SparkSession, data_dir: str, status: str = "CANCELLED") -> DataFrame:
-    """Ask stored tables, in SQL with a parameter, for each restaurant's monthly orders of a status."""
+    """Ask stored tables in parameterised SQL for each restaurant's monthly orders of a status."""
     warehouse, preview = new_warehouse(spark), Preview.of_folder(spark, data_dir)
     tables = (DM_ORDERS, DM_RESTAURANTS)
     side_by_side(spark, lambda table: warehouse.upsert(table, preview.table(table)), tables)

@@ -53,7 +53,7 @@ class CrashDuringWrite(Warehouse):
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash a load twice, restart it from what is stored, and return the settlements it ends with."""
+    """Crash a load twice, restart it from what is stored, and return its final settlements."""
     root, sources = Scratch(spark).root, Sources.in_folder(spark, data_dir)
     mart = catalog.DM_SETTLEMENT_REPORT
     for doomed in (

@@ -46,16 +46,20 @@ LOOKBACK_DELIVERIES = Table(
 
 
 def scan_courier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the records of each poll of the courier list, and store which offsets went unanswered."""
+    """Emit the records of each poll of the courier list, and store its unanswered offsets."""
     answers = Sources.in_folder(spark, data_dir)["courier_pages"]
     new_warehouse(spark).upsert(UNANSWERED_OFFSETS, pages.unanswered_offsets(answers))
     return pages.scan(answers, records.COURIER).selectExpr(
-        "poll_id", "page_offset", "position", "record._id as courier_id", "record.name as courier_name"
+        "poll_id",
+        "page_offset",
+        "position",
+        "record._id as courier_id",
+        "record.name as courier_name",
     )
 
 
 def courier_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each poll of the courier list how many answers failed, and whether it is complete."""
+    """Show how many answers failed in each poll of the courier list, and if it is complete."""
     return feeds.poll_health(Sources.in_folder(spark, data_dir)["courier_pages"])
 
 

@@ -14,14 +14,16 @@ from tiffin.runtime.scratch import Scratch, keep
 DEFAULT_CUT = datetime(2024, 3, 1)
 
 
-def delivery_time_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """Predict each later order's minutes to delivery from its time, restaurant and courier."""
     orders = deliveries.examples(Preview.of_folder(spark, data_dir))
     return deliveries.predict_delivery_times(orders, cut, Scratch(spark).root)
 
 
 def low_rating_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predict from its duration and courier how likely each later delivery is to be rated below 4."""
+    """Predict from duration and courier how likely each later delivery is to be rated below 4."""
     orders = deliveries.examples(Preview.of_folder(spark, data_dir))
     return deliveries.predict_low_ratings(orders, cut, Scratch(spark).root)
 
@@ -29,6 +31,6 @@ def low_rating_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT
 def settlement_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 3, 18), days: int = 14
 ) -> DataFrame:
-    """Forecast each restaurant's daily turnover from ``start`` on, beside what it turned out to be."""
+    """Forecast each restaurant's daily turnover from ``start`` on, beside the actual one."""
     settlements = keep(Preview.of_folder(spark, data_dir).table(DM_SETTLEMENT_REPORT))
     return turnover.with_actuals(turnover.forecast(settlements, start, days), settlements)

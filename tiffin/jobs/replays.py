@@ -81,7 +81,9 @@ def warehouse_incremental_load(
     return sales.selectExpr(*catalog.FCT_PRODUCT_SALES.columns)
 
 
-def settlement_refresh(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def settlement_refresh(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """Show which restaurant days the second of two runs adds, restates or withdraws."""
     mart = catalog.DM_SETTLEMENT_REPORT
     return restatements(mart, *_two_runs(spark, data_dir, mart, cut), "restaurant_reward_sum")

@@ -10,5 +10,6 @@ with days as (
 )
 select
     *,
-    sum(granted - spent) over (partition by account_id order by event_date)::decimal(29, 5) as balance
+    sum(granted - spent) over (partition by account_id order by event_date)::decimal(29, 5)
+        as balance
 from days

@@ -2,7 +2,7 @@
 with parsed as (
     select
         *,
-        case when json_valid(body) and ltrim(body) ^@ '[' then json_extract(body, '$[*]') end as records
+        if(json_valid(body) and ltrim(body) ^@ '[', json_extract(body, '$[*]'), null) as records
     from courier_pages
 )
 select * from parsed

@@ -16,7 +16,8 @@ select
     above.low::decimal(4, 2) as next_rating,
     ceil((10 * (above.low * lines - stars))::bigint / (50 - 10 * above.low)::bigint)::bigint
         as top_ratings_needed,
-    round(greatest(above.share * total, above.minimum) - greatest(own.share * total, own.minimum), 2)
+    round(greatest(above.share * total, above.minimum)
+        - greatest(own.share * total, own.minimum), 2)
         ::decimal(14, 2) as commission_gain
 from dm_courier_ledger
 join months using (courier_id, settlement_year, settlement_month)

@@ -1,5 +1,5 @@
 with saved as (
-    select workflow_key, case when json_valid(workflow_settings) then workflow_settings end as settings
+    select workflow_key, if(json_valid(workflow_settings), workflow_settings, null) as settings
     from wf_settings
 ),
 cursors as (

@@ -3,7 +3,8 @@ with staged as (
     from (values (timestamp '2024-03-01'), (timestamp 'infinity')) runs (cut)
     join order_docs on update_ts < cut
     where update_ts > timestamp '2022-01-01' and json_valid(document) and ltrim(document) ^@ '{'
-    qualify row_number() over (partition by cut, object_id order by update_ts desc, document desc) = 1
+    qualify row_number() over (
+        partition by cut, object_id order by update_ts desc, document desc) = 1
 )
 select
     object_id as order_key,

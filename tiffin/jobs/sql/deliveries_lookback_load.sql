@@ -2,7 +2,8 @@ with seen as (
     select *, count(*) over (partition by delivery_id) as times_read
     from timed_feed
     where instant >= fetched_ts - interval 7 days
-    qualify row_number() over (partition by delivery_id order by fetched_ts desc, record_no desc) = 1
+    qualify row_number() over (
+        partition by delivery_id order by fetched_ts desc, record_no desc) = 1
 )
 select
     delivery_id, seen.courier_id, seen.rate, seen.tip_sum,

@@ -14,7 +14,8 @@ select
     try_cast(regexp_extract(time_text,
         '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d{1,6})?)(?:Z|[+-]\d\d:\d\d)?$', 1)
         as timestamp) as order_ts,
-    coalesce(document ->> '$.restaurant.id."$oid"', document ->> '$.restaurant.id') as restaurant_id,
+    coalesce(document ->> '$.restaurant.id."$oid"', document ->> '$.restaurant.id')
+        as restaurant_id,
     coalesce(document ->> '$.user.id."$oid"', document ->> '$.user.id') as user_id,
     json_extract(document, '$.order_items[*]') as items
 from winners

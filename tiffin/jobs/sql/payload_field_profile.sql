@@ -5,7 +5,7 @@ with texts (source_table, payload) as (
     union all select 'bonus_outbox', event_value from bonus_outbox
 ),
 parsed as (
-    select source_table, case when json_valid(payload) and ltrim(payload) ^@ '{' then payload end as whole
+    select source_table, if(json_valid(payload) and ltrim(payload) ^@ '{', payload, null) as whole
     from texts
 ),
 fields as (

@@ -1,5 +1,5 @@
 with runs (run_no, cut) as (
-    values (1, timestamp '2024-01-27 06:00:00'), (2, timestamp '2024-01-28'), (3, timestamp 'infinity')
+    values (1, timestamp '2024-01-27 06:00'), (2, timestamp '2024-01-28'), (3, timestamp 'infinity')
 ),
 staged_orders as (
     select * from runs

@@ -11,7 +11,8 @@ with revenues as (
 )
 select
     restaurant_id, order_month,
-    row_number() over (partition by restaurant_id, order_month order by revenue desc, product_id)::int
+    row_number() over (
+        partition by restaurant_id, order_month order by revenue desc, product_id)::int
         as place,
     product_id, product_name, units, revenue
 from revenues

@@ -165,7 +165,11 @@ def _linked_orders(run: Run, touched: Keys) -> DataFrame:
     if run.incremental:
         # Three of the parents grow with the orders, so only their rows in use enter the joins.
         orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
-        in_use = orders.select("user_id"), orders.select("order_ts"), deliveries.select("delivery_id")
+        in_use = [
+            orders.selectExpr("user_id"),
+            orders.selectExpr("order_ts"),
+            deliveries.selectExpr("delivery_id"),
+        ]
         users, instants, named = side_by_side(warehouse.spark, SomeKeys, in_use)
     return detail.orders(
         orders,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -79,7 +80,8 @@ def _restate(run: Run, mart: Mart, changes: DataFrame, payees: DataFrame, terms:
     warehouse, key = run.warehouse, list(mart.table.key)
     stored = warehouse.read(mart.table)
     if not run.incremental:
-        warehouse.replace(mart.table, mart.build(warehouse.read(mart.totals), payees, terms), stored)
+        rows = mart.build(warehouse.read(mart.totals), payees, terms)
+        warehouse.replace(mart.table, rows, stored)
         return
     versions = warehouse.history(mart.totals).selectExpr("order_key", *mart.period)
     changed = SomeKeys(changes.selectExpr("order_key"))
@@ -109,4 +111,5 @@ def load_marts(
     chosen = [mart for mart in MARTS if mart.table in tables]
     if chosen:
         load_order_totals(warehouse)
-        side_by_side(warehouse.spark, lambda mart: refresh(warehouse, mart, run_time, terms), chosen)
+        refresh_mart = partial(refresh, warehouse, run_time=run_time, terms=terms)
+        side_by_side(warehouse.spark, refresh_mart, chosen)

@@ -122,7 +122,9 @@ class Run:
         self.warehouse.save_cursors(self.table, self.workflow, self.settings)
         log.info("loaded %s; %s now stands at %s", self.table, self.workflow, self.settings)
 
-    def _advance(self, waiting: DataFrame, cursor: Cursor, cap: int | None = None) -> Position | None:
+    def _advance(
+        self, waiting: DataFrame, cursor: Cursor, cap: int | None = None
+    ) -> Position | None:
         end = batch_end(waiting, cursor.column, cap)
         self.settings |= cursor.at(self.position(cursor) if end is None else end)
         return end

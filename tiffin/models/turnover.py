@@ -60,5 +60,8 @@ def with_actuals(forecasts: DataFrame, settlements: DataFrame) -> DataFrame:
         "restaurant_id", "settlement_date as forecast_date", "orders_total_sum"
     )
     return forecasts.join(actuals, ["restaurant_id", "forecast_date"], "left").selectExpr(
-        "restaurant_id", "forecast_date", "nvl(orders_total_sum, 0) as actual_total", "forecast_total"
+        "restaurant_id",
+        "forecast_date",
+        "nvl(orders_total_sum, 0) as actual_total",
+        "forecast_total",
     )

@@ -25,7 +25,9 @@ BATCHES_PER_BLOCK = 8
 
 def past(rows: DataFrame, column: str, cursor: Position | None) -> DataFrame:
     """The rows strictly past a cursor; without a cursor, all that have a value."""
-    return rows.where(f"{column} is not null" if cursor is None else f"{column} > {literal(cursor)}")
+    if cursor is None:
+        return rows.where(f"{column} is not null")
+    return rows.where(f"{column} > {literal(cursor)}")
 
 
 def up_to(rows: DataFrame, column: str, end: Position | None) -> DataFrame:
@@ -67,7 +69,8 @@ def number_batches(waiting: DataFrame, column: str, cap: int) -> DataFrame:
         fill, cuts_before = start[["fill", "cuts_before"]].iloc[0] if len(start) else (0, 0)
         ends = _block_ends(block)
         cuts = _cuts_in_block(ends, cap, fill)
-        return block[["rows_through"]].assign(batch_no=cuts_before + 1 + np.searchsorted(cuts, ends))
+        batch_numbers = cuts_before + 1 + np.searchsorted(cuts, ends)
+        return block[["rows_through"]].assign(batch_no=batch_numbers)
 
     blocks = values.drop(column).groupBy("block")
     solved = keep(blocks.applyInPandas(solve, "block bigint, fills array<int>, cuts array<int>"))
@@ -129,7 +132,7 @@ def _chain(solved: DataFrame, cap: int) -> DataFrame:
             chained.join(earlier, "block", "left").selectExpr(
                 "block",
                 "coalesce(transform(earlier.fills, fill -> fills[fill]), fills) as fills",
-                """coalesce(zip_with(earlier.fills, earlier.cuts, (fill, n) -> n + cuts[fill]), cuts)
+                """nvl(zip_with(earlier.fills, earlier.cuts, (fill, n) -> n + cuts[fill]), cuts)
                    as cuts""",
             )
         )

@@ -21,7 +21,8 @@ def _scan(rows: DataFrame, order: Sequence[str], aggregate: str, value: str, res
     """Add ``result``, an expression on the aggregate ``in_range`` and ``before_range``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample. Writing the rows fixes them for both passes and any retry.
-    ranged = keep(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() as range_no"))
+    ranges = rows.repartitionByRange(*order)
+    ranged = keep(ranges.selectExpr("*", "spark_partition_id() as range_no"))
     summaries = ranged.groupBy("range_no").agg(F.expr(f"{aggregate}({value}) as summary"))
     carried = summaries.selectExpr(
         "range_no", f"{aggregate}(summary) over (order by range_no {_EARLIER_ROWS}) as before_range"

@@ -118,7 +118,8 @@ def settlement_report(
         "order_processing_fee": fee,
         "restaurant_reward_sum": f"total - bonus_paid - {fee}",
     }
-    named = days.join(dm_restaurants.selectExpr("restaurant_id", "restaurant_name"), "restaurant_id")
+    names = dm_restaurants.selectExpr("restaurant_id", "restaurant_name")
+    named = days.join(names, "restaurant_id")
     return check(named.selectExpr("*", *_in_cents(amounts)), [_too_large(amounts)])
 
 

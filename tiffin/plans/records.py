@@ -76,7 +76,8 @@ def order_headers(staged: DataFrame) -> DataFrame:
 
 def orders(staged: DataFrame, *carried: str) -> DataFrame:
     """A row per staged order, with its ``items`` nested."""
-    return with_payload(staged, "object_value", f"struct<{ORDER_HEADER}, {ORDER_ITEMS}>").selectExpr(
+    schema = f"struct<{ORDER_HEADER}, {ORDER_ITEMS}>"
+    return with_payload(staged, "object_value", schema).selectExpr(
         "object_id as order_key", "update_ts", *carried, *HEADER_COLUMNS, ITEMS_COLUMN
     )
 
@@ -153,6 +154,6 @@ def payment_lines(events: DataFrame, since: datetime = HISTORY_START) -> DataFra
 
 
 def current_payments(payments: DataFrame) -> DataFrame:
-    """The payment that counts for each order and product. A correction replaces; nothing adds up."""
+    """The payment that counts for each order and product. A correction replaces the one before."""
     keyed = payments.where("order_key is not null and product_id is not null")
     return latest_per_key(keyed, LINE_KEY, PAYMENT_VERSION)

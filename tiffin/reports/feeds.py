@@ -36,7 +36,8 @@ _PAYOUT = f"struct({', '.join(_PAYOUT_COLUMNS)})"
 
 def cursor_backlog(sources: Sources, cursor_table: DataFrame) -> DataFrame:
     """Per workflow: its saved cursor, the source rows past it, and where it would move."""
-    positions = saved_positions(cursor_table, {key: cursor for key, (_, cursor) in WORKFLOWS.items()})
+    cursors = {workflow: cursor for workflow, (_, cursor) in WORKFLOWS.items()}
+    positions = saved_positions(cursor_table, cursors)
     backlogs = []
     for workflow, (source, cursor) in WORKFLOWS.items():
         kind, saved = "id" if cursor.follows_ids else "ts", literal(positions[workflow])

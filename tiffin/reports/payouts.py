@@ -53,8 +53,8 @@ def courier_tier_outlook(view: View) -> DataFrame:
     ``commission_gain`` is what that tier adds on the month's orders as they are.
     """
     tiers = ", ".join(
-        f"struct(cast({rating:f} as decimal(4,2)) as rating, {share:f} as share, {least:f} as least)"
-        for rating, share, least in sorted(STANDARD_TERMS.tiers)
+        f"struct(cast({rating:f} as decimal(4,2)) as rating, {share:f} as share, {floor} as least)"
+        for rating, share, floor in sorted(STANDARD_TERMS.tiers)
     )
     next_tier = f"get(filter(array({tiers}), tier -> rate_sum < orders_count * tier.rating), 0)"
     months = loadable(view.candidates(DM_COURIER_LEDGER)).selectExpr("*", f"{next_tier} as next")
@@ -75,7 +75,11 @@ def restaurant_monthly_statement(view: View) -> DataFrame:
     """
     months = summarize(
         view.table(DM_SETTLEMENT_REPORT),
-        ["restaurant_id", "restaurant_name", f"{month_start('settlement_date')} as statement_month"],
+        [
+            "restaurant_id",
+            "restaurant_name",
+            f"{month_start('settlement_date')} as statement_month",
+        ],
         "count(*) as settled_days",
         "count_if(restaurant_reward_sum < 0) as negative_days",
         "sum(orders_count) as orders_count",
@@ -84,7 +88,8 @@ def restaurant_monthly_statement(view: View) -> DataFrame:
         "sum(restaurant_reward_sum) as restaurant_reward_sum",
     )
     # The window holds one row per month, however busy the restaurant.
-    to_date = "sum(restaurant_reward_sum) over (partition by restaurant_id order by statement_month)"
+    earlier_months = "partition by restaurant_id order by statement_month"
+    to_date = f"sum(restaurant_reward_sum) over ({earlier_months})"
     return months.selectExpr("*", f"cast({to_date} as {_TOTAL}) as reward_to_date")
 
 

@@ -47,7 +47,7 @@ def delivery_rule_counts(view: View) -> DataFrame:
 
 
 def rejected_ledger_rows(view: View) -> DataFrame:
-    """The monthly payouts that the ledger refuses and why, so that no courier goes unpaid unseen."""
+    """The payouts that the ledger refuses and why, so that no courier goes unpaid unnoticed."""
     rejected = view.candidates(DM_COURIER_LEDGER).where(f"outcome != '{LOADED}'")
     flags = (f"{broke(rule)} as {rule}" for rule in ("bad_year", "negative_amount", "too_large"))
     return rejected.selectExpr(*DM_COURIER_LEDGER.key, "orders_count", *flags)

@@ -44,12 +44,13 @@ def unmatched_lines_and_payments(view: View) -> DataFrame:
         *records.LINE_KEY,
         f"""if(sides = {_ORDERED},
                if(order_sides = {_BOTH}, 'product_not_paid', 'order_not_paid'),
-               if(order_sides = {_BOTH}, 'product_not_ordered', 'order_without_lines')) as problem""",
+               if(order_sides = {_BOTH}, 'product_not_ordered', 'order_without_lines'))
+            as problem""",
     )
 
 
 def settlement_coverage(view: View) -> DataFrame:
-    """All closed-order revenue per month, by whether it reaches the fact or the first reason why not."""
+    """All closed-order revenue per month: settled, or under the first reason why it is not."""
     line = ["order_key", "product_id", "position"]
     verdicts = view.candidates(FCT_PRODUCT_SALES).selectExpr(*line, "failed_rules")
     closed = view.table(STG_ORDERS).where(f"{IS_CLOSED} and order_ts is not null")

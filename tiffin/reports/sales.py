@@ -94,7 +94,13 @@ def top_products(view: View, places: int = 5) -> DataFrame:
         ranked.where(f"place <= {places:d}")
         .join(products.selectExpr("product_id", "product_name"), "product_id")
         .selectExpr(
-            "restaurant_id", "order_month", "place", "product_id", "product_name", "units", "revenue"
+            "restaurant_id",
+            "order_month",
+            "place",
+            "product_id",
+            "product_name",
+            "units",
+            "revenue",
         )
     )
 

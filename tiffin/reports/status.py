@@ -45,7 +45,9 @@ def _per_table(
 def staging_status(warehouse: Warehouse) -> DataFrame:
     """Each staging table's row count, and its cursor if it has one."""
     counts = _per_table(
-        warehouse, STAGING_TABLES, lambda table: warehouse.read(table).selectExpr("count(*) as row_count")
+        warehouse,
+        STAGING_TABLES,
+        lambda table: warehouse.read(table).selectExpr("count(*) as row_count"),
     )
     cursors = with_settings(warehouse.cursors("stg").rows()).selectExpr(
         "workflow_key as table_name",
@@ -56,7 +58,7 @@ def staging_status(warehouse: Warehouse) -> DataFrame:
 
 
 def detail_status(warehouse: Warehouse) -> DataFrame:
-    """Each detail table's rows, distinct surrogate ids, and rows with a link to no stored parent."""
+    """Each detail table's rows, distinct surrogate ids, and rows whose link finds no parent."""
 
     def measure(table: Table) -> DataFrame:
         rows = warehouse.read(table)
@@ -93,7 +95,9 @@ def held_rows(warehouse: Warehouse) -> DataFrame:
     """How many rows each table holds back, as quarantined or pending, under each rule."""
 
     def measure(table: Table) -> DataFrame:
-        rejected = warehouse.quarantine(table).selectExpr(f"'{QUARANTINED}' as outcome", "failed_rules")
+        rejected = warehouse.quarantine(table).selectExpr(
+            f"'{QUARANTINED}' as outcome", "failed_rules"
+        )
         return rejected.union(warehouse.pending(table).selectExpr(f"'{PENDING}'", "failed_rules"))
 
     held = _per_table(warehouse, PUBLISHED_TABLES, measure)

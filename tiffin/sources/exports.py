@@ -32,7 +32,7 @@ def as_documents(lines: DataFrame) -> DataFrame:
 
 
 def typed_orders(lines: DataFrame) -> DataFrame:
-    """One typed row per well-formed line, with its items nested and its times to the microsecond."""
+    """One typed row per well-formed line, with nested items and times to the microsecond."""
     return (
         _parsed(lines, _IDENTITY, ORDER_HEADER, ORDER_ITEMS)
         .where("payload is not null")

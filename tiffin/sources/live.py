@@ -79,7 +79,8 @@ class LiveSystems:
             collections = exported_collections(orders["exports"])
         else:
             collections = connected_collections(orders["format"], orders["options"])
-        return cls(collections, database_tables(settings["bonus"]), PagedService(**settings["couriers"]))
+        service = PagedService(**settings["couriers"])
+        return cls(collections, database_tables(settings["bonus"]), service)
 
     def sources(self, spark: SparkSession, scratch: Scratch, run_time: datetime) -> Sources:
         """The systems as one run sees them. Polled rows are stamped with ``run_time``."""
@@ -87,7 +88,8 @@ class LiveSystems:
         def polled(path: str, sort_field: str, params: Mapping[str, str]) -> DataFrame:
             base = self.courier_service
             url = f"{base.url.rstrip('/')}/{path}"
-            service = replace(base, url=url, sort_field=sort_field, params={**base.params, **params})
+            params = {**base.params, **params}
+            service = replace(base, url=url, sort_field=sort_field, params=params)
             return scratch.keep(poll(spark, service, 1, run_time, self.readers))
 
         def open_table(name: str) -> DataFrame:

@@ -8,6 +8,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from tiffin.functions.keys import surrogate_id
+from tiffin.operators.rules import VERDICT
+
+_BOOKKEEPING = (*VERDICT, "batch", "batch_no")
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,8 @@ class Table:
         for name in (self.layer, self.name, *self.columns, *self.evidence):
             if not (name.isidentifier() and name.isascii()):
                 raise ValueError(f"{name!r} is not a plain identifier")
+        if taken := {*self.columns, *self.evidence} & {*_BOOKKEEPING, *self.surrogates}:
+            raise ValueError(f"the warehouse keeps these column names to itself: {sorted(taken)}")
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key of {self.name} must be one or more of its columns")
 

@@ -49,6 +49,9 @@ class Batch(NamedTuple):
     number: int
 
 
+_CREATED = Batch(generation=1, number=0)
+
+
 class Warehouse:
     """The tables and cursors under one root folder.
 
@@ -67,14 +70,16 @@ class Warehouse:
     def batches(self, table: Table) -> list[Batch]:
         """The complete batches that make up a table, oldest first; none if it does not exist."""
         complete = self._find_batches(table, "/_SUCCESS")
-        return [batch for batch in complete if batch.generation == complete[-1].generation]
+        current = [batch for batch in complete if batch.generation == complete[-1].generation]
+        # The first real load, not the empty batch before it, must be the one that is never ranked.
+        return [batch for batch in current if batch != _CREATED] or current
 
     def last_batch(self, table: Table) -> int:
-        """The number of a table's newest complete batch; 0 if the table does not exist."""
+        """The number of a table's newest complete batch; 0 if nothing has been loaded."""
         return max((batch.number for batch in self.batches(table)), default=0)
 
     def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
-        """A table's current rows, or those with one of ``keys`` in ``by`` or the first key column."""
+        """A table's current rows; with ``keys``, picked ``by`` a column or the first of the key."""
         column = by or table.key[0]
         return self._current(table, self.batches(table), partial(keys.pick, column=column), not by)
 
@@ -96,7 +101,7 @@ class Warehouse:
 
     def has_history(self, table: Table, after_batch: int) -> bool:
         """Whether no version written after a batch has been lost to a compaction."""
-        oldest = min(self.batches(table), default=Batch(1, 1))
+        oldest = min(self.batches(table), default=_CREATED)
         return oldest.generation == 1 or oldest.number <= after_batch + 1
 
     def quarantine(self, table: Table) -> DataFrame:
@@ -117,7 +122,8 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create an empty table with the declared schema, unless the table exists."""
         if not self.batches(table):
-            self.upsert(table, self.read(table))
+            empty = table.conform(with_verdict(self.read(table)), *VERDICT)
+            self._write(table, empty, _CREATED)
 
     def upsert(
         self, table: Table, rows: DataFrame, update_columns: Sequence[str] | None = None
@@ -133,7 +139,7 @@ class Warehouse:
         if update_columns is not None:
             stored = self.read(table).selectExpr(*table.columns)
             rows = merge_listed(rows, stored, table.key, update_columns)
-        self._append(table, rows)
+        self._write(table, rows, self._next_batch(table))
 
     def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
         """Upsert ``rows`` and, in the same batch, withdraw the ``keys`` that get no new row."""
@@ -153,8 +159,9 @@ class Warehouse:
                 aside = held(table).selectExpr("*", f"'{outcome}' as outcome")
                 rows = rows.unionByName(aside, allowMissingColumns=True)
             rows = table.conform(rows, *VERDICT, "batch_no").repartitionByRange(*table.key)
-            self._append(table, rows.sortWithinPartitions("outcome", *table.key), compacted=True)
-        current = max(self.batches(table), default=Batch(1, 0)).generation
+            batch = self._next_batch(table)._replace(generation=batches[0].generation + 1)
+            self._write(table, rows.sortWithinPartitions("outcome", *table.key), batch)
+        current = max(self.batches(table), default=_CREATED).generation
         earlier = {batch.generation for batch in self._find_batches(table)} & set(range(current))
         return [self.folder.path(_generation_folder(table, number)) for number in sorted(earlier)]
 
@@ -206,19 +213,23 @@ class Warehouse:
         )
         return rows.where(f"outcome in ({', '.join(map(repr, outcomes))})")
 
-    def _append(self, table: Table, rows: DataFrame, compacted: bool = False) -> None:
-        # The number of a half-written batch is skipped, never used again.
+    def _next_batch(self, table: Table) -> Batch:
+        """Where the next write goes. The number of a half-written batch is never used again."""
         number = max((batch.number for batch in self._find_batches(table)), default=0) + 1
-        generation = max(self.batches(table), default=Batch(1, 0)).generation + compacted
+        return Batch(max(self.batches(table), default=_CREATED).generation, number)
+
+    def _write(self, table: Table, rows: DataFrame, batch: Batch) -> None:
+        # Compacted rows keep the number of the batch that brought them, so they are not news.
+        batch_no = "batch_no" if "batch_no" in rows.columns else f"{batch.number} as batch_no"
         stored = rows.selectExpr(
             *table.columns,
             *(f"if(outcome = '{LOADED}', null, {name}) as {name}" for name in table.evidence),
             *(f"{expression} as {name}" for name, expression in table.surrogates.items()),
             *VERDICT,
-            "batch_no" if compacted else f"{number} as batch_no",
+            batch_no,
         )
-        path = self.folder.path(f"{_generation_folder(table, generation)}/batch={number}")
-        self.write_batch(table, stored, path)
+        folder = f"{_generation_folder(table, batch.generation)}/batch={batch.number}"
+        self.write_batch(table, stored, self.folder.path(folder))
 
     def _find_batches(self, table: Table, marker: str = "") -> list[Batch]:
         paths = self.folder.find(f"{_generation_folder(table, '*')}/batch=*{marker}")

@@ -34,12 +34,14 @@ def read_inbox(
 class StreamJob(ABC):
     """Keeps ``table`` current from streams of the ``sources``.
 
-    Tables that are not streamed come from ``static``, by default the warehouse's batch layers
-    as they stand when the job first needs them.
+    What it must remember between batches it keeps in ``working_tables``. Tables that are not
+    streamed come from ``static``, by default the warehouse's batch layers as they stand when the
+    job first needs them.
     """
 
     sources: tuple[str, ...]
     table: Table
+    working_tables: tuple[Table, ...] = ()
 
     def __init__(self, warehouse: Warehouse, static: View | None = None) -> None:
         self.warehouse = warehouse
@@ -53,7 +55,7 @@ class StreamJob(ABC):
     def start(
         self, inbox: str, continuous: bool = False, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Resume from the job's checkpoint: until caught up, or for ever at ``REFRESH_INTERVAL``."""
+        """Resume from the checkpoint: until caught up, or for ever at ``REFRESH_INTERVAL``."""
         spark = self.warehouse.spark
         # Several sources share one query, so that their tables have a single writer.
         streams = (

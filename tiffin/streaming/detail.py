@@ -21,7 +21,7 @@ from tiffin.loads.run import Run
 from tiffin.operators.batches import past
 from tiffin.operators.lookups import ALL_KEYS, SomeKeys
 from tiffin.operators.ordered import with_sort_key
-from tiffin.operators.rules import LOADED, VERDICT, Rule, check, with_rejects
+from tiffin.operators.rules import LOADED, VERDICT, Rule, check
 from tiffin.operators.versions import latest_per_key
 from tiffin.plans import detail, records, staging
 from tiffin.plans.records import LINE_KEY, PAYMENT_VERSION
@@ -74,12 +74,13 @@ class Deliveries(StreamJob):
     )
 
     def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        looked_up = detail.deliveries(records.feed_deliveries(batch), *self.static.tables(DM_COURIERS))
+        looked_up = detail.deliveries(records.feed_deliveries(batch), self.static.kept(DM_COURIERS))
         checked = check(looked_up.drop(*VERDICT), self._RULES)
         version = records.DELIVERY_VERSION
         valid = latest_per_key(checked.where(f"outcome = '{LOADED}'"), self.table.key, version)
         newest = self.not_outdated(scratch, self.table, valid, version)
-        self.warehouse.upsert(self.table, newest.unionByName(checked.where(f"outcome != '{LOADED}'")))
+        invalid = checked.where(f"outcome != '{LOADED}'")
+        self.warehouse.upsert(self.table, newest.unionByName(invalid))
 
     def result(self) -> DataFrame:
         return super().result().drop(*records.DELIVERY_VERSION)
@@ -91,6 +92,7 @@ class Products(StreamJob):
     sources = ("restaurant_docs",)
     table = replace(DM_PRODUCTS, layer=LAYER)
     versions = _version_log("menu_versions")
+    working_tables = (versions,)
 
     def apply(self, scratch: Scratch, batch: DataFrame) -> None:
         menus = _ranked_versions(self.warehouse, scratch, self.versions, batch)
@@ -121,6 +123,7 @@ class LinePayments(StreamJob):
         },
         LINE_KEY,
     )
+    working_tables = (versions, payments, lines)
 
     def apply(self, scratch: Scratch, orders: DataFrame, events: DataFrame) -> None:
         together(
@@ -141,7 +144,8 @@ class LinePayments(StreamJob):
         newest = latest_per_key(
             lines.where("product_id is not null"), LINE_KEY, ["update_ts", "text_rank", "position"]
         ).selectExpr(*self.lines.columns)
-        self.warehouse.upsert(self.lines, self.not_outdated(scratch, self.lines, newest, ["update_ts"]))
+        newest = self.not_outdated(scratch, self.lines, newest, ["update_ts"])
+        self.warehouse.upsert(self.lines, newest)
 
     def _store_payments(self, scratch: Scratch, batch: DataFrame) -> None:
         newest = records.current_payments(records.payment_lines(past(batch, "id", ID_START)))

@@ -98,6 +98,7 @@ class SettlementReport(_LiveMart):
         ("object_id",),
         evidence={"object_value": "string"},
     )
+    working_tables = (documents, mart.totals)
 
     def apply(self, scratch: Scratch, batch: DataFrame) -> None:
         versions = past(batch, "update_ts", HISTORY_START)
@@ -131,6 +132,7 @@ class CourierLedger(_LiveMart):
         {**DM_DELIVERIES.columns, **DM_DELIVERIES.evidence},
         DM_DELIVERIES.key,
     )
+    working_tables = (deliveries, mart.totals)
 
     def apply(self, scratch: Scratch, batch: DataFrame) -> None:
         newest = records.feed_deliveries(staging.newest_feed_records(batch))
