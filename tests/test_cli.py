@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.support.compare import assert_rows
-from tests.support.world import five_orders
+from tests.support.world import World, five_orders, write_rows
 from tiffin.cli import REPORTS, main
 from tiffin.plans.views import Preview, Stored
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming.detail import Products
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,25 @@ def test_a_strict_load_fails_and_names_the_rule(spark, tmp_path, capsys):
     places = ["--sources", world.write(tmp_path), "--warehouse", str(tmp_path / "warehouse")]
     assert main(["load", *places, "--table", "stg_ranks_snapshot", "--strict"]) == 1
     assert "percent_negative (1)" in capsys.readouterr().err
+
+
+def test_a_mistyped_warehouse_exports_nothing(spark, tmp_path, capsys):
+    assert main(["export-payouts", str(tmp_path), "--warehouse", str(tmp_path / "typo")]) == 1
+    assert "no warehouse" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
+def test_a_ready_made_job_runs_by_name(output, sources):
+    assert_rows(output("job", "dm_users", "--sources", sources), [("u1", "Ula", "ula")])
+
+
+def test_a_stream_carries_on_after_its_tables_are_compacted(spark, tmp_path, capsys):
+    world, root = World(), str(tmp_path / "warehouse")
+    for name, price in ("b", 2), ("c", 3), ("a", 1):
+        world.restaurant("r1", name, p1=price)
+        path = tmp_path / "restaurant_docs" / f"{name}.parquet"
+        write_rows("restaurant_docs", world["restaurant_docs"][-1:], path)
+        assert main(["stream", "dm_products", "--inbox", str(tmp_path), "--warehouse", root]) == 0
+        assert main(["compact", "--stream", "dm_products", "--warehouse", root]) == 0
+    assert f"{root}/live/menu_versions/generation=2" in capsys.readouterr().out
+    # All three versions have one time, so the greatest text wins although it did not come last.
+    assert_rows(Products(Warehouse(spark, root)).result().select("product_price"), [(3,)])

@@ -12,6 +12,7 @@ from tiffin.plans import records, staging
 from tiffin.plans.views import RECIPES, Preview
 from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
+from tiffin.storage.table import Table
 
 
 def plan(rows):
@@ -53,8 +54,15 @@ def test_an_increment_shuffles_no_stored_table(sources, warehouse):
     assert "GreaterThanOrEqual(object_id,d1), LessThanOrEqual(object_id,d2)" in text
 
 
-@pytest.mark.parametrize("prepare", [keep, splittable])
-def test_a_lookup_splits_the_children_of_a_hot_key(spark, settings, prepare):
+@pytest.mark.parametrize("parent", ["written", "grouped", "updated"])
+def test_a_lookup_splits_the_children_of_a_hot_key(spark, settings, warehouse, parent):
+    def updated(keys):
+        table = Table("test", "parents", {"k": "bigint"}, ("k",))
+        for _ in range(3):
+            warehouse.upsert(table, keys)
+        return warehouse.read(table)
+
+    prepare = {"written": keep, "grouped": splittable, "updated": updated}[parent]
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

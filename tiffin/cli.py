@@ -15,6 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.catalog import ALL_TABLES, DM_COURIER_LEDGER, PUBLISHED_TABLES
+from tiffin.jobs import find_jobs
 from tiffin.loads.detail import load_detail
 from tiffin.loads.marts import load_marts
 from tiffin.loads.staging import SYSTEMS, load_staging
@@ -81,6 +82,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, strict=getattr(args, "strict", False))
 
 
+def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    """A mistyped folder must not pass for a warehouse in which nobody is owed anything."""
+    warehouse = _warehouse(spark, args)
+    if not any(map(warehouse.batches, ALL_TABLES)):
+        raise FileNotFoundError(f"there is no warehouse in {args.warehouse}")
+    return warehouse
+
+
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the tables that are missing, leaving the others alone."""
     warehouse = _warehouse(spark, args)
@@ -110,14 +119,14 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _detail(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only the dimensions and the fact, from stored staging."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _existing_warehouse(spark, args)
     load_detail(warehouse)
     return status.detail_status(warehouse)
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Refresh only the marts, from the stored detail layer."""
-    load_marts(_warehouse(spark, args), args.run_time or now())
+    load_marts(_existing_warehouse(spark, args), args.run_time or now())
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
@@ -145,23 +154,29 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.sources:
         view = Preview.of_folder(spark, args.sources)
     else:
-        view = Stored(_warehouse(spark, args))
+        view = Stored(_existing_warehouse(spark, args))
     return REPORTS[args.name](view)
 
 
+def _job(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made job on landed sources, without touching any warehouse."""
+    return find_jobs()[args.name](spark, args.sources)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer Spark SQL over the stored tables."""
-    return run_sql(_warehouse(spark, args), args.statement, dict(args.param))
+    return run_sql(_existing_warehouse(spark, args), args.statement, dict(args.param))
 
 
 def _held(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the quarantined and pending rows of each table, by rule."""
-    return status.held_rows(_warehouse(spark, args))
+    return status.held_rows(_existing_warehouse(spark, args))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export the courier ledger as monthly CSV files, and print their folder."""
-    print(write_export(_warehouse(spark, args).read(DM_COURIER_LEDGER), args.folder))
+    ledger = Stored(_existing_warehouse(spark, args)).table(DM_COURIER_LEDGER)
+    print(write_export(ledger, args.folder))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -215,6 +230,7 @@ def _parser() -> ArgumentParser:
     subject = report.add_mutually_exclusive_group(required=True)
     subject.add_argument("--warehouse")
     subject.add_argument("--sources")
+    add("job", _job, "--sources", "--output").add_argument("name", choices=sorted(find_jobs()))
     sql = add("sql", _sql, "--warehouse", "--output")
     sql.add_argument("statement")
     sql.add_argument("--param", action="append", default=[], nargs=2, metavar=("NAME", "VALUE"))
@@ -232,8 +248,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tiffin").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except RejectedBatch as rejection:
-        print(rejection, file=sys.stderr)
+    except (RejectedBatch, FileNotFoundError) as problem:
+        print(problem, file=sys.stderr)
         return 1
     if result is not None and args.output:
         result.write.parquet(args.output)

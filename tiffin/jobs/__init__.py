@@ -4,3 +4,30 @@ Jobs that store tables do so in a new warehouse inside ``spark.checkpoint.dir``,
 run on any export without touching a warehouse in use: to try a load, to audit one, or to replay
 a stretch of history.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def find_jobs(package: str = __name__) -> dict[str, Job]:
+    """By name, the functions in a package's modules that need only ``spark`` and ``data_dir``."""
+    modules = pkgutil.iter_modules(importlib.import_module(package).__path__, f"{package}.")
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function) and _required(function) == ["spark", "data_dir"]
+    }
+
+
+def _required(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -33,7 +33,7 @@ from tiffin.catalog import (
     STG_USERS,
 )
 from tiffin.loads.run import Run
-from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, at_least
 from tiffin.plans import detail, records
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
@@ -170,7 +170,7 @@ def _linked_orders(run: Run, touched: Keys) -> DataFrame:
             orders.selectExpr("order_ts"),
             deliveries.selectExpr("delivery_id"),
         ]
-        users, instants, named = side_by_side(warehouse.spark, SomeKeys, in_use)
+        users, instants, named = side_by_side(warehouse.spark, at_least, in_use)
     return detail.orders(
         orders,
         deliveries,

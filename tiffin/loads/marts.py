@@ -67,8 +67,8 @@ def refresh(
     with Run(warehouse, mart.table) as run:
         changes = run.changes(mart.totals)
         run.follow(mart.payees)
-        run.incremental &= run.settings.get("terms") == repr(terms)
-        run.settings["terms"] = repr(terms)
+        run.incremental &= run.settings.get("terms") == terms.fingerprint
+        run.settings["terms"] = terms.fingerprint
         if not run.idle:
             payees = warehouse.read(mart.payees) if payees is None else payees
             _restate(run, mart, changes, payees, terms)
@@ -107,9 +107,10 @@ def load_marts(
     tables: Collection[Table] = MART_TABLES,
     terms: Terms = STANDARD_TERMS,
 ) -> None:
-    """Bring marts up to date with the detail layer."""
-    chosen = [mart for mart in MARTS if mart.table in tables]
-    if chosen:
-        load_order_totals(warehouse)
-        refresh_mart = partial(refresh, warehouse, run_time=run_time, terms=terms)
-        side_by_side(warehouse.spark, refresh_mart, chosen)
+    """Bring the marts among ``tables`` up to date, and with them any other that is stored."""
+    if not any(mart.table in tables for mart in MARTS):
+        return
+    load_order_totals(warehouse)
+    marts = [mart for mart in MARTS if mart.table in tables or warehouse.batches(mart.table)]
+    refresh_mart = partial(refresh, warehouse, run_time=run_time, terms=terms)
+    side_by_side(warehouse.spark, refresh_mart, marts)

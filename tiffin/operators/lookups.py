@@ -75,11 +75,24 @@ class SomeKeys(Keys):
             f"sum(octet_length(string({key})) + {_BYTES_PER_ENTRY})",
         ).first()
 
+    @property
+    def fit_broadcast(self) -> bool:
+        return (self._bytes or 0) <= BROADCAST_BYTES
+
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
         if self._bytes is None:
             return rows.limit(0)
         # In hexadecimal, a key is safe in SQL text whatever characters it holds.
         low, high = (f"cast(string(x'{end}') as {self._type})" for end in (self._low, self._high))
         keys = self._keys.toDF(column)
-        keys = F.broadcast(keys) if self._bytes <= BROADCAST_BYTES else splittable(keys.distinct())
+        keys = F.broadcast(keys) if self.fit_broadcast else splittable(keys.distinct())
         return rows.where(f"{column} between {low} and {high}").join(keys, column, "left_semi")
+
+
+def at_least(keys: DataFrame) -> Keys:
+    """Keys for narrowing a lookup's parent, where rows beyond them do no harm.
+
+    If they are too many to broadcast, picking would cost the very shuffle it is meant to save.
+    """
+    measured = SomeKeys(keys)
+    return measured if measured.fit_broadcast else ALL_KEYS

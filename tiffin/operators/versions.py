@@ -21,6 +21,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.selectExpr("*", f"{recency} as recency").where("recency = 1").drop("recency")
 
 
+def latest_or_keyless(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` plus every row without a key, so that rejects need no second pass.
+
+    No two rows may have the same ``version``.
+    """
+    alone = f"if({key} is null, struct({', '.join(version)}), null)"
+    return latest_per_key(rows, [key, alone], version)
+
+
 def not_older_than(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tiffin.catalog import OPEN_END
 from tiffin.functions.times import literal, time_of_day
 from tiffin.operators.lookups import flag_missing
-from tiffin.operators.rules import Rule, check, with_rejects
-from tiffin.operators.versions import latest_per_key
+from tiffin.operators.rules import Rule, check
+from tiffin.operators.versions import latest_or_keyless, latest_per_key
 from tiffin.plans import records
 
 IS_CLOSED = "order_status = 'CLOSED'"
@@ -101,12 +101,8 @@ def deliveries(delivery_records: DataFrame, dm_couriers: DataFrame) -> DataFrame
 def products(restaurant_records: DataFrame) -> DataFrame:
     """A row per product. One that is listed twice belongs to the menu changed last."""
     listings = records.listings(restaurant_records).selectExpr("*", *VALIDITY)
-    winners = latest_per_key(
-        listings.where("product_id is not null"),
-        ["product_id"],
-        ["update_ts", "restaurant_id", "position"],
-    )
-    return with_rejects(winners, id_missing=listings.where("product_id is null"))
+    winners = latest_or_keyless(listings, "product_id", ["update_ts", "restaurant_id", "position"])
+    return check(winners, [Rule("id_missing", "product_id is null")])
 
 
 def orders(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -51,6 +52,11 @@ class Terms:
     first_year: int = 2022
     last_year: int = 2499
 
+    @property
+    def fingerprint(self) -> str:
+        """A short text by which a mart recognises the terms that it was computed under."""
+        return sha256(repr(self).encode()).hexdigest()[:16]
+
 
 STANDARD_TERMS = Terms()
 

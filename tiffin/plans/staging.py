@@ -11,7 +11,7 @@ from tiffin.functions.extended_json import unwrap
 from tiffin.functions.times import read_time, seconds_between
 from tiffin.operators.parsing import ARRAY, well_formed
 from tiffin.operators.rules import Rule, check, with_rejects
-from tiffin.operators.versions import latest_per_key
+from tiffin.operators.versions import latest_or_keyless, latest_per_key
 from tiffin.plans.pages import elements
 
 # Of several versions the greatest wins. The text only settles ties, whatever the row order.
@@ -23,6 +23,7 @@ IS_USABLE = f"(object_id is not null and {well_formed('document')})"
 # How far back each poll of the courier service reaches, to catch late and edited deliveries.
 LOOKBACK = timedelta(days=7)
 
+ID_MISSING = Rule("id_missing", "object_id is null")
 RANK_RULES = (
     Rule("name_missing", "name is null"),
     Rule("percent_missing", "bonus_percent is null"),
@@ -65,15 +66,12 @@ def couriers(pages: DataFrame) -> DataFrame:
     records = elements(pages, "variant").selectExpr(
         "*", "try_variant_get(record, '$._id', 'string') as object_id"
     )
-    newest = latest_per_key(
-        records.where("object_id is not null"), ["object_id"], ["fetched_ts", "page_id", "position"]
-    )
+    newest = latest_or_keyless(records, "object_id", ["fetched_ts", "page_id", "position"])
     stamp = ("fetched_ts as update_ts", "page_id")
-    envelope = ("object_id", "to_json(record) as object_value", *stamp)
+    envelopes = newest.selectExpr("object_id", "to_json(record) as object_value", *stamp)
     damaged = pages.where(f"not {well_formed('body', ARRAY)}")
     return with_rejects(
-        newest.selectExpr(*envelope),
-        id_missing=records.where("object_id is null").selectExpr(*envelope),
+        check(envelopes, [ID_MISSING]),
         malformed_page=damaged.selectExpr("body as object_value", *stamp),
     )
 

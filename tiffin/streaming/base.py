@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.lookups import SomeKeys
+from tiffin.operators.lookups import at_least
 from tiffin.operators.versions import not_older_than
 from tiffin.plans.views import Stored, View
 from tiffin.runtime.scratch import Scratch
@@ -78,7 +78,7 @@ class StreamJob(ABC):
         if not self.warehouse.batches(table):
             return rows
         rows = scratch.keep(rows)
-        stored = self.warehouse.read(table, SomeKeys(rows.selectExpr(table.key[0])))
+        stored = self.warehouse.read(table, at_least(rows.selectExpr(table.key[0])))
         return not_older_than(rows, stored, table.key, version)
 
     def _on_batch(self, merged: DataFrame, batch_id: int) -> None:
