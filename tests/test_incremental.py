@@ -14,6 +14,7 @@ from tests.support.model import Model
 from tests.support.world import at, town
 from tiffin import catalog
 from tiffin.loads.custom import CustomLoad
+from tiffin.loads.detail import DELIVERIES_CURSOR, ORDERS_CURSOR
 from tiffin.loads.marts import load_marts
 from tiffin.loads.warehouse import load_warehouse
 from tiffin.operators.rules import Rule
@@ -178,3 +179,15 @@ def test_a_custom_load_settles_repeated_keys_and_quarantines(copy):
         assert_rows(load.run(copy), [("r1", "paid-early"), ("r2", "renamed")])
     assert_rows(copy.quarantine(target), [("r1", "cancelled", "cancelled")])
     assert len(copy.batches(target)) == 1
+
+
+def test_a_quiet_input_keeps_its_cursor(spark, warehouse, tmp_path):
+    world, table = town(), catalog.DM_TIMESTAMPS
+    world.sale("o1", "2023-01-01")
+    for world.now in at("2023-03-02"), at("2023-03-03"):
+        world.delivery("d2", "o2", str(world.now))
+        load_warehouse(warehouse, Sources.in_folder(spark, world.write(tmp_path)), [table])
+        saved = warehouse.cursors(table.layer).load(table.name)
+        assert ORDERS_CURSOR.position(saved) == at("2023-03-01")
+        assert DELIVERIES_CURSOR.position(saved) == world.now
+    assert warehouse.read(table).count() == 4

@@ -156,7 +156,6 @@ class Preview(View):
         DM_TIMESTAMPS,
         DM_PRODUCTS,
         DM_ORDERS,
-        ORDER_TOTALS,
     )
 
     def __init__(self, sources: Sources) -> None:
@@ -185,6 +184,12 @@ class Preview(View):
         """A preview of the source tables landed in a folder."""
         return cls(Sources.in_folder(spark, folder))
 
+    def tables(self, *tables: Table) -> list[DataFrame]:
+        # One mart reads the order totals in passing; several share a written copy.
+        if sum(mart.table in tables for mart in marts.MARTS) > 1:
+            self.kept(ORDER_TOTALS)
+        return super().tables(*tables)
+
     def _open(self, table: Table) -> DataFrame:
         if table in self._staged:
             return self._staged[table]()

@@ -44,7 +44,8 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return a scan of the result."""
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        # Dictionaries of mostly unique ids cost time, and make a table look smaller than it is.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

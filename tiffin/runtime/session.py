@@ -31,6 +31,8 @@ STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.retainedExecutions": "20",
+    # A megabyte of compressed JSON is a second of parsing, which is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
