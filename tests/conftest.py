@@ -32,7 +32,8 @@ def data_root():
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """Treats every table as large. The jobs make their own, and so test the other way."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), large_bytes=0)
 
 
 @pytest.fixture

@@ -87,8 +87,10 @@ def test_a_mistyped_warehouse_exports_nothing(spark, tmp_path, capsys):
     assert "no warehouse" in capsys.readouterr().err and not list(tmp_path.iterdir())
 
 
-def test_a_ready_made_job_runs_by_name(output, sources):
-    assert_rows(output("job", "dm_users", "--sources", sources), [("u1", "Ula", "ula")])
+def test_a_ready_made_job_takes_typed_parameters(output, sources):
+    job = ["job", "upsert_listed_columns", "--sources", sources, "--param"]
+    assert_rows(output(*job, "cut", "2020-01-01").select("action"), [("inserted",)] * 4)
+    assert main([*job, "misspelt", "1"]) == 1
 
 
 def test_a_stream_carries_on_after_its_tables_are_compacted(spark, tmp_path, capsys):

@@ -11,6 +11,7 @@ from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.world import five_orders
 from tiffin.catalog import ORDER_TOTALS
+from tiffin.jobs.marts import payout_terms_change
 from tiffin.plans import marts
 from tiffin.plans.views import Preview
 from tiffin.reports import payout_export
@@ -45,6 +46,17 @@ def test_five_orders_worked_out_by_hand(spark, tmp_path):
     assert_rows(per_order, [(*first, 2, *amounts("1750.50 4 437.63 300 120 414")), cancelled])
 
 
+def test_a_lower_fee_and_whole_tips_raise_the_payouts_that_they_touch(spark, tmp_path):
+    impact = payout_terms_change(spark, five_orders().write(tmp_path), Decimal("0.2"), Decimal(1))
+    assert_rows(
+        impact,
+        [
+            ("dm_settlement_report", date(2023, 1, 1), 1, *amounts("1212.88 1300.40")),
+            ("dm_courier_ledger", date(2023, 1, 1), 1, *amounts("659 670")),
+        ],
+    )
+
+
 def test_tiers_start_at_their_boundary_and_use_the_unrounded_rating(spark):
     lines_by_rate = {
         "3.999": {3: 1, 4: 999},

@@ -3,12 +3,13 @@
 import json
 from decimal import Decimal
 
-from tests.support import model
+from tests.support import model, values
 from tests.support.chaos import DAYS
 from tests.support.compare import assert_rows, stored
 from tests.support.world import World, at, town
 from tiffin import catalog
 from tiffin.jobs import staging as jobs
+from tiffin.jobs.extraction import normalize_documents
 from tiffin.loads.staging import SYSTEMS, drain_ranks, load_documents, load_staging
 from tiffin.sources.tables import Sources
 
@@ -35,6 +36,16 @@ def test_a_first_load_stages_each_winner_whole_with_sorted_keys(spark, chaos, ch
             json.loads(text, object_pairs_hook=require_sorted)
 
 
+def test_normalising_keeps_every_well_formed_version(spark, chaos, chaos_dir):
+    def normal(document):
+        plain = values.unwrapped(json.loads(document))
+        return json.dumps(plain, sort_keys=True, ensure_ascii=False)
+
+    usable = [row for row in chaos["restaurant_docs"] if values.parse(row.document)]
+    expected = [(key, update_ts, normal(document)) for key, update_ts, document in usable]
+    assert_rows(normalize_documents(spark, chaos_dir), expected)
+
+
 def test_two_loads_equal_one_and_a_rerun_writes_nothing(spark, warehouse, chaos, chaos_dir):
     sources = Sources.in_folder(spark, chaos_dir)
     tables = (catalog.STG_ORDERS, *SYSTEMS["couriers"], catalog.STG_BONUS_EVENTS)

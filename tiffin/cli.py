@@ -8,9 +8,11 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +79,18 @@ REPORTS = {
 }
 SHOWN_ROWS = 50
 
+_PARAMETER_TYPES = {
+    str: str,
+    int: int,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
+
+
+class UsageError(ValueError):
+    """The arguments name something that is not there."""
+
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, strict=getattr(args, "strict", False))
@@ -86,7 +100,7 @@ def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     """A mistyped folder must not pass for a warehouse in which nobody is owed anything."""
     warehouse = _warehouse(spark, args)
     if not any(map(warehouse.batches, ALL_TABLES)):
-        raise FileNotFoundError(f"there is no warehouse in {args.warehouse}")
+        raise UsageError(f"there is no warehouse in {args.warehouse}")
     return warehouse
 
 
@@ -160,7 +174,13 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _job(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job on landed sources, without touching any warehouse."""
-    return find_jobs()[args.name](spark, args.sources)
+    job = find_jobs()[args.name]
+    types = get_type_hints(job)
+    for name, _ in args.param:
+        if types.get(name) not in _PARAMETER_TYPES:
+            raise UsageError(f"{args.name} has no parameter {name} that can be set here")
+    values = {name: _PARAMETER_TYPES[types[name]](text) for name, text in args.param}
+    return job(spark, args.sources, **values)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -198,6 +218,7 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of quarantining it"},
     "--continuous": {"action": "store_true", "help": "repeat every 15 minutes"},
     "--table": {"action": "append", "default": [], "choices": TABLES, "metavar": "NAME"},
+    "--param": {"action": "append", "default": [], "nargs": 2, "metavar": ("NAME", "VALUE")},
 }
 
 
@@ -230,10 +251,9 @@ def _parser() -> ArgumentParser:
     subject = report.add_mutually_exclusive_group(required=True)
     subject.add_argument("--warehouse")
     subject.add_argument("--sources")
-    add("job", _job, "--sources", "--output").add_argument("name", choices=sorted(find_jobs()))
-    sql = add("sql", _sql, "--warehouse", "--output")
-    sql.add_argument("statement")
-    sql.add_argument("--param", action="append", default=[], nargs=2, metavar=("NAME", "VALUE"))
+    job = add("job", _job, "--sources", "--param", "--output")
+    job.add_argument("name", choices=sorted(find_jobs()), metavar="NAME", help="%(choices)s")
+    add("sql", _sql, "--warehouse", "--param", "--output").add_argument("statement")
     add("held", _held, "--warehouse", "--output")
     add("export-payouts", _export, "--warehouse").add_argument("folder")
     compact = add("compact", _compact, "--warehouse", "--table")
@@ -248,7 +268,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tiffin").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (RejectedBatch, FileNotFoundError) as problem:
+    except (RejectedBatch, UsageError) as problem:
         print(problem, file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tiffin import catalog
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.marts import publish
 from tiffin.loads.warehouse import load_warehouse, now
+from tiffin.plans.marts import Terms
 from tiffin.plans.views import Preview
 from tiffin.reports import payout_export, payouts, status
 from tiffin.runtime.scratch import Scratch
@@ -65,6 +67,17 @@ def courier_tier_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.courier_tier_outlook(Preview.of_folder(spark, data_dir))
 
 
+def payout_terms_change(
+    spark: SparkSession,
+    data_dir: str,
+    processing_fee: Decimal = Decimal("0.22"),
+    tip_share: Decimal = Decimal("1"),
+) -> DataFrame:
+    """Show per month what another fee and tip share would have paid restaurants and couriers."""
+    proposed = Terms(processing_fee=processing_fee, tip_share=tip_share)
+    return payouts.terms_impact(Preview.of_folder(spark, data_dir), proposed)
+
+
 def restaurant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add daily settlements up into monthly statements with a running total."""
     return payouts.restaurant_monthly_statement(Preview.of_folder(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.loads.detail import STAGED_CURSOR
 from tiffin.loads.run import Run
-from tiffin.operators.rules import LOADED, Rule, check
+from tiffin.operators.rules import IS_LOADED, IS_SET_ASIDE, Rule, check
 from tiffin.operators.versions import latest_per_key
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
@@ -47,7 +47,7 @@ class CustomLoad:
                 rows = run.scratch.keep(check(self.transform(changed), [has_key, *self.rules]))
                 # The hash makes the choice between equal versions the same on every run.
                 version = [*self.version, f"xxhash64({', '.join(rows.columns)})"]
-                winners = latest_per_key(rows.where(f"outcome = '{LOADED}'"), key, version)
-                rejects = rows.where(f"outcome != '{LOADED}'")
+                winners = latest_per_key(rows.where(IS_LOADED), key, version)
+                rejects = rows.where(IS_SET_ASIDE)
                 run.commit(winners.unionByName(rejects), self.update_columns)
         return warehouse.read(self.target)

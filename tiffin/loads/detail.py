@@ -162,7 +162,7 @@ def _linked_orders(run: Run, touched: Keys) -> DataFrame:
         "object_id as delivery_id", "order_id", "update_ts"
     )
     users = instants = named = ALL_KEYS
-    if run.incremental:
+    if run.incremental and warehouse.is_large(DM_TIMESTAMPS):
         # Three of the parents grow with the orders, so only their rows in use enter the joins.
         orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
         in_use = [

@@ -35,7 +35,8 @@ def load_order_totals(warehouse: Warehouse) -> None:
                 sales.selectExpr("order_key"),
                 edited.pick(order_versions, "delivery_id").selectExpr("order_key"),
             )
-            linked = run.keys(touched.pick(order_versions, "order_key").selectExpr("delivery_id"))
+            if warehouse.is_large(DM_DELIVERIES):
+                linked = run.keys(touched.pick(order_versions, "order_key").select("delivery_id"))
         run.commit(
             order_totals(
                 warehouse.read(FCT_PRODUCT_SALES, touched),
@@ -88,9 +89,11 @@ def _restate(run: Run, mart: Mart, changes: DataFrame, payees: DataFrame, terms:
     entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
     renamed = _renamed(stored, payees).selectExpr(*key)
     periods = run.scratch.keep(entered_or_left.union(renamed).distinct())
-    members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
+    members = ALL_KEYS
+    if warehouse.is_large(mart.totals):
+        members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
     rows = mart.build(warehouse.read(mart.totals, members), payees, terms)
-    # A former member may since have moved to a period of which only a part was read.
+    # Of any other period only a part may have been read.
     warehouse.replace(mart.table, rows.join(periods, key, "left_semi"), periods)
 
 

@@ -13,6 +13,8 @@ QUARANTINED = "quarantined"
 PENDING = "pending"
 
 VERDICT = ("outcome", "failed_rules")
+IS_LOADED = f"outcome = '{LOADED}'"
+IS_SET_ASIDE = f"outcome != '{LOADED}'"
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,14 @@ def broke(rule_name: str) -> str:
     return f"(find_in_set('{rule_name}', failed_rules) > 0)"
 
 
+def has_verdict(rows: DataFrame) -> bool:
+    """Whether the rows have been through ``check``."""
+    return set(VERDICT) <= set(rows.columns)
+
+
 def with_verdict(rows: DataFrame) -> DataFrame:
     """Mark rows as loadable, unless they carry a verdict already."""
-    return rows if "failed_rules" in rows.columns else check(rows, [])
+    return rows if has_verdict(rows) else check(rows, [])
 
 
 def with_rejects(rows: DataFrame, **rejects: DataFrame) -> DataFrame:
@@ -76,9 +83,7 @@ def with_rejects(rows: DataFrame, **rejects: DataFrame) -> DataFrame:
 
 def loadable(rows: DataFrame) -> DataFrame:
     """The rows that break no rule, without the verdict."""
-    if "failed_rules" not in rows.columns:
-        return rows
-    return rows.where(f"outcome = '{LOADED}'").drop(*VERDICT)
+    return rows.where(IS_LOADED).drop(*VERDICT) if has_verdict(rows) else rows
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.ordered import with_prior_max
+from tiffin.operators.rules import IS_SET_ASIDE, has_verdict
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -24,7 +25,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 def latest_or_keyless(rows: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """``latest_per_key`` plus every row without a key, so that rejects need no second pass.
 
-    No two rows may have the same ``version``.
+    ``key`` may be an expression. Different rows must have different versions.
     """
     alone = f"if({key} is null, struct({', '.join(version)}), null)"
     return latest_per_key(rows, [key, alone], version)
@@ -33,12 +34,13 @@ def latest_or_keyless(rows: DataFrame, key: str, version: Sequence[str]) -> Data
 def not_older_than(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """The rows of a batch that may replace their key's stored row, or that have none."""
+    """The batch without the loadable rows that are older than their key's stored row."""
+    set_aside = IS_SET_ASIDE if has_verdict(batch) else "false"
     as_struct = f"struct({', '.join(version)})"
     known = stored.selectExpr(*key, f"{as_struct} as stored_version")
     return (
         batch.join(known, list(key), "left")
-        .where(f"stored_version is null or {as_struct} >= stored_version")
+        .where(f"{set_aside} or stored_version is null or {as_struct} >= stored_version")
         .drop("stored_version")
     )
 

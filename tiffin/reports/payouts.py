@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import DM_COURIER_LEDGER, DM_COURIER_LEDGER_PER_ORDER, DM_SETTLEMENT_REPORT
+from tiffin.catalog import (
+    DM_COURIER_LEDGER,
+    DM_COURIER_LEDGER_PER_ORDER,
+    DM_SETTLEMENT_REPORT,
+    ORDER_TOTALS,
+)
 from tiffin.functions.numbers import CENTS, to_cents
 from tiffin.functions.times import month_start
 from tiffin.operators.groups import summarize
 from tiffin.operators.rules import loadable
 from tiffin.operators.versions import compare
-from tiffin.plans.marts import STANDARD_TERMS
+from tiffin.plans.marts import LEDGER, SETTLEMENT, STANDARD_TERMS, Terms
 from tiffin.plans.views import View
 from tiffin.storage.table import Table
 
 _TOTAL = "decimal(24,2)"
+_LEDGER_MONTH = "make_date(settlement_year, settlement_month, 1)"
 
 
 def restatements(mart: Table, before: DataFrame, after: DataFrame, reward: str) -> DataFrame:
@@ -68,6 +76,28 @@ def courier_tier_outlook(view: View) -> DataFrame:
     )
 
 
+def terms_impact(view: View, proposed: Terms) -> DataFrame:
+    """Per mart and month, what is paid out under the standard terms and under ``proposed`` ones."""
+    totals, parts = view.kept(ORDER_TOTALS), []
+    for mart, month, reward in (
+        (SETTLEMENT, month_start("settlement_date"), "restaurant_reward_sum"),
+        (LEDGER, _LEDGER_MONTH, "courier_reward_sum"),
+    ):
+        payees = view.table(mart.payees)
+        before = loadable(mart.build(totals, payees, STANDARD_TERMS))
+        after = loadable(mart.build(totals, payees, proposed))
+        parts.append(
+            summarize(
+                restatements(mart.table, before, after, reward),
+                [f"'{mart.table.name}' as mart", f"{month} as report_month"],
+                "count_if(not reward_before <=> reward_after) as changed_payouts",
+                "nvl(sum(reward_before), 0) as paid_before",
+                "nvl(sum(reward_after), 0) as paid_after",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def restaurant_monthly_statement(view: View) -> DataFrame:
     """Each restaurant's daily settlements added up by month, with its reward to date.
 
@@ -105,7 +135,7 @@ def monthly_platform_margin(view: View) -> DataFrame:
         "restaurant_reward_sum as restaurant_payouts",
     ).unionByName(
         ledger.selectExpr(
-            "make_date(settlement_year, settlement_month, 1) as report_month",
+            f"{_LEDGER_MONTH} as report_month",
             "courier_tips_sum as tips_collected",
             "courier_reward_sum as courier_payouts",
         ),

@@ -23,7 +23,7 @@ from tiffin.catalog import (
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import orphan_keys, repeated_keys
 from tiffin.operators.parsing import with_payload
-from tiffin.operators.rules import LOADED, broke, count_violations
+from tiffin.operators.rules import IS_SET_ASIDE, broke, count_violations
 from tiffin.plans import records
 from tiffin.plans.detail import DELIVERY_RULES
 from tiffin.plans.views import View
@@ -48,7 +48,7 @@ def delivery_rule_counts(view: View) -> DataFrame:
 
 def rejected_ledger_rows(view: View) -> DataFrame:
     """The payouts that the ledger refuses and why, so that no courier goes unpaid unnoticed."""
-    rejected = view.candidates(DM_COURIER_LEDGER).where(f"outcome != '{LOADED}'")
+    rejected = view.candidates(DM_COURIER_LEDGER).where(IS_SET_ASIDE)
     flags = (f"{broke(rule)} as {rule}" for rule in ("bad_year", "negative_amount", "too_large"))
     return rejected.selectExpr(*DM_COURIER_LEDGER.key, "orders_count", *flags)
 

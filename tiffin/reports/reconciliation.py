@@ -8,7 +8,7 @@ from tiffin.catalog import DM_ORDERS, DM_PRODUCTS, FCT_PRODUCT_SALES, STG_BONUS_
 from tiffin.functions.times import month_start
 from tiffin.operators.groups import summarize, with_group_value
 from tiffin.operators.lookups import splittable
-from tiffin.operators.rules import LOADED, broke
+from tiffin.operators.rules import IS_SET_ASIDE, broke
 from tiffin.plans import records
 from tiffin.plans.detail import IS_CLOSED
 from tiffin.plans.views import View
@@ -19,7 +19,7 @@ _ORDERED, _PAID, _BOTH = 1, 2, 3
 
 def unloaded_orders(view: View) -> DataFrame:
     """Staged orders that fail a lookup of the order dimension, with a flag for each lookup."""
-    waiting = view.candidates(DM_ORDERS).where(f"outcome != '{LOADED}'")
+    waiting = view.candidates(DM_ORDERS).where(IS_SET_ASIDE)
     return waiting.selectExpr(
         "order_key",
         "order_status",

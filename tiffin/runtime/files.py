@@ -26,6 +26,10 @@ class Folder:
         found = self._files.globStatus(self._hadoop_path(self.path(pattern))) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
+    def size(self, relative: str) -> int:
+        """The bytes in a folder and all below it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path(relative))).getLength()
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._hadoop_path(self.path(relative)))) as stream:

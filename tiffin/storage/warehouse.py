@@ -56,12 +56,16 @@ class Warehouse:
     """The tables and cursors under one root folder.
 
     A ``strict`` warehouse refuses a whole batch that holds a bad row instead of quarantining it.
+    Tables below ``large_bytes`` are joined whole, as finding the rows in use would take longer.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, strict: bool = False, large_bytes: int = 2**29
+    ) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.strict = strict
+        self.large_bytes = large_bytes
 
     def cursors(self, layer: str) -> CursorTable:
         """A layer's cursor table."""
@@ -78,6 +82,13 @@ class Warehouse:
         """The number of a table's newest complete batch; 0 if nothing has been loaded."""
         return max((batch.number for batch in self.batches(table)), default=0)
 
+    def is_large(self, table: Table) -> bool:
+        """Whether it pays to narrow a table down to the keys in use before joining it."""
+        batches = self.batches(table)
+        if not batches:
+            return False
+        return self.folder.size(_generation_folder(table, batches[0].generation)) > self.large_bytes
+
     def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
         """A table's current rows; with ``keys``, picked ``by`` a column or the first of the key."""
         column = by or table.key[0]

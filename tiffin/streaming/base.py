@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.lookups import at_least
+from tiffin.operators.lookups import ALL_KEYS, at_least
 from tiffin.operators.versions import not_older_than
 from tiffin.plans.views import Stored, View
 from tiffin.runtime.scratch import Scratch
@@ -77,9 +77,11 @@ class StreamJob(ABC):
         """The rows that are at least as new as what a table holds for their keys."""
         if not self.warehouse.batches(table):
             return rows
-        rows = scratch.keep(rows)
-        stored = self.warehouse.read(table, at_least(rows.selectExpr(table.key[0])))
-        return not_older_than(rows, stored, table.key, version)
+        keys = ALL_KEYS
+        if self.warehouse.is_large(table):
+            rows = scratch.keep(rows)
+            keys = at_least(rows.selectExpr(table.key[0]))
+        return not_older_than(rows, self.warehouse.read(table, keys), table.key, version)
 
     def _on_batch(self, merged: DataFrame, batch_id: int) -> None:
         batches = (merged.where(f"{name} is not null").select(f"{name}.*") for name in self.sources)

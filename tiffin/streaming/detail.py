@@ -21,8 +21,8 @@ from tiffin.loads.run import Run
 from tiffin.operators.batches import past
 from tiffin.operators.lookups import ALL_KEYS, SomeKeys
 from tiffin.operators.ordered import with_sort_key
-from tiffin.operators.rules import LOADED, VERDICT, Rule, check
-from tiffin.operators.versions import latest_per_key
+from tiffin.operators.rules import IS_LOADED, VERDICT, Rule, check
+from tiffin.operators.versions import latest_or_keyless, latest_per_key
 from tiffin.plans import detail, records, staging
 from tiffin.plans.records import LINE_KEY, PAYMENT_VERSION
 from tiffin.runtime.scratch import Scratch
@@ -77,10 +77,8 @@ class Deliveries(StreamJob):
         looked_up = detail.deliveries(records.feed_deliveries(batch), self.static.kept(DM_COURIERS))
         checked = check(looked_up.drop(*VERDICT), self._RULES)
         version = records.DELIVERY_VERSION
-        valid = latest_per_key(checked.where(f"outcome = '{LOADED}'"), self.table.key, version)
-        newest = self.not_outdated(scratch, self.table, valid, version)
-        invalid = checked.where(f"outcome != '{LOADED}'")
-        self.warehouse.upsert(self.table, newest.unionByName(invalid))
+        newest = latest_or_keyless(checked, f"if({IS_LOADED}, delivery_id, null)", version)
+        self.warehouse.upsert(self.table, self.not_outdated(scratch, self.table, newest, version))
 
     def result(self) -> DataFrame:
         return super().result().drop(*records.DELIVERY_VERSION)

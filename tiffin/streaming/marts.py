@@ -8,7 +8,7 @@ follows the one before by cursor, so a crash between two of them loses nothing.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -140,29 +140,28 @@ class CourierLedger(_LiveMart):
         anonymous = records.feed_deliveries(batch.where("delivery_id is null"))
         self.warehouse.upsert(self.deliveries, with_rejects(newest, id_missing=anonymous))
 
-        all_orders = self._inputs[STG_ORDERS]
+        all_orders, read = self._inputs[STG_ORDERS], partial(self.warehouse.read, self.deliveries)
         with Run(self.warehouse, self.mart.totals) as run:
-            changes = run.changes(self.deliveries).selectExpr("delivery_id")
-            touched = placed = ALL_KEYS
-            if run.incremental:
-                versions = self.warehouse.history(self.deliveries)
-                old_and_new = scratch.keep(SomeKeys(changes).pick(versions, "delivery_id"))
-                # An unfinished order counts only while a delivery or finished order shares its
-                # instant, so a delivery can touch an order that it does not name.
-                moments = SomeKeys(old_and_new.selectExpr("delivery_ts"))
-                touched = run.keys(
-                    old_and_new.selectExpr("order_id"),
-                    moments.pick(all_orders, "order_ts").selectExpr("order_key"),
-                )
-                placed = run.keys(touched.pick(all_orders, "order_key").selectExpr("order_ts"))
+            changes = run.changes(self.deliveries)
+            touched = self._touched_orders(run, changes) if run.incremental else ALL_KEYS
+            orders, placed = touched.pick(all_orders, "order_key"), ALL_KEYS
+            if run.incremental and self.warehouse.is_large(self.deliveries):
+                placed = run.keys(orders.selectExpr("order_ts"))
             instants = detail.timestamps(
-                placed.pick(all_orders, "order_ts"),
-                self.warehouse.read(self.deliveries, placed, by="delivery_ts"),
-            )
-            self._restate(
-                run,
-                touched,
-                touched.pick(all_orders, "order_key"),
-                self.warehouse.read(self.deliveries, touched, by="order_id"),
-                loadable(instants),
+                placed.pick(all_orders, "order_ts"), read(placed, by="delivery_ts")
             )
+            self._restate(run, touched, orders, read(touched, by="order_id"), loadable(instants))
+
+    def _touched_orders(self, run: Run, changes: DataFrame) -> Keys:
+        """The orders that any version of a changed delivery names or shares an instant with.
+
+        An unfinished order counts only while a delivery or a finished order has its instant.
+        """
+        changed = SomeKeys(changes.selectExpr("delivery_id"))
+        versions = changed.pick(self.warehouse.history(self.deliveries), "delivery_id")
+        unfinished = self._inputs[STG_ORDERS].where(f"({detail.IS_FINISHED}) is not true")
+        instants = splittable(versions.selectExpr("delivery_ts as order_ts").distinct())
+        return run.keys(
+            versions.selectExpr("order_id"),
+            unfinished.join(instants, "order_ts", "left_semi").selectExpr("order_key"),
+        )
