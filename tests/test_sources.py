@@ -12,6 +12,7 @@ from tests.support.compare import assert_rows, stored
 from tests.support.frames import frame
 from tiffin import catalog
 from tiffin.plans import pages, records
+from tiffin.runtime.scratch import Scratch
 from tiffin.sources import database, exports, paged
 from tiffin.sources.live import LiveSystems, connected_collections
 from tiffin.sources.paged import PagedService, poll
@@ -123,6 +124,20 @@ def test_a_connector_frame_becomes_documents(spark, tmp_path):
     assert_rows(documents, [("1", NOON, document)])
 
 
+def test_a_lost_delivery_page_is_logged_and_fails_a_backfill(spark, caplog):
+    def fetch(url, headers, params):
+        return "[]" if params["offset"] else None
+
+    def deliveries(**options):
+        service = PagedService(URL, fetch=fetch, pause_seconds=0)
+        systems = LiveSystems(None, None, service, readers=1, **options)
+        return systems.sources(spark, Scratch(spark), NOON, outbox_cursor=-1)["delivery_feed"]
+
+    assert deliveries().isEmpty() and "1 pages of deliveries" in caplog.text
+    with pytest.raises(ConnectionError, match="backfill lost 1 pages"):
+        deliveries(lookback=None)
+
+
 def test_syncing_pulls_the_changes_of_all_three_systems(spark, warehouse, tmp_path, bonus_database):
     def fetch(url, headers, params):
         courier = {"_id": "c1", "name": params["sort_field"]}

@@ -8,6 +8,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -153,6 +154,8 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     warehouse, systems = _warehouse(spark, args), LiveSystems.from_settings(settings)
     if args.continuous:
         keep_in_sync(warehouse, systems).awaitTermination()
+    elif args.backfill:
+        sync(warehouse, replace(systems, lookback=None), args.run_time)
     else:
         sync(warehouse, systems, args.run_time)
 
@@ -240,8 +243,11 @@ def _parser() -> ArgumentParser:
     stage.add_argument("--system", action="append", choices=SYSTEMS)
     add("detail", _detail, "--warehouse", "--strict", "--output")
     add("marts", _marts, "--warehouse", "--run-time", "--strict")
-    live = add("sync", _sync, "--warehouse", "--run-time", "--strict", "--continuous")
+    live = add("sync", _sync, "--warehouse", "--run-time", "--strict")
     live.add_argument("settings")
+    pace = live.add_mutually_exclusive_group()
+    pace.add_argument("--continuous", **_OPTIONS["--continuous"])
+    pace.add_argument("--backfill", action="store_true", help="ask for deliveries of any age")
     stream = add("stream", _stream, "--warehouse", "--continuous")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="holds a folder of files per source table")

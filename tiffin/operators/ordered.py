@@ -17,7 +17,9 @@ from tiffin.runtime.scratch import keep
 _EARLIER_ROWS = "rows between unbounded preceding and 1 preceding"
 
 
-def _scan(rows: DataFrame, order: Sequence[str], aggregate: str, value: str, result: str):
+def _scan(
+    rows: DataFrame, order: Sequence[str], aggregate: str, value: str, result: str
+) -> DataFrame:
     """Add ``result``, an expression on the aggregate ``in_range`` and ``before_range``."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample. Writing the rows fixes them for both passes and any retry.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -17,7 +18,11 @@ from tiffin.sources import database, exports
 from tiffin.sources.paged import PagedService, poll
 from tiffin.sources.tables import Sources
 
-TableReader = Callable[[SparkSession, str], DataFrame]
+log = logging.getLogger(__name__)
+
+CollectionReader = Callable[[SparkSession, str], DataFrame]
+# Also takes the id up to which rows need not be read, or None for a snapshot.
+TableReader = Callable[[SparkSession, str, int | None], DataFrame]
 
 # What each source table is called in its own system.
 COLLECTIONS = {"order_docs": "orders", "user_docs": "users", "restaurant_docs": "restaurants"}
@@ -29,12 +34,12 @@ _DELIVERY = (
 )
 
 
-def exported_collections(folder: str) -> TableReader:
+def exported_collections(folder: str) -> CollectionReader:
     """Read each collection from the JSON-lines files in ``<folder>/<collection>``."""
     return lambda spark, name: exports.as_documents(spark.read.text(f"{folder}/{name}"))
 
 
-def connected_collections(source_format: str, options: Mapping[str, str]) -> TableReader:
+def connected_collections(source_format: str, options: Mapping[str, str]) -> CollectionReader:
     """Read each collection through a Spark connector; ``{collection}`` in an option names it."""
 
     def read(spark: SparkSession, name: str) -> DataFrame:
@@ -51,8 +56,8 @@ def connected_collections(source_format: str, options: Mapping[str, str]) -> Tab
 
 
 def database_tables(options: Mapping[str, str], readers: int = 8) -> TableReader:
-    """Read each table over JDBC. A load's cursor filter is pushed into the database."""
-    return lambda spark, name: database.read_table(spark, options, name, readers=readers)
+    """Read each table over JDBC, with the new ids shared out among the readers."""
+    return lambda spark, name, after: database.read_table(spark, options, name, after, readers)
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ class LiveSystems:
         readers: How many tasks poll the courier service at once.
     """
 
-    collections: TableReader
+    collections: CollectionReader
     bonus_tables: TableReader
     courier_service: PagedService
     lookback: timedelta | None = LOOKBACK
@@ -82,7 +87,9 @@ class LiveSystems:
         service = PagedService(**settings["couriers"])
         return cls(collections, database_tables(settings["bonus"]), service)
 
-    def sources(self, spark: SparkSession, scratch: Scratch, run_time: datetime) -> Sources:
+    def sources(
+        self, spark: SparkSession, scratch: Scratch, run_time: datetime, outbox_cursor: int
+    ) -> Sources:
         """The systems as one run sees them. Polled rows are stamped with ``run_time``."""
 
         def polled(path: str, sort_field: str, params: Mapping[str, str]) -> DataFrame:
@@ -96,15 +103,26 @@ class LiveSystems:
             if name in COLLECTIONS:
                 return self.collections(spark, COLLECTIONS[name])
             if name in BONUS_TABLES:
-                return self.bonus_tables(spark, BONUS_TABLES[name])
+                after_id = outbox_cursor if name == "bonus_outbox" else None
+                return self.bonus_tables(spark, BONUS_TABLES[name], after_id)
             if name == "courier_pages":
                 return polled("couriers", "id", {})
             if name == "delivery_feed":
-                return _as_feed(polled("deliveries", "date", self._window(run_time)))
+                answers = polled("deliveries", "date", self._window(run_time))
+                self._report_lost_pages(answers)
+                return _as_feed(answers)
             raise KeyError(name)
 
         return Sources(spark, open_table)
 
+    def _report_lost_pages(self, answers: DataFrame) -> None:
+        """The next look-back asks for a lost page again, but nothing repeats a backfill."""
+        lost = pages.unanswered_offsets(answers).count()
+        if lost and self.lookback is None:
+            raise ConnectionError(f"the backfill lost {lost} pages of deliveries")
+        if lost:
+            log.warning("%d pages of deliveries went unanswered", lost)
+
     def _window(self, run_time: datetime) -> dict[str, str]:
         if self.lookback is None:
             return {}

@@ -19,7 +19,7 @@ from tiffin.functions.numbers import MONEY
 from tiffin.functions.times import TIME
 from tiffin.loads.run import Run
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import ALL_KEYS, SomeKeys
+from tiffin.operators.lookups import ALL_KEYS, at_least, splittable
 from tiffin.operators.ordered import with_sort_key
 from tiffin.operators.rules import IS_LOADED, VERDICT, Rule, check
 from tiffin.operators.versions import latest_or_keyless, latest_per_key
@@ -37,9 +37,7 @@ def _version_log(name: str) -> Table:
     return Table(LAYER, name, columns, tuple(columns))
 
 
-def _ranked_versions(
-    warehouse: Warehouse, scratch: Scratch, log: Table, batch: DataFrame
-) -> DataFrame:
+def _ranked_versions(warehouse: Warehouse, log: Table, batch: DataFrame) -> DataFrame:
     """Log a batch of documents, and return them as envelopes together with their earlier ties.
 
     Versions of one object and time are ordered by their text, which is too large to copy to each
@@ -51,8 +49,9 @@ def _ranked_versions(
     logged = warehouse.history(log).drop("batch_no")
     if earlier:
         new = warehouse.history(log, earlier).selectExpr("object_id", "update_ts")
-        logged = SomeKeys(new.drop("update_ts")).pick(logged, "object_id")
-        logged = logged.join(new, new.columns, "left_semi")
+        if warehouse.is_large(log):
+            logged = at_least(new.drop("update_ts")).pick(logged, "object_id")
+        logged = logged.join(splittable(new.distinct()), new.columns, "left_semi")
     return staging.with_plain_text(with_sort_key(logged, log.key, "text_rank"))
 
 
@@ -93,7 +92,7 @@ class Products(StreamJob):
     working_tables = (versions,)
 
     def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        menus = _ranked_versions(self.warehouse, scratch, self.versions, batch)
+        menus = _ranked_versions(self.warehouse, self.versions, batch)
         listings = records.listings(records.restaurants(menus, "text_rank"))
         listings = listings.where("product_id is not null").selectExpr("*", *detail.VALIDITY)
         version = ["active_from", "restaurant_id"]
@@ -137,7 +136,7 @@ class LinePayments(StreamJob):
             run.commit(lines.join(payments, list(LINE_KEY)).withColumnRenamed("quantity", "count"))
 
     def _store_lines(self, scratch: Scratch, batch: DataFrame) -> None:
-        orders = _ranked_versions(self.warehouse, scratch, self.versions, batch)
+        orders = _ranked_versions(self.warehouse, self.versions, batch)
         lines = records.order_lines(records.orders(orders, "text_rank"))
         newest = latest_per_key(
             lines.where("product_id is not null"), LINE_KEY, ["update_ts", "text_rank", "position"]

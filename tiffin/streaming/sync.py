@@ -7,7 +7,9 @@ from datetime import datetime
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.loads.staging import load_staging
+from tiffin.catalog import STG_BONUS_EVENTS
+from tiffin.loads.run import Run
+from tiffin.loads.staging import OUTBOX_CURSOR, load_staging
 from tiffin.loads.warehouse import now
 from tiffin.runtime.scratch import Scratch
 from tiffin.sources.live import LiveSystems
@@ -17,8 +19,10 @@ from tiffin.streaming.base import LAYER, REFRESH_INTERVAL
 
 def sync(warehouse: Warehouse, systems: LiveSystems, run_time: datetime | None = None) -> None:
     """Stage what has changed in the three systems since the last run."""
+    outbox_cursor = Run(warehouse, STG_BONUS_EVENTS).position(OUTBOX_CURSOR)
     with Scratch(warehouse.spark) as scratch:
-        load_staging(warehouse, systems.sources(warehouse.spark, scratch, run_time or now()))
+        sources = systems.sources(warehouse.spark, scratch, run_time or now(), outbox_cursor)
+        load_staging(warehouse, sources)
 
 
 def keep_in_sync(warehouse: Warehouse, systems: LiveSystems) -> StreamingQuery:
