@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tiffin.llm.texts import BLOCK_BYTES, blocks
+from tiffin.operators.groups import summarize
 from tiffin.runtime.scratch import keep
 from tiffin.runtime.session import configure
 
@@ -100,12 +101,17 @@ def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _match_keys(documents, keep(rejected.select("row_key")), "left_anti")
 
 
-def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict says ``kept``, and of rows with one key a single one.
+def one_per_group(documents: DataFrame, grouped: DataFrame, group: str, leader: str) -> DataFrame:
+    """Exactly one document of each ``group``, whose id is in the column ``leader``.
 
-    Only the texts of such repeated rows are grouped.
+    ``grouped`` has a row for each document. Where ids or whole rows repeat, the least row stays,
+    and only the texts of repeated rows are compared for that.
     """
-    tally = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    leading = grouped.where(F.col("doc_id").eqNullSafe(F.col(leader)))
+    winners = leading.groupBy(group).agg(F.min("row_key").alias("row_key"))
+    votes = winners.selectExpr("row_key", "true as kept")
+    votes = votes.union(grouped.selectExpr("row_key", "false"))
+    tally = summarize(votes, ["row_key"], "any(kept) as kept", "count_if(not kept) as n")
     exceptions = keep(tally.where("not kept or n > 1"))
     plain = _match_keys(documents, exceptions, "left_anti")
     repeated = exceptions.where("kept")

@@ -13,9 +13,16 @@ from tiffin.llm.frames import bodies
 from tiffin.runtime.scratch import Scratch
 
 
-def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; a null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+@dataclass(frozen=True)
+class Fold:
+    """The documents whose id, as text, has a CRC-32 that leaves a remainder."""
+
+    folds: int
+    remainder: int
+
+    def contains(self) -> Column:
+        """Whether ``doc_id`` is in this fold; a null id is in none."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.remainder)
 
 
 def clear_labels(labels: DataFrame) -> DataFrame:

@@ -114,9 +114,10 @@ class Ranker:
 
     def strengths(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``strength`` and ``row_key``."""
+        weights = self.weights
         return measure_texts(
             documents,
-            lambda texts: [(text_features(texts) * self.weights).sum(axis=1)],
+            lambda texts: [(text_features(texts) * weights).sum(axis=1)],
             "strength double",
         )
 

@@ -50,7 +50,8 @@ def repeated_spans(
         copies = scratch.keep(_whole_copies(texts, scratch))
         originals = texts.join(broadcast_if_small(copies.select("row_key")), "row_key", "left_anti")
         suspects = scratch.keep(_suspects(originals, length))
-        pieces = _spread_pieces(_cut_out(texts, suspects, length, scratch), length, shard_bytes, scratch)
+        stretches = _cut_out(texts, suspects, length, scratch)
+        pieces = _spread_pieces(stretches, length, shard_bytes, scratch)
         total = pieces.select(F.sum("size")).first()[0] or 0
         shard = F.pmod("anchor", F.lit(max(1, math.ceil(total / shard_bytes))))
         firsts = (
@@ -116,8 +117,8 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
     pieces = map_blocks(texts, anchor, schema).selectExpr(
         "*", "count(*) over (partition by anchor) as met"
     )
-    suspects = pieces.where("repeats or met > 1")
-    return merge_spans(suspects.selectExpr("row_key", "start", "start + windows as stop"), "row_key")
+    suspects = pieces.where("repeats or met > 1").selectExpr("*", "start + windows as stop")
+    return merge_spans(suspects, "row_key")
 
 
 def _cut_out(texts: DataFrame, suspects: DataFrame, length: int, scratch: Scratch) -> DataFrame:

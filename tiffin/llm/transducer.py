@@ -26,6 +26,7 @@ _NEVER = np.iinfo(np.int32).max
 _END, _FIRST_LETTER = 0, 5
 _END_MARK = "\ud800"  # Decoded text never holds a lone surrogate.
 _COUNT_BITS = 8
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000, 0x110000)  # Code points of one, two, three and four bytes.
 
 
 def _merge_history(piece: str, ranks: Mapping[str, int]) -> Iterator[tuple[str, str, int]]:
@@ -72,19 +73,25 @@ class Merges:
     def followers(self, piece: int) -> int:
         """The pieces that can stand after this one without any merge crossing the gap.
 
-        The merges of the piece and of all possible followers are replayed side by side.
+        Its merges are replayed side by side with those of all pieces that it might join.
         """
-        allowed = np.ones(len(self.pieces), bool)
-        progress = self._offsets[:-1].copy()
-        for step in range(self._offsets[piece], self._offsets[piece + 1]):
+        steps = range(self._offsets[piece], self._offsets[piece + 1])
+        at_risk = np.zeros(len(self.pieces), bool)
+        for step in steps:
+            for right, rank in self._joins[self._last[step]].items():
+                if rank < self._rank[step]:
+                    at_risk[right : right + self.prefixes[self.pieces[right]][1]] = True
+        allowed, racing = np.ones(len(self.pieces), bool), np.flatnonzero(at_risk)
+        progress = self._offsets[racing]
+        for step in steps:
             own, joins = self._rank[step], self._joins[self._last[step]]
             join_ranks = np.full(len(self.pieces), _NEVER, np.int32)
             join_ranks[list(joins)] = list(joins.values())
-            moving = np.flatnonzero(allowed)
+            moving = np.flatnonzero(allowed[racing])
             while len(moving):
                 at = progress[moving]
                 crossing, theirs = join_ranks[self._first[at]], self._rank[at]
-                allowed[moving[(crossing < own) & (crossing <= theirs)]] = False
+                allowed[racing[moving[(crossing < own) & (crossing <= theirs)]]] = False
                 moving = moving[theirs < np.minimum(crossing, own)]
                 progress[moving] += 1
         return int.from_bytes(np.packbits(allowed, bitorder="little").tobytes(), "little")
@@ -115,7 +122,7 @@ class Transducer:
             raise ValueError("every character of a piece must be a piece itself")
         letters = set(self._letters)
         self._merges = Merges({piece: rank for piece, rank in ranks.items() if piece[0] in letters})
-        self._symbols = np.repeat(np.int32([1, 2, 3, 4]), np.diff([0, 0x80, 0x800, 0x10000, 0x110000]))
+        self._symbols = np.repeat(np.int32([1, 2, 3, 4]), np.diff(_UTF8_STEPS))
         self._symbols[[ord(piece) for piece in ranks if len(piece) == 1]] = 1
         self._width = _FIRST_LETTER + len(self._letters)
         self._symbols[list(map(ord, self._letters))] = range(_FIRST_LETTER, self._width)
