@@ -3,10 +3,15 @@
 A column named like ``courier_id`` always holds the source's own id. Detail rows also store their
 surrogate ``id`` and, in ``*_ref`` columns, those of their parents. Keeping the natural keys and
 times beside the links spares the marts a join to the time dimension, which is as large as the fact.
+
+What grows with orders or users is partitioned by a month that never changes for a key, mostly that
+in which its id was given out. An increment then reads and rewrites only the months of its keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from tiffin.functions.numbers import CENTS, MONEY
@@ -20,20 +25,33 @@ ID_START = -1
 # The end of validity of a row that is still current.
 OPEN_END = datetime(2099, 12, 31)
 
-_ENVELOPE = {"object_id": "string", "object_value": "string", "update_ts": TIME}
 
-STG_USERS = Table("stg", "stg_users", _ENVELOPE, ("object_id",))
-STG_RESTAURANTS = Table("stg", "stg_restaurants", _ENVELOPE, ("object_id",))
-STG_ORDERS = Table("stg", "stg_orders", _ENVELOPE, ("object_id",))
-STG_COURIERS = Table(
-    "stg", "stg_couriers", _ENVELOPE, ("object_id",), evidence={"page_id": "bigint"}
-)
-# With order_id beside the JSON, finding an order's deliveries parses nothing.
-STG_DELIVERIES = Table(
-    "stg",
-    "stg_deliveries",
-    {**_ENVELOPE, "order_id": "string", "record_no": "bigint"},
-    ("object_id",),
+def _envelopes(
+    name: str,
+    filed_by: str | None = None,
+    more: Mapping[str, str] | None = None,
+    evidence: Mapping[str, str] | None = None,
+) -> Table:
+    """A staging table of JSON records. Its rejects are source rows, which stay on record."""
+    return Table(
+        "stg",
+        name,
+        {"object_id": "string", "object_value": "string", "update_ts": TIME, **(more or {})},
+        ("object_id",),
+        evidence=evidence or {},
+        filed_by=filed_by,
+        held_by="update_ts",
+        keeps_rejects=True,
+    )
+
+
+STG_USERS = _envelopes("stg_users", "object_id")
+STG_RESTAURANTS = _envelopes("stg_restaurants")
+STG_ORDERS = _envelopes("stg_orders", "object_id")
+STG_COURIERS = _envelopes("stg_couriers", evidence={"page_id": "bigint"})
+# With order_id beside the JSON, finding a delivery's order parses nothing.
+STG_DELIVERIES = _envelopes(
+    "stg_deliveries", "object_id", more={"order_id": "string", "record_no": "bigint"}
 )
 STG_RANKS = Table(
     "stg",
@@ -50,6 +68,15 @@ STG_BONUS_EVENTS = Table(
     "stg_bonus_events",
     {"id": "bigint", "event_ts": TIME, "event_type": "string", "event_value": "string"},
     ("id",),
+    filed_by="event_ts",
+)
+# The pages of the courier service's lists for which a live poll got no usable answer.
+LOST_PAGES = Table(
+    "stg",
+    "lost_pages",
+    {"list_name": "string", "fetched_ts": TIME, "page_offset": "int", "attempts": "bigint"},
+    ("list_name", "fetched_ts", "page_offset"),
+    filed_by="fetched_ts",
 )
 
 DM_USERS = Table(
@@ -58,6 +85,7 @@ DM_USERS = Table(
     {"user_id": "string", "user_name": "string", "user_login": "string"},
     ("user_id",),
     has_id=True,
+    filed_by="user_id",
 )
 DM_RESTAURANTS = Table(
     "dds",
@@ -85,6 +113,8 @@ DM_TIMESTAMPS = Table(
     ("ts",),
     has_id=True,
     evidence={"source": "string", "source_id": "string", "time_text": "string"},
+    filed_by="ts",
+    held_by="source_id",
 )
 DM_COURIERS = Table(
     "dds",
@@ -116,6 +146,7 @@ DM_DELIVERIES = Table(
         "order_id": "string",
         "time_text": "string",
     },
+    filed_by="delivery_id",
 )
 DM_PRODUCTS = Table(
     "dds",
@@ -152,6 +183,7 @@ DM_ORDERS = Table(
         Link("user_ref", "user_id", DM_USERS),
         Link("delivery_ref", "delivery_id", DM_DELIVERIES),
     ),
+    filed_by="order_key",
 )
 FCT_PRODUCT_SALES = Table(
     "dds",
@@ -171,6 +203,7 @@ FCT_PRODUCT_SALES = Table(
         Link("order_ref", "order_key", DM_ORDERS),
         Link("product_ref", "product_id", DM_PRODUCTS),
     ),
+    filed_by="order_key",
 )
 
 DM_SETTLEMENT_REPORT = Table(
@@ -189,28 +222,60 @@ DM_SETTLEMENT_REPORT = Table(
     },
     ("restaurant_id", "settlement_date"),
     has_id=True,
+    filed_by="settlement_date",
 )
-_LEDGER_COLUMNS = {
-    "courier_id": "string",
-    "courier_name": "string",
-    "settlement_year": "smallint",
-    "settlement_month": "smallint",
-    "orders_count": "bigint",
-    "orders_total_sum": CENTS,
-    "rate_avg": "decimal(4,2)",
-    "order_processing_fee": CENTS,
-    "courier_order_sum": CENTS,
-    "courier_tips_sum": CENTS,
-    "courier_reward_sum": CENTS,
-}
-_LEDGER_KEY = ("courier_id", "settlement_year", "settlement_month")
-DM_COURIER_LEDGER = Table("cdm", "dm_courier_ledger", _LEDGER_COLUMNS, _LEDGER_KEY, has_id=True)
-DM_COURIER_LEDGER_PER_ORDER = Table(
-    "cdm", "dm_courier_ledger_per_order", _LEDGER_COLUMNS, _LEDGER_KEY, has_id=True
+DM_COURIER_LEDGER = Table(
+    "cdm",
+    "dm_courier_ledger",
+    {
+        "courier_id": "string",
+        "courier_name": "string",
+        "settlement_year": "smallint",
+        "settlement_month": "smallint",
+        "orders_count": "bigint",
+        "orders_total_sum": CENTS,
+        "rate_avg": "decimal(4,2)",
+        "order_processing_fee": CENTS,
+        "courier_order_sum": CENTS,
+        "courier_tips_sum": CENTS,
+        "courier_reward_sum": CENTS,
+    },
+    ("courier_id", "settlement_year", "settlement_month"),
+    has_id=True,
+    filed_by="make_date(settlement_year, settlement_month, 1)",
 )
+DM_COURIER_LEDGER_PER_ORDER = replace(DM_COURIER_LEDGER, name="dm_courier_ledger_per_order")
 
-# Two working tables keep incremental runs small. With the first, a late order finds its payments
-# without parsing old events again. With the second, a mart period is restated without the fact.
+# Working tables keep incremental runs small. With the first three, staged JSON is parsed once.
+ORDER_RECORDS = Table(
+    "dds",
+    "order_records",
+    {
+        "order_key": "string",
+        "update_ts": TIME,
+        "order_status": "string",
+        "time_text": "string",
+        "order_ts": TIME,
+        "restaurant_id": "string",
+        "user_id": "string",
+        "items": f"array<struct<product_id: string, quantity: int, price: {MONEY}>>",
+    },
+    ("order_key",),
+    filed_by="order_key",
+)
+MENU_LISTINGS = Table(
+    "dds",
+    "menu_listings",
+    {
+        "restaurant_id": "string",
+        "position": "int",
+        "update_ts": TIME,
+        "product_id": "string",
+        "product_name": "string",
+        "product_price": CENTS,
+    },
+    ("restaurant_id", "position"),
+)
 BONUS_PAYMENTS = Table(
     "dds",
     "bonus_payments",
@@ -224,7 +289,18 @@ BONUS_PAYMENTS = Table(
         "bonus_grant": MONEY,
     },
     ("order_key", "event_id", "position"),
+    filed_by="order_key",
 )
+# Every delivery that has ever named an order, filed under the order.
+ORDER_DELIVERIES = Table(
+    "dds",
+    "order_deliveries",
+    {"order_key": "string", "delivery_id": "string"},
+    ("order_key", "delivery_id"),
+    filed_by="order_key",
+)
+# What each order adds to the marts, filed like them by its date. Where an order has left a date or
+# a payee, its row there stays with no lines, and so tells the marts what to restate.
 ORDER_TOTALS = Table(
     "cdm",
     "order_totals",
@@ -241,7 +317,8 @@ ORDER_TOTALS = Table(
         "bonus_payment": "decimal(29,5)",
         "bonus_grant": "decimal(29,5)",
     },
-    ("order_key",),
+    ("order_key", "order_ts", "restaurant_id", "courier_id"),
+    filed_by="order_ts",
 )
 
 STAGING_TABLES = (
@@ -267,4 +344,5 @@ DETAIL_TABLES = (
 )
 MART_TABLES = (DM_SETTLEMENT_REPORT, DM_COURIER_LEDGER)
 PUBLISHED_TABLES = (*STAGING_TABLES, *DETAIL_TABLES, *MART_TABLES)
-ALL_TABLES = (*PUBLISHED_TABLES, DM_COURIER_LEDGER_PER_ORDER, BONUS_PAYMENTS, ORDER_TOTALS)
+WORKING_TABLES = (ORDER_RECORDS, MENU_LISTINGS, BONUS_PAYMENTS, ORDER_DELIVERIES, ORDER_TOTALS)
+ALL_TABLES = (*PUBLISHED_TABLES, DM_COURIER_LEDGER_PER_ORDER, LOST_PAGES, *WORKING_TABLES)

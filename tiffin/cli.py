@@ -8,7 +8,6 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -20,19 +19,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tiffin.catalog import ALL_TABLES, DM_COURIER_LEDGER, PUBLISHED_TABLES
 from tiffin.jobs import find_jobs
 from tiffin.loads.detail import load_detail
+from tiffin.loads.journal import record_run, run_log
 from tiffin.loads.marts import load_marts
-from tiffin.loads.staging import SYSTEMS, load_staging
+from tiffin.loads.staging import SYSTEMS, WORKFLOWS, load_staging
+from tiffin.loads.takeover import take_over
 from tiffin.loads.warehouse import load_warehouse, now
 from tiffin.operators.rules import RejectedBatch
 from tiffin.plans.views import Preview, Stored
 from tiffin.reports import loyalty, payouts, quality, reconciliation, sales, status
 from tiffin.reports.ad_hoc import run_sql
+from tiffin.reports.drift import drift
 from tiffin.reports.payout_export import write_export
 from tiffin.runtime.scratch import Scratch
 from tiffin.runtime.session import build_session
 from tiffin.sources.live import LiveSystems
 from tiffin.sources.tables import Sources
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import UnfinishedWrite, Warehouse
 from tiffin.streaming.detail import Deliveries, LinePayments, Products
 from tiffin.streaming.marts import CourierLedger, SettlementReport
 from tiffin.streaming.staging import BonusEvents, StagedOrders
@@ -100,7 +102,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _existing_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     """A mistyped folder must not pass for a warehouse in which nobody is owed anything."""
     warehouse = _warehouse(spark, args)
-    if not any(map(warehouse.batches, ALL_TABLES)):
+    if not any(map(warehouse.exists, ALL_TABLES)):
         raise UsageError(f"there is no warehouse in {args.warehouse}")
     return warehouse
 
@@ -128,20 +130,22 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only staging, from all source systems or from chosen ones."""
     warehouse = _warehouse(spark, args)
     tables = [table for system in args.system or SYSTEMS for table in SYSTEMS[system]]
-    load_staging(warehouse, Sources.in_folder(spark, args.sources), tables)
+    counts = load_staging(warehouse, Sources.in_folder(spark, args.sources), tables)
+    record_run(warehouse, counts, now())
     return status.staging_status(warehouse)
 
 
 def _detail(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load only the dimensions and the fact, from stored staging."""
     warehouse = _existing_warehouse(spark, args)
-    load_detail(warehouse)
+    record_run(warehouse, load_detail(warehouse), now())
     return status.detail_status(warehouse)
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Refresh only the marts, from the stored detail layer."""
-    load_marts(_existing_warehouse(spark, args), args.run_time or now())
+    warehouse, run_time = _existing_warehouse(spark, args), args.run_time or now()
+    record_run(warehouse, load_marts(warehouse, run_time), run_time)
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
@@ -154,10 +158,8 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
     warehouse, systems = _warehouse(spark, args), LiveSystems.from_settings(settings)
     if args.continuous:
         keep_in_sync(warehouse, systems).awaitTermination()
-    elif args.backfill:
-        sync(warehouse, replace(systems, lookback=None), args.run_time)
     else:
-        sync(warehouse, systems, args.run_time)
+        sync(warehouse, systems, args.run_time, args.backfill)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -202,15 +204,23 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(write_export(ledger, args.folder))
 
 
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge each table's batches into one, and print the folders that are no longer needed."""
-    warehouse = _warehouse(spark, args)
-    tables = [TABLES[name] for name in args.table]
-    for job in map(STREAMS.get, args.stream):
-        tables += [job.table, *job.working_tables]
-    for table in tables or ALL_TABLES:
-        for folder in warehouse.compact(table):
-            print(folder)
+def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what each load added, changed and held back, the latest run first."""
+    log = run_log(_existing_warehouse(spark, args))
+    return log.orderBy("run_no", "table_name", ascending=[False, True])
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the rows in which the warehouse differs from a rebuild out of its sources."""
+    return drift(_existing_warehouse(spark, args), Sources.in_folder(spark, args.sources))
+
+
+def _take_over(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import the staged rows and the cursors that an earlier installation left in a folder."""
+    warehouse, dump = _warehouse(spark, args), Sources.in_folder(spark, args.dump)
+    rows = {name: dump[WORKFLOWS[name].source] for name in args.workflow or WORKFLOWS}
+    take_over(warehouse, rows, dump["wf_settings"])
+    return status.staging_status(warehouse)
 
 
 _OPTIONS = {
@@ -262,8 +272,11 @@ def _parser() -> ArgumentParser:
     add("sql", _sql, "--warehouse", "--param", "--output").add_argument("statement")
     add("held", _held, "--warehouse", "--output")
     add("export-payouts", _export, "--warehouse").add_argument("folder")
-    compact = add("compact", _compact, "--warehouse", "--table")
-    compact.add_argument("--stream", action="append", default=[], choices=STREAMS)
+    add("runs", _runs, "--warehouse", "--output")
+    add("audit", _audit, "--sources", "--warehouse", "--output")
+    takeover = add("take-over", _take_over, "--warehouse", "--output")
+    takeover.add_argument("dump", help="holds wf_settings, and rows shaped like source tables")
+    takeover.add_argument("--workflow", action="append", choices=WORKFLOWS)
     return parser
 
 
@@ -274,7 +287,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tiffin").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (RejectedBatch, UsageError) as problem:
+    except (RejectedBatch, UnfinishedWrite, UsageError) as problem:
         print(problem, file=sys.stderr)
         return 1
     if result is not None and args.output:

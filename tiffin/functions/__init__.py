@@ -1,5 +1,5 @@
 """Column expressions.
 
-Apart from canonical JSON they take and return Spark SQL text, so that they nest freely in
+Apart from those for JSON they take and return Spark SQL text, so that they nest freely in
 ``selectExpr``, ``where`` and lambda functions, and a whole projection reaches the JVM in one call.
 """

@@ -1,9 +1,15 @@
-"""Surrogate ids."""
+"""Surrogate ids, and the months under which keys are filed."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from tiffin.functions.times import TIME
+
+NO_MONTH = "other"
+# Twenty-four hex digits, of which the first eight are a Unix time between 2012 and 2046.
+_TIMED_ID = r"^[5-8][0-9a-f]{23}\z"
+
 
 def surrogate_id(natural_key: Sequence[str]) -> str:
     """A 16-byte id that depends on the natural key alone, null if any part of the key is.
@@ -16,3 +22,19 @@ def surrogate_id(natural_key: Sequence[str]) -> str:
     if len(texts) > 1:
         texts = [f"cast(octet_length({text}) as string), ':', {text}" for text in texts]
     return f"unhex(md5(concat({', '.join(texts)})))"
+
+
+def month_of(value: str, sql_type: str) -> str:
+    """The month, like ``2024-03``, of a time or date, or in which an id was given out.
+
+    The sources' ids start with their time of creation, so recent keys fall into a few months
+    however long the history is. Any other value, or one far from our time, is in ``NO_MONTH``.
+    """
+    if sql_type == "string":
+        has_month = f"{value} rlike r'{_TIMED_ID}'"
+        day = f"date_from_unix_date(int(bigint(conv(left({value}, 8), 16, 10)) div 86400))"
+    elif sql_type in ("date", TIME):
+        has_month, day = f"year({value}) >= 2012 and year({value}) <= 2046", f"date({value})"
+    else:
+        return f"'{NO_MONTH}'"
+    return f"if({has_month}, left(string({day}), 7), '{NO_MONTH}')"

@@ -1,17 +1,17 @@
-"""Numbers in JSON payloads, which may be bare or quoted. What is unreadable is null."""
+"""Numbers from their spelling in JSON payloads, bare or quoted. What is unreadable is null."""
 
 from __future__ import annotations
 
 MONEY = "decimal(19,5)"
 CENTS = "decimal(14,2)"
 
-_DECIMAL_PATTERN = r"^[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d{1,4})?\z"
-_INTEGER_PATTERN = r"^[-+]?\d+\z"
+_DECIMAL_PATTERN = r"^[-+]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][-+]?\d{1,4})?\z"
+_INTEGER_PATTERN = r"^[-+]?\d++\z"
 
 
-def read_money(text: str) -> str:
-    """A decimal number, read exactly and rounded half away from zero to five places."""
-    return f"if({text} rlike r'{_DECIMAL_PATTERN}', try_cast({text} as {MONEY}), null)"
+def read_money(text: str, sql_type: str = MONEY) -> str:
+    """A decimal number, read exactly and rounded once, half away from zero, to the type's scale."""
+    return f"if({text} rlike r'{_DECIMAL_PATTERN}', try_cast({text} as {sql_type}), null)"
 
 
 def to_cents(amount: str) -> str:
@@ -19,10 +19,6 @@ def to_cents(amount: str) -> str:
     return f"try_cast({amount} as {CENTS})"
 
 
-def read_integer(value: str, sql_type: str = "int") -> str:
-    """Digits with an optional sign. Takes a variant, as Spark would turn 2.0 into the text 2."""
-    digits = f"regexp_extract(cast({value} as string), r'{_INTEGER_PATTERN}', 0)"
-    return (
-        f"case schema_of_variant({value}) when 'BIGINT' then try_cast({value} as {sql_type}) "
-        f"when 'STRING' then try_cast({digits} as {sql_type}) end"
-    )
+def read_integer(text: str, sql_type: str = "int") -> str:
+    """Digits with an optional sign that fit the type, so neither ``2.0`` nor ``1e2``."""
+    return f"if({text} rlike r'{_INTEGER_PATTERN}', try_cast({text} as {sql_type}), null)"

@@ -40,14 +40,14 @@ class CrashBeforeCursor(Warehouse):
 
 
 class CrashDuringWrite(Warehouse):
-    """Dies while writing a table, leaving data files that were never marked complete."""
+    """Dies while writing a table, when only the first of its partitions is in place."""
 
     def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
         super().__init__(spark, root)
         self._table = table
 
-    def write_batch(self, table: Table, rows: DataFrame, path: str, complete: bool = True) -> None:
-        super().write_batch(table, rows, path, complete=table is not self._table)
+    def replace_partition(self, table: Table, target: str, partition: str) -> None:
+        super().replace_partition(table, target, partition)
         if table is self._table:
             raise Crash(f"while writing {table}")
 

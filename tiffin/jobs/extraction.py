@@ -2,33 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.catalog import HISTORY_START, STG_ORDERS
-from tiffin.functions.canonical import canonical_json
+from tiffin.functions.exact_json import canonical_json
 from tiffin.functions.numbers import CENTS
 from tiffin.functions.times import TIME, literal
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.staging import load_documents
 from tiffin.operators.batches import batch_end, past, up_to
-from tiffin.operators.parsing import spread, well_formed
+from tiffin.operators.parsing import computed_once
 from tiffin.plans import pages, records
 from tiffin.plans.staging import LOOKBACK
 from tiffin.reports import feeds
+from tiffin.runtime.scratch import Scratch
 from tiffin.runtime.session import together
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 DOCUMENT_BATCH_CAP = 10_000
 
-UNANSWERED_OFFSETS = Table(
-    "stg",
-    "unanswered_offsets",
-    {"poll_id": "bigint", "page_offset": "int", "attempts": "bigint"},
-    ("poll_id", "page_offset"),
-)
 LOOKBACK_DELIVERIES = Table(
     "stg",
     "lookback_deliveries",
@@ -45,10 +43,16 @@ LOOKBACK_DELIVERIES = Table(
 )
 
 
-def scan_courier_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit the records of each poll of the courier list, and store its unanswered offsets."""
+def scan_courier_pages(spark: SparkSession, data_dir: str, report: str = "") -> DataFrame:
+    """Emit the records of each poll of the courier list.
+
+    The offsets without a usable answer are written to the new Parquet folder ``report``, or else
+    to one in scratch space whose path is logged.
+    """
     answers = Sources.in_folder(spark, data_dir)["courier_pages"]
-    new_warehouse(spark).upsert(UNANSWERED_OFFSETS, pages.unanswered_offsets(answers))
+    report = report or Scratch(spark).path("unanswered_offsets")
+    pages.unanswered_offsets(answers).write.parquet(report)
+    log.info("the unanswered offsets are in %s", report)
     return pages.scan(answers, records.COURIER).selectExpr(
         "poll_id",
         "page_offset",
@@ -63,10 +67,26 @@ def courier_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.poll_health(Sources.in_folder(spark, data_dir)["courier_pages"])
 
 
+def delivery_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many answers failed in each poll of the delivery list, and if it is complete."""
+    return feeds.poll_health(Sources.in_folder(spark, data_dir)["delivery_pages"])
+
+
+def unanswered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pages of both of the courier service's lists that must be asked for again."""
+    sources = Sources.in_folder(spark, data_dir)
+    couriers, deliveries = (
+        pages.unanswered_offsets(sources[name]).selectExpr(f"'{name}' as source_table", "*")
+        for name in ("courier_pages", "delivery_pages")
+    )
+    return couriers.union(deliveries)
+
+
 def normalize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every well-formed version of the restaurant documents as canonical JSON."""
-    versions = Sources.in_folder(spark, data_dir)["restaurant_docs"].where(well_formed("document"))
-    return spread(versions).withColumn("normal_text", canonical_json("document")).drop("document")
+    versions = Sources.in_folder(spark, data_dir)["restaurant_docs"]
+    rewritten = computed_once(versions, "normal_text", canonical_json("document"))
+    return rewritten.where("normal_text is not null").drop("document")
 
 
 def oldest_orders_batch(
@@ -92,12 +112,12 @@ def orders_backlog_drain(
     together, so they are staged in one write, however many there are.
     """
     versions = Sources.in_folder(spark, data_dir)["order_docs"]
-    _, log = together(
+    _, batches = together(
         spark,
         lambda: load_documents(new_warehouse(spark), STG_ORDERS, versions),
         lambda: feeds.batch_log(versions, HISTORY_START, cap),
     )
-    return log
+    return batches
 
 
 def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

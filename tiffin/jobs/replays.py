@@ -6,6 +6,7 @@ They show what late and changed rows do to tables that are already loaded.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -17,15 +18,24 @@ from tiffin.functions.numbers import CENTS
 from tiffin.functions.times import TIME, literal
 from tiffin.jobs.workspace import new_warehouse
 from tiffin.loads.custom import CustomLoad
-from tiffin.loads.detail import DELIVERIES_CURSOR, ORDERS_CURSOR, load_timestamps
+from tiffin.loads.detail import (
+    DELIVERIES_CURSOR,
+    ORDERS_CURSOR,
+    load_order_records,
+    load_timestamps,
+)
+from tiffin.loads.journal import run_log
 from tiffin.loads.staging import load_staging
 from tiffin.loads.warehouse import load_warehouse
 from tiffin.operators.groups import summarize
 from tiffin.operators.parsing import with_payload
 from tiffin.plans.staging import newest_feed_records
+from tiffin.reports.drift import AUDITED_TABLES, drift
 from tiffin.reports.payouts import restatements
+from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 DEFAULT_CUT = datetime(2024, 2, 1)
 
@@ -39,6 +49,7 @@ PROMO_ORDERS = Table(
         "first_update_ts": TIME,
     },
     ("order_key",),
+    filed_by="order_key",
 )
 DELIVERY_FEEDBACK = Table(
     "dds",
@@ -51,20 +62,31 @@ DELIVERY_FEEDBACK = Table(
         "tip_sum": CENTS,
     },
     ("delivery_id",),
+    filed_by="delivery_id",
 )
-DELIVERY_KEYS = Table(
-    "dds", "delivery_keys", {"delivery_id": "string"}, ("delivery_id",), has_id=True
+DELIVERY_KEYS = replace(
+    DELIVERY_FEEDBACK, name="delivery_keys", columns={"delivery_id": "string"}, has_id=True
 )
 
 
-def _two_runs(spark: SparkSession, data_dir: str, table: Table, cut: datetime) -> list[DataFrame]:
-    """A table as it is stored after the run up to the cut, and after the run that follows."""
+def _two_runs(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], cut: datetime
+) -> tuple[Warehouse, Sources]:
+    """A warehouse after the run up to the cut and the run that follows, and its sources."""
     warehouse, sources = new_warehouse(spark), Sources.in_folder(spark, data_dir)
-    states = []
     for visible in (sources.as_of(cut), sources):
-        load_warehouse(warehouse, visible, [table])
-        states.append(warehouse.read(table))
-    return states
+        load_warehouse(warehouse, visible, tables)
+    return warehouse, sources
+
+
+def _restated(
+    spark: SparkSession, data_dir: str, mart: Table, cut: datetime, reward: str
+) -> DataFrame:
+    warehouse, sources = new_warehouse(spark), Sources.in_folder(spark, data_dir)
+    load_warehouse(warehouse, sources.as_of(cut), [mart])
+    before = keep(warehouse.read(mart))
+    load_warehouse(warehouse, sources, [mart])
+    return restatements(mart, before, warehouse.read(mart), reward)
 
 
 def _feed_around(spark: SparkSession, data_dir: str, cut: datetime) -> list[DataFrame]:
@@ -77,22 +99,50 @@ def warehouse_incremental_load(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Load the sales fact in two runs. Halves that arrive apart still meet; nothing is deleted."""
-    _, sales = _two_runs(spark, data_dir, catalog.FCT_PRODUCT_SALES, cut)
-    return sales.selectExpr(*catalog.FCT_PRODUCT_SALES.columns)
+    warehouse, _ = _two_runs(spark, data_dir, [catalog.FCT_PRODUCT_SALES], cut)
+    return warehouse.read(catalog.FCT_PRODUCT_SALES).selectExpr(*catalog.FCT_PRODUCT_SALES.columns)
+
+
+def load_run_log(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Show what each load added, changed and removed in two runs and in a third without news.
+
+    Held rows are shown for the tables in which they are staged keys that cannot load yet.
+    """
+    warehouse, sources = _two_runs(spark, data_dir, catalog.PUBLISHED_TABLES, cut)
+    load_warehouse(warehouse, sources)
+    keyed = catalog.DM_COURIERS, catalog.DM_DELIVERIES, catalog.DM_ORDERS, catalog.FCT_PRODUCT_SALES
+
+    def among(tables: Sequence[Table]) -> str:
+        return f"table_name in ({', '.join(repr(table.name) for table in tables)})"
+
+    return run_log(warehouse).where(among(catalog.PUBLISHED_TABLES)).selectExpr(
+        "run_no",
+        "table_name",
+        "inserted_rows",
+        "changed_rows",
+        "removed_rows",
+        "stored_rows",
+        f"if({among(keyed)}, held_rows, null) as held_rows",
+    )
+
+
+def warehouse_drift_audit(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
+    """Find the rows and payouts in which a warehouse loaded in two runs differs from a rebuild."""
+    return drift(*_two_runs(spark, data_dir, AUDITED_TABLES, cut))
 
 
 def settlement_refresh(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Show which restaurant days the second of two runs adds, restates or withdraws."""
-    mart = catalog.DM_SETTLEMENT_REPORT
-    return restatements(mart, *_two_runs(spark, data_dir, mart, cut), "restaurant_reward_sum")
+    return _restated(spark, data_dir, catalog.DM_SETTLEMENT_REPORT, cut, "restaurant_reward_sum")
 
 
 def ledger_refresh(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Show which monthly courier payouts the second of two runs adds, restates or withdraws."""
-    mart = catalog.DM_COURIER_LEDGER
-    return restatements(mart, *_two_runs(spark, data_dir, mart, cut), "courier_reward_sum")
+    return _restated(spark, data_dir, catalog.DM_COURIER_LEDGER, cut, "courier_reward_sum")
 
 
 def timestamps_two_cursor_load(
@@ -105,14 +155,15 @@ def timestamps_two_cursor_load(
     table, states = catalog.DM_TIMESTAMPS, []
     for run_no, visible in enumerate([*map(sources.as_of, cuts), sources], start=1):
         load_staging(warehouse, visible, [catalog.STG_ORDERS, catalog.STG_DELIVERIES])
-        load_timestamps(warehouse, since=HISTORY_START)
+        load_order_records(warehouse)
+        counts = load_timestamps(warehouse, since=HISTORY_START)
         saved = warehouse.cursors(table.layer).load(table.name)
         states.append(
-            warehouse.read(table).selectExpr(
+            spark.range(1).selectExpr(
                 f"{run_no} as run_no",
                 f"{literal(ORDERS_CURSOR.position(saved))} as orders_cursor",
                 f"{literal(DELIVERIES_CURSOR.position(saved))} as deliveries_cursor",
-                "count(*) as row_count",
+                f"{literal(counts.stored_rows)} as row_count",
             )
         )
     return reduce(DataFrame.unionByName, states)
@@ -147,8 +198,8 @@ def custom_incremental_load(
     )
     for visible in (sources.as_of(cut), sources):
         load_staging(warehouse, visible, [load.source])
-        stored = load.run(warehouse)
-    return stored
+        load.run(warehouse)
+    return warehouse.read(load.target)
 
 
 def upsert_listed_columns(
@@ -156,13 +207,14 @@ def upsert_listed_columns(
 ) -> DataFrame:
     """Merge later delivery records into a table, letting them change only rating and tip."""
     warehouse, table = new_warehouse(spark), DELIVERY_FEEDBACK
-    earlier, later = map(newest_feed_records, _feed_around(spark, data_dir, cut))
-    warehouse.upsert(table, earlier)
-    warehouse.upsert(table, later, update_columns=["rate", "tip_sum"])
+    earlier, later = _feed_around(spark, data_dir, cut)
+    warehouse.upsert(table, newest_feed_records(earlier), unique=True)
+    warehouse.upsert(table, newest_feed_records(later), ["rate", "tip_sum"], unique=True)
+    in_batch = f"fetched_ts >= {literal(cut)}"
     actions = summarize(
-        warehouse.history(table),
+        earlier.union(later),
         table.key,
-        "if(max(batch_no) = 1, 'kept', if(min(batch_no) = 1, 'updated', 'inserted')) as action",
+        f"if(every({in_batch}), 'inserted', if(any({in_batch}), 'updated', 'kept')) as action",
     )
     return warehouse.read(table).join(actions, list(table.key))
 
@@ -173,8 +225,9 @@ def stable_surrogate_ids(
     """Show each delivery's stored surrogate id after a first load and after a second one."""
     warehouse, states = new_warehouse(spark), []
     for feed, name in zip(_feed_around(spark, data_dir, cut), ("first_id", "final_id")):
-        warehouse.upsert(DELIVERY_KEYS, feed.selectExpr("delivery_id").distinct())
-        states.append(warehouse.read(DELIVERY_KEYS).selectExpr("delivery_id", f"hex(id) as {name}"))
+        warehouse.upsert(DELIVERY_KEYS, feed)
+        ids = warehouse.read(DELIVERY_KEYS).selectExpr("delivery_id", f"hex(id) as {name}")
+        states.append(keep(ids))
     first, final = states
     return final.join(first, "delivery_id", "left").selectExpr(
         "delivery_id", "first_id is not null as in_first_run", "first_id", "final_id"

@@ -1,15 +1 @@
-with polls as (
-    select poll_id, min(fetched_ts) as fetched_ts, count(*) as answers
-    from courier_pages
-    group by poll_id
-)
-select
-    poll_id,
-    polls.fetched_ts,
-    count(distinct page_offset) as pages,
-    count(page_id) - count(records) as failed_answers,
-    pages - count(distinct page_offset) filter (records is not null) as lost_pages,
-    count(page_id) < answers and lost_pages = 0 as is_complete
-from polls
-left join counted_pages using (poll_id)
-group by poll_id, polls.fetched_ts, answers
+select * exclude (source_table) from poll_health where source_table = 'courier_pages'

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import catalog
 from tiffin.jobs.workspace import first_load, new_warehouse
-from tiffin.loads.staging import drain_ranks, load_staging
+from tiffin.loads.staging import drain_ranks, load_ranks, load_staging
+from tiffin.operators.versions import compare
 from tiffin.reports.status import staging_status
 from tiffin.sources.tables import Sources
+from tiffin.storage.table import LOAD_NO
 
 
 def stg_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +47,24 @@ def stg_ranks_incremental(spark: SparkSession, data_dir: str, batch_limit: int =
     """Stage the ranks by id in capped runs, and show which run brought each."""
     warehouse = new_warehouse(spark)
     drain_ranks(warehouse, Sources.in_folder(spark, data_dir)["bonus_ranks"], batch_limit)
-    # Each run writes one batch, and no rank is read twice.
-    return warehouse.history(catalog.STG_RANKS).withColumnRenamed("batch_no", "run_no")
+    # Each run is one load of the table, and no rank is read twice.
+    return warehouse.changed_since(catalog.STG_RANKS).withColumnRenamed(LOAD_NO, "run_no")
+
+
+def missed_rank_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two snapshots of the ranks both whole and by id, and show what the id cursor misses."""
+    sources, table = Sources.in_folder(spark, data_dir), catalog.STG_RANKS
+    by_id, whole = new_warehouse(spark), new_warehouse(spark)
+    for snapshot in (sources["bonus_ranks"], sources["bonus_ranks_later"]):
+        drain_ranks(by_id, snapshot)
+        load_ranks(whole, table, snapshot)
+    values = (
+        f"{side}.{name} as {age}_{name}"
+        for name in list(table.columns)[1:]
+        for side, age in (("before", "stale"), ("after", "current"))
+    )
+    differences = compare(by_id.read(table), whole.read(table), table.key)
+    return differences.where("change != 'unchanged'").selectExpr("id", "change as missed", *values)
 
 
 def stg_bonus_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tiffin.operators.rules import IS_LOADED, IS_SET_ASIDE, Rule, check
 from tiffin.operators.versions import latest_per_key
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import Counts, Warehouse
 
 
 @dataclass(frozen=True)
@@ -37,17 +37,17 @@ class CustomLoad:
     version: Sequence[str] = ()
     rules: Sequence[Rule] = ()
 
-    def run(self, warehouse: Warehouse) -> DataFrame:
-        """Load what is new, and return the stored table."""
+    def run(self, warehouse: Warehouse) -> Counts:
+        """Load what is new into the target."""
         key = self.target.key
         with Run(warehouse, self.target, self.workflow) as run:
-            changed = run.take_stored(self.source, self.cursor)
-            if not run.idle:
-                has_key = Rule("key_missing", " or ".join(f"{part} is null" for part in key))
-                rows = run.scratch.keep(check(self.transform(changed), [has_key, *self.rules]))
-                # The hash makes the choice between equal versions the same on every run.
-                version = [*self.version, f"xxhash64({', '.join(rows.columns)})"]
-                winners = latest_per_key(rows.where(IS_LOADED), key, version)
-                rejects = rows.where(IS_SET_ASIDE)
-                run.commit(winners.unionByName(rejects), self.update_columns)
-        return warehouse.read(self.target)
+            changed = run.take(run.changes(self.source), self.cursor)
+            if run.idle:
+                return run.finish()
+            has_key = Rule("key_missing", " or ".join(f"{part} is null" for part in key))
+            rows = run.scratch.keep(check(self.transform(changed), [has_key, *self.rules]))
+            # The hash makes the choice between equal versions the same on every run.
+            version = [*self.version, f"xxhash64({', '.join(rows.columns)})"]
+            winners = latest_per_key(rows.where(IS_LOADED), key, version)
+            batch = winners.unionByName(rows.where(IS_SET_ASIDE))
+            return run.commit(batch, unique=False, update_columns=self.update_columns)

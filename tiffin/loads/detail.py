@@ -7,7 +7,7 @@ A row that lacks a parent is kept as pending and loads in the run after the pare
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
 
@@ -25,6 +25,9 @@ from tiffin.catalog import (
     DM_USERS,
     FCT_PRODUCT_SALES,
     ID_START,
+    MENU_LISTINGS,
+    ORDER_DELIVERIES,
+    ORDER_RECORDS,
     STG_BONUS_EVENTS,
     STG_COURIERS,
     STG_DELIVERIES,
@@ -33,12 +36,13 @@ from tiffin.catalog import (
     STG_USERS,
 )
 from tiffin.loads.run import Run
-from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, at_least
+from tiffin.operators.batches import batch_end, past
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
 from tiffin.plans import detail, records
-from tiffin.runtime.session import side_by_side
+from tiffin.runtime.session import side_by_side, together
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import Counts, Warehouse
 
 STAGED_CURSOR = Cursor("update_ts", "last_loaded_ts")
 ORDERS_CURSOR = Cursor("update_ts", "last_loaded_order_ts")
@@ -47,90 +51,126 @@ DELIVERIES_CURSOR = Cursor("update_ts", "last_loaded_delivery_ts")
 EVENTS_CURSOR = Cursor("id", "last_loaded_event_id", ID_START)
 
 
-def load_users(warehouse: Warehouse) -> None:
+def _convert(
+    warehouse: Warehouse,
+    staged: Table,
+    table: Table,
+    plan: Callable[[DataFrame], DataFrame],
+    cursor: Cursor = STAGED_CURSOR,
+) -> Counts:
+    """Load a table whose rows each depend on one staged row."""
+    run = Run(warehouse, table)
+    changed = run.take_stored(staged, cursor)
+    return run.finish() if run.idle else run.commit(plan(changed))
+
+
+def load_users(warehouse: Warehouse) -> Counts:
     """Upsert the users staged since the last run."""
-    run = Run(warehouse, DM_USERS)
-    changed = run.take_stored(STG_USERS, STAGED_CURSOR)
-    if not run.idle:
-        run.commit(detail.users(records.users(changed)))
+    return _convert(warehouse, STG_USERS, DM_USERS, lambda rows: detail.users(records.users(rows)))
 
 
-def load_restaurants(warehouse: Warehouse) -> None:
+def load_restaurants(warehouse: Warehouse) -> Counts:
     """Upsert the restaurants staged since the last run, keeping no history."""
-    run = Run(warehouse, DM_RESTAURANTS)
-    changed = run.take_stored(STG_RESTAURANTS, STAGED_CURSOR)
-    if not run.idle:
-        run.commit(detail.restaurants(records.restaurants(changed)))
+
+    def plan(staged: DataFrame) -> DataFrame:
+        return detail.restaurants(records.restaurants(staged))
+
+    return _convert(warehouse, STG_RESTAURANTS, DM_RESTAURANTS, plan)
 
 
-def load_couriers(warehouse: Warehouse) -> None:
+def load_couriers(warehouse: Warehouse) -> Counts:
     """Upsert the couriers staged since the last run, and quarantine the nameless."""
-    run = Run(warehouse, DM_COURIERS)
-    changed = run.take_stored(STG_COURIERS, STAGED_CURSOR)
-    if not run.idle:
-        run.commit(detail.couriers(records.couriers(changed)))
 
+    def plan(staged: DataFrame) -> DataFrame:
+        return detail.couriers(records.couriers(staged))
+
+    return _convert(warehouse, STG_COURIERS, DM_COURIERS, plan)
+
+
+def load_order_records(warehouse: Warehouse) -> Counts:
+    """Parse the orders staged since the last run, once for all loads that need them."""
+    return _convert(warehouse, STG_ORDERS, ORDER_RECORDS, records.orders)
+
+
+def load_order_deliveries(warehouse: Warehouse) -> Counts:
+    """File the deliveries staged since the last run under the orders that they name."""
 
-def load_timestamps(warehouse: Warehouse, since: datetime | None = None) -> None:
+    def plan(staged: DataFrame) -> DataFrame:
+        return staged.selectExpr("order_id as order_key", "object_id as delivery_id").dropna()
+
+    return _convert(warehouse, STG_DELIVERIES, ORDER_DELIVERIES, plan)
+
+
+def load_payments(warehouse: Warehouse) -> Counts:
+    """Flatten the bonus transactions staged since the last run into payments by order."""
+
+    def plan(events: DataFrame) -> DataFrame:
+        return records.payment_lines(events).where("order_key is not null")
+
+    return _convert(warehouse, STG_BONUS_EVENTS, BONUS_PAYMENTS, plan, EVENTS_CURSOR)
+
+
+def load_listings(warehouse: Warehouse) -> Counts:
+    """Replace the listings of the menus staged since the last run."""
+    run = Run(warehouse, MENU_LISTINGS)
+    changed = run.take_stored(STG_RESTAURANTS, STAGED_CURSOR)
+    if run.idle:
+        return run.finish()
+    menus = changed.selectExpr("object_id as restaurant_id")
+    return run.commit(records.listings(records.restaurants(changed)), scope=menus, withdraws=True)
+
+
+def load_timestamps(warehouse: Warehouse, since: datetime | None = None) -> Counts:
     """Add the instants of new finished orders and new deliveries.
 
     Each input has its own cursor, which starts at ``since`` and stays while the input is quiet.
     """
-    orders_cursor = replace(ORDERS_CURSOR, start=since)
-    with Run(warehouse, DM_TIMESTAMPS) as run:
-        run.follow(STG_ORDERS)
-        deliveries = run.take_stored(STG_DELIVERIES, replace(DELIVERIES_CURSOR, start=since))
-        if run.idle:
-            return
-        # Only finished orders move their cursor, so it can be placed only after parsing.
-        start, seen = run.position(orders_cursor), run.last_seen(STG_ORDERS)
-        staged = warehouse.read_past(STG_ORDERS, orders_cursor.column, start, seen)
-        finished = run.scratch.keep(detail.order_times(records.order_headers(staged)))
-        orders = run.take(finished, orders_cursor)
-        run.commit(detail.timestamps(orders, records.deliveries(deliveries)))
+    run, orders_cursor = Run(warehouse, DM_TIMESTAMPS), replace(ORDERS_CURSOR, start=since)
+    orders = past(run.changes(ORDER_RECORDS), orders_cursor.column, since)
+    deliveries = run.take_stored(STG_DELIVERIES, replace(DELIVERIES_CURSOR, start=since))
+    if run.idle:
+        return run.finish()
+    run.move(orders_cursor, batch_end(orders.where(detail.IS_FINISHED), orders_cursor.column))
+    origins = orders.selectExpr("'order' as source", "order_key as source_id").union(
+        deliveries.selectExpr("'delivery'", "object_id")
+    )
+    return run.commit(detail.timestamps(orders, records.deliveries(deliveries)), scope=origins)
 
 
-def load_deliveries(warehouse: Warehouse) -> None:
+def load_deliveries(warehouse: Warehouse) -> Counts:
     """Upsert the valid ones of the new deliveries, and of those whose courier has arrived."""
     run = Run(warehouse, DM_DELIVERIES)
     changed = run.take_stored(STG_DELIVERIES, STAGED_CURSOR)
-    run.follow(DM_COURIERS)
+    # A pending delivery keeps its whole record as evidence, so staging is not read again.
+    released = run.released({"courier_unknown": DM_COURIERS}).drop("failed_rules")
     if run.idle:
-        return
-    deliveries = records.deliveries(changed)
-    if run.incremental:
-        # A pending delivery keeps its whole record as evidence, so staging is not read again.
-        restaged = changed.selectExpr("object_id as delivery_id")
-        released = run.released({"courier_unknown": DM_COURIERS}).drop("failed_rules")
-        deliveries = deliveries.unionByName(released.join(restaged, "delivery_id", "left_anti"))
-    run.commit(detail.deliveries(deliveries, warehouse.read(DM_COURIERS)))
+        return run.finish()
+    released = released.join(changed, released.delivery_id == changed.object_id, "left_anti")
+    deliveries = records.deliveries(changed).unionByName(released)
+    return run.commit(detail.deliveries(deliveries, warehouse.read(DM_COURIERS)))
 
 
-def load_products(warehouse: Warehouse) -> None:
-    """Upsert the products on changed menus.
-
-    A changed menu is the newest, so it wins whatever it lists. Only if it drops a product are
-    the other menus read, since one of them may list that product too.
-    """
+def load_products(warehouse: Warehouse) -> Counts:
+    """Upsert the products that changed menus list or used to own; another menu may list them."""
     with Run(warehouse, DM_PRODUCTS) as run:
         changed = run.take_stored(STG_RESTAURANTS, STAGED_CURSOR)
         if run.idle:
-            return
-        products = detail.products(records.restaurants(changed))
+            return run.finish()
+        menus = changed.selectExpr("object_id as restaurant_id")
+        listings = warehouse.read(MENU_LISTINGS)
         if run.incremental:
-            products = run.scratch.keep(products)
-            owners = SomeKeys(changed.selectExpr("object_id"))
-            owned = warehouse.read(DM_PRODUCTS, owners, by="restaurant_id").selectExpr("product_id")
-            dropped = run.keys(owned.join(products, "product_id", "left_anti"))
-            everywhere = detail.products(records.restaurants(warehouse.read(STG_RESTAURANTS)))
-            products = products.unionByName(dropped.pick(everywhere, "product_id"))
-        run.commit(products)
+            owners = SomeKeys(menus)
+            listed = owners.pick(listings, "restaurant_id")
+            owned = warehouse.read(DM_PRODUCTS, owners, by="restaurant_id")
+            touched = run.keys(listed.select("product_id"), owned.select("product_id"))
+            listings = touched.pick(listings, "product_id").union(listed.where("product_id is null"))
+        return run.commit(detail.listed_products(listings), scope=menus)
 
 
-def load_orders(warehouse: Warehouse) -> None:
+def load_orders(warehouse: Warehouse) -> Counts:
     """Link new orders, pending ones whose parents have arrived, and those of changed deliveries.
 
-    A changed delivery touches the order it names now and any that it named before.
+    A changed delivery touches the order that it names now and the one that is linked to it.
     """
     parents = {
         "restaurant_unknown": DM_RESTAURANTS,
@@ -138,42 +178,41 @@ def load_orders(warehouse: Warehouse) -> None:
         "time_unknown": DM_TIMESTAMPS,
     }
     with Run(warehouse, DM_ORDERS) as run:
-        changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
-        restaged = run.changes(STG_DELIVERIES).selectExpr("object_id")
-        admitted = run.changes(DM_DELIVERIES).selectExpr("delivery_id")
+        changed = run.take_stored(ORDER_RECORDS, ORDERS_CURSOR)
+        restaged = run.changes(STG_DELIVERIES).select("object_id")
+        admitted = run.changes(DM_DELIVERIES).select("delivery_id")
         run.follow(*parents.values())
         if run.idle:
-            return
+            return run.finish()
         touched = ALL_KEYS
         if run.incremental:
-            moved = SomeKeys(restaged.union(admitted))
+            moved, released = together(
+                warehouse.spark,
+                lambda: SomeKeys(restaged.union(admitted)),
+                lambda: run.released(parents),
+            )
             touched = run.keys(
-                changed.selectExpr("object_id"),
-                run.released(parents).selectExpr("order_key"),
-                moved.pick(warehouse.history(STG_DELIVERIES), "object_id").selectExpr("order_id"),
+                changed.select("order_key"),
+                released.select("order_key"),
+                warehouse.read(STG_DELIVERIES, moved).select("order_id"),
+                warehouse.read(DM_ORDERS, moved, by="delivery_id").select("order_key"),
             )
-        run.commit(_linked_orders(run, touched))
+        return run.commit(_linked_orders(run, touched))
 
 
 def _linked_orders(run: Run, touched: Keys) -> DataFrame:
     warehouse = run.warehouse
-    orders = records.order_headers(warehouse.read(STG_ORDERS, touched))
-    deliveries = warehouse.read(STG_DELIVERIES, touched, by="order_id").selectExpr(
-        "object_id as delivery_id", "order_id", "update_ts"
-    )
-    users = instants = named = ALL_KEYS
-    if run.incremental and warehouse.is_large(DM_TIMESTAMPS):
-        # Three of the parents grow with the orders, so only their rows in use enter the joins.
-        orders, deliveries = side_by_side(warehouse.spark, run.scratch.keep, (orders, deliveries))
-        in_use = [
-            orders.selectExpr("user_id"),
-            orders.selectExpr("order_ts"),
-            deliveries.selectExpr("delivery_id"),
-        ]
-        users, instants, named = side_by_side(warehouse.spark, at_least, in_use)
+    orders = warehouse.read(ORDER_RECORDS, touched).drop("items")
+    # Three of the parents grow with the orders, so only their rows in use enter the joins.
+    in_use = [
+        orders.select("user_id"),
+        orders.select("order_ts"),
+        warehouse.read(ORDER_DELIVERIES, touched).select("delivery_id"),
+    ]
+    users, instants, named = side_by_side(warehouse.spark, run.keys, in_use)
     return detail.orders(
         orders,
-        deliveries,
+        warehouse.read(STG_DELIVERIES, named).withColumnRenamed("object_id", "delivery_id"),
         warehouse.read(DM_RESTAURANTS),
         warehouse.read(DM_USERS, users),
         warehouse.read(DM_TIMESTAMPS, instants),
@@ -181,64 +220,62 @@ def _linked_orders(run: Run, touched: Keys) -> DataFrame:
     )
 
 
-def load_payments(warehouse: Warehouse) -> None:
-    """Flatten the bonus transactions staged since the last run into payments by order."""
-    run = Run(warehouse, BONUS_PAYMENTS)
-    events = run.take_stored(STG_BONUS_EVENTS, EVENTS_CURSOR)
-    if not run.idle:
-        run.commit(records.payment_lines(events).where("order_key is not null"))
-
-
-def load_sales(warehouse: Warehouse) -> None:
+def load_sales(warehouse: Warehouse) -> Counts:
     """Match lines and payments anew for each order that has a new version, event or parent.
 
     A new half meets all of the other side, so it does not matter which of them came first.
     """
-    parents = {"order_not_loaded": DM_ORDERS, "unknown_product": DM_PRODUCTS}
     with Run(warehouse, FCT_PRODUCT_SALES) as run:
-        changed = run.take_stored(STG_ORDERS, ORDERS_CURSOR)
-        paid = run.take_stored(BONUS_PAYMENTS, replace(EVENTS_CURSOR, column="event_id"))
-        run.follow(*parents.values())
+        news = [
+            run.take_stored(ORDER_RECORDS, ORDERS_CURSOR),
+            run.take_stored(BONUS_PAYMENTS, replace(EVENTS_CURSOR, column="event_id")),
+            run.changes(DM_ORDERS),
+            run.released({"unknown_product": DM_PRODUCTS}),
+        ]
         if run.idle:
-            return
-        touched = ALL_KEYS
-        if run.incremental:
-            touched = run.keys(
-                changed.selectExpr("object_id"),
-                paid.selectExpr("order_key"),
-                run.released(parents).selectExpr("order_key"),
-            )
+            return run.finish()
+        touched = run.keys(*(rows.select("order_key") for rows in news))
+        orders = warehouse.read(ORDER_RECORDS, touched)
         sales = detail.sales(
-            records.orders(warehouse.read(STG_ORDERS, touched)),
+            orders,
             warehouse.read(BONUS_PAYMENTS, touched),
             warehouse.read(DM_ORDERS, touched),
             warehouse.read(DM_PRODUCTS),
         )
-        # A line that left its order while it was pending stops waiting.
-        waiting = touched.pick(warehouse.pending(FCT_PRODUCT_SALES), "order_key")
-        warehouse.replace(FCT_PRODUCT_SALES, sales, waiting)
-        run.save_cursors()
+        # A line that has left its order is no longer held back.
+        return run.commit(sales, scope=orders.select("order_key"))
 
 
-# The loads of one wave run side by side, after the waves that hold their parents.
+# The loads of one wave run side by side, after the waves that hold their inputs and parents.
 _WAVES = (
     {
+        ORDER_RECORDS: load_order_records,
+        MENU_LISTINGS: load_listings,
         DM_USERS: load_users,
         DM_RESTAURANTS: load_restaurants,
-        DM_TIMESTAMPS: load_timestamps,
         DM_COURIERS: load_couriers,
-        BONUS_PAYMENTS: load_payments,
     },
-    {DM_DELIVERIES: load_deliveries, DM_PRODUCTS: load_products},
+    {DM_TIMESTAMPS: load_timestamps, DM_PRODUCTS: load_products, BONUS_PAYMENTS: load_payments},
+    {DM_DELIVERIES: load_deliveries, ORDER_DELIVERIES: load_order_deliveries},
     {DM_ORDERS: load_orders},
     {FCT_PRODUCT_SALES: load_sales},
 )
+_WORKING_TABLES = {
+    DM_TIMESTAMPS: (ORDER_RECORDS,),
+    DM_PRODUCTS: (MENU_LISTINGS,),
+    DM_ORDERS: (ORDER_RECORDS, ORDER_DELIVERIES),
+    FCT_PRODUCT_SALES: (ORDER_RECORDS, BONUS_PAYMENTS),
+}
 
 
-def load_detail(warehouse: Warehouse, tables: Collection[Table] = DETAIL_TABLES) -> None:
+def load_detail(
+    warehouse: Warehouse, tables: Collection[Table] = DETAIL_TABLES
+) -> dict[Table, Counts]:
     """Bring the detail layer, or only some of its tables, up to date with staging."""
-    if FCT_PRODUCT_SALES in tables:
-        tables = {*tables, BONUS_PAYMENTS}
+    needed = set(tables).union(*(_WORKING_TABLES.get(table, ()) for table in tables))
+    counts = {}
     for wave in _WAVES:
-        loads = [load for table, load in wave.items() if table in tables]
-        side_by_side(warehouse.spark, lambda load: load(warehouse), loads)
+        due = [table for table in wave if table in needed]
+        done = side_by_side(warehouse.spark, lambda load: load(warehouse), map(wave.get, due))
+        counts.update(zip(due, done))
+    return counts

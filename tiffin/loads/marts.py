@@ -10,46 +10,48 @@ from pyspark.sql import DataFrame
 
 from tiffin.catalog import DM_DELIVERIES, DM_ORDERS, FCT_PRODUCT_SALES, MART_TABLES, ORDER_TOTALS
 from tiffin.loads.run import Run
-from tiffin.operators.lookups import ALL_KEYS, SomeKeys
-from tiffin.plans.marts import MARTS, STANDARD_TERMS, Mart, Terms, order_totals
+from tiffin.operators.groups import observed
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
+from tiffin.operators.versions import latest_per_key
+from tiffin.plans.marts import MARTS, STANDARD_TERMS, Mart, Terms, order_totals, with_lines
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import Counts, Warehouse
 
 RUN_TIME = Cursor("run_ts", "last_loaded_ts")
 
 
-def load_order_totals(warehouse: Warehouse) -> None:
+def load_order_totals(warehouse: Warehouse) -> Counts:
     """Sum the facts anew for each order whose row, facts or delivery changed."""
     with Run(warehouse, ORDER_TOTALS) as run:
         orders, sales, deliveries = map(run.changes, (DM_ORDERS, FCT_PRODUCT_SALES, DM_DELIVERIES))
         if run.idle:
-            return
-        touched = linked = ALL_KEYS
-        if run.incremental:
-            edited = SomeKeys(deliveries.selectExpr("delivery_id"))
-            order_versions = warehouse.history(DM_ORDERS)
-            touched = run.keys(
-                orders.selectExpr("order_key"),
-                sales.selectExpr("order_key"),
-                edited.pick(order_versions, "delivery_id").selectExpr("order_key"),
-            )
-            if warehouse.is_large(DM_DELIVERIES):
-                linked = run.keys(touched.pick(order_versions, "order_key").select("delivery_id"))
-        run.commit(
-            order_totals(
-                warehouse.read(FCT_PRODUCT_SALES, touched),
-                warehouse.read(DM_ORDERS, touched),
-                warehouse.read(DM_DELIVERIES, linked),
-            )
-        )
-
-
-def publish(warehouse: Warehouse, mart: Table, rows: DataFrame, run_time: datetime) -> None:
+            return run.finish()
+        edited = SomeKeys(deliveries.select("delivery_id")) if run.incremental else ALL_KEYS
+        news = orders, sales, warehouse.read(DM_ORDERS, edited, by="delivery_id")
+        touched = run.keys(*(rows.select("order_key") for rows in news))
+        orders = warehouse.read(DM_ORDERS, touched)
+        deliveries = warehouse.read(DM_DELIVERIES, run.keys(orders.select("delivery_id")))
+        totals = order_totals(warehouse.read(FCT_PRODUCT_SALES, touched), orders, deliveries)
+        return commit_totals(run, totals, touched)
+
+
+def commit_totals(run: Run, totals: DataFrame, touched: Keys) -> Counts:
+    """Store the totals of the touched orders, and take their lines from the rows they have left."""
+    table = run.table
+    if run.warehouse.exists(table):
+        emptied = run.warehouse.read(table, touched).selectExpr(*table.key, "0 as line_count")
+        both = table.conform(totals).union(table.conform(emptied))
+        totals = latest_per_key(both, table.key, ["line_count"])
+    return run.commit(totals)
+
+
+def publish(warehouse: Warehouse, mart: Table, rows: DataFrame, run_time: datetime) -> Counts:
     """Make checked ``rows`` the whole content of a mart, and record the run time."""
-    warehouse.replace(mart, rows, keys=warehouse.read(mart))
-    warehouse.save_cursors(mart, mart.name, RUN_TIME.at(run_time))
+    run = Run(warehouse, mart)
+    run.settings = RUN_TIME.at(run_time)
+    return _replace_all(run, rows)
 
 
 def refresh(
@@ -57,51 +59,48 @@ def refresh(
     mart: Mart,
     run_time: datetime,
     terms: Terms = STANDARD_TERMS,
-    payees: DataFrame | None = None,
-) -> None:
-    """Bring a mart up to date with its stored order totals, and record the run time.
+) -> Counts:
+    """Bring a mart up to date with its stored order totals and payees, and record the run time.
 
     A period is restated whole if an order joined it, left it or changed in it, or if its payee
     was renamed. A period without orders, or one that now breaks a rule, loses its row. After a
-    change of terms, all periods are restated. ``payees`` stands in for the stored dimension.
+    change of terms, all periods are restated.
     """
     with Run(warehouse, mart.table) as run:
-        changes = run.changes(mart.totals)
-        run.follow(mart.payees)
+        run.follow(mart.totals, mart.payees)
         run.incremental &= run.settings.get("terms") == terms.fingerprint
-        run.settings["terms"] = terms.fingerprint
-        if not run.idle:
-            payees = warehouse.read(mart.payees) if payees is None else payees
-            _restate(run, mart, changes, payees, terms)
-        run.settings |= RUN_TIME.at(run_time)
-        run.save_cursors()
-
-
-def _restate(run: Run, mart: Mart, changes: DataFrame, payees: DataFrame, terms: Terms) -> None:
-    warehouse, key = run.warehouse, list(mart.table.key)
-    stored = warehouse.read(mart.table)
-    if not run.incremental:
-        rows = mart.build(warehouse.read(mart.totals), payees, terms)
-        warehouse.replace(mart.table, rows, stored)
-        return
-    versions = warehouse.history(mart.totals).selectExpr("order_key", *mart.period)
-    changed = SomeKeys(changes.selectExpr("order_key"))
-    entered_or_left = changed.pick(versions, "order_key").selectExpr(*key).dropna()
-    renamed = _renamed(stored, payees).selectExpr(*key)
-    periods = run.scratch.keep(entered_or_left.union(renamed).distinct())
-    members = ALL_KEYS
-    if warehouse.is_large(mart.totals):
-        members = run.keys(versions.join(periods, key, "left_semi").selectExpr("order_key"))
-    rows = mart.build(warehouse.read(mart.totals, members), payees, terms)
-    # Of any other period only a part may have been read.
-    warehouse.replace(mart.table, rows.join(periods, key, "left_semi"), periods)
-
-
-def _renamed(stored: DataFrame, payees: DataFrame) -> DataFrame:
-    """The stored rows whose first two columns, the payee's id and name, are out of date."""
-    payee_id, name = stored.columns[:2]
-    current = payees.selectExpr(payee_id, f"{name} as current_name")
-    return stored.join(current, payee_id).where(f"not {name} <=> current_name")
+        is_current = run.incremental and run.idle
+        run.settings |= {"terms": terms.fingerprint, **RUN_TIME.at(run_time)}
+        if is_current:
+            return run.finish()
+        payees, key = warehouse.read(mart.payees), list(mart.table.key)
+        if not run.incremental:
+            totals = with_lines(warehouse.read(mart.totals))
+            return _replace_all(run, mart.build(totals, payees, terms))
+        months = {"months": f"collect_set({mart.table.month()})"}
+        periods, found = observed(_stale_periods(run, mart), months)
+        periods = run.scratch.keep(periods)
+        totals = with_lines(warehouse.read_months(mart.totals, found.get["months"]))
+        rows = mart.build(totals, payees, terms).join(periods, key, "left_semi")
+        return run.commit(rows, scope=periods, withdraws=True)
+
+
+def _replace_all(run: Run, rows: DataFrame) -> Counts:
+    stored, rejected = run.warehouse.read(run.table), run.warehouse.quarantine(run.table)
+    known = stored.select(*run.table.key).union(rejected.select(*run.table.key))
+    return run.commit(rows, scope=known, withdraws=True)
+
+
+def _stale_periods(run: Run, mart: Mart) -> DataFrame:
+    """The keys of the rows that changed totals belong to, or whose payee has a new name."""
+    periods = run.changes(mart.totals).selectExpr(*mart.period)
+    if run.follow(mart.payees):
+        payee_id, name = list(mart.table.columns)[:2]
+        changed = run.changes(mart.payees).selectExpr(payee_id, f"{name} as current_name")
+        stored = run.warehouse.read(mart.table, SomeKeys(changed.select(payee_id)))
+        renamed = stored.join(changed, payee_id).where(f"not {name} <=> current_name")
+        periods = periods.union(renamed.select(*mart.table.key))
+    return periods.distinct()
 
 
 def load_marts(
@@ -109,11 +108,14 @@ def load_marts(
     run_time: datetime,
     tables: Collection[Table] = MART_TABLES,
     terms: Terms = STANDARD_TERMS,
-) -> None:
+) -> dict[Table, Counts]:
     """Bring the marts among ``tables`` up to date, and with them any other that is stored."""
     if not any(mart.table in tables for mart in MARTS):
-        return
-    load_order_totals(warehouse)
-    marts = [mart for mart in MARTS if mart.table in tables or warehouse.batches(mart.table)]
+        return {}
+    counts = {ORDER_TOTALS: load_order_totals(warehouse)}
+    for mart in MARTS:
+        warehouse.recover(mart.table)
+    marts = [mart for mart in MARTS if mart.table in tables or warehouse.exists(mart.table)]
     refresh_mart = partial(refresh, warehouse, run_time=run_time, terms=terms)
-    side_by_side(warehouse.spark, refresh_mart, marts)
+    refreshed = side_by_side(warehouse.spark, refresh_mart, marts)
+    return counts | {mart.table: done for mart, done in zip(marts, refreshed)}

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tiffin.operators.batches import Position, batch_end, past, up_to
-from tiffin.operators.lookups import Keys, SomeKeys
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
 from tiffin.operators.rules import broke
 from tiffin.runtime.scratch import Scratch
+from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import Cursor
-from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.table import LOAD_NO, Table
+from tiffin.storage.warehouse import Counts, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +38,9 @@ class Run:
         self.table = table
         self.workflow = workflow or table.name
         self.scratch = Scratch(warehouse.spark)
+        warehouse.recover(table)
         # A cursor says what the table holds, so it means nothing once the table is gone.
-        exists = bool(warehouse.batches(table))
+        exists = warehouse.exists(table)
         self._saved = warehouse.cursors(table.layer).load(self.workflow) if exists else None
         self.settings = dict(self._saved or {})
         self.incremental = self._saved is not None
@@ -57,6 +60,11 @@ class Run:
         """Where a cursor stood when the run began."""
         return cursor.position(self._saved or {})
 
+    def move(self, cursor: Cursor, position: Position | None) -> None:
+        """Have a cursor saved at a position, unless it stands further on already."""
+        known = (place for place in (cursor.position(self.settings), position) if place is not None)
+        self.settings |= cursor.at(max(known, default=None))
+
     def take(self, rows: DataFrame, cursor: Cursor, cap: int | None = None) -> DataFrame:
         """The rows past a cursor; with a ``cap``, the oldest so many and those tied with the last.
 
@@ -64,71 +72,68 @@ class Run:
         cannot carry the cursor past the data. If nothing waits, the cursor stays.
         """
         waiting = past(rows, cursor.column, self.position(cursor))
-        return up_to(waiting, cursor.column, self._advance(waiting, cursor, cap))
+        end = batch_end(waiting, cursor.column, cap)
+        self.move(cursor, end)
+        return up_to(waiting, cursor.column, end)
 
     def take_stored(self, table: Table, cursor: Cursor) -> DataFrame:
-        """``take`` for a warehouse table, opening only the batches written since the last run."""
-        start, seen = self.position(cursor), self.last_seen(table)
-        if self.follow(table) or cursor.setting not in self.settings:
-            self._advance(past(self.warehouse.history(table, seen), cursor.column, start), cursor)
-        waiting = self.warehouse.read_past(table, cursor.column, start, seen)
-        return up_to(waiting, cursor.column, cursor.position(self.settings))
-
-    def last_seen(self, table: Table) -> int:
-        """The last batch of a followed table that earlier runs have dealt with."""
-        return (self._saved or {}).get(_batch_setting(table), 0)
+        """A stored table's rows past a cursor, and any that have since arrived behind it."""
+        changed = past(self.changes(table), cursor.column, cursor.start)
+        self.move(cursor, batch_end(changed, cursor.column) if self.follow(table) else None)
+        return changed
 
     def follow(self, *tables: Table) -> bool:
         """Note that this run deals with the tables as they stand, and say whether any has news."""
-        latest = {table: self.warehouse.last_batch(table) for table in tables}
-        self.settings |= {_batch_setting(table): number for table, number in latest.items()}
-        return any(number > self.last_seen(table) for table, number in latest.items())
+        latest = {table: self.warehouse.statistics(table).last_change for table in tables}
+        self.settings |= {_load_setting(table): number for table, number in latest.items()}
+        return any(number != self._last_seen(table) for table, number in latest.items())
 
     def changes(self, table: Table) -> DataFrame:
-        """Every row written to a table, or withdrawn from it, since the last run.
-
-        If a compaction has merged some of them with the rows they replaced, nobody can tell any
-        more what they changed, and the run stops being incremental.
-        """
+        """The rows of a table whose values have changed since the last run, or that are new."""
         self.follow(table)
-        seen = self.last_seen(table)
-        self.incremental &= self.warehouse.has_history(table, seen)
-        return self.warehouse.history(table, seen)
+        # A table that has had fewer loads than were seen of it has been built anew.
+        rebuilt = self.settings[_load_setting(table)] < self._last_seen(table)
+        seen = 0 if rebuilt else self._last_seen(table)
+        return self.warehouse.changed_since(table, seen).drop(LOAD_NO)
 
     def released(self, parents: Mapping[str, Table]) -> DataFrame:
         """The pending rows that waited for a parent which has arrived since the last run.
 
-        ``parents`` gives the table that each rule waits for. The run must ``follow`` them.
+        ``parents`` gives the table that each rule waits for.
         """
         pending, columns = self.warehouse.pending(self.table), self.table.link_columns
-        released = []
-        for rule, parent in parents.items():
-            arrivals = self.warehouse.history(parent, self.last_seen(parent))
-            keys = arrivals.selectExpr(f"{parent.key[0]} as {columns[parent]}")
-            released.append(pending.where(broke(rule)).join(keys, columns[parent], "left_semi"))
-        return reduce(DataFrame.unionByName, released)
+        arrivals = {
+            rule: self.changes(parent).select(parent.key[0])
+            for rule, parent in parents.items()
+            if self.follow(parent) and self.incremental
+        }
+
+        def freed(rule: str) -> DataFrame:
+            return SomeKeys(arrivals[rule]).pick(pending.where(broke(rule)), columns[parents[rule]])
+
+        parts = side_by_side(self.warehouse.spark, freed, arrivals)
+        return reduce(DataFrame.union, parts or [pending.limit(0)])
 
     def keys(self, *columns: DataFrame) -> Keys:
-        """The values of single-column frames as keys, computed once and kept in scratch space."""
+        """The values of single-column frames, computed once and kept; all keys in a first run."""
+        if not self.incremental:
+            return ALL_KEYS
         return SomeKeys(self.scratch.keep(reduce(DataFrame.union, columns).distinct()))
 
-    def commit(self, rows: DataFrame, update_columns: Sequence[str] | None = None) -> None:
-        """Upsert the rows, then save the cursors."""
-        self.warehouse.upsert(self.table, rows, update_columns)
-        self.save_cursors()
+    def commit(self, rows: DataFrame, unique: bool = True, **merging: Any) -> Counts:
+        """Upsert rows, by default a plan's with one per key, and then save the cursors."""
+        return self.finish(self.warehouse.upsert(self.table, rows, unique=unique, **merging))
 
-    def save_cursors(self) -> None:
-        """Finish a run whose data is written."""
-        self.warehouse.save_cursors(self.table, self.workflow, self.settings)
-        log.info("loaded %s; %s now stands at %s", self.table, self.workflow, self.settings)
-
-    def _advance(
-        self, waiting: DataFrame, cursor: Cursor, cap: int | None = None
-    ) -> Position | None:
-        end = batch_end(waiting, cursor.column, cap)
-        self.settings |= cursor.at(self.position(cursor) if end is None else end)
-        return end
+    def finish(self, counts: Counts | None = None) -> Counts:
+        """End a run whose data is written; without ``counts``, one that had nothing to write."""
+        if counts is None:
+            sizes = self.warehouse.statistics(self.table)
+            counts = Counts(stored_rows=sizes.stored_rows, held_rows=sizes.held_rows, idle=True)
+        if not self.idle:
+            self.warehouse.save_cursors(self.table, self.workflow, self.settings)
+        log.info("%s: %s; %s stands at %s", self.table, counts, self.workflow, self.settings)
+        return counts
 
 
-def _batch_setting(table: Table) -> str:
-    return f"last_batch_of_{table.name}"
+def _load_setting(table: Table) -> str:
+    return f"last_load_of_{table.name}"

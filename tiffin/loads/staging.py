@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
+from functools import reduce
+from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
@@ -21,14 +24,16 @@ from tiffin.catalog import (
     STG_RESTAURANTS,
     STG_USERS,
 )
+from tiffin.functions.times import literal
 from tiffin.loads.run import Run
-from tiffin.operators.versions import new_or_changed
+from tiffin.operators.batches import batch_end
+from tiffin.operators.rules import RejectedBatch
 from tiffin.plans import pages, staging
 from tiffin.runtime.session import side_by_side
 from tiffin.sources.tables import Sources
 from tiffin.storage.cursors import Cursor
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import Counts, Warehouse
 
 DOCUMENT_CURSOR = Cursor("update_ts", "last_loaded_ts", HISTORY_START)
 POLL_CURSOR = Cursor("fetched_ts", "last_loaded_ts")
@@ -44,52 +49,103 @@ SYSTEMS = {
 }
 
 
+class Workflow(NamedTuple):
+    """A staging table, the source table that it follows, and by which cursor."""
+
+    table: Table
+    source: str
+    cursor: Cursor
+
+
+WORKFLOWS = {
+    STG_ORDERS.name: Workflow(STG_ORDERS, "order_docs", DOCUMENT_CURSOR),
+    STG_USERS.name: Workflow(STG_USERS, "user_docs", DOCUMENT_CURSOR),
+    STG_RESTAURANTS.name: Workflow(STG_RESTAURANTS, "restaurant_docs", DOCUMENT_CURSOR),
+    STG_BONUS_EVENTS.name: Workflow(STG_BONUS_EVENTS, "bonus_outbox", OUTBOX_CURSOR),
+    RANKS_BY_ID_WORKFLOW: Workflow(STG_RANKS, "bonus_ranks", RANK_CURSOR),
+}
+
+
+def stage_versions(run: Run, versions: DataFrame) -> Counts:
+    """Commit each object's newest well-formed version, unless a newer one is staged already."""
+    checked = staging.checked_documents(versions)
+    run.warehouse.vet(run.table, checked)
+    return run.commit(staging.documents(checked), version=["update_ts"])
+
+
 def load_documents(
     warehouse: Warehouse,
     table: Table,
     versions: DataFrame,
     cap: int | None = None,
     since: datetime | None = HISTORY_START,
-) -> bool:
-    """Stage the documents changed since the last run, and say whether the run had work.
+) -> Counts:
+    """Stage the documents changed since the last run, or all that a stream has newly brought.
 
-    ``cap`` limits the run to the oldest so many rows. ``since`` is where the first run starts.
+    ``cap`` limits a run on a table to the oldest so many rows. ``since`` is where history starts.
     """
+    cursor = replace(DOCUMENT_CURSOR, start=since)
+    if versions.isStreaming:
+        return _load_arrivals(warehouse, table, versions, cursor)
     run = Run(warehouse, table)
-    changed = run.take(versions, replace(DOCUMENT_CURSOR, start=since), cap)
-    if not run.idle:
-        run.commit(staging.documents(changed))
-    return not run.idle
-
-
-def load_couriers(warehouse: Warehouse, table: Table, answers: DataFrame) -> None:
+    changed = run.take(versions, cursor, cap)
+    return run.finish() if run.idle else stage_versions(run, changed)
+
+
+def _load_arrivals(warehouse: Warehouse, table: Table, stream: DataFrame, cursor: Cursor) -> Counts:
+    """A stream knows what is new, so rows behind the cursor or without a time are judged too."""
+    batches, rejections = [], []
+    counted = "true" if cursor.start is None else f"nvl(update_ts > {literal(cursor.start)}, true)"
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        with Run(warehouse, table) as run:
+            versions = run.scratch.keep(batch.where(counted))
+            run.move(cursor, batch_end(versions, cursor.column))
+            try:
+                batches.append(stage_versions(run, versions))
+            except RejectedBatch as rejection:
+                rejections.append(rejection)
+                raise
+
+    warehouse.create(table)
+    writer = stream.writeStream.foreachBatch(stage).trigger(availableNow=True)
+    try:
+        writer.start(checkpointLocation=warehouse.checkpoint(str(table))).awaitTermination()
+    except StreamingQueryException:
+        if rejections:
+            raise rejections[0] from None
+        raise
+    return reduce(Counts.then, batches) if batches else Run(warehouse, table).finish()
+
+
+def load_couriers(warehouse: Warehouse, table: Table, answers: DataFrame) -> Counts:
     """Stage every courier that new polls show. Couriers who have left the list stay."""
     run = Run(warehouse, table)
     new_answers = run.take(answers, POLL_CURSOR)
-    if not run.idle:
-        run.commit(staging.couriers(pages.before_end(new_answers, whole_polls=answers)))
+    if run.idle:
+        return run.finish()
+    couriers = staging.couriers(pages.before_end(new_answers, whole_polls=answers))
+    return run.commit(couriers, unique=False)
 
 
-def load_deliveries(warehouse: Warehouse, table: Table, feed: DataFrame) -> None:
+def load_deliveries(warehouse: Warehouse, table: Table, feed: DataFrame) -> Counts:
     """Stage every delivery that new polls show, replacing its earlier record whole."""
     run = Run(warehouse, table)
     new_records = run.take(feed, POLL_CURSOR)
-    if not run.idle:
-        run.commit(staging.deliveries(new_records))
+    return run.finish() if run.idle else run.commit(staging.deliveries(new_records))
 
 
-def load_snapshot(warehouse: Warehouse, table: Table, snapshot: DataFrame) -> None:
+def load_snapshot(warehouse: Warehouse, table: Table, snapshot: DataFrame) -> Counts:
     """Read a whole source table, and write the rows that differ from the staged ones."""
-    stored = warehouse.read(table).selectExpr(*table.columns)
-    Run(warehouse, table).commit(new_or_changed(snapshot, stored))
+    return Run(warehouse, table).commit(snapshot, unique=False)
 
 
-def load_ranks(warehouse: Warehouse, table: Table, ranks: DataFrame) -> None:
+def load_ranks(warehouse: Warehouse, table: Table, ranks: DataFrame) -> Counts:
     """Stage a snapshot of the loyalty ranks, without those that break the table's rules."""
-    load_snapshot(warehouse, table, staging.ranks(table.conform(ranks)))
+    return load_snapshot(warehouse, table, staging.ranks(table.conform(ranks)))
 
 
-def drain_ranks(warehouse: Warehouse, ranks: DataFrame, batch_limit: int) -> None:
+def drain_ranks(warehouse: Warehouse, ranks: DataFrame, batch_limit: int | None = None) -> None:
     """Stage new ranks by id, ``batch_limit`` per run, until none is left.
 
     Unlike a snapshot, this never sees an edit to a rank that it has passed.
@@ -99,18 +155,17 @@ def drain_ranks(warehouse: Warehouse, ranks: DataFrame, batch_limit: int) -> Non
         batch = run.take(ranks, RANK_CURSOR, batch_limit)
         if run.idle:
             return
-        run.commit(staging.ranks(batch))
+        run.commit(staging.ranks(batch), unique=False)
 
 
-def load_events(warehouse: Warehouse, table: Table, outbox: DataFrame) -> None:
+def load_events(warehouse: Warehouse, table: Table, outbox: DataFrame) -> Counts:
     """Stage new outbox events of every type, unread and unchanged."""
     run = Run(warehouse, table)
     events = run.take(outbox, OUTBOX_CURSOR)
-    if not run.idle:
-        run.commit(events)
+    return run.finish() if run.idle else run.commit(events)
 
 
-_LOADS: dict[Table, tuple[Callable[[Warehouse, Table, DataFrame], object], str]] = {
+_LOADS: dict[Table, tuple[Callable[[Warehouse, Table, DataFrame], Counts], str]] = {
     STG_USERS: (load_documents, "user_docs"),
     STG_RESTAURANTS: (load_documents, "restaurant_docs"),
     STG_ORDERS: (load_documents, "order_docs"),
@@ -127,13 +182,15 @@ _CHAINS = ((STG_USERS,), (STG_RESTAURANTS,), (STG_ORDERS,), SYSTEMS["couriers"],
 
 def load_staging(
     warehouse: Warehouse, sources: Sources, tables: Collection[Table] = STAGING_TABLES
-) -> None:
+) -> dict[Table, Counts]:
     """Bring staging up to date: all of it, or only some tables, such as ``SYSTEMS["bonus"]``."""
+    counts = {}
 
     def load_chain(chain: list[Table]) -> None:
         for table in chain:
             load, source = _LOADS[table]
-            load(warehouse, table, sources[source])
+            counts[table] = load(warehouse, table, sources[source])
 
     chains = ([table for table in chain if table in tables] for chain in _CHAINS)
     side_by_side(warehouse.spark, load_chain, filter(None, chains))
+    return counts

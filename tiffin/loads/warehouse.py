@@ -7,13 +7,14 @@ from datetime import UTC, datetime
 
 from tiffin.catalog import PUBLISHED_TABLES
 from tiffin.loads.detail import load_detail
+from tiffin.loads.journal import record_run
 from tiffin.loads.marts import load_marts
 from tiffin.loads.staging import load_staging
 from tiffin.plans.marts import STANDARD_TERMS, Terms
 from tiffin.plans.views import RECIPES
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import Counts, Warehouse
 
 
 def now() -> datetime:
@@ -36,13 +37,15 @@ def load_warehouse(
     tables: Iterable[Table] = PUBLISHED_TABLES,
     run_time: datetime | None = None,
     terms: Terms = STANDARD_TERMS,
-) -> None:
-    """Bring ``tables`` and their ancestors up to date with the sources.
+) -> dict[Table, Counts]:
+    """Bring ``tables`` and their ancestors up to date, and log and return what each load did.
 
     The same call makes the first load, every later one, and the restart after a crash. Each
     layer starts when the one before it is complete, so a mart never sees half of a change.
     """
-    needed = with_ancestors(tables)
-    load_staging(warehouse, sources, needed)
-    load_detail(warehouse, needed)
-    load_marts(warehouse, run_time or now(), needed, terms)
+    needed, run_time = with_ancestors(tables), run_time or now()
+    counts = load_staging(warehouse, sources, needed)
+    counts |= load_detail(warehouse, needed)
+    counts |= load_marts(warehouse, run_time, needed, terms)
+    record_run(warehouse, counts, run_time)
+    return counts

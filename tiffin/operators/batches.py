@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import literal
 from tiffin.operators.ordered import with_running_total
-from tiffin.runtime.scratch import keep
+from tiffin.runtime.scratch import Scratch, keep
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,9 +53,14 @@ def number_batches(waiting: DataFrame, column: str, cap: int) -> DataFrame:
     block is solved for every such fill at once, and the answers are chained.
     """
     _require_positive(cap)
+    with Scratch(waiting.sparkSession) as scratch:
+        return waiting.join(keep(_batch_of_each_value(waiting, column, cap, scratch)), column)
+
+
+def _batch_of_each_value(waiting: DataFrame, column: str, cap: int, scratch: Scratch) -> DataFrame:
     counts = waiting.groupBy(column).agg(F.expr("count(*) as ties"))
-    values = keep(
-        with_running_total(counts, [column], "ties", "rows_through").selectExpr(
+    values = scratch.keep(
+        with_running_total(counts, [column], "ties", "rows_through", scratch).selectExpr(
             "*", f"(rows_through - 1) div {cap * BATCHES_PER_BLOCK} as block"
         )
     )
@@ -73,14 +78,14 @@ def number_batches(waiting: DataFrame, column: str, cap: int) -> DataFrame:
         return block[["rows_through"]].assign(batch_no=batch_numbers)
 
     blocks = values.drop(column).groupBy("block")
-    solved = keep(blocks.applyInPandas(solve, "block bigint, fills array<int>, cuts array<int>"))
-    starts = _chain(solved, cap).selectExpr(
+    solved = blocks.applyInPandas(solve, "block bigint, fills array<int>, cuts array<int>")
+    starts = _chain(scratch.keep(solved), cap, scratch).selectExpr(
         "block + 1 as block", "fills[0] as fill", "cuts[0] as cuts_before"
     )
     numbers = blocks.cogroup(starts.groupBy("block")).applyInPandas(
         number, "rows_through bigint, batch_no int"
     )
-    return waiting.join(values.join(numbers, "rows_through").selectExpr(column, "batch_no"), column)
+    return values.join(numbers, "rows_through").selectExpr(column, "batch_no")
 
 
 def _require_positive(cap: int) -> None:
@@ -111,7 +116,7 @@ def _walk_block(ends: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
     return (ends[-1] - last_cut).astype(np.int32), cuts
 
 
-def _chain(solved: DataFrame, cap: int) -> DataFrame:
+def _chain(solved: DataFrame, cap: int, scratch: Scratch) -> DataFrame:
     """Extend each block's answers back to the first block, doubling their reach at each step."""
     blocks = solved.selectExpr("coalesce(max(block), 0)").first()[0]
     # A long run of ties leaves blocks without values, which pass every fill through unchanged.
@@ -128,7 +133,7 @@ def _chain(solved: DataFrame, cap: int) -> DataFrame:
     reach = 1
     while reach < blocks:
         earlier = chained.selectExpr(f"block + {reach} as block", "struct(fills, cuts) as earlier")
-        chained = keep(
+        chained = scratch.keep(
             chained.join(earlier, "block", "left").selectExpr(
                 "block",
                 "coalesce(transform(earlier.fills, fill -> fills[fill]), fills) as fills",

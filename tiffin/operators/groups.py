@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,16 @@ def summarize(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFram
     return rows.groupBy(*map(F.expr, key)).agg(*map(F.expr, aggregates))
 
 
+def observed(rows: DataFrame, aggregates: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """The same rows, and named aggregates that writing them yields without a second pass.
+
+    Only a write's last stage counts each row once after lost executors, so shuffle before this.
+    """
+    observation = Observation()
+    named = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return rows.observe(observation, *named), observation
+
+
 def with_group_value(
     rows: DataFrame,
     key: Sequence[str],

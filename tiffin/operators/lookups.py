@@ -6,11 +6,12 @@ and otherwise splits the children of a hot key over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.keys import month_of
 from tiffin.operators.groups import summarize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -48,7 +49,13 @@ def orphan_keys(references: DataFrame, parent_keys: DataFrame) -> DataFrame:
 
 
 class Keys:
-    """The keys that a step works on: all of them, as in a first load."""
+    """The keys that a step works on: all of them, as in a first load.
+
+    Attributes:
+        months: The partitions that can hold them, or ``None`` for all.
+    """
+
+    months: Collection[str] | None = None
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is one of the keys."""
@@ -61,38 +68,34 @@ ALL_KEYS = Keys()
 class SomeKeys(Keys):
     """The values of one column, for picking an increment's rows out of large tables.
 
-    The keys are measured once. Their range is pushed into the scan, and up to
-    ``BROADCAST_BYTES`` they are broadcast, so that the large table is never shuffled. Each use
-    reads them again, so they should come from a written table.
+    The keys are measured once. Their range within each month is pushed into the scan, so that one
+    old key does not bring in all history since. Up to ``BROADCAST_BYTES`` they are broadcast, and
+    the large table is never shuffled. Each use reads them again, so they should come from a
+    written table.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self._keys = keys
-        [(key, self._type)] = keys.dtypes
-        self._low, self._high, self._bytes = keys.selectExpr(
+        [(key, kind)] = keys.dtypes
+        measures = summarize(
+            keys.where(f"{key} is not null"),
+            [month_of(key, kind)],
+            f"sum(octet_length(string({key})) + {_BYTES_PER_ENTRY})",
             f"hex(string(min({key})))",
             f"hex(string(max({key})))",
-            f"sum(octet_length(string({key})) + {_BYTES_PER_ENTRY})",
-        ).first()
-
-    @property
-    def fit_broadcast(self) -> bool:
-        return (self._bytes or 0) <= BROADCAST_BYTES
+        ).collect()
+        self.months = {month for month, *_ in measures}
+        self._bytes = sum(size for _, size, *_ in measures)
+        # In hexadecimal, a key is safe in SQL text whatever characters it holds.
+        self._ranges = [
+            f"between cast(string(x'{low}') as {kind}) and cast(string(x'{high}') as {kind})"
+            for _, _, low, high in sorted(measures)
+        ]
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
-        if self._bytes is None:
+        if not self._ranges:
             return rows.limit(0)
-        # In hexadecimal, a key is safe in SQL text whatever characters it holds.
-        low, high = (f"cast(string(x'{end}') as {self._type})" for end in (self._low, self._high))
         keys = self._keys.toDF(column)
-        keys = F.broadcast(keys) if self.fit_broadcast else splittable(keys.distinct())
-        return rows.where(f"{column} between {low} and {high}").join(keys, column, "left_semi")
-
-
-def at_least(keys: DataFrame) -> Keys:
-    """Keys for narrowing a lookup's parent, where rows beyond them do no harm.
-
-    If they are too many to broadcast, picking would cost the very shuffle it is meant to save.
-    """
-    measured = SomeKeys(keys)
-    return measured if measured.fit_broadcast else ALL_KEYS
+        keys = F.broadcast(keys) if self._bytes <= BROADCAST_BYTES else splittable(keys.distinct())
+        in_range = " or ".join(f"{column} {bounds}" for bounds in self._ranges)
+        return rows.where(in_range).join(keys, column, "left_semi").select(rows.columns)

@@ -3,6 +3,8 @@
 A window without partitions would move every row into one task. Here the table is cut into
 ranges of the order, each range runs its own window, and only one summary row per range is
 carried across. The order must be unique, which also lets a hot prefix span many ranges.
+
+Results read a written copy of the rows. To free it after use, pass the ``scratch`` it goes to.
 """
 
 from __future__ import annotations
@@ -12,19 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.runtime.scratch import keep
+from tiffin.runtime.scratch import Scratch
 
 _EARLIER_ROWS = "rows between unbounded preceding and 1 preceding"
 
 
 def _scan(
-    rows: DataFrame, order: Sequence[str], aggregate: str, value: str, result: str
+    rows: DataFrame,
+    order: Sequence[str],
+    aggregate: str,
+    value: str,
+    result: str,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``result``, an expression on the aggregate ``in_range`` and ``before_range``."""
+    scratch = scratch or Scratch(rows.sparkSession)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample. Writing the rows fixes them for both passes and any retry.
     ranges = rows.repartitionByRange(*order)
-    ranged = keep(ranges.selectExpr("*", "spark_partition_id() as range_no"))
+    ranged = scratch.keep(ranges.selectExpr("*", "spark_partition_id() as range_no"))
     summaries = ranged.groupBy("range_no").agg(F.expr(f"{aggregate}({value}) as summary"))
     carried = summaries.selectExpr(
         "range_no", f"{aggregate}(summary) over (order by range_no {_EARLIER_ROWS}) as before_range"
@@ -47,17 +55,16 @@ def with_prior_max(rows: DataFrame, order: Sequence[str], value: str, name: str)
     return _scan(rows, order, "max", value, f"greatest(in_range, before_range) as {name}")
 
 
-def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, order: Sequence[str], value: str, name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Add the sum of ``value`` over this and all earlier rows."""
     total = f"{value} + coalesce(in_range, 0) + coalesce(before_range, 0) as {name}"
-    return _scan(rows, order, "sum", value, total)
+    return _scan(rows, order, "sum", value, total, scratch)
 
 
-def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Number the rows from 1, without gaps."""
-    return with_running_total(rows, order, "1L", name)
-
-
-def with_sort_key(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add a number that rises in the order, with gaps. It takes one sort and no second pass."""
-    return rows.orderBy(*order).selectExpr("*", f"monotonically_increasing_id() as {name}")
+    return with_running_total(rows, order, "1L", name, scratch)

@@ -1,57 +1,24 @@
-"""Strict parsing of JSON text.
-
-Text goes through Spark's variant parser rather than ``from_json``, which accepts single quotes,
-sends decimals through floating point, and gives up a whole array for one odd element.
-"""
+"""JSON text as nested columns, and nested arrays as rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-OBJECT = "{"
-ARRAY = "["
-
-
-def _framed(text: str) -> str:
-    """Parse ``[text, checksum of text]``.
-
-    Spark stops reading after the first JSON value and ignores what follows. In this frame the
-    checksum is the second element only if the text was exactly one value.
-    """
-    return f"try_parse_json(concat('[', {text}, ',', cast(xxhash64({text}) as string), ']'))"
-
-
-def _is_whole(text: str, framed: str) -> str:
-    return f"try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text})"
-
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def well_formed(text: str, kind: str = OBJECT) -> str:
-    """A predicate, never null: the whole text is one standard JSON object, or one array."""
-    return rf"coalesce({text} rlike r'^\s*\{kind}' and {_is_whole(text, _framed(text))}, false)"
+from tiffin.functions.exact_json import read_json
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share rows out among all cores if they come from fewer files than there are cores.
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a one-element ``explode``.
 
-    Long texts compress so well that one row group, which only one task can read, may hold
-    minutes of parsing. A table of many files is left as it is.
+    Through a plain projection, Spark would push later filters down, each with its own copy of it.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if len(rows.inputFiles()) < cores else rows
+    return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_payload(rows: DataFrame, column: str, schema: str) -> DataFrame:
-    """Add ``payload``: a column's JSON as the struct, map or array ``schema``; null if malformed.
-
-    A part that is absent or has another shape is null, and spoils no other part. A ``string``
-    takes any value, other values than strings as their JSON text.
-
-    The one-element ``explode`` makes Spark parse each text once. Through a plain projection
-    it would push later filters down, each with its own copy of the parser call.
-    """
-    value = f"if({_is_whole(column, 'framed')}, try_variant_get(framed, '$[0]', '{schema}'), null)"
-    parsed = f"transform(array({_framed(column)}), framed -> {value})"
-    return rows.selectExpr("*", f"explode({parsed}) as payload")
+def with_payload(rows: DataFrame, column: str, schema: str, wrapped: bool = False) -> DataFrame:
+    """Add ``payload``: a column's JSON as ``read_json`` gives it."""
+    return computed_once(rows, "payload", read_json(column, schema, wrapped))
 
 
 def unnest(rows: DataFrame, array: str) -> DataFrame:

@@ -1,14 +1,12 @@
-"""Choosing between versions of a keyed row, and merging a batch into a table."""
+"""Choosing between the versions of a keyed row, and telling how they differ."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tiffin.operators.ordered import with_prior_max
-from tiffin.operators.rules import IS_SET_ASIDE, has_verdict
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -31,48 +29,6 @@ def latest_or_keyless(rows: DataFrame, key: str, version: Sequence[str]) -> Data
     return latest_per_key(rows, [key, alone], version)
 
 
-def not_older_than(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The batch without the loadable rows that are older than their key's stored row."""
-    set_aside = IS_SET_ASIDE if has_verdict(batch) else "false"
-    as_struct = f"struct({', '.join(version)})"
-    known = stored.selectExpr(*key, f"{as_struct} as stored_version")
-    return (
-        batch.join(known, list(key), "left")
-        .where(f"{set_aside} or stored_version is null or {as_struct} >= stored_version")
-        .drop("stored_version")
-    )
-
-
-def merge_listed(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], update_columns: Sequence[str]
-) -> DataFrame:
-    """The rows that upserting a batch leaves for its keys.
-
-    A new key takes every value from the batch. A known key takes the listed columns, nulls
-    included, and keeps the others.
-    """
-    unknown = set(update_columns) - set(stored.columns)
-    if unknown:
-        raise ValueError(f"cannot update unknown columns: {', '.join(sorted(unknown))}")
-    kept = [name for name in stored.columns if name not in (*key, *update_columns)]
-    if not kept:
-        return batch
-    known = stored.selectExpr(*key, f"struct({', '.join(kept)}) as stored_row")
-    merged = [
-        f"if(stored_row is null, {name}, stored_row.{name}) as {name}" if name in kept else name
-        for name in batch.columns
-    ]
-    return batch.join(known, list(key), "left").selectExpr(*merged)
-
-
-def new_or_changed(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of a snapshot that no stored row equals in every stored column."""
-    equal = " and ".join(f"snapshot.{name} <=> stored.{name}" for name in stored.columns)
-    return snapshot.alias("snapshot").join(stored.alias("stored"), F.expr(equal), "left_anti")
-
-
 def compare(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pair two states of a table: the key, ``change``, and the structs ``before`` and ``after``.
 

@@ -55,16 +55,9 @@ def restaurants(restaurant_records: DataFrame) -> DataFrame:
     return restaurant_records.selectExpr("restaurant_id", "restaurant_name", *VALIDITY)
 
 
-def order_times(order_records: DataFrame) -> DataFrame:
-    """What the time dimension takes from orders: the date of each finished one."""
-    return order_records.where(IS_FINISHED).selectExpr(
-        "order_key", "order_status", "update_ts", "time_text", "order_ts"
-    )
-
-
 def timestamps(order_records: DataFrame, delivery_records: DataFrame) -> DataFrame:
     """A row per distinct instant at which a finished order was placed or anything delivered."""
-    placed = order_times(order_records).selectExpr(
+    placed = order_records.where(IS_FINISHED).selectExpr(
         "'order' as source", "order_key as source_id", "time_text", "order_ts as ts"
     )
     delivered = delivery_records.selectExpr("'delivery'", "delivery_id", "time_text", "delivery_ts")
@@ -99,12 +92,27 @@ def deliveries(delivery_records: DataFrame, dm_couriers: DataFrame) -> DataFrame
 
 
 def products(restaurant_records: DataFrame) -> DataFrame:
+    """A row per product on the restaurants' menus."""
+    return listed_products(records.listings(restaurant_records))
+
+
+def listed_products(listings: DataFrame) -> DataFrame:
     """A row per product. One that is listed twice belongs to the menu changed last."""
-    listings = records.listings(restaurant_records).selectExpr("*", *VALIDITY)
+    listings = listings.selectExpr("*", *VALIDITY)
     winners = latest_or_keyless(listings, "product_id", ["update_ts", "restaurant_id", "position"])
     return check(winners, [Rule("id_missing", "product_id is null")])
 
 
+def chosen_deliveries(delivery_records: DataFrame, dm_deliveries: DataFrame) -> DataFrame:
+    """Each order's delivery: of the loaded ones that name it, the one staged last."""
+    naming = (
+        delivery_records.where("order_id is not null")
+        .selectExpr("order_id as order_key", "delivery_id", "update_ts")
+        .join(dm_deliveries.selectExpr("delivery_id"), "delivery_id", "left_semi")
+    )
+    return latest_per_key(naming, ["order_key"], ["update_ts", "delivery_id"]).drop("update_ts")
+
+
 def orders(
     order_records: DataFrame,
     delivery_records: DataFrame,
@@ -116,14 +124,8 @@ def orders(
     """A row per order, which loads once its restaurant, user, instant and delivery are known.
 
     There is no filter on the status, so an open order loads if its instant happens to be known.
-    Of several loaded deliveries that name an order, the one staged last counts.
     """
-    naming = (
-        delivery_records.where("order_id is not null")
-        .selectExpr("order_id as order_key", "delivery_id", "update_ts")
-        .join(dm_deliveries.selectExpr("delivery_id"), "delivery_id", "left_semi")
-    )
-    delivery = latest_per_key(naming, ["order_key"], ["update_ts", "delivery_id"]).drop("update_ts")
+    delivery = chosen_deliveries(delivery_records, dm_deliveries)
     linked = order_records.join(delivery, "order_key", "left")
     for column, parent_keys, flag in (
         ("restaurant_id", dm_restaurants.selectExpr("restaurant_id"), "no_restaurant"),

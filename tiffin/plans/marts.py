@@ -101,6 +101,11 @@ def order_totals(sales: DataFrame, dm_orders: DataFrame, dm_deliveries: DataFram
     return delivered_orders(dm_orders, dm_deliveries).join(totals, "order_key")
 
 
+def with_lines(stored_totals: DataFrame) -> DataFrame:
+    """Stored order totals without the rows that orders have left."""
+    return stored_totals.where("line_count > 0")
+
+
 def settlement_report(
     totals: DataFrame, dm_restaurants: DataFrame, terms: Terms = STANDARD_TERMS
 ) -> DataFrame:

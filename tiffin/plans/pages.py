@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tiffin.functions.exact_json import ARRAY, well_formed
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import splittable
-from tiffin.operators.parsing import ARRAY, spread, well_formed, with_payload
+from tiffin.operators.parsing import with_payload
 from tiffin.operators.versions import latest_per_key
 
+PAGE_SIZE = 50
+_PAGES_AT_ONCE = 1000
 IS_EMPTY = r"body rlike r'^[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z'"
 
 
@@ -29,7 +32,7 @@ def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFr
 def elements(pages: DataFrame, schema: str) -> DataFrame:
     """A row per element of each well-formed body: the ``record`` and its ``position`` from 1."""
     return (
-        with_payload(spread(pages), "body", f"array<{schema}>")
+        with_payload(pages, "body", f"array<{schema}>")
         .selectExpr("* except (body, payload)", "posexplode_outer(payload) as (index, record)")
         .where("index is not null")
         .selectExpr("* except (index)", "index + 1 as position")
@@ -42,16 +45,32 @@ def scan(pages: DataFrame, schema: str) -> DataFrame:
     return elements(latest_per_key(usable, ["poll_id", "page_offset"], ["page_id"]), schema)
 
 
-def offsets(pages: DataFrame) -> DataFrame:
-    """Each offset before its poll's end, with its ``attempts`` and how many were ``usable``."""
+def offsets(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Each offset before its poll's end, with its ``attempts`` and how many were ``usable``.
+
+    That includes the offsets without any answer. A poll without an empty page is known to reach
+    as far as its last answer.
+    """
+    reach = f"bigint(nvl(min(page_offset) filter (where {IS_EMPTY}), max(page_offset))) - 1 as last"
+    step = page_size * _PAGES_AT_ONCE
+    expected = (
+        summarize(pages, ["poll_id"], reach)
+        .where("last >= 0")
+        .selectExpr("*", f"explode(sequence(0, last, {step})) as first")
+        .selectExpr(
+            "poll_id", f"explode(sequence(first, least(last, first + {step - 1}), {page_size}))"
+        )
+        .selectExpr("poll_id", "int(col)", "null")
+    )
+    answers = pages.select("poll_id", "page_offset", well_formed("body", ARRAY).alias("is_array"))
     return summarize(
-        before_end(pages.selectExpr("*", f"{well_formed('body', ARRAY)} as is_array"), pages),
+        before_end(answers, pages).union(expected),
         ["poll_id", "page_offset"],
-        "count(*) as attempts",
+        "count(is_array) as attempts",
         "count_if(is_array) as usable",
     )
 
 
-def unanswered_offsets(pages: DataFrame) -> DataFrame:
+def unanswered_offsets(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The offsets for which no attempt gave an array, and whose records a poll therefore missed."""
-    return offsets(pages).where("usable = 0").drop("usable")
+    return offsets(pages, page_size).where("usable = 0").drop("usable")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import HISTORY_START
-from tiffin.functions.numbers import CENTS, MONEY, read_integer, read_money, to_cents
+from tiffin.functions.numbers import CENTS, MONEY, read_integer, read_money
 from tiffin.functions.times import literal, read_time
 from tiffin.operators.parsing import unnest, with_payload
 from tiffin.operators.versions import latest_per_key
@@ -19,11 +19,15 @@ RESTAURANT = "struct<name string, menu array<struct<_id string, name string, pri
 ORDER_HEADER = (
     "date string, final_status string, restaurant struct<id string>, user struct<id string>"
 )
-ORDER_ITEMS = "order_items array<struct<id string, quantity variant, price string>>"
+ORDER_ITEMS = "order_items array<struct<id string, quantity string, price string>>"
 TRANSACTION = (
-    "struct<user_id variant, order_id string, product_payments "
+    "struct<user_id string, order_id string, product_payments "
     "array<struct<product_id string, bonus_payment string, bonus_grant string>>>"
 )
+DELIVERY = (
+    "struct<delivery_id string, order_id string, courier_id string, address string, "
+    "delivery_ts string, rate string, tip_sum string>"
+)
 
 HEADER_COLUMNS = (
     "payload.final_status as order_status",
@@ -63,14 +67,7 @@ def restaurants(staged: DataFrame, *carried: str) -> DataFrame:
         f"""transform(payload.menu, listing -> struct(
                 listing._id as product_id,
                 listing.name as product_name,
-                {to_cents(read_money("listing.price"))} as product_price)) as menu""",
-    )
-
-
-def order_headers(staged: DataFrame) -> DataFrame:
-    """A row per staged order, without the cost of reading its items."""
-    return with_payload(staged, "object_value", f"struct<{ORDER_HEADER}>").selectExpr(
-        "object_id as order_key", "update_ts", *HEADER_COLUMNS
+                {read_money("listing.price", CENTS)} as product_price)) as menu""",
     )
 
 
@@ -105,20 +102,21 @@ def feed_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def deliveries(staged: DataFrame) -> DataFrame:
-    """A row per staged delivery. Staging wrote this JSON itself, so its types can be trusted."""
-    schema = f"courier_id string, address string, delivery_ts string, rate int, tip_sum {CENTS}"
-    return feed_deliveries(
-        staged.selectExpr(
-            "object_id as delivery_id",
-            "update_ts as fetched_ts",
-            "record_no",
-            "order_id",
-            f"inline(array(from_json(object_value, '{schema}')))",
-        )
+def as_feed(rows: DataFrame, record: str) -> DataFrame:
+    """Rows of the delivery feed, from ``record_no``, ``fetched_ts`` and a ``DELIVERY`` column."""
+    return rows.selectExpr("record_no", "fetched_ts", f"{record}.*").selectExpr(
+        "* except (rate, tip_sum)",
+        f"{read_integer('rate')} as rate",
+        f"{read_money('tip_sum', CENTS)} as tip_sum",
     )
 
 
+def deliveries(staged: DataFrame) -> DataFrame:
+    """A row per staged delivery."""
+    polled = staged.selectExpr("record_no", "update_ts as fetched_ts", "object_value")
+    return feed_deliveries(as_feed(with_payload(polled, "object_value", DELIVERY), "payload"))
+
+
 def listings(restaurant_records: DataFrame) -> DataFrame:
     """A row per menu element."""
     return unnest(restaurant_records, "menu")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tiffin.functions.canonical import canonical_json
-from tiffin.functions.extended_json import unwrap
+from tiffin.functions.exact_json import ARRAY, canonical_json, well_formed
 from tiffin.functions.times import read_time, seconds_between
-from tiffin.operators.parsing import ARRAY, well_formed
-from tiffin.operators.rules import Rule, check, with_rejects
+from tiffin.operators.parsing import computed_once, with_payload
+from tiffin.operators.rules import IS_LOADED, Rule, check, loadable, with_rejects
 from tiffin.operators.versions import latest_or_keyless, latest_per_key
 from tiffin.plans.pages import elements
 
@@ -18,12 +19,14 @@ from tiffin.plans.pages import elements
 DOCUMENT_VERSION = ("update_ts", "document")
 FEED_VERSION = ("fetched_ts", "record_no")
 
-IS_USABLE = f"(object_id is not null and {well_formed('document')})"
-
 # How far back each poll of the courier service reaches, to catch late and edited deliveries.
 LOOKBACK = timedelta(days=7)
 
 ID_MISSING = Rule("id_missing", "object_id is null")
+DOCUMENT_RULES = (
+    Rule("malformed_document", "object_id is null or not is_well_formed"),
+    Rule("time_missing", "is_well_formed and update_ts is null"),
+)
 RANK_RULES = (
     Rule("name_missing", "name is null"),
     Rule("percent_missing", "bonus_percent is null"),
@@ -33,19 +36,16 @@ RANK_RULES = (
 )
 
 
-def newest_documents(versions: DataFrame) -> DataFrame:
-    """Each object's newest well-formed document."""
-    return latest_per_key(versions.where(IS_USABLE), ["object_id"], DOCUMENT_VERSION)
-
+def checked_documents(versions: DataFrame) -> DataFrame:
+    """Every version with its verdict."""
+    validated = computed_once(versions, "is_well_formed", well_formed("document"))
+    return check(validated, DOCUMENT_RULES).drop("is_well_formed")
 
-def malformed_documents(versions: DataFrame) -> DataFrame:
-    """The damaged documents, with their text unchanged as ``object_value``."""
-    return versions.where(f"not {IS_USABLE}").withColumnRenamed("document", "object_value")
 
-
-def with_plain_text(documents: DataFrame) -> DataFrame:
-    """Add an ``object_value`` whose fields read like the staged one's, but with unsorted keys."""
-    return documents.selectExpr("*", f"{unwrap('document')} as object_value")
+def newest_or_rejected(checked: DataFrame) -> DataFrame:
+    """Of checked versions, each object's newest usable one and the rejects, in one pass."""
+    usable_id = f"if({IS_LOADED}, object_id, null)"
+    return latest_or_keyless(checked, usable_id, [*DOCUMENT_VERSION, "object_id"])
 
 
 def with_canonical_text(documents: DataFrame) -> DataFrame:
@@ -53,23 +53,26 @@ def with_canonical_text(documents: DataFrame) -> DataFrame:
     return documents.withColumn("object_value", canonical_json("document"))
 
 
-def documents(versions: DataFrame) -> DataFrame:
-    """One envelope per object. Only the winning versions are rewritten."""
-    return with_rejects(
-        with_canonical_text(newest_documents(versions)),
-        malformed_document=malformed_documents(versions),
-    )
+def documents(checked: DataFrame) -> DataFrame:
+    """One envelope per object. Only the winning versions are rewritten; rejects keep their text."""
+    canonical = canonical_json(F.expr(f"if({IS_LOADED}, document, null)"))
+    return newest_or_rejected(checked).withColumn("object_value", F.coalesce(canonical, "document"))
+
+
+def usable_documents(versions: DataFrame, key: Sequence[str] = ("object_id",)) -> DataFrame:
+    """The envelope of each key's winning version, and no rejects."""
+    usable = loadable(checked_documents(versions))
+    return with_canonical_text(latest_per_key(usable, key, DOCUMENT_VERSION))
 
 
 def couriers(pages: DataFrame) -> DataFrame:
     """One envelope per courier, from the newest record, stamped with the time of its poll."""
-    records = elements(pages, "variant").selectExpr(
-        "*", "try_variant_get(record, '$._id', 'string') as object_id"
-    )
+    records = with_payload(elements(pages, "binary"), "record", "struct<_id string>")
+    records = records.selectExpr("*", "payload._id as object_id")
     newest = latest_or_keyless(records, "object_id", ["fetched_ts", "page_id", "position"])
     stamp = ("fetched_ts as update_ts", "page_id")
-    envelopes = newest.selectExpr("object_id", "to_json(record) as object_value", *stamp)
-    damaged = pages.where(f"not {well_formed('body', ARRAY)}")
+    envelopes = newest.selectExpr("object_id", "string(record) as object_value", *stamp)
+    damaged = pages.where(~well_formed("body", ARRAY))
     return with_rejects(
         check(envelopes, [ID_MISSING]),
         malformed_page=damaged.selectExpr("body as object_value", *stamp),
@@ -97,10 +100,8 @@ def deliveries(feed: DataFrame) -> DataFrame:
         "order_id",
         "record_no",
     )
-    return with_rejects(
-        newest_feed_records(feed).selectExpr(*envelope),
-        id_missing=feed.where("delivery_id is null").selectExpr(*envelope),
-    )
+    newest = latest_or_keyless(feed, "delivery_id", FEED_VERSION)
+    return check(newest.selectExpr(*envelope), [ID_MISSING])
 
 
 def ranks(rows: DataFrame) -> DataFrame:

@@ -120,13 +120,14 @@ class View(ABC):
 class Stored(View):
     """The tables of a loaded warehouse. One that it does not hold is derived from those it does."""
 
-    _PARSERS = {
+    _SHOWN_AS = {
         STG_USERS: records.users,
         STG_RESTAURANTS: records.restaurants,
         STG_ORDERS: records.orders,
         STG_COURIERS: records.couriers,
         STG_DELIVERIES: records.deliveries,
         STG_BONUS_EVENTS: records.payment_lines,
+        ORDER_TOTALS: marts.with_lines,
     }
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -134,16 +135,16 @@ class Stored(View):
         self._warehouse = warehouse
 
     def _open(self, table: Table) -> DataFrame:
-        if table in RECIPES and not self._warehouse.batches(table):
+        if table in RECIPES and not self._warehouse.exists(table):
             return self.derived(table)
         rows = self._warehouse.read(table).selectExpr(*table.columns)
-        return self._PARSERS[table](rows) if table in self._PARSERS else rows
+        return self._SHOWN_AS[table](rows) if table in self._SHOWN_AS else rows
 
 
 class Preview(View):
     """What a first, complete load would store, computed from the sources without a warehouse.
 
-    It skips canonical JSON, surrogate ids, quarantines and cursors.
+    It skips surrogate ids, quarantines and cursors.
     """
 
     _WORTH_KEEPING = (
@@ -161,11 +162,9 @@ class Preview(View):
     def __init__(self, sources: Sources) -> None:
         super().__init__(sources.spark)
         self._staged: dict[Table, Callable[[], DataFrame]] = {
-            STG_USERS: lambda: records.users(_plain_documents(sources["user_docs"])),
-            STG_RESTAURANTS: lambda: records.restaurants(
-                _plain_documents(sources["restaurant_docs"])
-            ),
-            STG_ORDERS: lambda: records.orders(_plain_documents(sources["order_docs"])),
+            STG_USERS: lambda: records.users(_staged(sources["user_docs"])),
+            STG_RESTAURANTS: lambda: records.restaurants(_staged(sources["restaurant_docs"])),
+            STG_ORDERS: lambda: records.orders(_staged(sources["order_docs"])),
             STG_COURIERS: lambda: records.couriers(
                 loadable(staging.couriers(pages.before_end(sources["courier_pages"])))
             ),
@@ -196,6 +195,5 @@ class Preview(View):
         return self.derived(table)
 
 
-def _plain_documents(versions: DataFrame) -> DataFrame:
-    newest = staging.newest_documents(past(versions, "update_ts", HISTORY_START))
-    return staging.with_plain_text(newest)
+def _staged(versions: DataFrame) -> DataFrame:
+    return staging.usable_documents(past(versions, "update_ts", HISTORY_START))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.catalog import HISTORY_START
 from tiffin.functions.times import literal
-from tiffin.loads.staging import DOCUMENT_CURSOR, OUTBOX_CURSOR, RANK_CURSOR, RANKS_BY_ID_WORKFLOW
+from tiffin.loads.staging import WORKFLOWS
 from tiffin.operators.batches import Position, number_batches, past
 from tiffin.operators.groups import summarize
 from tiffin.operators.ordered import with_prior_max
@@ -20,15 +20,6 @@ from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
 from tiffin.storage.cursors import saved_positions
 
-# The source table that each workflow follows, and by which cursor.
-WORKFLOWS = {
-    "stg_orders": ("order_docs", DOCUMENT_CURSOR),
-    "stg_users": ("user_docs", DOCUMENT_CURSOR),
-    "stg_restaurants": ("restaurant_docs", DOCUMENT_CURSOR),
-    "stg_bonus_events": ("bonus_outbox", OUTBOX_CURSOR),
-    RANKS_BY_ID_WORKFLOW: ("bonus_ranks", RANK_CURSOR),
-}
-
 # The values of a delivery that decide who is paid how much.
 _PAYOUT_COLUMNS = ("courier_id", "rate", "tip_sum")
 _PAYOUT = f"struct({', '.join(_PAYOUT_COLUMNS)})"
@@ -36,10 +27,10 @@ _PAYOUT = f"struct({', '.join(_PAYOUT_COLUMNS)})"
 
 def cursor_backlog(sources: Sources, cursor_table: DataFrame) -> DataFrame:
     """Per workflow: its saved cursor, the source rows past it, and where it would move."""
-    cursors = {workflow: cursor for workflow, (_, cursor) in WORKFLOWS.items()}
+    cursors = {name: workflow.cursor for name, workflow in WORKFLOWS.items()}
     positions = saved_positions(cursor_table, cursors)
     backlogs = []
-    for workflow, (source, cursor) in WORKFLOWS.items():
+    for workflow, (_, source, cursor) in WORKFLOWS.items():
         kind, saved = "id" if cursor.follows_ids else "ts", literal(positions[workflow])
         backlogs.append(
             past(sources[source], cursor.column, positions[workflow]).selectExpr(
@@ -76,8 +67,11 @@ def batch_log(versions: DataFrame, cursor: Position, cap: int) -> DataFrame:
     )
 
 
-def poll_health(answers: DataFrame) -> DataFrame:
-    """Per poll: its pages, failed answers and lost pages, and whether it saw the whole list."""
+def poll_health(answers: DataFrame, page_size: int = pages.PAGE_SIZE) -> DataFrame:
+    """Per poll: its pages, failed answers and lost pages, and whether it saw the whole list.
+
+    A page is lost if all answers to it failed, or if there is none although a later page has one.
+    """
     polls = summarize(
         answers,
         ["poll_id"],
@@ -85,7 +79,7 @@ def poll_health(answers: DataFrame) -> DataFrame:
         f"count_if({pages.IS_EMPTY}) > 0 as ended",
     )
     counts = summarize(
-        pages.offsets(answers),
+        pages.offsets(answers, page_size),
         ["poll_id"],
         "count(*) as pages",
         "sum(attempts - usable) as failed_answers",
@@ -115,8 +109,8 @@ def delivery_edits(feed: DataFrame) -> DataFrame:
 
 def _document_history(versions: DataFrame) -> DataFrame:
     """An envelope for each object and time: the version that staging held at that time."""
-    usable = past(versions, "update_ts", HISTORY_START).where(staging.IS_USABLE)
-    return staging.with_plain_text(latest_per_key(usable, ["object_id", "update_ts"], ["document"]))
+    counted = past(versions, "update_ts", HISTORY_START)
+    return staging.usable_documents(counted, ["object_id", "update_ts"])
 
 
 def order_revisions(versions: DataFrame) -> DataFrame:

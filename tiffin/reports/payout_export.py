@@ -1,22 +1,25 @@
 """The courier ledger as CSV files for accounting.
 
-Each export is a complete, numbered edition, and the newest finished edition replaces all earlier
-ones. So a failed export never leaves accounting with half a ledger, and what was handed over
-before can still be looked up::
+An export is written whole and then takes the place of the one before, so accounting never finds
+half a ledger or a payout twice::
 
-    <folder>/edition=2/settlement_year=2024/settlement_month=1/part-*.csv
+    <folder>/payouts/settlement_year=2024/settlement_month=1/part-*.csv
+
+What was handed over before can still be looked up in ``<folder>/_replaced``.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.numbers import CENTS
 from tiffin.operators.ordered import with_row_number
 from tiffin.runtime.files import Folder
-from tiffin.runtime.scratch import keep
-from tiffin.storage.warehouse import MARK_SUCCESS
+from tiffin.runtime.scratch import Scratch
 
+EXPORT = "payouts"
 COLUMNS = {
     "line_no": "bigint",
     "settlement_year": "smallint",
@@ -43,25 +46,20 @@ _CSV_OPTIONS = {
 
 
 def write_export(ledger: DataFrame, folder: str) -> str:
-    """Export a ledger, numbered through by month and courier, and return the edition's folder."""
-    exports = Folder(ledger.sparkSession, folder)
-    edition = exports.path(f"edition={_newest_edition(exports) + 1}")
-    numbered = with_row_number(keep(ledger), [*_MONTH, "courier_id"], "line_no")
-    writer = numbered.selectExpr(*COLUMNS).sortWithinPartitions(*_MONTH, "line_no").write
-    writer.partitionBy(*_MONTH).options(**_CSV_OPTIONS).option(MARK_SUCCESS, "true").csv(edition)
-    return edition
+    """Export a ledger, numbered through by month and courier, and return where its months are."""
+    exports, draft = Folder(ledger.sparkSession, folder), f"_draft-{uuid4().hex}"
+    with Scratch(ledger.sparkSession) as scratch:
+        order = [*_MONTH, "courier_id"]
+        numbered = with_row_number(scratch.keep(ledger), order, "line_no", scratch)
+        writer = numbered.selectExpr(*COLUMNS).sortWithinPartitions(*_MONTH, "line_no").write
+        writer.partitionBy(*_MONTH).options(**_CSV_OPTIONS).csv(exports.path(draft))
+    exports.replace(EXPORT, draft)
+    return exports.path(EXPORT)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the current edition back."""
-    exports = Folder(spark, folder)
-    edition = exports.path(f"edition={_newest_edition(exports, '/_SUCCESS')}")
+    """Read an export back."""
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in COLUMNS.items())
-    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(edition)
+    rows = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(f"{folder}/{EXPORT}")
     # Spark reads an empty field as null. Ids and names are never null, so it was empty text.
     return rows.selectExpr(*COLUMNS).fillna("", ["courier_id", "courier_name"])
-
-
-def _newest_edition(exports: Folder, marker: str = "") -> int:
-    names = (path.split("/")[0] for path in exports.find(f"edition=*{marker}"))
-    return max((int(name.removeprefix("edition=")) for name in names), default=0)

@@ -20,9 +20,10 @@ from tiffin.catalog import (
     STG_ORDERS,
     STG_RESTAURANTS,
 )
+from tiffin.functions.exact_json import field_types
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import orphan_keys, repeated_keys
-from tiffin.operators.parsing import with_payload
+from tiffin.operators.parsing import computed_once
 from tiffin.operators.rules import IS_SET_ASIDE, broke, count_violations
 from tiffin.plans import records
 from tiffin.plans.detail import DELIVERY_RULES
@@ -108,18 +109,8 @@ def payload_profile(sources: Sources) -> DataFrame:
         sources[name].selectExpr(f"'{name}' as source_table", f"{column} as text")
         for name, column in PAYLOAD_COLUMNS.items()
     )
-    fields = with_payload(texts, "text", "map<string, variant>").selectExpr(
-        "source_table",
-        "payload is null as malformed",
-        "explode(coalesce(payload, map('', cast(null as variant)))) as (field_name, value)",
+    malformed = "array(struct('' as field_name, 'malformed' as json_type))"
+    fields = computed_once(texts, "fields", field_types("text")).selectExpr(
+        "source_table", f"inline(coalesce(fields, {malformed}))"
     )
-    # Arrays are told apart first, because their schema would be merged from all their elements.
-    json_type = """
-        case when malformed then 'malformed'
-             when value is null or is_variant_null(value) then 'null'
-             when try_variant_get(value, '$[0]') is not null then 'array'
-             else decode(substring_index(schema_of_variant(value), '<', 1),
-                         'OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string',
-                         'BOOLEAN', 'boolean', 'number')
-        end as json_type"""
-    return summarize(fields, ["source_table", "field_name", json_type], "count(*) as row_count")
+    return summarize(fields, fields.columns, "count(*) as row_count")

@@ -20,6 +20,7 @@ from tiffin.loads.staging import OUTBOX_CURSOR, POLL_CURSOR
 from tiffin.operators.groups import summarize
 from tiffin.operators.lookups import flag_missing
 from tiffin.operators.rules import PENDING, QUARANTINED
+from tiffin.operators.versions import latest_per_key
 from tiffin.runtime.session import side_by_side
 from tiffin.storage.cursors import with_settings
 from tiffin.storage.table import Table
@@ -91,13 +92,25 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return totals.selectExpr("layer", "table_name", "row_count", "control_sum")
 
 
+def _unmended(rejects: DataFrame, staged: DataFrame) -> DataFrame:
+    """Of a staging table's rejects, the last of each object unless a version as new is staged."""
+    subject = ["object_id", "if(object_id is null, object_value, null)"]
+    newest = latest_per_key(rejects, subject, ["update_ts", "failed_rules"])
+    stamps = staged.selectExpr("object_id", "update_ts as staged_ts")
+    return newest.join(stamps, "object_id", "left").where("nvl(staged_ts < update_ts, true)")
+
+
 def held_rows(warehouse: Warehouse) -> DataFrame:
-    """How many rows each table holds back, as quarantined or pending, under each rule."""
+    """How many rows each table holds back, as quarantined or pending, under each rule.
+
+    A row counts once however often it was sent, and not at all once it has been corrected.
+    """
 
     def measure(table: Table) -> DataFrame:
-        rejected = warehouse.quarantine(table).selectExpr(
-            f"'{QUARANTINED}' as outcome", "failed_rules"
-        )
+        rejects = warehouse.quarantine(table)
+        if table.keeps_rejects:
+            rejects = _unmended(rejects, warehouse.read(table))
+        rejected = rejects.selectExpr(f"'{QUARANTINED}' as outcome", "failed_rules")
         return rejected.union(warehouse.pending(table).selectExpr(f"'{PENDING}'", "failed_rules"))
 
     held = _per_table(warehouse, PUBLISHED_TABLES, measure)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from contextlib import closing
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED = "_replaced"
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Paths are relative to it."""
@@ -20,26 +23,52 @@ class Folder:
         """The full path, for Spark's readers and writers."""
         return f"{self.root}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._files.exists(self._at(relative))
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus(self._hadoop_path(self.path(pattern))) or []
+        found = self._files.globStatus(self._at(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def size(self, relative: str) -> int:
-        """The bytes in a folder and all below it."""
-        return self._files.getContentSummary(self._hadoop_path(self.path(relative))).getLength()
-
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
-        with closing(self._files.open(self._hadoop_path(self.path(relative)))) as stream:
+        with closing(self._files.open(self._at(relative))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file, which appears under its name either whole or not at all."""
-        target = self._hadoop_path(self.path(relative))
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
-        with closing(self._files.create(draft)) as stream:
+        draft = f"{relative.rpartition('/')[0]}/_draft-{uuid4().hex}"
+        with closing(self._files.create(self._at(draft))) as stream:
             stream.write(text.encode())
-        if not self._files.rename(draft, target):
-            raise OSError(f"could not create {self.path(relative)}")
+        self.move(draft, relative)
+
+    def make_folder(self, relative: str) -> None:
+        """Create an empty folder."""
+        self._files.mkdirs(self._at(relative))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is not in use."""
+        destination = self._at(target)
+        self._files.mkdirs(destination.getParent())
+        if self.exists(target) or not self._files.rename(self._at(source), destination):
+            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+
+    def archive(self, relative: str) -> None:
+        """Keep a file or folder, if there is one, under ``_replaced/<day>``.
+
+        Spark's readers skip that folder, and the library never removes anything from it.
+        """
+        if self.exists(relative):
+            moment = f"{datetime.now(UTC):%Y-%m-%d/%H%M%S%f}"
+            self.move(relative, f"{REPLACED}/{moment}-{relative.replace('/', '.')}")
+
+    def replace(self, target: str, source: str) -> None:
+        """Put ``source`` in the place of ``target``, which is archived. Repeat it after a crash."""
+        self.archive(target)
+        self.move(source, target)
+
+    def _at(self, relative: str):
+        return self._hadoop_path(self.path(relative))

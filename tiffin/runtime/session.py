@@ -13,13 +13,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 REQUIRED_SETTINGS = {
-    # Of a field that a payload repeats, the last counts; by default Spark rejects the payload.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One restaurant or courier can own a third of the rows. Split its share of a join even
     # when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A table of several batches is read as a union. If that kept its partitioning, a lookup
-    # would join it in place, where a hot key cannot be split.
+    # If a union kept its partitioning, a lookup would join it in place, where a hot key cannot
+    # be split.
     "spark.sql.unionOutputPartitioning": "false",
 }
 

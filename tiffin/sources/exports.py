@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.functions.extended_json import unwrap
+from tiffin.functions.exact_json import well_formed
 from tiffin.functions.times import read_time
-from tiffin.operators.parsing import well_formed, with_payload
+from tiffin.operators.parsing import with_payload
 from tiffin.plans.records import HEADER_COLUMNS, ITEMS_COLUMN, ORDER_HEADER, ORDER_ITEMS
 
 _IDENTITY = "_id string, update_ts string"
@@ -15,9 +15,7 @@ _UPDATE_TS = f"{read_time('payload.update_ts')} as update_ts"
 
 def _parsed(lines: DataFrame, *fields: str) -> DataFrame:
     """Each line's text as ``value``, and its unwrapped ``payload``, which is null if damaged."""
-    plain = f"if({well_formed('value')}, {unwrap('value', keep_fraction=True)}, null)"
-    unwrapped = lines.toDF("value").selectExpr("value", f"explode(array({plain})) as plain")
-    return with_payload(unwrapped, "plain", f"struct<{', '.join(fields)}>")
+    return with_payload(lines.toDF("value"), "value", f"struct<{', '.join(fields)}>", wrapped=True)
 
 
 def as_documents(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""The running source systems, presented like landed tables."""
+"""How to read the running source systems."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
@@ -10,46 +9,56 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.functions.numbers import read_integer, read_money, to_cents
-from tiffin.plans import pages
+from tiffin.functions.times import TIME
+from tiffin.plans import pages, records
 from tiffin.plans.staging import LOOKBACK
-from tiffin.runtime.scratch import Scratch
 from tiffin.sources import database, exports
 from tiffin.sources.paged import PagedService, poll
-from tiffin.sources.tables import Sources
 
-log = logging.getLogger(__name__)
-
-CollectionReader = Callable[[SparkSession, str], DataFrame]
-# Also takes the id up to which rows need not be read, or None for a snapshot.
+# Readers take a session, a name, and the cursor up to which rows need not be read.
+CollectionReader = Callable[[SparkSession, str, datetime], DataFrame]
 TableReader = Callable[[SparkSession, str, int | None], DataFrame]
 
 # What each source table is called in its own system.
 COLLECTIONS = {"order_docs": "orders", "user_docs": "users", "restaurant_docs": "restaurants"}
 BONUS_TABLES = {"bonus_outbox": "outbox", "bonus_users": "users", "bonus_ranks": "ranks"}
-
-_DELIVERY = (
-    "struct<delivery_id string, order_id string, courier_id string, address string, "
-    "delivery_ts string, rate variant, tip_sum string>"
-)
+# The lists of the courier service, and what each is sorted by.
+SORT_FIELDS = {"couriers": "id", "deliveries": "date"}
 
 
 def exported_collections(folder: str) -> CollectionReader:
-    """Read each collection from the JSON-lines files in ``<folder>/<collection>``."""
-    return lambda spark, name: exports.as_documents(spark.read.text(f"{folder}/{name}"))
+    """Stream each collection from the JSON-lines files that arrive in ``<folder>/<collection>``.
+
+    Spark remembers which files it has read, so each is parsed once, however old its lines are.
+    """
+
+    def read(spark: SparkSession, name: str, after: datetime) -> DataFrame:
+        files = spark.readStream.option("maxFileAge", "36500d")
+        return exports.as_documents(files.text(f"{folder}/{name}"))
+
+    return read
 
 
 def connected_collections(source_format: str, options: Mapping[str, str]) -> CollectionReader:
-    """Read each collection through a Spark connector; ``{collection}`` in an option names it."""
+    """Read each collection through a Spark connector; ``{collection}`` in an option names it.
+
+    Times with a zone are taken in UTC, whatever the session's zone.
+    """
 
-    def read(spark: SparkSession, name: str) -> DataFrame:
+    def read(spark: SparkSession, name: str, after: datetime) -> DataFrame:
         settings = {key: value.replace("{collection}", name) for key, value in options.items()}
-        as_json = """map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss',
+        rows, update_ts = spark.read.load(format=source_format, **settings), "update_ts"
+        if dict(rows.dtypes)["update_ts"] == "timestamp":
+            # Only a comparison in the column's own type is handed to the connector.
+            rows = rows.where(f"update_ts > timestamp'{after.isoformat()}Z'")
+            update_ts = f"{TIME}'1970-01-01' + unix_micros(update_ts) * interval 1 microsecond"
+        as_json = """map('ignoreNullFields', 'false', 'timeZone', 'UTC',
+                         'timestampFormat', 'yyyy-MM-dd HH:mm:ss',
                          'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss')"""
-        return (
-            spark.read.load(format=source_format, **settings)
-            .selectExpr("_id", "update_ts", f"to_json(struct(*), {as_json}) as document")
-            .selectExpr("string(_id) as object_id", "cast(update_ts as timestamp_ntz)", "document")
+        return rows.selectExpr(
+            "string(_id) as object_id",
+            f"cast({update_ts} as {TIME}) as update_ts",
+            f"to_json(struct(*), {as_json}) as document",
         )
 
     return read
@@ -66,14 +75,14 @@ class LiveSystems:
 
     Attributes:
         courier_service: The service's base URL and headers, shared by its two lists.
-        lookback: How far back deliveries are asked for; ``None`` asks for all, to backfill.
+        lookback: How far each poll of the deliveries overlaps the last complete one.
         readers: How many tasks poll the courier service at once.
     """
 
     collections: CollectionReader
     bonus_tables: TableReader
     courier_service: PagedService
-    lookback: timedelta | None = LOOKBACK
+    lookback: timedelta = LOOKBACK
     readers: int = 8
 
     @classmethod
@@ -87,55 +96,23 @@ class LiveSystems:
         service = PagedService(**settings["couriers"])
         return cls(collections, database_tables(settings["bonus"]), service)
 
-    def sources(
-        self, spark: SparkSession, scratch: Scratch, run_time: datetime, outbox_cursor: int
-    ) -> Sources:
-        """The systems as one run sees them. Polled rows are stamped with ``run_time``."""
-
-        def polled(path: str, sort_field: str, params: Mapping[str, str]) -> DataFrame:
-            base = self.courier_service
-            url = f"{base.url.rstrip('/')}/{path}"
-            params = {**base.params, **params}
-            service = replace(base, url=url, sort_field=sort_field, params=params)
-            return scratch.keep(poll(spark, service, 1, run_time, self.readers))
-
-        def open_table(name: str) -> DataFrame:
-            if name in COLLECTIONS:
-                return self.collections(spark, COLLECTIONS[name])
-            if name in BONUS_TABLES:
-                after_id = outbox_cursor if name == "bonus_outbox" else None
-                return self.bonus_tables(spark, BONUS_TABLES[name], after_id)
-            if name == "courier_pages":
-                return polled("couriers", "id", {})
-            if name == "delivery_feed":
-                answers = polled("deliveries", "date", self._window(run_time))
-                self._report_lost_pages(answers)
-                return _as_feed(answers)
-            raise KeyError(name)
-
-        return Sources(spark, open_table)
-
-    def _report_lost_pages(self, answers: DataFrame) -> None:
-        """The next look-back asks for a lost page again, but nothing repeats a backfill."""
-        lost = pages.unanswered_offsets(answers).count()
-        if lost and self.lookback is None:
-            raise ConnectionError(f"the backfill lost {lost} pages of deliveries")
-        if lost:
-            log.warning("%d pages of deliveries went unanswered", lost)
-
-    def _window(self, run_time: datetime) -> dict[str, str]:
-        if self.lookback is None:
-            return {}
-        return {"from": (run_time - self.lookback).isoformat(" ", "seconds")}
-
-
-def _as_feed(answers: DataFrame) -> DataFrame:
-    return (
-        pages.scan(answers, _DELIVERY)
-        .selectExpr("bigint(page_offset) + position as record_no", "fetched_ts", "record.*")
-        .selectExpr(
-            "* except (rate, tip_sum)",
-            f"{read_integer('rate')} as rate",
-            f"{to_cents(read_money('tip_sum'))} as tip_sum",
+    def answers(
+        self, spark: SparkSession, name: str, run_time: datetime, since: datetime | None = None
+    ) -> DataFrame:
+        """One poll of one of the courier service's lists, stamped with ``run_time``."""
+        base = self.courier_service
+        window = {} if since is None else {"from": since.isoformat(" ", "seconds")}
+        service = replace(
+            base,
+            url=f"{base.url.rstrip('/')}/{name}",
+            sort_field=SORT_FIELDS[name],
+            params={**base.params, **window},
         )
-    )
+        return poll(spark, service, 1, run_time, self.readers)
+
+
+def as_feed(answers: DataFrame) -> DataFrame:
+    """The records in one poll of the deliveries, shaped like the landed feed."""
+    listed = pages.scan(answers, records.DELIVERY)
+    numbered = listed.selectExpr("*", "bigint(page_offset) + position as record_no")
+    return records.as_feed(numbered, "record")

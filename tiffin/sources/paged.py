@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import json
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -17,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.functions.exact_json import Codec
 from tiffin.functions.times import literal
 
 # Tasks carry this code with them, so executors need not have the package installed.
@@ -90,11 +90,8 @@ class PagedService:
 
 
 def _record_count(body: str | None) -> int | None:
-    try:
-        records = json.loads(body or "")
-    except ValueError:
-        return None
-    return len(records) if isinstance(records, list) else None
+    encoded = (body or "").encode(errors="replace")
+    return Codec().read(encoded, lambda value: len(value) if isinstance(value, list) else None)
 
 
 def poll(

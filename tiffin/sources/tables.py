@@ -11,23 +11,23 @@ from tiffin.functions.times import literal
 from tiffin.runtime.session import configure
 
 _DOCUMENTS = "object_id string, update_ts timestamp_ntz, document string"
+_PAGES = "page_id bigint, poll_id bigint, fetched_ts timestamp_ntz, page_offset int, body string"
+_RANKS = "id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)"
 
 SCHEMAS = {
     "order_docs": _DOCUMENTS,
     "user_docs": _DOCUMENTS,
     "restaurant_docs": _DOCUMENTS,
-    "courier_pages": (
-        "page_id bigint, poll_id bigint, fetched_ts timestamp_ntz, page_offset int, body string"
-    ),
+    "courier_pages": _PAGES,
+    "delivery_pages": _PAGES,
     "delivery_feed": (
         "record_no bigint, fetched_ts timestamp_ntz, delivery_id string, order_id string, "
         "courier_id string, address string, delivery_ts string, rate int, tip_sum decimal(14,2)"
     ),
     "bonus_outbox": "id bigint, event_ts timestamp_ntz, event_type string, event_value string",
     "bonus_users": "id bigint, order_user_id string",
-    "bonus_ranks": (
-        "id bigint, name string, bonus_percent decimal(19,5), min_payment_threshold decimal(19,5)"
-    ),
+    "bonus_ranks": _RANKS,
+    "bonus_ranks_later": _RANKS,
     "wf_settings": "id bigint, workflow_key string, workflow_settings string",
 }
 

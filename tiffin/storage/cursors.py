@@ -50,12 +50,12 @@ class Cursor:
     def saved(self) -> str:
         """An expression for the position in a row ``with_settings``; null if unreadable."""
         value = f"settings['{self.setting}']"
-        return read_integer(value, "bigint") if self.follows_ids else read_time(f"string({value})")
+        return read_integer(value, "bigint") if self.follows_ids else read_time(value)
 
 
 def with_settings(cursor_table: DataFrame) -> DataFrame:
     """Add each workflow's parsed ``settings``."""
-    parsed = with_payload(cursor_table, "workflow_settings", "map<string, variant>")
+    parsed = with_payload(cursor_table, "workflow_settings", "map<string, string>")
     return parsed.withColumnRenamed("payload", "settings")
 
 
@@ -75,32 +75,36 @@ def saved_positions(
 
 
 class CursorTable:
-    """A layer's cursor table: one row per workflow, with its settings as JSON text.
+    """A layer's cursor table: for each workflow one file of one JSON line, with its settings.
 
-    Saving adds a one-line JSON file with the next number, so a crash leaves either the old
-    cursor or the new one, and earlier files are the workflow's history.
+    A new line is written whole beside the old one and then takes its place, so a crash leaves one
+    of the two in force.
     """
 
-    def __init__(self, spark: SparkSession, layer_folder: str) -> None:
+    def __init__(self, spark: SparkSession, warehouse_folder: Folder, layer: str) -> None:
         self._spark = spark
-        self._folder = Folder(spark, f"{layer_folder}/{CURSOR_TABLE}")
+        self._folder = warehouse_folder
+        self._home = f"{layer}/{CURSOR_TABLE}"
 
     def load(self, workflow: str) -> Settings | None:
         """A workflow's settings, or ``None`` if it has never finished a run."""
-        files = self._folder.find(f"{workflow}/*.json")
-        if not files:
-            return None
-        return json.loads(json.loads(self._folder.read_text(max(files)))["workflow_settings"])
+        for file in filter(self._folder.exists, self._files(workflow)):
+            return json.loads(json.loads(self._folder.read_text(file))["workflow_settings"])
+        return None
 
     def save(self, workflow: str, settings: Settings) -> None:
         """Replace a workflow's settings."""
-        files = self._folder.find(f"{workflow}/*.json")
-        number = int(max(files).split("/")[1].removesuffix(".json")) + 1 if files else 1
+        upcoming, current = self._files(workflow)
+        if self._folder.exists(upcoming):
+            self._folder.replace(current, upcoming)
         row = {"workflow_key": workflow, "workflow_settings": json.dumps(settings, sort_keys=True)}
-        self._folder.write_text(f"{workflow}/{number:010d}.json", json.dumps(row) + "\n")
+        self._folder.write_text(upcoming, json.dumps(row) + "\n")
+        self._folder.replace(current, upcoming)
 
     def rows(self) -> DataFrame:
         """The table itself: ``workflow_key`` and ``workflow_settings``."""
-        newest = {file.split("/")[0]: file for file in sorted(self._folder.find("*/*.json"))}
         reader = self._spark.read.schema("workflow_key string, workflow_settings string")
-        return reader.json([self._folder.path(file) for file in newest.values()])
+        return reader.json(list(map(self._folder.path, self._folder.find(f"{self._home}/*.json"))))
+
+    def _files(self, workflow: str) -> tuple[str, str]:
+        return f"{self._home}/_{workflow}.next", f"{self._home}/{workflow}.json"

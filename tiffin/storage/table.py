@@ -7,10 +7,12 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from tiffin.functions.keys import surrogate_id
+from tiffin.functions.keys import NO_MONTH, month_of, surrogate_id
 from tiffin.operators.rules import VERDICT
 
-_BOOKKEEPING = (*VERDICT, "batch", "batch_no")
+# Every stored row has the month of its partition, and the number of the load that last changed it.
+MONTH, LOAD_NO = "filed_month", "load_no"
+_BOOKKEEPING = (*VERDICT, MONTH, LOAD_NO, "row_change", "row_slot")
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,11 @@ class Table:
         has_id: Whether rows also store ``id``, the surrogate of their key.
         links: The references that are also stored as surrogate ids.
         defaults: SQL values for columns that incoming rows omit altogether.
-        evidence: Further columns that only rejected and pending rows keep, to trace them.
+        evidence: Further columns that only rejected and pending rows fill, to trace them.
+        filed_by: The id or time column, or a date expression, whose month is a row's partition.
+            It must never change for a key. Without one, the table is a single partition.
+        held_by: The same for rejected and pending rows, if it differs.
+        keeps_rejects: Whether a rejected row stays on record once its key has a newer verdict.
     """
 
     layer: str
@@ -43,12 +49,15 @@ class Table:
     links: tuple[Link, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     evidence: Mapping[str, str] = field(default_factory=dict)
+    filed_by: str | None = None
+    held_by: str | None = None
+    keeps_rejects: bool = False
 
     def __post_init__(self) -> None:
-        for name in (self.layer, self.name, *self.columns, *self.evidence):
+        for name in (self.layer, self.name, *self.types):
             if not (name.isidentifier() and name.isascii()):
                 raise ValueError(f"{name!r} is not a plain identifier")
-        if taken := {*self.columns, *self.evidence} & {*_BOOKKEEPING, *self.surrogates}:
+        if taken := set(self.types) & {*_BOOKKEEPING, *self.surrogates}:
             raise ValueError(f"the warehouse keeps these column names to itself: {sorted(taken)}")
         if not self.key or not set(self.key) <= set(self.columns):
             raise ValueError(f"the key of {self.name} must be one or more of its columns")
@@ -56,6 +65,11 @@ class Table:
     def __repr__(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each column and of each piece of evidence."""
+        return {**self.columns, **self.evidence}
+
     @property
     def surrogates(self) -> dict[str, str]:
         """The expression for each surrogate id that the table stores."""
@@ -67,12 +81,23 @@ class Table:
         """For each parent, the column that holds its natural key."""
         return {link.parent: link.column for link in self.links}
 
+    def month(self, held: bool = False) -> str:
+        """The expression for the partition of a loaded row, or of one that is held back."""
+        source = (held and self.held_by) or self.filed_by
+        return month_of(source, self.types.get(source, "date")) if source else f"'{NO_MONTH}'"
+
     def with_column(self, name: str, sql_type: str) -> Table:
         """The table with one more nullable column. Stored rows read as null in it, unrewritten."""
         if self.columns.get(name, sql_type) != sql_type:
             raise ValueError(f"{self.name}.{name} already exists as {self.columns[name]}")
         return replace(self, columns={**self.columns, name: sql_type})
 
+    def with_link(self, link: Link) -> Table:
+        """The table with one more nullable reference: a parent's key, and its surrogate id."""
+        [parent_key] = link.parent.key
+        wider = self.with_column(link.column, link.parent.columns[parent_key])
+        return replace(wider, links=tuple(dict.fromkeys((*self.links, link))))
+
     def conform(self, rows: DataFrame, *carried: str) -> DataFrame:
         """Fit rows to the declared columns by name, passing the ``carried`` ones through.
 
@@ -82,6 +107,6 @@ class Table:
         fitted = [
             f"cast({name if name in given else self.defaults.get(name, 'null')} as {sql_type})"
             f" as {name}"
-            for name, sql_type in {**self.columns, **self.evidence}.items()
+            for name, sql_type in self.types.items()
         ]
         return rows.selectExpr(*fitted, *carried)

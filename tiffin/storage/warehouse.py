@@ -1,262 +1,286 @@
-"""Keyed tables as append-only Parquet.
+"""Keyed tables as plain, partitioned Parquet, which any reader can open::
 
-Rewriting a large table for every small batch would cost far more than the batch. So a load
-only appends, and reading keeps each key's row from the latest batch::
+    <root>/<layer>/<table>/filed_month=2024-03/part-*.parquet     the current rows, one per key
+    <root>/<layer>/<table>_quarantined/...                        rows that break a rule
+    <root>/<layer>/<table>_pending/...                            rows that wait for other data
 
-    <root>/<layer>/<table>/generation=1/batch=7/outcome=loaded/part-*.parquet
-                                               /outcome=quarantined/...
-                                               /outcome=pending/...
-                                               /_SUCCESS
-
-One Spark write stores a batch's good, bad and waiting rows together, and the batch counts once
-Spark has marked it ``_SUCCESS``. Nothing is overwritten or removed, so a DataFrame keeps showing
-the table as it was when it was opened. Each table must have one writer at a time.
+An upsert joins its batch to the months that it concerns, writes those that change to a work table,
+and puts them in the place of the old ones. After a crash it finishes from the complete work table.
+Each table must have one writer at a time, and replacing partitions is not atomic for readers.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from functools import partial
-from typing import NamedTuple
+import json
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from itertools import product
+from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.operators.batches import Position, past
+from tiffin.functions.keys import NO_MONTH
+from tiffin.operators.groups import observed
 from tiffin.operators.lookups import ALL_KEYS, Keys
 from tiffin.operators.rules import (
+    IS_LOADED,
+    IS_SET_ASIDE,
     LOADED,
     PENDING,
     QUARANTINED,
     VERDICT,
     require_clean,
-    with_verdict,
 )
-from tiffin.operators.versions import latest_per_key, merge_listed
 from tiffin.runtime.files import Folder
+from tiffin.runtime.scratch import Scratch
 from tiffin.runtime.session import configure
 from tiffin.storage.cursors import CursorTable, Settings
-from tiffin.storage.table import Table
+from tiffin.storage.merge import Merge
+from tiffin.storage.table import LOAD_NO, MONTH, Table
+
+_STATISTICS = "_statistics.json"
+_TALLY = {
+    "inserted_rows": f"count_if({IS_LOADED} and row_change = 'inserted')",
+    "changed_rows": f"count_if({IS_LOADED} and row_change = 'updated')",
+    "removed_rows": f"count_if({IS_LOADED} and row_change = 'deleted')",
+    "quarantined_rows": f"count_if(outcome = '{QUARANTINED}' and row_change = 'inserted')",
+    "pending_rows": f"count_if(outcome = '{PENDING}' and row_change = 'inserted')",
+    "released_rows": f"count_if({IS_SET_ASIDE} and row_change = 'deleted')",
+    "partitions": f"collect_set(array(outcome, {MONTH}))",
+}
+
+
+class Counts(NamedTuple):
+    """What a load did to a table, and how many rows that stores and holds back afterwards.
+
+    A load is ``idle`` if none of its inputs had anything new.
+    """
+
+    inserted_rows: int = 0
+    changed_rows: int = 0
+    removed_rows: int = 0
+    quarantined_rows: int = 0
+    pending_rows: int = 0
+    stored_rows: int = 0
+    held_rows: int = 0
+    idle: bool = False
 
-WITHDRAWN = "withdrawn"
-MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-Narrowing = Callable[[DataFrame], DataFrame]
+class Statistics(NamedTuple):
+    """A table's sizes, how many loads have changed it, and which last changed each month's rows."""
 
+    loads: int = 0
+    stored_rows: int = 0
+    held_rows: int = 0
+    months: Mapping[str, int] = {}
 
-class Batch(NamedTuple):
-    generation: int
-    number: int
+    @property
+    def last_change(self) -> int:
+        return max(self.months.values(), default=0)
 
 
-_CREATED = Batch(generation=1, number=0)
+class UnfinishedWrite(RuntimeError):
+    """Only some of a table's partitions have been replaced. Its next load finishes the rest."""
 
 
 class Warehouse:
     """The tables and cursors under one root folder.
 
     A ``strict`` warehouse refuses a whole batch that holds a bad row instead of quarantining it.
-    Tables below ``large_bytes`` are joined whole, as finding the rows in use would take longer.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, strict: bool = False, large_bytes: int = 2**29
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False) -> None:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.strict = strict
-        self.large_bytes = large_bytes
 
     def cursors(self, layer: str) -> CursorTable:
         """A layer's cursor table."""
-        return CursorTable(self.spark, self.folder.path(layer))
-
-    def batches(self, table: Table) -> list[Batch]:
-        """The complete batches that make up a table, oldest first; none if it does not exist."""
-        complete = self._find_batches(table, "/_SUCCESS")
-        current = [batch for batch in complete if batch.generation == complete[-1].generation]
-        # The first real load, not the empty batch before it, must be the one that is never ranked.
-        return [batch for batch in current if batch != _CREATED] or current
-
-    def last_batch(self, table: Table) -> int:
-        """The number of a table's newest complete batch; 0 if nothing has been loaded."""
-        return max((batch.number for batch in self.batches(table)), default=0)
-
-    def is_large(self, table: Table) -> bool:
-        """Whether it pays to narrow a table down to the keys in use before joining it."""
-        batches = self.batches(table)
-        if not batches:
-            return False
-        return self.folder.size(_generation_folder(table, batches[0].generation)) > self.large_bytes
+        return CursorTable(self.spark, self.folder, layer)
 
-    def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
-        """A table's current rows; with ``keys``, picked ``by`` a column or the first of the key."""
-        column = by or table.key[0]
-        return self._current(table, self.batches(table), partial(keys.pick, column=column), not by)
+    def save_cursors(self, table: Table, workflow: str, settings: Settings) -> None:
+        """Record how far a workflow has loaded a table."""
+        self.cursors(table.layer).save(workflow, settings)
+
+    def checkpoint(self, stream: str) -> str:
+        """Where a stream that feeds this warehouse keeps its progress."""
+        return self.folder.path(f"checkpoints/{stream}")
+
+    def exists(self, table: Table) -> bool:
+        """Whether a table has been created."""
+        self._require_whole(table)
+        return self.folder.exists(f"{_home(table)}/{_STATISTICS}")
 
-    def read_past(
-        self, table: Table, column: str, cursor: Position | None, after_batch: int = 0
-    ) -> DataFrame:
-        """The current rows past a cursor, on a column that no update of a row ever lowers.
+    def statistics(self, table: Table) -> Statistics:
+        """What is known of a table without reading it."""
+        if not self.exists(table):
+            return Statistics()
+        return Statistics(**json.loads(self.folder.read_text(f"{_home(table)}/{_STATISTICS}")))
 
-        Batches up to ``after_batch`` are taken to hold no such row, and are not opened.
+    def read(self, table: Table, keys: Keys = ALL_KEYS, by: str | None = None) -> DataFrame:
+        """A table's rows; with ``keys``, picked ``by`` a column or else the first of its key.
+
+        The result reads the files as they are now, so use it up before the table's next load.
         """
-        batches = [batch for batch in self.batches(table) if batch.number > after_batch]
-        return self._current(table, batches, partial(past, column=column, cursor=cursor))
+        column = by or table.key[0]
+        months = keys.months if column == table.filed_by else None
+        return keys.pick(self.read_months(table, months), column)
 
-    def history(self, table: Table, after_batch: int = 0) -> DataFrame:
-        """Every version written after a batch, and every withdrawn key, with its ``batch_no``."""
-        batches = [batch for batch in self.batches(table) if batch.number > after_batch]
-        versions = self._scan(table, batches, LOADED, WITHDRAWN)
-        return versions.where(f"batch_no > {after_batch}").selectExpr(*table.columns, "batch_no")
+    def read_months(self, table: Table, months: Collection[str] | None) -> DataFrame:
+        """The rows of some partitions."""
+        return self._scan(table, LOADED, months).selectExpr(*table.columns, *table.surrogates)
 
-    def has_history(self, table: Table, after_batch: int) -> bool:
-        """Whether no version written after a batch has been lost to a compaction."""
-        oldest = min(self.batches(table), default=_CREATED)
-        return oldest.generation == 1 or oldest.number <= after_batch + 1
+    def changed_since(self, table: Table, load_no: int = 0) -> DataFrame:
+        """The rows that later loads inserted or changed, each with its ``load_no``."""
+        months = [month for month, last in self.statistics(table).months.items() if last > load_no]
+        changed = self._scan(table, LOADED, months).where(f"{LOAD_NO} > {load_no}")
+        return changed.selectExpr(*table.columns, LOAD_NO)
 
     def quarantine(self, table: Table) -> DataFrame:
-        """Each row that was ever rejected, once, with its evidence and ``failed_rules``."""
-        rejected = self._scan(table, self.batches(table), QUARANTINED)
-        return rejected.selectExpr(*table.columns, *table.evidence, "failed_rules").distinct()
+        """The rejected rows, with their evidence and ``failed_rules``."""
+        return self._scan(table, QUARANTINED).selectExpr(*table.types, "failed_rules")
 
     def pending(self, table: Table) -> DataFrame:
         """The rows that still wait for other data, with their evidence and ``failed_rules``."""
-        batches = self.batches(table)
-        waiting = self._scan(table, batches[:1], PENDING)
-        if batches[1:]:
-            later = self._scan(table, batches[1:], LOADED, QUARANTINED, PENDING, WITHDRAWN)
-            newest = _last_records(later, table, len(batches) - 1, PENDING)
-            waiting = _without(waiting, later, table).unionByName(newest)
-        return waiting.selectExpr(*table.columns, *table.evidence, "failed_rules")
+        return self._scan(table, PENDING).selectExpr(*table.types, "failed_rules")
 
     def create(self, table: Table) -> None:
         """Create an empty table with the declared schema, unless the table exists."""
-        if not self.batches(table):
-            empty = table.conform(with_verdict(self.read(table)), *VERDICT)
-            self._write(table, empty, _CREATED)
+        self.recover(table)
+        if not self.exists(table):
+            self.upsert(table, self.read(table), unique=True)
 
-    def upsert(
-        self, table: Table, rows: DataFrame, update_columns: Sequence[str] | None = None
-    ) -> None:
-        """Insert new keys and update known ones, creating the table if it is absent.
-
-        Known keys take all columns, or only the ``update_columns``. Loadable rows must be unique
-        by key. Rows whose verdict is not ``loaded`` are set aside and change no stored row.
-        """
-        rows = table.conform(with_verdict(rows), *VERDICT)
+    def vet(self, table: Table, checked: DataFrame) -> None:
+        """In a strict warehouse, raise ``RejectedBatch`` if any row would be quarantined."""
         if self.strict:
-            require_clean(rows, table.name)
-        if update_columns is not None:
-            stored = self.read(table).selectExpr(*table.columns)
-            rows = merge_listed(rows, stored, table.key, update_columns)
-        self._write(table, rows, self._next_batch(table))
-
-    def replace(self, table: Table, rows: DataFrame, keys: DataFrame) -> None:
-        """Upsert ``rows`` and, in the same batch, withdraw the ``keys`` that get no new row."""
-        withdrawn = keys.selectExpr(*table.key, f"'{WITHDRAWN}' as outcome", "'' as failed_rules")
-        fitted = table.conform(with_verdict(rows), *VERDICT)
-        self.upsert(table, fitted.unionByName(withdrawn, allowMissingColumns=True))
-
-    def compact(self, table: Table) -> list[str]:
-        """Rewrite a table as one batch sorted by key, so that reading it is a plain scan again.
-
-        Returns the folders of earlier generations. They may be deleted once no reader uses them.
-        """
-        batches = self.batches(table)
-        if len(batches) > 1:
-            rows = self._latest(table, batches, lambda rows: rows)
-            for outcome, held in (QUARANTINED, self.quarantine), (PENDING, self.pending):
-                aside = held(table).selectExpr("*", f"'{outcome}' as outcome")
-                rows = rows.unionByName(aside, allowMissingColumns=True)
-            rows = table.conform(rows, *VERDICT, "batch_no").repartitionByRange(*table.key)
-            batch = self._next_batch(table)._replace(generation=batches[0].generation + 1)
-            self._write(table, rows.sortWithinPartitions("outcome", *table.key), batch)
-        current = max(self.batches(table), default=_CREATED).generation
-        earlier = {batch.generation for batch in self._find_batches(table)} & set(range(current))
-        return [self.folder.path(_generation_folder(table, number)) for number in sorted(earlier)]
-
-    def write_batch(self, table: Table, rows: DataFrame, path: str, complete: bool = True) -> None:
-        """Write a batch's files. All data passes through here, so a drill can interrupt it."""
-        rows.write.partitionBy("outcome").option(MARK_SUCCESS, complete).parquet(path)
+            require_clean(checked, table.name)
 
-    def save_cursors(self, table: Table, workflow: str, settings: Settings) -> None:
-        """Record how far a workflow has loaded a table."""
-        self.cursors(table.layer).save(workflow, settings)
-
-    def _current(
-        self, table: Table, batches: list[Batch], narrow: Narrowing, by_key: bool = True
-    ) -> DataFrame:
-        rows = self._latest(table, batches, narrow, by_key)
-        return rows.selectExpr(*table.columns, *table.surrogates)
-
-    def _latest(
-        self, table: Table, batches: list[Batch], narrow: Narrowing, by_key: bool = True
-    ) -> DataFrame:
-        """Each key's last loaded row. The large first batch is only filtered, never ranked.
-
-        Unless ``narrow`` keeps every later version of a row that it keeps, as a choice ``by_key``
-        does, it has to wait until the later batches have been ranked.
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        update_columns: Sequence[str] | None = None,
+        version: Sequence[str] = (),
+        scope: DataFrame | None = None,
+        withdraws: bool = False,
+        unique: bool = False,
+    ) -> Counts:
+        """Insert new keys and update known ones as ``Merge`` says, creating the table if absent.
+
+        Rows whose verdict is not ``loaded`` are held back and change no stored row, and a row that
+        equals the stored one is not written. A repeated key keeps one row. Passing rows as
+        ``unique`` promises that no key repeats, and saves a shuffle.
         """
-        rows = narrow(self._scan(table, batches[:1], LOADED))
-        if len(batches) < 2:
-            return rows
-        later = self._scan(table, batches[1:], LOADED, WITHDRAWN)
-        later = narrow(later) if by_key else later
-        newest = _last_records(later, table, len(batches) - 1, LOADED)
-        return _without(rows, later, table).unionByName(newest if by_key else narrow(newest))
-
-    def _scan(self, table: Table, batches: Sequence[Batch], *outcomes: str) -> DataFrame:
-        types = {
-            **table.columns,
-            **table.evidence,
-            **dict.fromkeys(table.surrogates, "binary"),
-            **dict.fromkeys(VERDICT, "string"),
-            "batch_no": "int",
-            "batch": "int",
-        }
+        self.recover(table)
+        merge = Merge(table, update_columns, version, scope, withdraws)
+        rows, before = merge.fitted(rows), self.statistics(table)
+        self.vet(table, rows)
+        rows = rows if unique else merge.thinned(rows)
+        stamp = f"{before.loads + 1} as {LOAD_NO}"
+        if not (before.stored_rows or before.held_rows):
+            new = _by_partition(rows).selectExpr("*", stamp, "'inserted' as row_change")
+            new, tally = observed(new, _TALLY)
+            return self._publish(table, self._write(table, new), tally.get)
+        with Scratch(self.spark) as scratch:
+            batch, months = observed(merge.with_scope(rows), merge.months)
+            batch = scratch.keep(batch)
+            stored = self._partitions(table, product([LOADED], months.get["stored"]))
+            held = self._partitions(table, product([QUARANTINED, PENDING], months.get["held"]))
+            differences, tally = observed(merge.differences(batch, stored, held), _TALLY)
+            differences = scratch.keep(differences).selectExpr("*", stamp)
+            if not tally.get["partitions"]:
+                return Counts(stored_rows=before.stored_rows, held_rows=before.held_rows)
+            merged = merge.applied(self._partitions(table, tally.get["partitions"]), differences)
+            return self._publish(table, self._write(table, _by_partition(merged)), tally.get)
+
+    def recover(self, table: Table) -> None:
+        """Put what a table's complete work table still holds in its place. Only its writer may."""
+        work = _work_table(table)
+        if not self.folder.exists(work):
+            return
+        for partition in self.folder.find(f"{work}/outcome=*/{MONTH}=*"):
+            outcome, month = partition.split("/")[-2:]
+            target = f"{_home(table, outcome.removeprefix('outcome='))}/{month}"
+            self.replace_partition(table, target, partition)
+        if self.folder.exists(f"{work}/{_STATISTICS}"):
+            self.folder.replace(f"{_home(table)}/{_STATISTICS}", f"{work}/{_STATISTICS}")
+        self.folder.archive(work)
+
+    def replace_partition(self, table: Table, target: str, partition: str) -> None:
+        """All data reaches a table through here, so that a drill can interrupt it."""
+        self.folder.replace(target, partition)
+
+    def _require_whole(self, table: Table) -> None:
+        if self.folder.exists(_work_table(table)):
+            raise UnfinishedWrite(f"{table} is being written, or its load must be run again")
+
+    def _scan(self, table: Table, outcome: str, months: Collection[str] | None = None) -> DataFrame:
+        self._require_whole(table)
+        types = table.types | dict.fromkeys(table.surrogates, "binary")
+        types |= {"failed_rules": "string", LOAD_NO: "int", MONTH: "string"}
         reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items()))
-        if not batches:
+        home = _home(table, outcome)
+        paths = [
+            self.folder.path(partition)
+            for partition in self.folder.find(f"{home}/{MONTH}=*")
+            if months is None or partition.rpartition("=")[2] in months
+        ]
+        if not paths:
             return reader.parquet().limit(0)
-        base = self.folder.path(_generation_folder(table, batches[0].generation))
-        rows = reader.option("basePath", base).parquet(
-            *(f"{base}/batch={batch.number}" for batch in batches)
-        )
-        return rows.where(f"outcome in ({', '.join(map(repr, outcomes))})")
-
-    def _next_batch(self, table: Table) -> Batch:
-        """Where the next write goes. The number of a half-written batch is never used again."""
-        number = max((batch.number for batch in self._find_batches(table)), default=0) + 1
-        return Batch(max(self.batches(table), default=_CREATED).generation, number)
-
-    def _write(self, table: Table, rows: DataFrame, batch: Batch) -> None:
-        # Compacted rows keep the number of the batch that brought them, so they are not news.
-        batch_no = "batch_no" if "batch_no" in rows.columns else f"{batch.number} as batch_no"
-        stored = rows.selectExpr(
-            *table.columns,
-            *(f"if(outcome = '{LOADED}', null, {name}) as {name}" for name in table.evidence),
-            *(f"{expression} as {name}" for name, expression in table.surrogates.items()),
-            *VERDICT,
-            batch_no,
-        )
-        folder = f"{_generation_folder(table, batch.generation)}/batch={batch.number}"
-        self.write_batch(table, stored, self.folder.path(folder))
-
-    def _find_batches(self, table: Table, marker: str = "") -> list[Batch]:
-        paths = self.folder.find(f"{_generation_folder(table, '*')}/batch=*{marker}")
-        return sorted(Batch(*map(int, re.findall(r"=(\d+)", path))) for path in paths)
-
-
-def _generation_folder(table: Table, generation: int | str) -> str:
-    return f"{table.layer}/{table.name}/generation={generation}"
-
-
-def _last_records(records: DataFrame, table: Table, batches: int, outcome: str) -> DataFrame:
-    """The records of so many batches that are the last of their key and have the outcome."""
-    if batches > 1:
-        records = latest_per_key(records, table.key, ["batch", f"outcome != '{WITHDRAWN}'"])
-    return records.where(f"outcome = '{outcome}'")
-
-
-def _without(rows: DataFrame, later: DataFrame, table: Table) -> DataFrame:
-    return rows.join(later.selectExpr(*table.key), list(table.key), "left_anti")
+        return reader.option("basePath", self.folder.path(home)).parquet(*paths)
+
+    def _partitions(self, table: Table, chosen: Iterable[Sequence[str]]) -> DataFrame:
+        """The rows, without surrogate ids, in the partitions given as outcome and month."""
+        months = defaultdict(set)
+        for outcome, month in chosen:
+            months[outcome].add(month)
+        scans = [self._scan(table, *part) for part in months.items() or [(LOADED, ())]]
+        return reduce(DataFrame.union, scans).drop(*table.surrogates)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        """Write whole partitions, sorted by key, to a new folder that no reader looks at."""
+        draft = f"{_work_table(table)}-draft-{uuid4().hex}"
+        ids = (f"{expression} as {name}" for name, expression in table.surrogates.items())
+        ordered = rows.sortWithinPartitions("outcome", MONTH, *table.key)
+        files = ordered.selectExpr(*table.columns, *ids, LOAD_NO, *table.evidence, *VERDICT, MONTH)
+        files.write.partitionBy("outcome", MONTH).parquet(self.folder.path(draft))
+        if not (self.exists(table) or self.folder.exists(f"{draft}/outcome={LOADED}")):
+            schema_only = self._scan(table, LOADED, ()).drop("outcome", MONTH)
+            schema_only.write.parquet(self.folder.path(_partition(draft, LOADED, NO_MONTH)))
+        return draft
+
+    def _publish(self, table: Table, draft: str, tally: Mapping[str, Any]) -> Counts:
+        """Make a draft the table's work table, with a folder for each partition that it empties."""
+        before = self.statistics(table)
+        loads = before.loads + bool(tally["partitions"])
+        months = dict(before.months)
+        for outcome, month in tally["partitions"]:
+            self.folder.make_folder(_partition(draft, outcome, month))
+            months |= {month: loads} if outcome == LOADED else {}
+        stored = before.stored_rows + tally["inserted_rows"] - tally["removed_rows"]
+        held = before.held_rows + tally["quarantined_rows"] + tally["pending_rows"]
+        after = Statistics(loads, stored, held - tally["released_rows"], months)._asdict()
+        self.folder.write_text(f"{draft}/{_STATISTICS}", json.dumps(after, sort_keys=True))
+        self.folder.move(draft, _work_table(table))
+        self.recover(table)
+        figures = {**tally, **after}
+        return Counts(**{name: figures[name] for name in Counts._fields if name in figures})
+
+
+def _home(table: Table, outcome: str = LOADED) -> str:
+    return f"{table.layer}/{table.name}" + ("" if outcome == LOADED else f"_{outcome}")
+
+
+def _work_table(table: Table) -> str:
+    return f"_work/{table}"
+
+
+def _partition(work: str, outcome: str, month: str) -> str:
+    return f"{work}/outcome={outcome}/{MONTH}={month}"
+
+
+def _by_partition(rows: DataFrame) -> DataFrame:
+    """Spark gathers each small partition into one file, and splits a large one over many tasks."""
+    return rows.hint("rebalance", "outcome", MONTH)

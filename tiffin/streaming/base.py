@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.operators.lookups import ALL_KEYS, at_least
-from tiffin.operators.versions import not_older_than
 from tiffin.plans.views import Stored, View
-from tiffin.runtime.scratch import Scratch
 from tiffin.sources.tables import SCHEMAS
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -46,10 +42,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse, static: View | None = None) -> None:
         self.warehouse = warehouse
         self.static = static or Stored(warehouse)
-        self.checkpoint = warehouse.folder.path(f"{LAYER}/checkpoints/{self.table.name}")
+        self.checkpoint = warehouse.checkpoint(str(self.table))
 
     @abstractmethod
-    def apply(self, scratch: Scratch, *batches: DataFrame) -> None:
+    def apply(self, *batches: DataFrame) -> None:
         """Bring the stored tables up to date with one batch of each source."""
 
     def start(
@@ -57,6 +53,8 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Resume from the checkpoint: until caught up, or for ever at ``REFRESH_INTERVAL``."""
         spark = self.warehouse.spark
+        for table in (self.table, *self.working_tables):
+            self.warehouse.recover(table)
         # Several sources share one query, so that their tables have a single writer.
         streams = (
             read_inbox(spark, inbox, source, files_per_batch).selectExpr(f"struct(*) as {source}")
@@ -71,19 +69,6 @@ class StreamJob(ABC):
         """The table as it is stored now."""
         return self.warehouse.read(self.table).selectExpr(*self.table.columns)
 
-    def not_outdated(
-        self, scratch: Scratch, table: Table, rows: DataFrame, version: Sequence[str]
-    ) -> DataFrame:
-        """The rows that are at least as new as what a table holds for their keys."""
-        if not self.warehouse.batches(table):
-            return rows
-        keys = ALL_KEYS
-        if self.warehouse.is_large(table):
-            rows = scratch.keep(rows)
-            keys = at_least(rows.selectExpr(table.key[0]))
-        return not_older_than(rows, self.warehouse.read(table, keys), table.key, version)
-
     def _on_batch(self, merged: DataFrame, batch_id: int) -> None:
         batches = (merged.where(f"{name} is not null").select(f"{name}.*") for name in self.sources)
-        with Scratch(self.warehouse.spark) as scratch:
-            self.apply(scratch, *batches)
+        self.apply(*batches)

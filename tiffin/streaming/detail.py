@@ -19,8 +19,7 @@ from tiffin.functions.numbers import MONEY
 from tiffin.functions.times import TIME
 from tiffin.loads.run import Run
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import ALL_KEYS, at_least, splittable
-from tiffin.operators.ordered import with_sort_key
+from tiffin.operators.lookups import SomeKeys, splittable
 from tiffin.operators.rules import IS_LOADED, VERDICT, Rule, check
 from tiffin.operators.versions import latest_or_keyless, latest_per_key
 from tiffin.plans import detail, records, staging
@@ -33,26 +32,28 @@ from tiffin.streaming.base import LAYER, StreamJob
 
 
 def _version_log(name: str) -> Table:
-    columns = {"object_id": "string", "update_ts": TIME, "document": "string"}
-    return Table(LAYER, name, columns, tuple(columns))
+    columns = {"update_ts": TIME, "object_id": "string", "digest": "binary", "document": "string"}
+    key = ("update_ts", "object_id", "digest")
+    return Table(LAYER, name, columns, key, filed_by="update_ts", keeps_rejects=True)
 
 
-def _ranked_versions(warehouse: Warehouse, log: Table, batch: DataFrame) -> DataFrame:
+def _ranked_versions(
+    warehouse: Warehouse, scratch: Scratch, log: Table, batch: DataFrame
+) -> DataFrame:
     """Log a batch of documents, and return them as envelopes together with their earlier ties.
 
     Versions of one object and time are ordered by their text, which is too large to copy to each
     of their elements. So they are always handled together, and ``text_rank`` stands in for it.
     """
-    versions = past(batch, "update_ts", HISTORY_START).distinct()
-    earlier = warehouse.last_batch(log)
-    warehouse.upsert(log, check(versions, [Rule("malformed_document", f"not {staging.IS_USABLE}")]))
-    logged = warehouse.history(log).drop("batch_no")
-    if earlier:
-        new = warehouse.history(log, earlier).selectExpr("object_id", "update_ts")
-        if warehouse.is_large(log):
-            logged = at_least(new.drop("update_ts")).pick(logged, "object_id")
-        logged = logged.join(splittable(new.distinct()), new.columns, "left_semi")
-    return staging.with_plain_text(with_sort_key(logged, log.key, "text_rank"))
+    checked = staging.checked_documents(past(batch, "update_ts", HISTORY_START))
+    checked = scratch.keep(checked.selectExpr("*", "unhex(sha2(document, 256)) as digest"))
+    warehouse.upsert(log, checked)
+    tie = ["object_id", "update_ts"]
+    new = checked.where(IS_LOADED).select(tie)
+    logged = warehouse.read(log, SomeKeys(new.select("update_ts")))
+    rank = f"row_number() over (partition by {', '.join(tie)} order by document) as text_rank"
+    ties = logged.join(splittable(new.distinct()), tie, "left_semi")
+    return staging.with_canonical_text(ties.selectExpr("*", rank))
 
 
 class Deliveries(StreamJob):
@@ -64,6 +65,8 @@ class Deliveries(StreamJob):
         layer=LAYER,
         columns={**DM_DELIVERIES.columns, "update_ts": TIME, "record_no": "bigint"},
         evidence={"order_id": "string", "time_text": "string"},
+        held_by="update_ts",
+        keeps_rejects=True,
     )
 
     # The couriers are static here, so a record has nothing to wait for.
@@ -72,12 +75,12 @@ class Deliveries(StreamJob):
         *(replace(rule, waits=False) for rule in detail.DELIVERY_RULES),
     )
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         looked_up = detail.deliveries(records.feed_deliveries(batch), self.static.kept(DM_COURIERS))
         checked = check(looked_up.drop(*VERDICT), self._RULES)
         version = records.DELIVERY_VERSION
         newest = latest_or_keyless(checked, f"if({IS_LOADED}, delivery_id, null)", version)
-        self.warehouse.upsert(self.table, self.not_outdated(scratch, self.table, newest, version))
+        self.warehouse.upsert(self.table, newest, version=version, unique=True)
 
     def result(self) -> DataFrame:
         return super().result().drop(*records.DELIVERY_VERSION)
@@ -91,22 +94,23 @@ class Products(StreamJob):
     versions = _version_log("menu_versions")
     working_tables = (versions,)
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        menus = _ranked_versions(self.warehouse, self.versions, batch)
-        listings = records.listings(records.restaurants(menus, "text_rank"))
-        listings = listings.where("product_id is not null").selectExpr("*", *detail.VALIDITY)
-        version = ["active_from", "restaurant_id"]
-        winners = latest_per_key(listings, self.table.key, [*version, "text_rank", "position"])
-        self.warehouse.upsert(self.table, self.not_outdated(scratch, self.table, winners, version))
+    def apply(self, batch: DataFrame) -> None:
+        with Scratch(self.warehouse.spark) as scratch:
+            menus = _ranked_versions(self.warehouse, scratch, self.versions, batch)
+            listings = records.listings(records.restaurants(menus, "text_rank"))
+            listings = listings.where("product_id is not null").selectExpr("*", *detail.VALIDITY)
+            version = ["active_from", "restaurant_id"]
+            winners = latest_per_key(listings, self.table.key, [*version, "text_rank", "position"])
+            self.warehouse.upsert(self.table, winners, version=version, unique=True)
 
 
 class LinePayments(StreamJob):
     """Order lines matched to bonus payments. Each half waits in a table for as long as it takes."""
 
     sources = ("order_docs", "bonus_outbox")
-    table = Table(LAYER, "line_payments", FCT_PRODUCT_SALES.columns, LINE_KEY)
+    table = Table(LAYER, "line_payments", FCT_PRODUCT_SALES.columns, LINE_KEY, filed_by="order_key")
     versions = _version_log("order_versions")
-    payments = Table(LAYER, "current_payments", BONUS_PAYMENTS.columns, LINE_KEY)
+    payments = replace(BONUS_PAYMENTS, layer=LAYER, name="current_payments", key=LINE_KEY)
     lines = Table(
         LAYER,
         "current_lines",
@@ -119,32 +123,30 @@ class LinePayments(StreamJob):
             "total_sum": MONEY,
         },
         LINE_KEY,
+        filed_by="order_key",
     )
     working_tables = (versions, payments, lines)
 
-    def apply(self, scratch: Scratch, orders: DataFrame, events: DataFrame) -> None:
+    def apply(self, orders: DataFrame, events: DataFrame) -> None:
         together(
             self.warehouse.spark,
-            lambda: self._store_lines(scratch, orders),
-            lambda: self._store_payments(scratch, events),
+            lambda: self._store_lines(orders),
+            lambda: self._store_payments(events),
         )
         halves = (self.lines, self.payments)
         with Run(self.warehouse, self.table) as run:
-            changes = [run.changes(half).selectExpr("order_key") for half in halves]
-            touched = run.keys(*changes) if run.incremental else ALL_KEYS
+            touched = run.keys(*(run.changes(half).select("order_key") for half in halves))
             lines, payments = (self.warehouse.read(half, touched) for half in halves)
             run.commit(lines.join(payments, list(LINE_KEY)).withColumnRenamed("quantity", "count"))
 
-    def _store_lines(self, scratch: Scratch, batch: DataFrame) -> None:
-        orders = _ranked_versions(self.warehouse, self.versions, batch)
-        lines = records.order_lines(records.orders(orders, "text_rank"))
-        newest = latest_per_key(
-            lines.where("product_id is not null"), LINE_KEY, ["update_ts", "text_rank", "position"]
-        ).selectExpr(*self.lines.columns)
-        newest = self.not_outdated(scratch, self.lines, newest, ["update_ts"])
-        self.warehouse.upsert(self.lines, newest)
+    def _store_lines(self, batch: DataFrame) -> None:
+        with Scratch(self.warehouse.spark) as scratch:
+            orders = _ranked_versions(self.warehouse, scratch, self.versions, batch)
+            lines = records.order_lines(records.orders(orders, "text_rank"))
+            version = ["update_ts", "text_rank", "position"]
+            newest = latest_per_key(lines.where("product_id is not null"), LINE_KEY, version)
+            self.warehouse.upsert(self.lines, newest, version=["update_ts"], unique=True)
 
-    def _store_payments(self, scratch: Scratch, batch: DataFrame) -> None:
+    def _store_payments(self, batch: DataFrame) -> None:
         newest = records.current_payments(records.payment_lines(past(batch, "id", ID_START)))
-        newest = self.not_outdated(scratch, self.payments, newest, PAYMENT_VERSION)
-        self.warehouse.upsert(self.payments, newest)
+        self.warehouse.upsert(self.payments, newest, version=PAYMENT_VERSION, unique=True)

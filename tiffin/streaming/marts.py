@@ -1,60 +1,80 @@
 """Marts fed by streams, in which a newer version takes back what the older one contributed.
 
-A batch passes through three stored steps: the newest version of each streamed row, the totals of
-the orders that those touch, and the mart periods that those orders entered or left. Each step
-follows the one before by cursor, so a crash between two of them loses nothing.
+A batch changes the newest version of some streamed rows, the totals of the orders that those
+touch, and the mart periods that those orders entered or left. Spark replays a batch that did not
+finish, and each step gives the same result again.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
-    DM_COURIER_LEDGER,
     DM_COURIERS,
     DM_DELIVERIES,
     DM_PRODUCTS,
     DM_RESTAURANTS,
-    DM_SETTLEMENT_REPORT,
     DM_USERS,
     HISTORY_START,
-    ORDER_TOTALS,
+    ORDER_DELIVERIES,
     STG_BONUS_EVENTS,
     STG_DELIVERIES,
     STG_ORDERS,
 )
+from tiffin.functions.keys import month_of
 from tiffin.functions.times import TIME
-from tiffin.loads.marts import refresh
+from tiffin.loads.marts import commit_totals, refresh
 from tiffin.loads.run import Run
 from tiffin.loads.warehouse import now
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, splittable
+from tiffin.operators.lookups import Keys, SomeKeys, splittable
 from tiffin.operators.rules import loadable, with_rejects
+from tiffin.operators.versions import latest_per_key
 from tiffin.plans import detail, records, staging
 from tiffin.plans.marts import LEDGER, SETTLEMENT, Mart, order_totals
-from tiffin.runtime.scratch import Scratch
+from tiffin.runtime.scratch import keep
 from tiffin.runtime.session import side_by_side
-from tiffin.storage.table import Table
+from tiffin.storage.table import MONTH, Table
 from tiffin.streaming.base import LAYER, StreamJob
 
+# The static tables that grow with the orders, and the column by which a batch picks from them.
+_ORDER_COLUMNS = {STG_ORDERS: "order_key", STG_DELIVERIES: "order_id", STG_BONUS_EVENTS: "order_key"}
 
-def _totals(name: str) -> Table:
-    return replace(ORDER_TOTALS, layer=LAYER, name=name)
+
+def _live(mart: Mart, name: str) -> Mart:
+    """A mart of the live layer, with totals and a copy of the payees of its own."""
+    return replace(
+        mart,
+        table=replace(mart.table, layer=LAYER),
+        totals=replace(mart.totals, layer=LAYER, name=f"{name}_totals"),
+        payees=replace(mart.payees, layer=LAYER, name=f"{name}_payees"),
+    )
 
 
 class _LiveMart(StreamJob):
     mart: Mart
     static_half: Table
+    static_payees: Table
 
     @cached_property
     def _inputs(self) -> dict[Table, DataFrame]:
         """The static tables as of one moment, with their JSON parsed once and not per batch."""
         dimensions = (DM_USERS, DM_RESTAURANTS, DM_COURIERS, DM_PRODUCTS)
         tables = (self.static_half, STG_BONUS_EVENTS, *dimensions)
-        return dict(zip(tables, side_by_side(self.warehouse.spark, self.static.kept, tables)))
+        inputs = dict(zip(tables, side_by_side(self.warehouse.spark, self._copy, tables)))
+        self.warehouse.upsert(self.mart.payees, inputs[self.static_payees], unique=True)
+        return inputs
+
+    def _copy(self, table: Table) -> DataFrame:
+        """A large table is laid out by order, so that a batch's keys skip most of its files."""
+        if table not in _ORDER_COLUMNS:
+            return self.static.kept(table)
+        order = _ORDER_COLUMNS[table]
+        rows = self.static.table(table).selectExpr("*", f"{month_of(order, 'string')} as {MONTH}")
+        return keep(rows.hint("rebalance", MONTH).sortWithinPartitions(order).drop(MONTH))
 
     def _restate(
         self,
@@ -78,41 +98,34 @@ class _LiveMart(StreamJob):
         linked = run.scratch.keep(loadable(linked).drop("items"))
         payments = touched.pick(static[STG_BONUS_EVENTS], "order_key")
         sales = loadable(detail.sales(orders, payments, linked, static[DM_PRODUCTS]))
-        before = self.warehouse.read(self.mart.totals, touched)
-        self.warehouse.replace(self.mart.totals, order_totals(sales, linked, deliveries), before)
-        run.save_cursors()
-        refresh(self.warehouse, self.mart, now(), payees=static[self.mart.payees])
+        commit_totals(run, order_totals(sales, linked, deliveries), touched)
+        refresh(self.warehouse, self.mart, now())
 
 
 class SettlementReport(_LiveMart):
     """Daily restaurant settlements, kept current as orders arrive, change and are cancelled."""
 
     sources = ("order_docs",)
-    table = replace(DM_SETTLEMENT_REPORT, layer=LAYER)
-    mart = replace(SETTLEMENT, table=table, totals=_totals("settlement_totals"))
-    static_half = STG_DELIVERIES
-    documents = Table(
-        LAYER,
-        "order_documents",
-        {"object_id": "string", "update_ts": TIME, "document": "string"},
-        ("object_id",),
-        evidence={"object_value": "string"},
+    mart = _live(SETTLEMENT, "settlement")
+    table = mart.table
+    static_half, static_payees = STG_DELIVERIES, DM_RESTAURANTS
+    documents = replace(
+        STG_ORDERS,
+        layer=LAYER,
+        name="order_documents",
+        columns={"object_id": "string", "update_ts": TIME, "document": "string"},
     )
-    working_tables = (documents, mart.totals)
+    working_tables = (documents, mart.totals, mart.payees)
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        versions = past(batch, "update_ts", HISTORY_START)
-        newest = self.not_outdated(
-            scratch, self.documents, staging.newest_documents(versions), staging.DOCUMENT_VERSION
-        )
-        damaged = staging.malformed_documents(versions)
-        self.warehouse.upsert(self.documents, with_rejects(newest, malformed_document=damaged))
+    def apply(self, batch: DataFrame) -> None:
+        checked = staging.checked_documents(past(batch, "update_ts", HISTORY_START))
+        newest = staging.newest_or_rejected(checked)
+        self.warehouse.upsert(self.documents, newest, version=staging.DOCUMENT_VERSION, unique=True)
 
         with Run(self.warehouse, self.mart.totals) as run:
-            changes = run.changes(self.documents).selectExpr("object_id")
-            touched = SomeKeys(changes) if run.incremental else ALL_KEYS
-            staged = staging.with_plain_text(self.warehouse.read(self.documents, touched))
-            closed = scratch.keep(records.orders(staged).where(detail.IS_CLOSED))
+            touched = run.keys(run.changes(self.documents).select("object_id"))
+            staged = staging.with_canonical_text(self.warehouse.read(self.documents, touched))
+            closed = run.scratch.keep(records.orders(staged).where(detail.IS_CLOSED))
             delivery_records = touched.pick(self._inputs[STG_DELIVERIES], "order_id")
             # A closed order puts its own instant into the time dimension.
             instants = closed.selectExpr("order_ts as ts").distinct()
@@ -123,45 +136,55 @@ class CourierLedger(_LiveMart):
     """Monthly courier payouts, kept current as deliveries arrive, move and are rated anew."""
 
     sources = ("delivery_feed",)
-    table = replace(DM_COURIER_LEDGER, layer=LAYER)
-    mart = replace(LEDGER, table=table, totals=_totals("ledger_totals"))
-    static_half = STG_ORDERS
+    mart = _live(LEDGER, "ledger")
+    table = mart.table
+    static_half, static_payees = STG_ORDERS, DM_COURIERS
     deliveries = Table(
         LAYER,
         "delivery_records",
-        {**DM_DELIVERIES.columns, **DM_DELIVERIES.evidence},
+        DM_DELIVERIES.types,
         DM_DELIVERIES.key,
+        filed_by="delivery_id",
+        held_by="update_ts",
+        keeps_rejects=True,
     )
-    working_tables = (deliveries, mart.totals)
+    by_order = replace(ORDER_DELIVERIES, layer=LAYER)
+    working_tables = (deliveries, by_order, mart.totals, mart.payees)
+
+    def apply(self, batch: DataFrame) -> None:
+        """The records are stored last, so that a replay still finds the ones that they replace."""
+        warehouse, all_orders = self.warehouse, self._inputs[STG_ORDERS]
+        with Run(warehouse, self.mart.totals) as run:
+            fresh = run.scratch.keep(records.feed_deliveries(staging.newest_feed_records(batch)))
+            replaced = warehouse.read(self.deliveries, SomeKeys(fresh.select("delivery_id")))
+            versions = run.scratch.keep(fresh.unionByName(replaced))
+            touched = self._touched_orders(run, versions)
+            orders = touched.pick(all_orders, "order_key")
+            naming = warehouse.read(self.by_order, touched)
+            named, placed = side_by_side(
+                warehouse.spark, run.keys, [naming.select("delivery_id"), orders.select("order_ts")]
+            )
+            coinciding = self._newest(versions, placed, "delivery_ts")
+            instants = detail.timestamps(placed.pick(all_orders, "order_ts"), coinciding)
+            delivery_records = run.scratch.keep(self._newest(versions, named, "delivery_id"))
+            self._restate(run, touched, orders, delivery_records, loadable(instants))
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        newest = records.feed_deliveries(staging.newest_feed_records(batch))
-        newest = self.not_outdated(scratch, self.deliveries, newest, records.DELIVERY_VERSION)
-        anonymous = records.feed_deliveries(batch.where("delivery_id is null"))
-        self.warehouse.upsert(self.deliveries, with_rejects(newest, id_missing=anonymous))
+            pairs = fresh.selectExpr("order_id as order_key", "delivery_id").dropna()
+            warehouse.upsert(self.by_order, pairs, unique=True)
+            anonymous = records.feed_deliveries(batch.where("delivery_id is null"))
+            rows = with_rejects(fresh, id_missing=anonymous)
+            warehouse.upsert(self.deliveries, rows, version=records.DELIVERY_VERSION)
 
-        all_orders, read = self._inputs[STG_ORDERS], partial(self.warehouse.read, self.deliveries)
-        with Run(self.warehouse, self.mart.totals) as run:
-            changes = run.changes(self.deliveries)
-            touched = self._touched_orders(run, changes) if run.incremental else ALL_KEYS
-            orders, placed = touched.pick(all_orders, "order_key"), ALL_KEYS
-            if run.incremental and self.warehouse.is_large(self.deliveries):
-                placed = run.keys(orders.selectExpr("order_ts"))
-            instants = detail.timestamps(
-                placed.pick(all_orders, "order_ts"), read(placed, by="delivery_ts")
-            )
-            self._restate(run, touched, orders, read(touched, by="order_id"), loadable(instants))
+    def _newest(self, versions: DataFrame, keys: Keys, by: str) -> DataFrame:
+        """The newest record of each of the batch's deliveries, and of some stored ones."""
+        known = versions.unionByName(self.warehouse.read(self.deliveries, keys, by))
+        return latest_per_key(known, self.deliveries.key, records.DELIVERY_VERSION)
 
-    def _touched_orders(self, run: Run, changes: DataFrame) -> Keys:
-        """The orders that any version of a changed delivery names or shares an instant with.
+    def _touched_orders(self, run: Run, versions: DataFrame) -> Keys:
+        """The orders that an old or new version of a delivery names or shares an instant with.
 
         An unfinished order counts only while a delivery or a finished order has its instant.
         """
-        changed = SomeKeys(changes.selectExpr("delivery_id"))
-        versions = changed.pick(self.warehouse.history(self.deliveries), "delivery_id")
         unfinished = self._inputs[STG_ORDERS].where(f"({detail.IS_FINISHED}) is not true")
-        instants = splittable(versions.selectExpr("delivery_ts as order_ts").distinct())
-        return run.keys(
-            versions.selectExpr("order_id"),
-            unfinished.join(instants, "order_ts", "left_semi").selectExpr("order_key"),
-        )
+        coinciding = SomeKeys(versions.select("delivery_ts")).pick(unfinished, "order_ts")
+        return run.keys(versions.select("order_id"), coinciding.select("order_key"))

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from tiffin.catalog import HISTORY_START, ID_START, STG_BONUS_EVENTS, STG_ORDERS
 from tiffin.operators.batches import past
 from tiffin.operators.parsing import with_payload
-from tiffin.operators.rules import with_rejects
 from tiffin.plans import staging
-from tiffin.runtime.scratch import Scratch
 from tiffin.streaming.base import LAYER, StreamJob
 
 
@@ -28,16 +26,12 @@ class StagedOrders(StreamJob):
         .with_column("document", "string")
     )
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
-        versions = past(batch, "update_ts", HISTORY_START)
-        newest = self.not_outdated(
-            scratch, self.table, staging.newest_documents(versions), staging.DOCUMENT_VERSION
-        )
+    def apply(self, batch: DataFrame) -> None:
+        checked = staging.checked_documents(past(batch, "update_ts", HISTORY_START))
         staged = with_payload(
-            staging.with_canonical_text(newest), "object_value", "struct<final_status string>"
+            staging.documents(checked), "object_value", "struct<final_status string>"
         ).selectExpr("* except (payload)", "payload.final_status")
-        damaged = staging.malformed_documents(versions)
-        self.warehouse.upsert(self.table, with_rejects(staged, malformed_document=damaged))
+        self.warehouse.upsert(self.table, staged, version=staging.DOCUMENT_VERSION, unique=True)
 
     def result(self) -> DataFrame:
         return super().result().drop("document")
@@ -49,6 +43,6 @@ class BonusEvents(StreamJob):
     sources = ("bonus_outbox",)
     table = replace(STG_BONUS_EVENTS, layer=LAYER)
 
-    def apply(self, scratch: Scratch, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         # An event never changes, so one that is sent twice is the same row twice.
-        self.warehouse.upsert(self.table, past(batch, "id", ID_START).distinct())
+        self.warehouse.upsert(self.table, past(batch, "id", ID_START))

@@ -2,27 +2,82 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.catalog import STG_BONUS_EVENTS
+from tiffin.catalog import LOST_PAGES
+from tiffin.functions.times import literal
+from tiffin.loads.journal import record_run
 from tiffin.loads.run import Run
-from tiffin.loads.staging import OUTBOX_CURSOR, load_staging
+from tiffin.loads.staging import WORKFLOWS, load_staging
 from tiffin.loads.warehouse import now
+from tiffin.plans.pages import PAGE_SIZE, unanswered_offsets
 from tiffin.runtime.scratch import Scratch
-from tiffin.sources.live import LiveSystems
-from tiffin.storage.warehouse import Warehouse
-from tiffin.streaming.base import LAYER, REFRESH_INTERVAL
+from tiffin.sources.live import BONUS_TABLES, COLLECTIONS, LiveSystems, as_feed
+from tiffin.sources.tables import Sources
+from tiffin.storage.cursors import Cursor
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Counts, Warehouse
+from tiffin.streaming.base import REFRESH_INTERVAL
 
+log = logging.getLogger(__name__)
 
-def sync(warehouse: Warehouse, systems: LiveSystems, run_time: datetime | None = None) -> None:
-    """Stage what has changed in the three systems since the last run."""
-    outbox_cursor = Run(warehouse, STG_BONUS_EVENTS).position(OUTBOX_CURSOR)
-    with Scratch(warehouse.spark) as scratch:
-        sources = systems.sources(warehouse.spark, scratch, run_time or now(), outbox_cursor)
-        load_staging(warehouse, sources)
+WINDOW_WORKFLOW = "delivery_window"
+WINDOW_START = Cursor("delivery_ts", "ask_from")
+
+
+def sync(
+    warehouse: Warehouse,
+    systems: LiveSystems,
+    run_time: datetime | None = None,
+    backfill: bool = False,
+) -> dict[Table, Counts]:
+    """Stage what has changed in the three systems since the last run.
+
+    Deliveries are asked for from one look-back before the last poll that lost no page, so neither
+    an outage nor a failed page leaves a gap. A ``backfill`` asks for all of them. The pages that
+    either list lost are stored in ``lost_pages``.
+    """
+    spark, run_time = warehouse.spark, run_time or now()
+    cursors, next_window = warehouse.cursors("stg"), WINDOW_START.at(run_time - systems.lookback)
+    since = None if backfill else WINDOW_START.position(cursors.load(WINDOW_WORKFLOW) or next_window)
+    cursors.save(WINDOW_WORKFLOW, WINDOW_START.at(since))
+    positions = {
+        source: Run(warehouse, table).position(cursor) for table, source, cursor in WORKFLOWS.values()
+    }
+    lost = {}
+
+    def polled(name: str, start: datetime | None = None) -> DataFrame:
+        answers = scratch.keep(systems.answers(spark, name, run_time, start))
+        missed = unanswered_offsets(answers, systems.courier_service.page_size or PAGE_SIZE)
+        stamp = (f"'{name}' as list_name", f"{literal(run_time)} as fetched_ts")
+        missed = scratch.keep(missed.selectExpr("*", *stamp))
+        lost[name] = missed.count()
+        if lost[name]:
+            log.warning("%d pages of %s went unanswered", lost[name], name)
+            warehouse.upsert(LOST_PAGES, missed, unique=True)
+        return answers
+
+    def open_table(source: str) -> DataFrame:
+        if source in COLLECTIONS:
+            return systems.collections(spark, COLLECTIONS[source], positions[source])
+        if source in BONUS_TABLES:
+            after_id = positions[source] if source == "bonus_outbox" else None
+            return systems.bonus_tables(spark, BONUS_TABLES[source], after_id)
+        if source == "courier_pages":
+            return polled("couriers")
+        return as_feed(polled("deliveries", since))
+
+    with Scratch(spark) as scratch:
+        counts = load_staging(warehouse, Sources(spark, open_table))
+    if not lost["deliveries"]:
+        cursors.save(WINDOW_WORKFLOW, next_window)
+    record_run(warehouse, counts, run_time)
+    return counts
 
 
 def keep_in_sync(warehouse: Warehouse, systems: LiveSystems) -> StreamingQuery:
@@ -37,7 +92,7 @@ def repeat(
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return (
         ticks.writeStream.foreachBatch(lambda tick, number: load())
-        .option("checkpointLocation", warehouse.folder.path(f"{LAYER}/checkpoints/{name}"))
+        .option("checkpointLocation", warehouse.checkpoint(name))
         .trigger(processingTime=interval)
         .start()
     )
