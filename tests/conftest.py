@@ -27,13 +27,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    """Treats every table as large. The jobs make their own, and so test the other way."""
-    return Warehouse(spark, str(tmp_path / "warehouse"), large_bytes=0)
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture

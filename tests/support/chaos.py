@@ -8,7 +8,7 @@ import json
 import random
 from decimal import Decimal
 
-from tests.support.world import World, at
+from tests.support.world import World, at, timed_id
 
 DAYS = [at(f"2024-{day}") for day in ("01-05", "01-20", "01-27 12:00", "02-10", "02-20", "03-10")]
 NAMES = ["Ana", "", " O'Neil ", 'Say "hi", \\n', "a\r\nb\r", "Иван 🛵", '{"$oid": "x"}', "null"]
@@ -25,12 +25,19 @@ DAMAGE = [
 ]
 
 
+def _name(prefix, number):
+    """Two ids in three carry a time, so that their rows spread over several partitions."""
+    if number % 3:
+        return timed_id(f"2024-0{number % 4 + 1}-01", ord(prefix[0]) << 16 | number)
+    return f"{prefix}{number}"
+
+
 class _Dice(random.Random):
     def mostly(self, usual, odd, share=0.08):
         return self.choice(odd) if self.random() < share else usual
 
     def key(self, prefix, count):
-        name = f"{prefix}{self.randrange(count)}"
+        name = _name(prefix, self.randrange(count))
         return self.mostly(name, [None, "", name.upper(), f"{name} "], 0.05)
 
     def wrapped(self, key):
@@ -118,7 +125,7 @@ def chaotic_world(seed):
     for poll_id, world.now in enumerate(DAYS):
         for table, prefix, keys, versions, content in collections:
             for _ in range(versions):
-                key = f"{prefix}{dice.randrange(keys)}"
+                key = _name(prefix, dice.randrange(keys))
                 update_ts = dice.mostly(world.now, [None, at("2022-01-01")], 0.03)
                 text = dice.text({"_id": dice.wrapped(key), **content(dice)})
                 for _ in range(dice.mostly(1, [2])):
@@ -127,8 +134,8 @@ def chaotic_world(seed):
         for _ in range(35):
             number = dice.randrange(80)
             world.delivery(
-                dice.mostly(f"d{number}", [None], 0.02),
-                dice.mostly(f"o{number % 60}", [dice.key("o", 60)], 0.25),
+                dice.mostly(_name("d", number), [None], 0.02),
+                dice.mostly(_name("o", number % 60), [dice.key("o", 60)], 0.25),
                 dice.time(),
                 dice.key("c", 8),
                 dice.mostly(dice.choice([3, 4, 5, 5, 5]), [None, 0, 6], 0.06),
@@ -149,4 +156,6 @@ def chaotic_world(seed):
     for rank_id, name, percent, threshold in [*ranks, (9, "top", 5, 9000)]:
         world.add("bonus_ranks", rank_id, name, Decimal(percent), Decimal(threshold))
     world.add("bonus_ranks", 11, "draft", None, None)
+    for page in dice.sample(world["courier_pages"], 20):
+        world.add("delivery_pages", *page)
     return world

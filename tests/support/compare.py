@@ -1,6 +1,7 @@
 """Comparing results without regard to row order."""
 
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -37,3 +38,9 @@ def assert_matches_sql(actual, statement, data_dir):
 def stored(warehouse, table, *columns):
     """A stored table's declared columns, or the chosen ones."""
     return warehouse.read(table).selectExpr(*(columns or table.columns))
+
+
+def data_files(warehouse, table):
+    """The paths, inside a table's folder, of its Parquet files. A rewritten file has a new name."""
+    home = Path(warehouse.folder.root, table.layer, table.name)
+    return {str(file.relative_to(home)) for file in home.glob("*/*.parquet")}

@@ -1,6 +1,7 @@
 """DataFrames from literal rows."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,4 +16,5 @@ def frame(spark, ddl, rows):
 def evaluate(spark, expression, texts, prepare=lambda rows: rows):
     """The value of an expression on the column ``text``, for each of the texts in order."""
     rows = prepare(frame(spark, "place int, text string", enumerate(texts)))
-    return [value for _, value in sorted(rows.selectExpr("place", expression).collect())]
+    column = F.expr(expression) if isinstance(expression, str) else expression
+    return [value for _, value in sorted(rows.select("place", column).collect())]

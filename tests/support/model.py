@@ -3,7 +3,7 @@
 Rows are visited from the oldest to the newest, so the last assignment to a key is its winner.
 """
 
-from collections import defaultdict, namedtuple
+from collections import Counter, defaultdict, namedtuple
 from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
@@ -98,7 +98,7 @@ def products(menus):
     found = {}
     for menu in sorted(menus, key=lambda menu: (menu.update_ts, menu.key)):
         for _, listing in numbered(get(menu.value, "menu")):
-            key, price = text(get(listing, "_id")), fit(money(get(listing, "price")), 14, 2)
+            key, price = text(get(listing, "_id")), money(get(listing, "price"), 14, 2)
             found[key] = (key, text(get(listing, "name")), price, menu.update_ts, END, menu.key)
     return {key: row for key, row in found.items() if key is not None}
 
@@ -148,11 +148,33 @@ def visible(world, cut):
     return tables
 
 
+def staging(sources):
+    """The staging tables, each a dictionary from key to row."""
+    valid_ranks = [row for row in sources["bonus_ranks"] if None not in row and min(row[2:]) >= 0]
+    return {
+        "stg_users": documents(sources["user_docs"]),
+        "stg_restaurants": documents(sources["restaurant_docs"]),
+        "stg_orders": documents(sources["order_docs"]),
+        "stg_couriers": couriers(sources["courier_pages"]),
+        "stg_deliveries": deliveries(sources["delivery_feed"]),
+        "stg_ranks_snapshot": {row.id: row for row in valid_ranks},
+        "stg_bonus_users": {row.id: row for row in sources["bonus_users"]},
+        "stg_bonus_events": {row.id: row for row in sources["bonus_outbox"] if row.id > -1},
+    }
+
+
 class Model:
     """The detail tables, each a dictionary from key to row, and the marts over them."""
 
     def __init__(self):
-        self.tables = defaultdict(dict)
+        self.tables, self.held = defaultdict(dict), Counter()
+
+    def keyed(self, name):
+        """A detail table or mart as a new dictionary from key to row."""
+        key_end = {"dm_settlement_report": 3, "dm_courier_ledger": 4}.get(name)
+        if key_end is None:
+            return dict(self.tables[name])
+        return {(row[0], *row[2:key_end]): row for row in self.rows(name)}
 
     def rows(self, name):
         marts = {
@@ -164,7 +186,7 @@ class Model:
         return [tuple(row) for row in rows]
 
     def run(self, world, cut=None):
-        sources = visible(world, cut)
+        sources, self.held = visible(world, cut), Counter()
         orders, feed = documents(sources["order_docs"]), newest_records(sources["delivery_feed"])
         self._load_independent(sources, orders.values(), feed.values())
         self._load_orders(orders.values(), feed.values())
@@ -174,6 +196,8 @@ class Model:
             sale = Sale(order, product, *line, *paid.get((order, product), (None, None)))
             if linked and None not in sale:
                 self.tables["fct_product_sales"][order, product] = sale
+            else:
+                self.held["fct_product_sales"] += 1
         return self
 
     def _load_independent(self, sources, orders, feed):
@@ -186,6 +210,8 @@ class Model:
         for key, _, courier in couriers(sources["courier_pages"]).values():
             if get(courier, "name") is not None:
                 tables["dm_couriers"][key] = (key, text(get(courier, "name")))
+            else:
+                self.held["dm_couriers"] += 1
         times = [record.delivery_ts for record in feed] + [
             get(order.value, "date")
             for order in orders
@@ -200,6 +226,8 @@ class Model:
         for record in sorted(feed, key=lambda record: (record.fetched_ts, record.delivery_id)):
             if row := valid_delivery(record, tables["dm_couriers"]):
                 tables["dm_deliveries"][row.key] = row
+            else:
+                self.held["dm_deliveries"] += 1
             if record.delivery_id in tables["dm_deliveries"]:
                 delivered[record.order_id] = record.delivery_id
         for key, _, value in orders:
@@ -218,6 +246,8 @@ class Model:
                 and order.delivery is not None
             ):
                 tables["dm_orders"][key] = order
+            else:
+                self.held["dm_orders"] += 1
 
     def _settlements(self):
         days = defaultdict(list)
@@ -256,8 +286,7 @@ class Model:
 
 def restatements(before, after, mart):
     """How each row of a mart differs between two models."""
-    key_end = 3 if mart == "dm_settlement_report" else 4
-    old, new = ({(row[0], *row[2:key_end]): row for row in m.rows(mart)} for m in (before, after))
+    old, new = before.keyed(mart), after.keyed(mart)
     for key in old | new:
         if key in old and key in new:
             change = "unchanged" if old[key] == new[key] else "updated"
@@ -266,6 +295,44 @@ def restatements(before, after, mart):
         yield *key, change, *(rows[key][-1] if key in rows else None for rows in (old, new))
 
 
+def run_log(world, cuts, names):
+    """For each run and table: new, changed and vanished keys, stored rows and held rows."""
+    built, before = Model(), defaultdict(dict)
+    holding = ("dm_couriers", "dm_deliveries", "dm_orders", "fct_product_sales")
+    for run_no, cut in enumerate(cuts, start=1):
+        staged = staging(visible(world, cut))
+        built.run(world, cut)
+        for name in names:
+            old, new = before[name], staged[name] if name in staged else built.keyed(name)
+            changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+            counts = len(new.keys() - old.keys()), changed, len(old.keys() - new.keys()), len(new)
+            yield run_no, name, *counts, built.held[name] if name in holding else None
+            before[name] = new
+
+
+def drift(stored, rebuilt, table, amount):
+    """The keys of a table on which two models disagree, how, and each side's ``amount``."""
+    sides = stored.keyed(table.name), rebuilt.keyed(table.name)
+    for key in sides[0] | sides[1]:
+        old, new = (dict(zip(table.columns, side.get(key, ()))) for side in sides)
+        if old != new:
+            kind = "different" if old and new else "stored_only" if old else "rebuilt_only"
+            changed = sorted(name for name in old if name in new and old[name] != new[name])
+            amounts = old.get(amount), new.get(amount)
+            yield table.name, *_key_texts(key), kind, ",".join(changed) or None, *amounts
+
+
+def _key_texts(key):
+    match key:
+        case datetime():
+            return f"{key:%Y-%m-%d %H:%M:%S.%f}", ""
+        case courier, year, month:
+            return courier, f"{year}-{month:02d}"
+        case first, second:
+            return first, str(second)
+    return key, ""
+
+
 def _tier(rating):
     for below, percent, minimum in (("4", 5, 100), ("4.5", 7, 150), ("4.9", 8, 175)):
         if rating < Fraction(below):

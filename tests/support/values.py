@@ -58,9 +58,9 @@ def fit(number, digits, places):
     return rounded if abs(rounded) < 10 ** (digits - places) else None
 
 
-def money(value):
+def money(value, digits=19, places=5):
     readable = re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", text(value) or "", re.ASCII)
-    return fit(text(value), 19, 5) if readable else None
+    return fit(text(value), digits, places) if readable else None
 
 
 def integer(value, bits=32):

@@ -2,7 +2,7 @@
 
 import json
 from collections import namedtuple
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -30,6 +30,11 @@ def at(moment):
     return datetime.fromisoformat(moment) if isinstance(moment, str) else moment
 
 
+def timed_id(moment, number=0):
+    """An id as the sources give them out, which starts with its time of creation."""
+    return f"{int(at(moment).replace(tzinfo=UTC).timestamp()):08x}{number:016x}"
+
+
 def write_rows(table, rows, path):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([row._asdict() for row in rows], ARROW_SCHEMAS[table])

@@ -47,6 +47,15 @@ def test_load_reports_control_totals(output, sources, root):
     assert by_table["dm_settlement_report"] == (1, Decimal("1212.88"))
 
 
+def test_runs_are_logged_with_their_counts(output, root):
+    log = output("runs", "--warehouse", root).where("table_name = 'dm_orders' and not idle")
+    assert_rows(log.select("inserted_rows", "pending_rows", "stored_rows"), [(4, 1, 4)])
+
+
+def test_a_warehouse_loaded_at_once_has_not_drifted(output, sources, root):
+    assert_rows(output("audit", "--sources", sources, "--warehouse", root), [])
+
+
 def test_a_parameter_is_only_ever_data(output, root):
     statement = "select courier_id from dm_couriers where courier_name in (:a, :b)"
     parameters = ["--param", "a", "O'Neil", "--param", "b", "') or ('' = '"]
@@ -69,8 +78,8 @@ def test_every_report_is_the_same_on_stored_tables_and_on_sources(spark, sources
 
 def test_payouts_are_exported_by_month(root, tmp_path, capsys):
     assert main(["export-payouts", str(tmp_path), "--warehouse", root]) == 0
-    edition = Path(capsys.readouterr().out.strip())
-    [file] = edition.glob("settlement_year=2023/settlement_month=1/*.csv")
+    export = Path(capsys.readouterr().out.strip())
+    [file] = export.glob("settlement_year=2023/settlement_month=1/*.csv")
     assert '"2","c2","Иван","300.00","0.00","300.00"' in file.read_text("utf-8")
 
 
@@ -93,14 +102,12 @@ def test_a_ready_made_job_takes_typed_parameters(output, sources):
     assert main([*job, "misspelt", "1"]) == 1
 
 
-def test_a_stream_carries_on_after_its_tables_are_compacted(spark, tmp_path, capsys):
+def test_a_stream_settles_ties_across_its_starts(spark, tmp_path):
     world, root = World(), str(tmp_path / "warehouse")
     for name, price in ("b", 2), ("c", 3), ("a", 1):
         world.restaurant("r1", name, p1=price)
         path = tmp_path / "restaurant_docs" / f"{name}.parquet"
         write_rows("restaurant_docs", world["restaurant_docs"][-1:], path)
         assert main(["stream", "dm_products", "--inbox", str(tmp_path), "--warehouse", root]) == 0
-        assert main(["compact", "--stream", "dm_products", "--warehouse", root]) == 0
-    assert f"{root}/live/menu_versions/generation=2" in capsys.readouterr().out
     # All three versions have one time, so the greatest text wins although it did not come last.
     assert_rows(Products(Warehouse(spark, root)).result().select("product_price"), [(3,)])

@@ -4,14 +4,15 @@ from copy import deepcopy
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support.compare import assert_rows, bag, stored
+from tests.support.compare import assert_rows, bag, data_files, stored
 from tests.support.model import Model
-from tests.support.world import at, town
+from tests.support.world import at, timed_id, town
 from tiffin import catalog
 from tiffin.loads.custom import CustomLoad
 from tiffin.loads.detail import DELIVERIES_CURSOR, ORDERS_CURSOR
@@ -21,12 +22,19 @@ from tiffin.operators.rules import Rule
 from tiffin.plans import records
 from tiffin.plans.marts import STANDARD_TERMS
 from tiffin.reports.status import held_rows
-from tiffin.runtime.session import side_by_side
+from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
 
 DERIVED_TABLES = (*catalog.DETAIL_TABLES, *catalog.MART_TABLES)
+UNDELIVERED = ("dm_orders", "pending", "not_delivered", 1)
+HELD = [
+    ("dm_deliveries", "quarantined", "rate_range", 1),
+    UNDELIVERED,
+    ("fct_product_sales", "pending", "no_payment", 2),
+    ("fct_product_sales", "pending", "order_not_loaded", 1),
+]
 
 
 def first_day():
@@ -66,7 +74,8 @@ def story(spark, tmp_path_factory):
     folder, world = tmp_path_factory.mktemp("story"), first_day()
     warehouse = Warehouse(spark, str(folder / "warehouse"))
     load_warehouse(warehouse, Sources.in_folder(spark, world.write(folder)))
-    before = {table: warehouse.read(table) for table in DERIVED_TABLES}
+    watched = catalog.DM_RESTAURANTS, catalog.FCT_PRODUCT_SALES, catalog.DM_SETTLEMENT_REPORT
+    before = {table: keep(warehouse.read(table)) for table in watched}
     add_second_day(world)
     sources = Sources.in_folder(spark, world.write(folder))
     load_warehouse(warehouse, sources, run_time=world.now)
@@ -117,9 +126,9 @@ def test_a_dropped_product_stays_or_passes_to_another_menu(story):
     assert {("shared", "r3"), ("dropped", "r4")} <= set(bag(products))
 
 
-def test_untouched_rows_and_periods_are_not_written_again(story):
+def test_untouched_rows_and_periods_are_not_passed_on(story):
     def rewritten(table, column):
-        return values_of(story.warehouse.history(table, after_batch=1), column)
+        return values_of(story.warehouse.changed_since(table, load_no=1), column)
 
     assert not {"steady", "renamed"} & rewritten(catalog.FCT_PRODUCT_SALES, "order_key")
     assert date(2022, 6, 1) not in rewritten(catalog.DM_SETTLEMENT_REPORT, "settlement_date")
@@ -127,21 +136,13 @@ def test_untouched_rows_and_periods_are_not_written_again(story):
 
 
 def test_only_rows_that_still_wait_are_held(story):
-    assert_rows(
-        held_rows(story.warehouse),
-        [
-            ("dm_deliveries", "quarantined", "rate_range", 1),
-            ("dm_orders", "pending", "not_delivered", 1),
-            ("fct_product_sales", "pending", "no_payment", 2),
-            ("fct_product_sales", "pending", "order_not_loaded", 1),
-        ],
-    )
+    assert_rows(held_rows(story.warehouse), HELD)
 
 
 def test_a_run_without_news_writes_nothing_but_its_time(story, copy):
     load_warehouse(copy, story.sources, run_time=at("2023-03-03"))
     for table in DERIVED_TABLES:
-        assert copy.batches(table) == story.warehouse.batches(table)
+        assert data_files(copy, table) == data_files(story.warehouse, table)
     assert copy.cursors("cdm").load("dm_courier_ledger")["last_loaded_ts"] == "2023-03-03 00:00:00"
 
 
@@ -151,17 +152,58 @@ def test_new_terms_restate_every_period(story, copy):
     assert values_of(copy.read(catalog.DM_SETTLEMENT_REPORT), "order_processing_fee") == {0}
 
 
-def test_loads_carry_on_after_a_compaction_even_of_unseen_changes(spark, story, copy, tmp_path):
+def test_a_change_staged_by_an_earlier_run_still_reaches_the_marts(spark, story, copy, tmp_path):
     world = deepcopy(story.world)
     world.now = at("2023-03-03")
     world.delivery("d-steady", "shortened", "2023-01-04 12:30:00")
+    world.delivery("d-bad", "nowhere", "2023-01-05 12:30:00", rate=5)
     sources = Sources.in_folder(spark, world.write(tmp_path))
     load_warehouse(copy, sources, [catalog.STG_DELIVERIES])
-    side_by_side(spark, copy.compact, catalog.ALL_TABLES)
     load_warehouse(copy, sources)
     model = Model().run(first_day()).run(story.world).run(world)
     for table in DERIVED_TABLES:
         assert_rows(stored(copy, table), model.rows(table.name), table.name)
+    assert_rows(held_rows(copy), [("fct_product_sales", "pending", "no_payment", 2), UNDELIVERED])
+
+
+def test_an_identical_poll_restamps_staging_and_changes_nothing_else(spark, story, copy, tmp_path):
+    world = deepcopy(story.world)
+    world.now = at("2023-03-03")
+    world.delivery("d-steady", "steady", "2022-06-01 12:30:00", "c3")
+    world.delivery("d-bad", "nowhere", "2023-01-05 12:30:00", rate=6)
+    counts = load_warehouse(copy, Sources.in_folder(spark, world.write(tmp_path)))
+    assert counts[catalog.STG_DELIVERIES].changed_rows == 2
+    assert copy.cursors("dds").load("dm_deliveries")["last_loaded_ts"] == "2023-03-03 00:00:00"
+    for table in DERIVED_TABLES:
+        assert data_files(copy, table) == data_files(story.warehouse, table)
+    assert_rows(held_rows(copy), HELD)
+
+
+def test_an_increment_opens_no_file_of_an_older_month(spark, warehouse, tmp_path):
+    def sell(day):
+        order, delivery = timed_id(day, 1), timed_id(day, 2)
+        world.order(order, f"{day} 12:00", [("p1", 1, 100)])
+        world.delivery(delivery, order, f"{day} 12:30:00")
+        world.payment(order, event_ts=day, p1=(0, 0))
+
+    world, days = town(), ["2022-05-05", "2022-09-09", "2023-02-01", "2023-02-28"]
+    for day in days[:-1]:
+        sell(day)
+    load_warehouse(warehouse, Sources.in_folder(spark, world.write(tmp_path)))
+    old_files = Path(warehouse.folder.root).glob("*/*/filed_month=2022-*/*.parquet")
+    history = {file: file.read_bytes() for file in old_files}
+    for file in history:
+        file.write_bytes(b"made unreadable for this test")
+
+    world.now = at("2023-03-02")
+    sell(days[-1])
+    world.delivery(timed_id(days[2], 2), timed_id(days[2], 1), f"{days[2]} 12:30:00", "c2", tip="9")
+    load_warehouse(warehouse, Sources.in_folder(spark, world.write(tmp_path)))
+    for file, content in history.items():
+        file.write_bytes(content)
+    assert len(history) > 20
+    for table in catalog.MART_TABLES:
+        assert_rows(stored(warehouse, table), Model().run(world).rows(table.name), table.name)
 
 
 def test_a_custom_load_settles_repeated_keys_and_quarantines(copy):
@@ -171,14 +213,14 @@ def test_a_custom_load_settles_repeated_keys_and_quarantines(copy):
         "last_orders",
         catalog.STG_ORDERS,
         target,
-        records.order_headers,
+        records.orders,
         version=["order_ts"],
         rules=[Rule("cancelled", "order_status = 'CANCELLED'")],
     )
-    for _ in range(2):
-        assert_rows(load.run(copy), [("r1", "paid-early"), ("r2", "renamed")])
+    first, second = load.run(copy), load.run(copy)
+    assert (first.inserted_rows, first.quarantined_rows, second.idle) == (2, 1, True)
+    assert_rows(stored(copy, target), [("r1", "paid-early"), ("r2", "renamed")])
     assert_rows(copy.quarantine(target), [("r1", "cancelled", "cancelled")])
-    assert len(copy.batches(target)) == 1
 
 
 def test_a_quiet_input_keeps_its_cursor(spark, warehouse, tmp_path):

@@ -2,6 +2,8 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -14,13 +16,8 @@ from tiffin.operators.groups import with_group_value
 from tiffin.operators.lookups import SomeKeys, flag_missing, orphan_keys, repeated_keys
 from tiffin.operators.ordered import with_prior_max, with_row_number, with_running_total
 from tiffin.operators.rules import RejectedBatch, Rule, check, count_violations, require_clean
-from tiffin.operators.versions import (
-    compare,
-    latest_per_key,
-    merge_listed,
-    new_or_changed,
-    not_older_than,
-)
+from tiffin.operators.versions import compare, latest_per_key
+from tiffin.runtime.scratch import shared_folder
 
 RULES = [Rule("negative", "n < 0"), Rule("odd", "n % 2 != 0"), Rule("large", "n > 9", waits=True)]
 
@@ -31,28 +28,11 @@ def test_the_greatest_version_wins_and_null_is_the_least(spark):
     assert_rows(latest, [("a", 2, "b"), ("b", 1, "x")])
 
 
-def test_an_older_version_does_not_replace_a_stored_one(spark):
-    stored = frame(spark, "k int, v int", [(1, 5), (2, 5), (3, 5)])
-    batch = frame(spark, "k int, v int", [(1, 4), (2, 5), (3, 6), (4, 0)])
-    assert_rows(not_older_than(batch, stored, ["k"], ["v"]), [(2, 5), (3, 6), (4, 0)])
-
-
-def test_merging_changes_only_listed_columns_and_nulls_count(spark):
-    ddl = "a int, b int, kept string, listed string"
-    stored = frame(spark, ddl, [(1, 1, None, "old"), (1, 2, "old", "old"), (9, 9, "old", "old")])
-    batch = frame(spark, ddl, [(1, 1, "new", "new"), (1, 2, "new", None), (2, 1, "new", "new")])
-    merged = merge_listed(batch, stored, ["a", "b"], ["listed"])
-    assert_rows(merged, [(1, 1, None, "new"), (1, 2, "old", None), (2, 1, "new", "new")])
-    with pytest.raises(ValueError, match="misspelt"):
-        merge_listed(batch, stored, ["a", "b"], ["misspelt"])
-
-
 def test_two_nulls_are_no_change(spark):
     before = frame(spark, "k int, v int", [(1, None), (2, None), (3, 3)])
     after = frame(spark, "k int, v int", [(1, None), (2, 2), (4, None)])
     changes = compare(before, after, ["k"]).select("k", "change")
     assert_rows(changes, [(1, "unchanged"), (2, "updated"), (3, "deleted"), (4, "inserted")])
-    assert_rows(new_or_changed(after, before), [(2, 2), (4, None)])
 
 
 def test_a_verdict_names_every_broken_rule_and_waiting_comes_first(spark):
@@ -132,6 +112,14 @@ def test_batch_numbers_equal_taking_batch_after_batch(spark, cap, size):
     assert_rows(number_batches(rows, "n", cap), expected)
 
 
+def test_numbering_batches_keeps_only_the_table_that_its_result_reads(spark):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("*/*/*/_SUCCESS"))
+    numbered = number_batches(frame(spark, "n int", zip(range(40))), "n", 1)
+    assert len(set(shared.glob("*/*/*/_SUCCESS")) - before) == 1
+    assert numbered.count() == 40
+
+
 def test_components_equal_merging_sets_one_edge_at_a_time(spark):
     dice = random.Random(0)
     chain = dice.sample(range(1000, 1100), 100)

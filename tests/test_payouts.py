@@ -122,8 +122,10 @@ def test_an_export_reads_back_exactly_and_replaces_the_one_before(spark, tmp_pat
     ]
     ddl = ", ".join(f"{name} {kind}" for name, kind in list(payout_export.COLUMNS.items())[1:])
     payout_export.write_export(frame(spark, ddl, [(2023, *rows[0][1:])]), str(tmp_path))
-    edition = payout_export.write_export(frame(spark, ddl, reversed(rows)), str(tmp_path))
+    export = payout_export.write_export(frame(spark, ddl, reversed(rows)), str(tmp_path))
     expected = [(line_no, *row) for line_no, row in enumerate(rows, start=1)]
     assert_rows(payout_export.read_export(spark, str(tmp_path)), expected)
-    files = list(Path(edition).glob("settlement_year=2024/settlement_month=*/*.csv"))
+    plain = spark.read.options(header=True, multiLine=True, escape='"', recursiveFileLookup=True)
+    assert plain.csv(str(tmp_path)).count() == len(rows)
+    files = list(Path(export).glob("settlement_year=2024/settlement_month=*/*.csv"))
     assert files and all(pd.read_csv(file)["line_no"].is_monotonic_increasing for file in files)

@@ -1,11 +1,13 @@
 """The properties of physical plans that matter on a cluster."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
 from tiffin import catalog
 from tiffin.loads.staging import load_staging
+from tiffin.loads.warehouse import load_warehouse
 from tiffin.operators.batches import past
 from tiffin.operators.lookups import SomeKeys, flag_missing, splittable
 from tiffin.plans import records, staging
@@ -26,24 +28,32 @@ def sources(spark, chaos_dir, settings):
     return Sources.in_folder(spark, chaos_dir)
 
 
-def test_no_table_needs_python_a_broadcast_or_a_single_task(sources):
+def test_no_table_needs_row_wise_python_a_broadcast_or_a_single_task(sources):
     view = Preview(sources)
     for table in RECIPES:
         text = plan(view.candidates(table))
-        for operator in ("Python", "Broadcast", "Cartesian", "SinglePartition"):
+        for operator in ("BatchEvalPython", "Broadcast", "Cartesian", "SinglePartition"):
             assert operator not in text, f"{operator} in {table}"
 
 
-def test_versions_are_thinned_before_the_shuffle_and_the_cursor_reaches_the_scan(sources):
+def test_versions_are_scanned_once_past_the_cursor_and_thinned_before_the_shuffle(sources):
     changed = past(sources["order_docs"], "update_ts", datetime(2024, 2, 1))
-    text = plan(staging.newest_documents(changed))
+    text = plan(staging.documents(staging.checked_documents(changed)))
+    assert text.count("FileScan") == 1
     assert text.index("Exchange") < text.index("1, Partial")
     assert "GreaterThan(update_ts,2024-02-01" in text
 
 
 def test_a_payload_is_parsed_once_whatever_is_filtered_afterwards(sources):
     payments = records.current_payments(records.payment_lines(sources["bonus_outbox"]))
-    assert plan(payments.where("account_id > 0")).count("parseJson") == 1
+    assert plan(payments.where("account_id > 0")).count("ArrowEvalPython") == 1
+
+
+def test_a_run_parses_the_staged_orders_once(sources, warehouse, monkeypatch):
+    parse = Mock(wraps=records.orders)
+    monkeypatch.setattr(records, "orders", parse)
+    load_warehouse(warehouse, sources, [catalog.FCT_PRODUCT_SALES])
+    parse.assert_called_once()
 
 
 def test_an_increment_shuffles_no_stored_table(sources, warehouse):

@@ -3,7 +3,10 @@
 from tests.support import model, values
 from tests.support.compare import assert_rows
 from tests.support.model import Model
+from tiffin.catalog import PUBLISHED_TABLES
 from tiffin.jobs import drills, replays
+from tiffin.reports.drift import AUDITED_TABLES
+from tiffin.reports.status import CONTROL_COLUMNS
 from tiffin.runtime.session import side_by_side
 
 
@@ -13,8 +16,11 @@ def test_second_runs_and_restarts(spark, chaos, chaos_dir):
         replays.settlement_refresh,
         replays.ledger_refresh,
         drills.warehouse_restart,
+        replays.load_run_log,
+        replays.warehouse_drift_audit,
     )
-    sales, days, months, restarted = side_by_side(spark, lambda job: job(spark, chaos_dir), jobs)
+    results = side_by_side(spark, lambda job: job(spark, chaos_dir).collect(), jobs)
+    sales, days, months, restarted, log, drifted = results
     first, at_once = Model().run(chaos, replays.DEFAULT_CUT), Model().run(chaos)
     second = Model().run(chaos, replays.DEFAULT_CUT).run(chaos)
 
@@ -23,6 +29,11 @@ def test_second_runs_and_restarts(spark, chaos, chaos_dir):
     assert_rows(days, model.restatements(first, second, "dm_settlement_report"))
     assert_rows(months, model.restatements(first, second, "dm_courier_ledger"))
     assert_rows(restarted, at_once.rows("dm_settlement_report"))
+    names = [table.name for table in PUBLISHED_TABLES]
+    assert_rows(log, model.run_log(chaos, [replays.DEFAULT_CUT, None, None], names))
+    for table in AUDITED_TABLES:
+        expected = model.drift(second, at_once, table, CONTROL_COLUMNS.get(table))
+        assert_rows([row for row in drifted if row.table_name == table.name], expected)
 
 
 def test_surrogate_ids_are_distinct_and_survive_a_second_load(spark, chaos, chaos_dir):

@@ -2,7 +2,7 @@
 
 import io
 import json
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
 
@@ -11,12 +11,14 @@ import pytest
 from tests.support.compare import assert_rows, stored
 from tests.support.frames import frame
 from tiffin import catalog
+from tiffin.loads.staging import load_documents
+from tiffin.operators.rules import RejectedBatch
 from tiffin.plans import pages, records
-from tiffin.runtime.scratch import Scratch
 from tiffin.sources import database, exports, paged
-from tiffin.sources.live import LiveSystems, connected_collections
+from tiffin.sources.live import LiveSystems, connected_collections, exported_collections
 from tiffin.sources.paged import PagedService, poll
 from tiffin.sources.tables import SCHEMAS
+from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.sync import keep_in_sync, sync
 
 NOON = datetime(2024, 3, 10, 12)
@@ -120,22 +122,64 @@ def test_a_connector_frame_becomes_documents(spark, tmp_path):
     users.write.parquet(str(tmp_path / "users"))
     read = connected_collections("parquet", {"path": f"{tmp_path}/{{collection}}"})
     document = '{"_id":1,"name":null,"update_ts":"2024-03-10 12:00:00"}'
-    documents = read(spark, "users").select("object_id", "update_ts", "document")
+    documents = read(spark, "users", catalog.HISTORY_START)
     assert_rows(documents, [("1", NOON, document)])
 
 
-def test_a_lost_delivery_page_is_logged_and_fails_a_backfill(spark, caplog):
-    def fetch(url, headers, params):
-        return "[]" if params["offset"] else None
-
-    def deliveries(**options):
-        service = PagedService(URL, fetch=fetch, pause_seconds=0)
-        systems = LiveSystems(None, None, service, readers=1, **options)
-        return systems.sources(spark, Scratch(spark), NOON, outbox_cursor=-1)["delivery_feed"]
-
-    assert deliveries().isEmpty() and "1 pages of deliveries" in caplog.text
-    with pytest.raises(ConnectionError, match="backfill lost 1 pages"):
-        deliveries(lookback=None)
+def test_zoned_times_keep_their_order_when_the_session_turns_its_clock(spark, settings, tmp_path):
+    settings({"spark.sql.session.timeZone": "Europe/Berlin"})
+    times = [datetime(2024, 10, 27, 0, 50), datetime(2024, 10, 27, 1, 10)]
+    zoned = enumerate(time.replace(tzinfo=UTC) for time in times)
+    frame(spark, "_id int, update_ts timestamp", zoned).write.parquet(str(tmp_path / "users"))
+    read = connected_collections("parquet", {"path": f"{tmp_path}/{{collection}}"})
+    assert_rows(read(spark, "users", NOON).select("update_ts"), zip(times))
+    assert_rows(read(spark, "users", times[0]).select("update_ts"), zip(times[1:]))
+
+
+def test_damaged_lines_fail_a_strict_load_and_each_file_is_read_once(spark, warehouse, tmp_path):
+    def load(target):
+        versions = exported_collections(str(tmp_path))(spark, "users", NOON)
+        return load_documents(target, catalog.STG_USERS, versions)
+
+    def line(key, day):
+        return json.dumps({"_id": key, "update_ts": f"2024-03-0{day} 00:00:00"}) + "\n"
+
+    (tmp_path / "users").mkdir()
+    (tmp_path / "users/1.json").write_text(line("good", 5) + '{"_id": "cut\n{"_id": "timeless"}')
+    with pytest.raises(RejectedBatch, match=r"malformed_document \(1\), time_missing \(1\)"):
+        load(Warehouse(spark, warehouse.folder.root, strict=True))
+    assert_rows(stored(warehouse, catalog.STG_USERS), [])
+    assert load(warehouse).quarantined_rows == 2
+    rejects = warehouse.quarantine(catalog.STG_USERS).select("object_value")
+    assert_rows(rejects, [('{"_id": "cut',), ('{"_id": "timeless"}',)])
+
+    (tmp_path / "users/1.json").write_text(line("only seen by a second reading", 6))
+    (tmp_path / "users/2.json").write_text(line("late", 1) + line("good", 1))
+    load(warehouse)
+    staged = stored(warehouse, catalog.STG_USERS, "object_id", "day(update_ts)")
+    assert_rows(staged, [("good", 5), ("late", 1)])
+
+
+def test_neither_an_outage_nor_a_lost_page_leaves_a_gap(spark, warehouse):
+    def sync_on(day, lost_offset=None):
+        def fetch(url, headers, params):
+            times = (str(NOON + timedelta(days)) for days in range(day + 1))
+            shown = [{"_id": t, "delivery_id": t} for t in times if t >= params.get("from", "")]
+            page = json.dumps(shown[params["offset"] :][: params["limit"]])
+            return None if params["offset"] == lost_offset else page
+
+        systems = LiveSystems(
+            lambda *request: frame(spark, SCHEMAS["user_docs"], []),
+            lambda _, name, after: frame(spark, SCHEMAS[f"bonus_{name}"], []),
+            PagedService(URL, page_size=3, fetch=fetch, pause_seconds=0),
+            readers=1,
+        )
+        counts = sync(warehouse, systems, NOON + timedelta(day))
+        return counts[catalog.STG_DELIVERIES].stored_rows
+
+    assert [sync_on(0), sync_on(10, lost_offset=0), sync_on(20)] == [1, 9, 21]
+    lost = [(name, NOON + timedelta(10), 0, 3) for name in ("couriers", "deliveries")]
+    assert_rows(stored(warehouse, catalog.LOST_PAGES), lost)
 
 
 def test_syncing_pulls_the_changes_of_all_three_systems(spark, warehouse, tmp_path, bonus_database):
@@ -172,4 +216,4 @@ def test_syncing_pulls_the_changes_of_all_three_systems(spark, warehouse, tmp_pa
     query.stop()
     counts = [stored(warehouse, table).count() for table in catalog.STAGING_TABLES]
     assert counts == [1, 1, 2, 1, 1, 1, 1, 2]
-    assert warehouse.history(catalog.STG_BONUS_EVENTS).count() == 2
+    assert warehouse.changed_since(catalog.STG_BONUS_EVENTS, load_no=1).count() == 1

@@ -11,6 +11,10 @@ from tiffin import catalog
 from tiffin.jobs import staging as jobs
 from tiffin.jobs.extraction import normalize_documents
 from tiffin.loads.staging import SYSTEMS, drain_ranks, load_documents, load_staging
+from tiffin.loads.takeover import carry_on, row_origins, take_over
+from tiffin.loads.warehouse import load_warehouse
+from tiffin.plans.views import Preview, Stored
+from tiffin.reports.sales import order_lines
 from tiffin.sources.tables import Sources
 
 
@@ -56,8 +60,8 @@ def test_two_loads_equal_one_and_a_rerun_writes_nothing(spark, warehouse, chaos,
     assert envelopes(couriers) == model.couriers(chaos["courier_pages"])
     assert envelopes(deliveries) == model.deliveries(chaos["delivery_feed"])
     assert_rows(events, [event for event in chaos["bonus_outbox"] if event.id > -1])
-    assert [len(warehouse.batches(table)) for table in tables] == [2, 2, 2, 2]
-    assert not warehouse.batches(catalog.STG_USERS)
+    assert [warehouse.statistics(table).loads for table in tables] == [2, 2, 2, 2]
+    assert not warehouse.exists(catalog.STG_USERS)
 
 
 def test_rejects_are_quarantined_unchanged_and_move_the_cursor(spark, warehouse, tmp_path):
@@ -86,9 +90,9 @@ def test_capped_runs_take_ties_whole_and_keep_microseconds(spark, warehouse, tmp
     for number, world.now in enumerate(map(at, times)):
         world.user(f"u{number}")
     versions = Sources.in_folder(spark, world.write(tmp_path))["user_docs"]
-    while load_documents(warehouse, catalog.STG_USERS, versions, cap=2):
+    while not load_documents(warehouse, catalog.STG_USERS, versions, cap=2).idle:
         pass
-    runs = warehouse.history(catalog.STG_USERS).select("object_id", "batch_no")
+    runs = warehouse.changed_since(catalog.STG_USERS).select("object_id", "load_no")
     assert_rows(runs, [("u1", 1), ("u2", 1), ("u3", 1), ("u4", 2)])
 
 
@@ -103,6 +107,64 @@ def test_a_snapshot_sees_edits_that_the_id_cursor_misses(spark, warehouse, tmp_p
     edited = ranks(new=1, same=2, added=4)
     drain_ranks(warehouse, edited["bonus_ranks"], batch_limit=5)
     load_staging(warehouse, edited, [catalog.STG_RANKS])
-    written = warehouse.history(catalog.STG_RANKS, after_batch=1).select("name", "batch_no")
+    written = warehouse.changed_since(catalog.STG_RANKS, load_no=1).select("name", "load_no")
     assert_rows(written, [("added", 2), ("new", 3)])
     assert_rows(stored(warehouse, catalog.STG_RANKS, "name"), zip(["new", "same", "gone", "added"]))
+
+
+def test_no_size_and_no_spelling_changes_how_a_document_reads(spark, warehouse, tmp_path):
+    # These documents are made up to strain a JSON parser.
+    unknown_fields = {
+        "long text": f'"x": "{"a" * 21_000_000}"',
+        "long key": f'"{"k" * 60_000}": 1',
+        "long number": f'"x": {"7" * 1200}',
+        "deep": f'"x": {"[" * 1100}{"]" * 1100}',
+        "very deep": f'"x": {"[" * 60_000}{"]" * 60_000}',
+    }
+    couriers = ['{"_id":1.0,"name":1.50,"x":[2.0,1e400]}', f'{{"_id":1,"name":1e2,"x":{"9" * 43}}}']
+    world = World()
+    for name, field in unknown_fields.items():
+        world.add("user_docs", name, world.now, f'{{{field}, "name": "{name}"}}')
+    world.page(1, 0, f"[{', '.join(couriers)}]")
+    order = """{"user": {"id": {"$oid": 5, "$oid": "u1"}},
+        "final_status": {"$date": "2024-02-30T00:00:00Z"},
+        "order_items": [{"price": 1.234567890123456789e13}]}"""
+    world.add("order_docs", "o1", world.now, order)
+    world.restaurant("r1", "Ramen", p1="1.004996")
+    sources = Sources.in_folder(spark, world.write(tmp_path))
+    tables = catalog.DM_USERS, catalog.DM_COURIERS, catalog.DM_PRODUCTS
+    load_warehouse(warehouse, sources, [*tables, catalog.STG_ORDERS])
+
+    assert_rows(stored(warehouse, catalog.STG_COURIERS, "object_value"), zip(couriers))
+    for name, text, _ in stored(warehouse, catalog.STG_USERS).collect():
+        assert text.count(unknown_fields[name]) == 1
+    line = ("u1", '{"$date":"2024-02-30T00:00:00Z"}', Decimal("12345678901234.56789"))
+    for view in Stored(warehouse), Preview(sources):
+        users, named, products = view.tables(*tables)
+        assert_rows(users.select("user_name"), zip(unknown_fields))
+        assert_rows(named, [("1.0", "1.50"), ("1", "1e2")])
+        assert_rows(products.select("product_price"), [(1,)])
+        assert_rows(order_lines(view).select("user_id", "order_status", "price"), [line])
+
+
+def test_a_takeover_can_be_repeated_and_never_goes_back(spark, warehouse, tmp_path):
+    world = World()
+    for day, users in (1, "aab"), (2, "b"), (3, "bc"):
+        world.now = at(f"2023-01-0{day}")
+        for user in users:
+            world.user(user)
+    world.add("wf_settings", 1, "stg_users", '{"last_loaded_ts": "2023-01-02 00:00:00"}')
+    sources = Sources.in_folder(spark, world.write(tmp_path))
+    dumps = {"stg_users": sources.as_of(world.now)["user_docs"]}
+    imports = take_over(warehouse, dumps, sources["wf_settings"])
+    carry_on(warehouse, sources, dumps)
+    take_over(warehouse, dumps, sources["wf_settings"])
+    assert_rows(
+        row_origins(warehouse, dumps, imports).drop("workflow_key"),
+        [
+            ("a", 2, "imported", at("2023-01-01")),
+            ("b", 2, "replaced", world.now),
+            ("c", 0, "loaded", world.now),
+        ],
+    )
+    assert warehouse.cursors("stg").load("stg_users") == {"last_loaded_ts": "2023-01-03 00:00:00"}

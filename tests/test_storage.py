@@ -1,25 +1,33 @@
 """Stored tables, their cursors, and scratch space."""
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support.compare import assert_rows, stored
+from tests.support.compare import assert_rows, bag, data_files, stored
 from tests.support.frames import frame
+from tests.support.world import timed_id
 from tiffin.catalog import STG_RANKS
 from tiffin.loads.run import Run
 from tiffin.operators.lookups import SomeKeys
 from tiffin.operators.rules import RejectedBatch, Rule, check
+from tiffin.runtime.files import Folder
 from tiffin.runtime.scratch import Scratch, shared_folder
 from tiffin.storage.cursors import Cursor, saved_positions
-from tiffin.storage.table import Table
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.table import Link, Table
+from tiffin.storage.warehouse import Counts, UnfinishedWrite, Warehouse
 
-STOCK = Table("test", "stock", {"item": "string", "units": "int"}, ("item",), has_id=True)
+STOCK = Table(
+    "test", "stock", {"item": "string", "units": "int"}, ("item",), has_id=True, filed_by="item"
+)
+JANUARY, FEBRUARY, MARCH = (timed_id(f"2024-0{month}-01") for month in (1, 2, 3))
 RULES = [Rule("negative", "units < 0"), Rule("uncounted", "units = 0", waits=True)]
 
 
@@ -28,23 +36,41 @@ def stock(spark):
     return lambda **units: check(frame(spark, "item string, units int", units.items()), RULES)
 
 
-def test_upserts_keep_ids_and_leave_open_readers_alone(warehouse, stock):
-    assert_rows(stored(warehouse, STOCK), [])
-    warehouse.upsert(STOCK, stock(a=1, b=1))
-    first = warehouse.read(STOCK)
-    warehouse.upsert(STOCK, stock(b=2, c=2))
-    warehouse.upsert(STOCK, stock(c=None))
+def test_a_plain_reader_sees_each_key_once_with_a_lasting_id(spark, warehouse, stock):
+    def plain_read():
+        return spark.read.parquet(warehouse.folder.path("test/stock"))
+
     warehouse.create(STOCK)
-    assert_rows(stored(warehouse, STOCK), [("a", 1), ("b", 2), ("c", None)])
-    assert_rows(first.select("item", "units"), [("a", 1), ("b", 1)])
-    assert_rows(stored(warehouse, STOCK, "item", "id").where("item < 'c'"), first.drop("units"))
+    assert_rows(plain_read(), [])
+    warehouse.upsert(STOCK, stock(a=1, b=1, bad=-1).union(stock(a=5)))
+    first_ids = bag(plain_read().select("item", "id"))
+    warehouse.upsert(STOCK, stock(b=2, **{MARCH: 2}))
+    warehouse.upsert(STOCK, stock(**{MARCH: None}))
+    warehouse.create(STOCK)
+    assert_rows(plain_read().select("item", "units"), [("a", 5), ("b", 2), (MARCH, None)])
+    assert first_ids < bag(plain_read().select("item", "id"))
 
 
-def test_a_created_table_exists_but_does_not_slow_its_first_load(warehouse, stock):
-    warehouse.create(STOCK)
-    assert warehouse.batches(STOCK) and not stored(warehouse, STOCK).collect()
-    warehouse.upsert(STOCK, stock(a=1))
-    assert [batch.number for batch in warehouse.batches(STOCK)] == [1]
+def test_only_months_with_a_changed_row_are_rewritten(warehouse, stock):
+    warehouse.upsert(STOCK, stock(**{JANUARY: 1, FEBRUARY: 1, MARCH: 1}))
+    before = data_files(warehouse, STOCK)
+    counts = warehouse.upsert(STOCK, stock(**{FEBRUARY: 1, MARCH: 2}, late=0))
+    assert counts == Counts(changed_rows=1, pending_rows=1, stored_rows=3, held_rows=1)
+    [rewritten] = data_files(warehouse, STOCK) - before
+    assert rewritten.startswith("filed_month=2024-03/")
+    assert_rows(warehouse.changed_since(STOCK, load_no=1), [(MARCH, 2, 2)])
+
+
+def test_only_listed_columns_change_and_an_older_version_never_wins(spark, warehouse):
+    table = Table("test", "t", {"k": "int", "v": "int", "kept": "string", "new": "string"}, ("k",))
+    ddl = "k int, v int, kept string, new string"
+    warehouse.upsert(table, frame(spark, ddl, [(k, 5, None, "old") for k in (1, 2, 3)]))
+    batch = frame(spark, ddl, [(1, 4, "x", "x"), (2, 5, "x", "x"), (3, 6, "x", None), (4, 0, "x")])
+    warehouse.upsert(table, batch, ["v", "new"], version=["v"])
+    expected = [(1, 5, None, "old"), (2, 5, None, "x"), (3, 6, None, None), (4, 0, "x", None)]
+    assert_rows(stored(warehouse, table), expected)
+    with pytest.raises(ValueError, match="misspelt"):
+        warehouse.upsert(table, batch, ["misspelt"])
 
 
 def test_rows_set_aside_change_nothing_and_stop_waiting_once_decided(warehouse, stock):
@@ -57,11 +83,12 @@ def test_rows_set_aside_change_nothing_and_stop_waiting_once_decided(warehouse,
 
 
 def test_replacing_withdraws_the_keys_that_get_no_valid_row(warehouse, stock):
-    warehouse.upsert(STOCK, stock(a=1, b=1, c=1, d=1))
-    warehouse.replace(STOCK, stock(a=2, b=-1), keys=stock(a=1, b=1, c=1))
+    warehouse.upsert(STOCK, stock(a=1, b=1, d=1, **{MARCH: 1}))
+    scope = stock(a=1, b=1, **{MARCH: 1}).select("item")
+    assert warehouse.upsert(STOCK, stock(a=2, b=-1), scope=scope, withdraws=True).removed_rows == 2
     assert_rows(stored(warehouse, STOCK), [("a", 2), ("d", 1)])
-    warehouse.upsert(STOCK, stock(c=3))
-    assert_rows(stored(warehouse, STOCK), [("a", 2), ("c", 3), ("d", 1)])
+    warehouse.upsert(STOCK, stock(**{MARCH: 3}))
+    assert_rows(stored(warehouse, STOCK), [("a", 2), (MARCH, 3), ("d", 1)])
 
 
 def test_picking_by_another_column_sees_only_current_values(warehouse, stock):
@@ -71,28 +98,32 @@ def test_picking_by_another_column_sees_only_current_values(warehouse, stock):
     assert_rows(warehouse.read(STOCK, ones, by="units").drop("id"), [("b", 1), ("c", 1)])
 
 
-def test_a_half_written_batch_is_never_read_or_reused(warehouse, stock):
-    warehouse.upsert(STOCK, stock(a=1))
-    warehouse.upsert(STOCK, stock(a=2, b=2))
-    torn = Path(warehouse.folder.path("test/stock/generation=1/batch=2"))
-    (torn / "_SUCCESS").unlink()
-    next(torn.glob("*/*.parquet")).write_bytes(b"cut short")
-    assert_rows(stored(warehouse, STOCK), [("a", 1)])
-    warehouse.upsert(STOCK, stock(c=3))
-    assert_rows(warehouse.history(STOCK), [("a", 1, 1), ("c", 3, 3)])
-
-
-def test_compaction_changes_nothing_that_can_be_read(warehouse, stock):
-    warehouse.upsert(STOCK, stock(a=1, b=1, c=0, d=-1))
-    warehouse.replace(STOCK, stock(a=2, e=0), keys=stock(b=1))
-    readers = (warehouse.read, warehouse.quarantine, warehouse.pending)
-    before = [read(STOCK) for read in readers]
-    assert warehouse.compact(STOCK) == [warehouse.folder.path("test/stock/generation=1")]
-    assert len(warehouse.batches(STOCK)) == 1
-    for read, rows in zip(readers, before):
-        assert_rows(read(STOCK), rows)
-    assert_rows(warehouse.history(STOCK, after_batch=2), [])
-    assert [warehouse.has_history(STOCK, seen) for seen in (1, 2)] == [False, True]
+def test_a_crash_at_any_rename_shows_no_half_table_and_loses_no_row(spark, stock, tmp_path):
+    def load(root, units):
+        run = Run(Warehouse(spark, root), STOCK)
+        rows = stock(**dict.fromkeys([JANUARY, MARCH], units))
+        batch = run.take(rows, Cursor("units", "last_units", 0))
+        return run.finish() if run.idle else run.commit(batch)
+
+    def fragile_move(folder, source, target):
+        if next(renames) == fatal:
+            raise InterruptedError
+        move(folder, source, target)
+
+    load(str(tmp_path / "first"), 1)
+    move, finished = Folder.move, None
+    for fatal in count():
+        root, renames = copytree(tmp_path / "first", str(tmp_path / str(fatal))), count()
+        with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+            patch.setattr(Folder, "move", fragile_move)
+            finished = load(root, 2)
+        with suppress(UnfinishedWrite):
+            assert list(bag(stored(Warehouse(spark, root), STOCK, "units")).values()) == [2]
+        assert load(root, 2).stored_rows == 2
+        assert_rows(stored(Warehouse(spark, root), STOCK), [(JANUARY, 2), (MARCH, 2)])
+        if finished:
+            break
+    assert fatal > 8
 
 
 def test_a_strict_run_leaves_table_and_cursor_untouched(spark, warehouse, stock):
@@ -115,6 +146,14 @@ def test_an_added_column_is_null_in_old_rows(spark, warehouse, stock):
         wider.with_column("shelf", "int")
 
 
+def test_an_added_link_stores_the_id_of_its_parent(warehouse, stock):
+    warehouse.upsert(STOCK, stock(a=1, b=1))
+    linked = STOCK.with_link(Link("substitute_ref", "substitute", STOCK))
+    warehouse.upsert(linked, stock(b=1).selectExpr("*", "'a' as substitute"))
+    first, second = warehouse.read(linked).orderBy("item").collect()
+    assert (first.substitute_ref, second.substitute_ref) == (None, first.id)
+
+
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
     rows = frame(spark, "bonus_percent int, id int", [(None, 1)])
     assert_rows(STG_RANKS.conform(rows), [(1, None, None, Decimal(0))])
@@ -138,6 +177,7 @@ def test_the_cursor_table_has_one_row_per_workflow(warehouse):
         cursors.save("ids", by_id.at(position))
     assert by_time.position(cursors.load("times")) == moment
     assert cursors.rows().count() == 2
+    assert len(list(Path(warehouse.folder.root, "test").glob("*/[!.]*"))) == 2
     positions = saved_positions(cursors.rows(), {"times": by_time, "ids": by_id, "absent": by_id})
     assert positions == {"times": moment, "ids": 11, "absent": -1}
 

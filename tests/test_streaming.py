@@ -79,7 +79,7 @@ def runs(request, spark, chaos, chaos_dir, tmp_path_factory):
 
     def run(job_type):
         folder = root / job_type.__name__
-        job = job_type(Warehouse(spark, str(folder / "warehouse"), large_bytes=0), static)
+        job = job_type(Warehouse(spark, str(folder / "warehouse")), static)
         for part in range(3):
             for source in job.sources:
                 rows = random.Random(0).sample(chaos[source], len(chaos[source]))
@@ -101,9 +101,8 @@ def test_shuffled_repeated_and_replayed_rows(runs, job_type):
     runs[(job_type,)].result()
 
 
-@pytest.mark.parametrize("large_bytes", [0, 2**29])
-def test_an_open_order_counts_while_a_delivery_shares_its_instant(spark, tmp_path, large_bytes):
-    world, warehouse = town(), Warehouse(spark, str(tmp_path / "tables"), large_bytes=large_bytes)
+def test_an_open_order_counts_while_a_delivery_shares_its_instant(spark, warehouse, tmp_path):
+    world = town()
     world.sale("open", "2023-01-10", status="OPEN")
     world.delivery("unrelated", "elsewhere", "2023-01-10 12:00:00", "c2")
     job = CourierLedger(warehouse, Preview.of_folder(spark, world.write(tmp_path)))

@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 
 from tests.support import values
 from tests.support.frames import evaluate, frame
-from tiffin.functions.canonical import Canonicalizer, canonical_json
-from tiffin.functions.extended_json import unwrap
-from tiffin.functions.keys import surrogate_id
+from tests.support.world import timed_id
+from tiffin.functions.exact_json import ARRAY, Codec, canonical_json, well_formed
+from tiffin.functions.keys import month_of, surrogate_id
 from tiffin.functions.numbers import read_integer, read_money
 from tiffin.functions.times import read_time, seconds_between, time_of_day
-from tiffin.operators.parsing import ARRAY, unnest, well_formed, with_payload
+from tiffin.operators.parsing import unnest, with_payload
 
 
 def field(spark, kind, expression, spellings):
@@ -61,6 +61,7 @@ def test_money_is_exact_and_rounds_half_away_from_zero(spark):
         "-0.000005": "-0.00001",
         "0.0000049999999999999999999": "0",
         "1e7": "10000000",
+        "1.234567890123456789e13": "12345678901234.56789",
         "99999999999999.999995": None,
         '"1,5"': None,
         '" 5"': None,
@@ -78,11 +79,12 @@ def test_integers_are_digits_that_fit(spark):
     cases = {"3": 3, '"+03"': 3, "-2147483648": -(2**31)}
     cases |= dict.fromkeys(["2147483648", "1.5", "2.0", "1e2", '"two"', '"3 "'])
     cases |= dict.fromkeys(["true", "null", "{}"])
-    assert field(spark, "variant", read_integer("payload.x"), cases) == list(cases.values())
+    assert field(spark, "string", read_integer("payload.x"), cases) == list(cases.values())
 
 
 def test_text_decodes_strings_and_spells_out_other_values(spark):
     cases = {r'"\u0418 \"x\""': 'И "x"', '""': "", "7": "7", "[1, true]": "[1,true]", "null": None}
+    cases |= {"1.50": "1.50", "1e2": "1e2"}
     cases['"first", "X": "other", "x": "last"'] = "last"
     assert field(spark, "string", "payload.x", cases) == list(cases.values())
 
@@ -110,8 +112,7 @@ def test_wrappers_are_replaced_however_they_are_spelled(spark):
         json.dumps({"a": '{"$oid":"inside a string"}', "b": {"$oid": "\\" * 20000}}),
     ]
     expected = [values.unwrapped(json.loads(document)) for document in documents]
-    assert [json.loads(text) for text in evaluate(spark, unwrap("text"), documents)] == expected
-    assert [json.loads(Canonicalizer()(document)) for document in documents] == expected
+    assert list(map(json.loads, evaluate(spark, canonical_json("text"), documents))) == expected
 
 
 def test_canonical_text_is_exact_to_the_byte(spark):
@@ -133,10 +134,24 @@ JSON_VALUES = st.recursive(
 
 @given(JSON_VALUES, st.booleans(), st.sampled_from([None, 2]))
 def test_canonical_text_ignores_spelling_and_is_stable(value, escaped, indent):
-    canonical = Canonicalizer()
-    text = canonical(json.dumps({"x": value}, ensure_ascii=escaped, indent=indent)).decode()
-    assert text == json.dumps({"x": value}, sort_keys=True, ensure_ascii=False)
-    assert canonical(text).decode() == text
+    codec = Codec(separators=(", ", ": "))
+    spelled = json.dumps({"x": value}, ensure_ascii=escaped, indent=indent)
+    text = codec.read(spelled.encode(), codec.write)
+    assert text.decode() == json.dumps({"x": value}, sort_keys=True, ensure_ascii=False)
+    assert codec.read(text, codec.write) == text
+
+
+def test_nesting_of_any_depth_is_read_and_still_checked():
+    codec, opening, closing = Codec(), b'{"a":[' * 30_000, b"]}" * 30_000
+    assert codec.read(opening + b'1.0,"NaN]"' + closing, codec.write).count(b'[1.0,"NaN]"]') == 1
+    for middle in b"NaN", b"1,", b"]", b"[", b'"':
+        assert codec.read(opening + middle + closing, codec.write) is None
+
+
+def test_an_id_is_filed_under_the_month_in_which_it_was_given_out(spark):
+    cases = {timed_id("2024-01-31 23:59:59"): "2024-01", timed_id("2024-02-01"): "2024-02"}
+    cases |= dict.fromkeys([timed_id("1999-01-01"), f"{timed_id('2024-02-01')}0", "", None], "other")
+    assert evaluate(spark, month_of("text", "string"), cases) == list(cases.values())
 
 
 def test_surrogate_ids_tell_similar_composite_keys_apart(spark):

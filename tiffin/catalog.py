@@ -291,7 +291,7 @@ BONUS_PAYMENTS = Table(
     ("order_key", "event_id", "position"),
     filed_by="order_key",
 )
-# Every delivery that has ever named an order, filed under the order.
+# Every delivery that has ever named an order, filed once under each of the two.
 ORDER_DELIVERIES = Table(
     "dds",
     "order_deliveries",
@@ -299,6 +299,12 @@ ORDER_DELIVERIES = Table(
     ("order_key", "delivery_id"),
     filed_by="order_key",
 )
+DELIVERY_ORDERS = replace(
+    ORDER_DELIVERIES,
+    name="delivery_orders",
+    key=("delivery_id", "order_key"),
+    filed_by="delivery_id",
+)
 # What each order adds to the marts, filed like them by its date. Where an order has left a date or
 # a payee, its row there stays with no lines, and so tells the marts what to restate.
 ORDER_TOTALS = Table(
@@ -344,5 +350,12 @@ DETAIL_TABLES = (
 )
 MART_TABLES = (DM_SETTLEMENT_REPORT, DM_COURIER_LEDGER)
 PUBLISHED_TABLES = (*STAGING_TABLES, *DETAIL_TABLES, *MART_TABLES)
-WORKING_TABLES = (ORDER_RECORDS, MENU_LISTINGS, BONUS_PAYMENTS, ORDER_DELIVERIES, ORDER_TOTALS)
+WORKING_TABLES = (
+    ORDER_RECORDS,
+    MENU_LISTINGS,
+    BONUS_PAYMENTS,
+    ORDER_DELIVERIES,
+    DELIVERY_ORDERS,
+    ORDER_TOTALS,
+)
 ALL_TABLES = (*PUBLISHED_TABLES, DM_COURIER_LEDGER_PER_ORDER, LOST_PAGES, *WORKING_TABLES)

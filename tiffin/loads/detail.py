@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
     BONUS_PAYMENTS,
+    DELIVERY_ORDERS,
     DETAIL_TABLES,
     DM_COURIERS,
     DM_DELIVERIES,
@@ -92,13 +94,13 @@ def load_order_records(warehouse: Warehouse) -> Counts:
     return _convert(warehouse, STG_ORDERS, ORDER_RECORDS, records.orders)
 
 
-def load_order_deliveries(warehouse: Warehouse) -> Counts:
-    """File the deliveries staged since the last run under the orders that they name."""
+def load_pairs(warehouse: Warehouse, table: Table) -> Counts:
+    """Record which orders the deliveries staged since the last run name."""
 
     def plan(staged: DataFrame) -> DataFrame:
         return staged.selectExpr("order_id as order_key", "object_id as delivery_id").dropna()
 
-    return _convert(warehouse, STG_DELIVERIES, ORDER_DELIVERIES, plan)
+    return _convert(warehouse, STG_DELIVERIES, table, plan)
 
 
 def load_payments(warehouse: Warehouse) -> Counts:
@@ -170,7 +172,7 @@ def load_products(warehouse: Warehouse) -> Counts:
 def load_orders(warehouse: Warehouse) -> Counts:
     """Link new orders, pending ones whose parents have arrived, and those of changed deliveries.
 
-    A changed delivery touches the order that it names now and the one that is linked to it.
+    A changed delivery touches every order that it names or has named.
     """
     parents = {
         "restaurant_unknown": DM_RESTAURANTS,
@@ -194,8 +196,7 @@ def load_orders(warehouse: Warehouse) -> Counts:
             touched = run.keys(
                 changed.select("order_key"),
                 released.select("order_key"),
-                warehouse.read(STG_DELIVERIES, moved).select("order_id"),
-                warehouse.read(DM_ORDERS, moved, by="delivery_id").select("order_key"),
+                warehouse.read(DELIVERY_ORDERS, moved).select("order_key"),
             )
         return run.commit(_linked_orders(run, touched))
 
@@ -256,14 +257,18 @@ _WAVES = (
         DM_COURIERS: load_couriers,
     },
     {DM_TIMESTAMPS: load_timestamps, DM_PRODUCTS: load_products, BONUS_PAYMENTS: load_payments},
-    {DM_DELIVERIES: load_deliveries, ORDER_DELIVERIES: load_order_deliveries},
+    {
+        DM_DELIVERIES: load_deliveries,
+        ORDER_DELIVERIES: partial(load_pairs, table=ORDER_DELIVERIES),
+        DELIVERY_ORDERS: partial(load_pairs, table=DELIVERY_ORDERS),
+    },
     {DM_ORDERS: load_orders},
     {FCT_PRODUCT_SALES: load_sales},
 )
 _WORKING_TABLES = {
     DM_TIMESTAMPS: (ORDER_RECORDS,),
     DM_PRODUCTS: (MENU_LISTINGS,),
-    DM_ORDERS: (ORDER_RECORDS, ORDER_DELIVERIES),
+    DM_ORDERS: (ORDER_RECORDS, ORDER_DELIVERIES, DELIVERY_ORDERS),
     FCT_PRODUCT_SALES: (ORDER_RECORDS, BONUS_PAYMENTS),
 }
 

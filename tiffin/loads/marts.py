@@ -8,7 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tiffin.catalog import DM_DELIVERIES, DM_ORDERS, FCT_PRODUCT_SALES, MART_TABLES, ORDER_TOTALS
+from tiffin.catalog import (
+    DELIVERY_ORDERS,
+    DM_DELIVERIES,
+    DM_ORDERS,
+    FCT_PRODUCT_SALES,
+    MART_TABLES,
+    ORDER_TOTALS,
+)
 from tiffin.loads.run import Run
 from tiffin.operators.groups import observed
 from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys
@@ -29,7 +36,7 @@ def load_order_totals(warehouse: Warehouse) -> Counts:
         if run.idle:
             return run.finish()
         edited = SomeKeys(deliveries.select("delivery_id")) if run.incremental else ALL_KEYS
-        news = orders, sales, warehouse.read(DM_ORDERS, edited, by="delivery_id")
+        news = orders, sales, warehouse.read(DELIVERY_ORDERS, edited)
         touched = run.keys(*(rows.select("order_key") for rows in news))
         orders = warehouse.read(DM_ORDERS, touched)
         deliveries = warehouse.read(DM_DELIVERIES, run.keys(orders.select("delivery_id")))

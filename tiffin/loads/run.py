@@ -134,6 +134,9 @@ class Run:
         log.info("%s: %s; %s stands at %s", self.table, counts, self.workflow, self.settings)
         return counts
 
+    def _last_seen(self, table: Table) -> int:
+        return (self._saved or {}).get(_load_setting(table), 0)
+
 
 def _load_setting(table: Table) -> str:
     return f"last_load_of_{table.name}"

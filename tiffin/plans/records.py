@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.catalog import HISTORY_START
 from tiffin.functions.numbers import CENTS, MONEY, read_integer, read_money
 from tiffin.functions.times import literal, read_time
-from tiffin.operators.parsing import unnest, with_payload
+from tiffin.operators.parsing import computed_once, unnest, with_payload
 from tiffin.operators.versions import latest_per_key
 
 # The fields that are read of each payload. Times and numbers are converted in a second step.
@@ -28,6 +29,10 @@ DELIVERY = (
     "struct<delivery_id string, order_id string, courier_id string, address string, "
     "delivery_ts string, rate string, tip_sum string>"
 )
+FEED_RECORD = (
+    "address string, courier_id string, delivery_id string, delivery_ts string, order_id string, "
+    f"rate int, tip_sum {CENTS}"
+)
 
 HEADER_COLUMNS = (
     "payload.final_status as order_status",
@@ -112,9 +117,10 @@ def as_feed(rows: DataFrame, record: str) -> DataFrame:
 
 
 def deliveries(staged: DataFrame) -> DataFrame:
-    """A row per staged delivery."""
-    polled = staged.selectExpr("record_no", "update_ts as fetched_ts", "object_value")
-    return feed_deliveries(as_feed(with_payload(polled, "object_value", DELIVERY), "payload"))
+    """A row per staged delivery. Spark wrote its JSON from typed columns, and reads it back."""
+    record = F.from_json("object_value", FEED_RECORD, {"maxStringLen": str(2**31 - 1)})
+    parsed = computed_once(staged.select("record_no", "update_ts", "object_value"), "record", record)
+    return feed_deliveries(parsed.selectExpr("record_no", "update_ts as fetched_ts", "record.*"))
 
 
 def listings(restaurant_records: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def import_orders(spark: SparkSession, export: str, table: str, rejects: str) ->
     Damaged lines go unchanged to the ``rejects`` folder. Both outputs must be new folders.
     """
     lines = spark.read.schema("value string").text(export)
-    lines.where(f"not {well_formed('value')}").write.text(rejects)
+    lines.where(~well_formed("value")).write.text(rejects)
     orders = typed_orders(lines)
     orders.write.parquet(table)
     return spark.read.schema(orders.schema).parquet(table)

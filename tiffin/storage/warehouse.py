@@ -67,6 +67,12 @@ class Counts(NamedTuple):
     held_rows: int = 0
     idle: bool = False
 
+    def then(self, later: Counts) -> Counts:
+        """What this load and a later one of the same table did together."""
+        changes = self._fields[: self._fields.index("stored_rows")]
+        sums = {name: getattr(self, name) + getattr(later, name) for name in changes}
+        return later._replace(**sums, idle=self.idle and later.idle)
+
 
 class Statistics(NamedTuple):
     """A table's sizes, how many loads have changed it, and which last changed each month's rows."""
@@ -227,9 +233,11 @@ class Warehouse:
             for partition in self.folder.find(f"{home}/{MONTH}=*")
             if months is None or partition.rpartition("=")[2] in months
         ]
-        if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.folder.path(home)).parquet(*paths)
+        if paths:
+            rows = reader.option("basePath", self.folder.path(home)).parquet(*paths)
+        else:
+            rows = reader.parquet().limit(0)
+        return rows.selectExpr("*", f"'{outcome}' as outcome")
 
     def _partitions(self, table: Table, chosen: Iterable[Sequence[str]]) -> DataFrame:
         """The rows, without surrogate ids, in the partitions given as outcome and month."""
