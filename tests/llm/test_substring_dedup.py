@@ -62,6 +62,12 @@ def test_passages_stay_only_where_they_are_first(spark):
     assert_removed(spark, [*enumerate(texts), *odd_rows()], 100)
 
 
+def test_a_word_said_over_and_over_is_cut_however_short_the_run(spark):
+    dice = random.Random(9)
+    runs = [(f"{dice.randbytes(3).hex()} " * 40)[:size] for size in range(100, 260, 3)]
+    assert_removed(spark, [(n, f"{prose(dice, 9)}{run}") for n, run in enumerate(runs)], 100)
+
+
 @pytest.mark.parametrize("length", [1, 7, 40])
 def test_crowded_anchors_and_tiny_shards_change_nothing(spark, length):
     dice = random.Random(length)

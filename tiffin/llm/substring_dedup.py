@@ -106,12 +106,13 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
     """
 
     def anchor(block: pa.RecordBatch) -> Columns:
-        text, starts, counts, anchors = _pieces(Texts.of(block["body"]), length, 0)
+        text, starts, counts, anchors, periodic = _pieces(Texts.of(block["body"]), length, 0)
         ids = pa.array(anchors).dictionary_encode().indices.to_numpy()
         is_first = run_starts(np.maximum.accumulate(ids))
         hashes = block["row_key"].field("text_hash").to_numpy()
         salted = np.where(is_first, anchors, anchors + hashes[text] + starts)
-        return block["row_key"].take(text), starts, counts, salted, np.bincount(ids)[ids] > 1
+        repeats = periodic | (np.bincount(ids)[ids] > 1)
+        return block["row_key"].take(text), starts, counts, salted, repeats
 
     schema = f"{ROW_KEY}, start bigint, windows bigint, anchor bigint, repeats boolean"
     pieces = map_blocks(texts, anchor, schema).selectExpr(
@@ -183,44 +184,51 @@ def _anchor_lengths(length: int) -> list[int]:
     return sorted({math.ceil(length * share) for share in (0.32, 0.75, 1)})
 
 
-def _window_anchors(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
-    """For each window, the least hash of its substrings. Both steps double their reach."""
+def _window_anchors(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndarray, ...]:
+    """For each window, the least hash of its substrings, and whether the first one has it."""
     hashes, reach = (octets(data)[:-8], 8) if anchor_length >= 8 else (data.astype(np.uint64), 1)
     while reach < anchor_length:
         step = min(reach, anchor_length - reach)
         left = hashes[:-step] * 0x9E3779B97F4A7C15
         hashes, reach = (left ^ (left >> 29)) + hashes[step:], reach + step
-    hashes = hashes * 0xBF58476D1CE4E5B9
+    hashes = leading = hashes * 0xBF58476D1CE4E5B9
     while reach < length:
         step = min(reach - anchor_length + 1, length - reach)
         hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-    return hashes
+    return hashes, leading[: len(hashes)] == hashes
 
 
 def _pieces(texts: Texts, length: int, level: int) -> tuple[np.ndarray, ...]:
-    """Each piece's text, first window, number of windows and anchor. No text is too short."""
+    """Each piece's text, first window, number of windows and anchor, and whether it is periodic.
+
+    Two windows of one piece can be equal only if it is: if its anchor occurs again before the
+    windows have left it behind. No text may be shorter than a window.
+    """
     anchor_length, windows = _anchor_lengths(length)[level], len(texts.data) - length + 1
     parts = (
         texts.data[start : start + _HASHED_AT_ONCE + length - 1]
         for start in range(0, windows, _HASHED_AT_ONCE)
     )
-    anchors = np.concatenate([_window_anchors(part, length, anchor_length) for part in parts])
+    hashed = [_window_anchors(part, length, anchor_length) for part in parts]
+    anchors, leaving = map(np.concatenate, zip(*hashed))
     opens = run_starts(anchors)
     opens[texts.offsets[:-1]] = True
     starts = np.flatnonzero(opens)
     text = np.searchsorted(texts.offsets, starts, "right") - 1
     stops = np.minimum(np.append(starts[1:], windows), texts.offsets[text + 1] - length + 1)
+    periodic = np.logical_or.reduceat(leaving & np.append(~opens[1:], False), starts)
     # Runs that straddle two texts get no piece, and the long runs of periodic text get several.
     per_run = np.maximum(stops - starts + _WINDOWS_PER_PIECE - 1, 0) // _WINDOWS_PER_PIECE
     run = owners(per_run)
     text, starts = text[run], starts[run] + _WINDOWS_PER_PIECE * ranges(0, per_run)
     counts = np.minimum(stops[run] - starts, _WINDOWS_PER_PIECE)
-    return text, starts - texts.offsets[text], counts, scramble(anchors[starts]).view(np.int64)
+    anchors = scramble(anchors[starts]).view(np.int64)
+    return text, starts - texts.offsets[text], counts, anchors, periodic[run]
 
 
 def _cut_pieces(block: pa.RecordBatch, length: int, level: int) -> Columns:
     texts = Texts.of(block["body"])
-    text, starts, counts, anchors = _pieces(texts, length, level)
+    text, starts, counts, anchors, _ = _pieces(texts, length, level)
     sizes = counts + length - 1
     cut = binary_array(texts.data[ranges(texts.offsets[text] + starts, sizes)], offsets_of(sizes))
     return block["row_key"].take(text), block["start"].to_numpy()[text] + starts, anchors, cut
