@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import assert_rows
+from tiffin.llm import frames
 from tiffin.llm.substring_dedup import SHARD_BYTES, remove_repeats
 from tiffin.llm.suffix_array import permuted_lcp, suffix_array
 
@@ -59,7 +61,7 @@ def test_passages_stay_only_where_they_are_first(spark):
     texts += [passage, passage, passage * 2, "short", "short"]
     texts += [digits[:300], f"a{digits[:99]}b", f"a{digits[100:200]}b", digits[200:300]]
     texts += [f"{'x' * 60}{digits[300:350]}", f"{digits[350:]}{'y' * 60}", digits[300:]]
-    assert_removed(spark, [*enumerate(texts), *odd_rows()], 100)
+    assert_removed(spark, [*enumerate(texts), *[(99, passage)] * 2, *odd_rows()], 100)
 
 
 def test_a_word_said_over_and_over_is_cut_however_short_the_run(spark):
@@ -74,3 +76,16 @@ def test_crowded_anchors_and_tiny_shards_change_nothing(spark, length):
     parts = ["a", "b", "é", "ab" * 9, "a line that very many documents have"]
     rows = [(n, "".join(dice.choices(parts, k=dice.randrange(25)))) for n in range(60)]
     assert_removed(spark, dice.sample(rows, len(rows)), length, shard_bytes=600)
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 3])
+def test_texts_in_different_blocks_meet_even_if_their_hashes_clash(
+    spark, settings, monkeypatch, rows_per_block
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(rows_per_block)})
+    by_length = "struct(doc_id, bigint(length(text)) as text_hash)"
+    monkeypatch.setattr(frames, "row_key", lambda: F.expr(by_length))
+    dice = random.Random(rows_per_block)
+    passages = [dice.randbytes(60 + 5 * n).hex() for n in range(12)]
+    texts = [passage + dice.choice(["a", "a", "b", "cc"]) for passage in passages for _ in range(4)]
+    assert_removed(spark, [*zip(dice.sample(range(48), 48), texts)], 100)

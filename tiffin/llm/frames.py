@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -88,6 +88,11 @@ def broadcast_if_small(table: DataFrame, payload_bytes: Column | int = 0) -> Dat
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished writes now, not at its next periodic sweep."""
+    spark._jvm.System.gc()
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

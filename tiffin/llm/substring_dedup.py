@@ -4,7 +4,8 @@ A *window* is a string of ``length`` bytes, named by where it starts. Its *ancho
 among its shorter substrings, so equal windows have equal anchors wherever they stand. Consecutive
 windows with one anchor form a *piece*.
 
-1. A window whose anchor occurs once in the corpus cannot repeat. The others are *suspects*.
+1. A copy of a whole earlier text goes entirely. In the remaining texts, a window whose anchor
+   occurs once cannot repeat. The others are *suspects*.
 2. Suspect pieces go to shards by anchor, which brings all copies of a window together. Identical
    pieces are first combined into the earliest, and a crowded anchor is split by longer anchors.
 3. Each shard is suffix-sorted. Its common prefixes tell which windows are first occurrences.
@@ -25,9 +26,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.arrays import octets, offsets_of, owners, ranges, run_starts, scramble
-from tiffin.llm.frames import ROW_KEY, Columns, bodies, broadcast_if_small, map_blocks, merge_spans
+from tiffin.llm.frames import (
+    ROW_KEY,
+    Columns,
+    bodies,
+    broadcast_if_small,
+    map_blocks,
+    merge_spans,
+    release_shuffles,
+)
 from tiffin.llm.suffix_array import permuted_lcp, suffix_array
 from tiffin.llm.texts import Texts, binary_array
+from tiffin.operators.groups import summarize
+from tiffin.operators.lookups import splittable
 from tiffin.runtime.scratch import Scratch, keep
 
 SHARD_BYTES = 1 << 20
@@ -45,13 +56,14 @@ def repeated_spans(
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = bodies(documents).where(F.length("body") >= length)
-    with Scratch(documents.sparkSession) as scratch:
-        copies = scratch.keep(_whole_copies(texts, scratch))
-        originals = texts.join(broadcast_if_small(copies.select("row_key")), "row_key", "left_anti")
-        suspects = scratch.keep(_suspects(originals, length))
-        stretches = _cut_out(texts, suspects, length, scratch)
-        pieces = _spread_pieces(stretches, length, shard_bytes, scratch)
+    spark, texts = documents.sparkSession, bodies(documents).where(F.length("body") >= length)
+    with Scratch(spark) as scratch:
+        copies, lookalikes = _whole_copies(texts, scratch)
+        suspects = _suspects(texts, lookalikes, length).join(copies, "row_key", "left_anti")
+        suspects = scratch.keep(suspects)
+        release_shuffles(spark)
+        pieces = _spread_pieces(_cut_out(texts, suspects, length), length, shard_bytes, scratch)
+        release_shuffles(spark)
         total = pieces.select(F.sum("size")).first()[0] or 0
         shard = F.pmod("anchor", F.lit(max(1, math.ceil(total / shard_bytes))))
         firsts = (
@@ -76,31 +88,38 @@ def remove_repeats(
     Repeated rows are one document and get the same result; different texts under one id are
     ordered by a hash. Further columns are ignored, and no rows give no rows.
     """
-    spans = broadcast_if_small(repeated_spans(documents, length, shard_bytes), F.size("spans") * 32)
+    spans = repeated_spans(documents, length, shard_bytes)
+    release_shuffles(documents.sparkSession)
     return map_blocks(
-        bodies(documents).join(spans, "row_key", "left"),
+        _with_spans(bodies(documents), spans, "left"),
         _apply_spans,
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, "
         "kept binary",
     )
 
 
-def _whole_copies(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The full span of each text that an earlier document also has, so that it is searched once."""
+def _whole_copies(texts: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The full spans of the texts that an earlier row has too, and of those whose hashes clash."""
     digests = scratch.keep(
-        texts.selectExpr("row_key", "unhex(sha2(body, 256)) as digest", "length(body) as size")
+        texts.selectExpr(
+            "row_key", "row_key.text_hash", "sha2(body, 256) as digest", "length(body) as size"
+        )
     )
-    groups = digests.groupBy("digest").agg(F.expr("min(row_key) as first"), F.expr("count(*) as n"))
-    return (
-        digests.join(groups.where("n > 1").hint("rebalance"), "digest")
-        .where("row_key != first")
-        .selectExpr("row_key", "0L as start", "bigint(size) as stop")
+    facts = "min(row_key) as first", "count(*) as n", "min(digest) = max(digest) as same"
+    shared = summarize(digests, ["text_hash"], *facts).where("n > 1")
+    whole = scratch.keep(
+        digests.join(splittable(shared), "text_hash")
+        .where("row_key != first or not same")
+        .selectExpr("row_key", "0L as start", "bigint(size) as stop", "same")
+        .distinct()
     )
+    return whole.where("same").drop("same"), whole.where("not same").drop("same")
 
 
-def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """The ranges of window starts whose anchor occurs more than once.
+def _suspects(texts: DataFrame, lookalikes: DataFrame, length: int) -> DataFrame:
+    """The ranges of window starts whose anchor also occurs elsewhere than in copies of their text.
 
+    Hashes tell the texts apart, so the ``lookalikes`` for which they cannot are suspect throughout.
     An anchor that repeats within a block is suspect already. One of its pieces goes to meet those
     of other blocks, and the rest are salted, so a frequent anchor cannot fill a task.
     """
@@ -109,24 +128,28 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
         text, starts, counts, anchors, periodic = _pieces(Texts.of(block["body"]), length, 0)
         ids = pa.array(anchors).dictionary_encode().indices.to_numpy()
         is_first = run_starts(np.maximum.accumulate(ids))
-        hashes = block["row_key"].field("text_hash").to_numpy()
-        salted = np.where(is_first, anchors, anchors + hashes[text] + starts)
+        salted = np.where(is_first, anchors, anchors + np.arange(len(anchors)))
         repeats = periodic | (np.bincount(ids)[ids] > 1)
         return block["row_key"].take(text), starts, counts, salted, repeats
 
     schema = f"{ROW_KEY}, start bigint, windows bigint, anchor bigint, repeats boolean"
-    pieces = map_blocks(texts, anchor, schema).selectExpr(
-        "*", "count(*) over (partition by anchor) as met"
-    )
-    suspects = pieces.where("repeats or met > 1").selectExpr("*", "start + windows as stop")
-    return merge_spans(suspects, "row_key")
+    met, hashes = Window.partitionBy("anchor"), F.col("row_key.text_hash")
+    is_suspect = F.max("repeats").over(met) | (F.min(hashes).over(met) < F.max(hashes).over(met))
+    pieces = map_blocks(texts, anchor, schema).withColumn("is_suspect", is_suspect)
+    spans = pieces.where("is_suspect").selectExpr("row_key", "start", "start + windows as stop")
+    all_windows = lookalikes.withColumn("stop", F.col("stop") - length + 1)
+    return merge_spans(spans.unionByName(all_windows), "row_key")
+
+
+def _with_spans(texts: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Lists of spans grow with the corpus, so they are never broadcast. No text is sorted."""
+    return texts.join(listed.hint("shuffle_hash"), "row_key", how)
 
 
-def _cut_out(texts: DataFrame, suspects: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+def _cut_out(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     """The ``body`` and ``start`` of each stretch of suspect windows."""
-    spans = broadcast_if_small(scratch.keep(_listed(suspects)), F.size("spans") * 32)
     return (
-        texts.join(spans, "row_key")
+        _with_spans(texts, _listed(suspects), "inner")
         .selectExpr("row_key", "body", "inline(spans)")
         .selectExpr(
             "row_key", "start", f"substring(body, start + 1, stop - start + {length - 1}) as body"
