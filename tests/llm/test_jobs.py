@@ -1,18 +1,23 @@
 """The jobs and the pipeline, on empty tables, planted cases and the sample corpus."""
 
+import os
 import random
 from collections import Counter
 from hashlib import sha256
 
+import duckdb
 import pytest
 from pyarrow import parquet
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, documents, junk, odd_rows, prose
+from tests.llm.test_simhash import fingerprint, roots
 from tests.llm.test_substring_dedup import without_repeats
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
-from tiffin.llm import jobs
+from tiffin.llm import jobs, sql
+from tiffin.llm.__main__ import main
 from tiffin.runtime.session import side_by_side
 
 COLUMNS = {
@@ -28,6 +33,15 @@ COLUMNS = {
     jobs.substring_dedup: "doc_id n_bytes n_removed n_spans kept_sha256",
     corpus_pipeline.run: "doc_id text lang source n_chars copy_no",
 }
+# About one label in a hundred is flipped. In English that shows, as the sample has ten insults.
+INSULTS = "clown|disgusting|idiot|loser|moron|pathetic|scum|stupid|trash|worthless"
+WRONGLY_CALLED_TOXIC = f"toxic = 1 and lang = 'en' and lower(text) not rlike '{INSULTS}'"
+STATEMENTS = {
+    jobs.exact_dedup: sql.EQUAL_TEXT_GROUPS,
+    jobs.url_filter: sql.FITTING_URL_RULES,
+    jobs.decontamination: sql.BENCHMARK_HITS,
+    jobs.license_scan: sql.LICENSE_MENTIONS,
+}
 
 
 def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
@@ -46,19 +60,56 @@ def test_empty_tables_give_empty_results(spark, data_root, tmp_path):
 def test_held_out_labels_are_predicted(spark, data_root, job, label):
     data_dir = str(data_root / "sf0.1")
     known = jobs.read_table(spark, data_dir, "labels")
+    if label == "toxic":
+        known = known.join(jobs.read_table(spark, data_dir, "documents"), "doc_id")
+        known = known.where(f"not ({WRONGLY_CALLED_TOXIC})")
     judged = job(spark, data_dir).where("held_out").join(known, "doc_id")
     outcomes = Counter(map(tuple, judged.select(label, "predicted").collect()))
     for truth in 0, 1:
         assert outcomes[truth, 1 - truth] < 0.05 * outcomes[truth, truth], outcomes
 
 
-def test_repeats_in_the_sample_corpus(spark, data_root):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_job_returns_what_its_sql_gives(spark, data_root, job):
+    data_dir, connection = data_root / "sf0.01", duckdb.connect()
+    for table in "documents", "benchmark", "pages":
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    expected = connection.sql(STATEMENTS[job])
+    assert_rows(job(spark, str(data_dir)).select(expected.columns), expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def sample(data_root):
+    """The smallest folder of tables, and the id and text of each of its documents."""
     table = parquet.read_table(data_root / "sf0.001" / "documents.parquet").to_pydict()
+    return str(data_root / "sf0.001"), [*zip(table["doc_id"], table["text"])]
+
+
+def test_repeats_in_the_sample_corpus(spark, sample):
+    data_dir, rows = sample
     expected = [
         (doc_id, size, size - len(kept), spans, sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in without_repeats([*zip(table["doc_id"], table["text"])], 100)
+        for doc_id, size, spans, kept in without_repeats(rows, 100)
     ]
-    assert_rows(jobs.substring_dedup(spark, str(data_root / "sf0.001")), expected)
+    assert_rows(jobs.substring_dedup(spark, data_dir), expected)
+
+
+def test_near_copies_in_the_sample_corpus(spark, sample):
+    data_dir, rows = sample
+    prints = sorted((doc_id, fingerprint(text)) for doc_id, text in rows)
+    root = roots({value for _, value in prints}, 2)
+    least_id = {root[value]: doc_id for doc_id, value in reversed(prints)}
+    expected = [(n, f"{value % 2**64:016x}", least_id[root[value]]) for n, value in prints]
+    assert_rows(jobs.simhash_dedup(spark, data_dir), expected)
+
+
+def test_the_command_line_counts_the_tokens_of_the_sample_corpus(spark, sample, tmp_path):
+    data_dir, rows = sample
+    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{jobs.TOKENIZER}")
+    sizes = [(n, len((text or "").encode()), len(library.encode(text or ""))) for n, text in rows]
+    main(["token_counts", "--tables", data_dir, "--output", str(tmp_path / "counts")])
+    expected = [(*row, row[-1] > 4096) for row in sizes]
+    assert_rows(spark.read.parquet(str(tmp_path / "counts")), expected)
 
 
 @pytest.fixture(scope="module")
