@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tiffin.sources.tables import SCHEMAS
-
 
 def bag(rows):
     """Rows as a multiset of tuples."""
@@ -23,8 +21,8 @@ def assert_rows(actual, expected, label=""):
 def query(statement, data_dir):
     """Answer DuckDB SQL over the source tables in a folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection.execute(statement)
 
 

@@ -17,7 +17,7 @@ from tiffin.operators.lookups import SomeKeys, flag_missing, orphan_keys, repeat
 from tiffin.operators.ordered import with_prior_max, with_row_number, with_running_total
 from tiffin.operators.rules import RejectedBatch, Rule, check, count_violations, require_clean
 from tiffin.operators.versions import compare, latest_per_key
-from tiffin.runtime.scratch import shared_folder
+from tiffin.runtime.scratch import Scratch
 
 RULES = [Rule("negative", "n < 0"), Rule("odd", "n % 2 != 0"), Rule("large", "n > 9", waits=True)]
 
@@ -113,10 +113,10 @@ def test_batch_numbers_equal_taking_batch_after_batch(spark, cap, size):
 
 
 def test_numbering_batches_keeps_only_the_table_that_its_result_reads(spark):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("*/*/*/_SUCCESS"))
+    shared = Path(urlparse(Scratch(spark).root).path).parent
+    before = set(shared.glob("*/*/_SUCCESS"))
     numbered = number_batches(frame(spark, "n int", zip(range(40))), "n", 1)
-    assert len(set(shared.glob("*/*/*/_SUCCESS")) - before) == 1
+    assert len(set(shared.glob("*/*/_SUCCESS")) - before) == 1
     assert numbered.count() == 40
 
 

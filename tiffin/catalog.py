@@ -291,19 +291,14 @@ BONUS_PAYMENTS = Table(
     ("order_key", "event_id", "position"),
     filed_by="order_key",
 )
-# Every delivery that has ever named an order, filed once under each of the two.
+# Every delivery that has ever named an order.
 ORDER_DELIVERIES = Table(
     "dds",
     "order_deliveries",
     {"order_key": "string", "delivery_id": "string"},
     ("order_key", "delivery_id"),
     filed_by="order_key",
-)
-DELIVERY_ORDERS = replace(
-    ORDER_DELIVERIES,
-    name="delivery_orders",
-    key=("delivery_id", "order_key"),
-    filed_by="delivery_id",
+    also_by="delivery_id",
 )
 # What each order adds to the marts, filed like them by its date. Where an order has left a date or
 # a payee, its row there stays with no lines, and so tells the marts what to restate.
@@ -325,6 +320,7 @@ ORDER_TOTALS = Table(
     },
     ("order_key", "order_ts", "restaurant_id", "courier_id"),
     filed_by="order_ts",
+    also_by="order_key",
 )
 
 STAGING_TABLES = (
@@ -350,12 +346,5 @@ DETAIL_TABLES = (
 )
 MART_TABLES = (DM_SETTLEMENT_REPORT, DM_COURIER_LEDGER)
 PUBLISHED_TABLES = (*STAGING_TABLES, *DETAIL_TABLES, *MART_TABLES)
-WORKING_TABLES = (
-    ORDER_RECORDS,
-    MENU_LISTINGS,
-    BONUS_PAYMENTS,
-    ORDER_DELIVERIES,
-    DELIVERY_ORDERS,
-    ORDER_TOTALS,
-)
+WORKING_TABLES = (ORDER_RECORDS, MENU_LISTINGS, BONUS_PAYMENTS, ORDER_DELIVERIES, ORDER_TOTALS)
 ALL_TABLES = (*PUBLISHED_TABLES, DM_COURIER_LEDGER_PER_ORDER, LOST_PAGES, *WORKING_TABLES)

@@ -17,15 +17,25 @@ QUERIES = {
 }
 
 
-def _uses(name: str) -> dict[str, list[str]]:
-    """For a query and all that it builds on, the queries that each reads."""
-    tables = re.findall(r"\b(?:from|join)\s+(\w+)", QUERIES[name])
-    direct = sorted(set(tables) & set(QUERIES))
-    return {name: direct} | {key: used for other in direct for key, used in _uses(other).items()}
+def _tables(sql: str) -> list[str]:
+    return sorted(set(re.findall(r"\b(?:from|join)\s+(\w+)", sql)) & set(QUERIES))
+
+
+def _uses(sql: str) -> dict[str, list[str]]:
+    """For each query that some SQL builds on, the queries that it reads in turn."""
+    uses = {}
+    for name in _tables(sql):
+        uses |= {name: _tables(QUERIES[name])} | _uses(QUERIES[name])
+    return uses
+
+
+def self_contained(select: str) -> str:
+    """A ``select`` that uses queries as tables, preceded by their definitions."""
+    steps = TopologicalSorter(_uses(select)).static_order()
+    definitions = ",\n".join(f"{step} as (\n{QUERIES[step]})" for step in steps)
+    return f"with {definitions}\n{select}"
 
 
 def statement(name: str) -> str:
     """A query as one self-contained statement."""
-    steps = TopologicalSorter(_uses(name)).static_order()
-    definitions = ",\n".join(f"{step} as (\n{QUERIES[step]})" for step in steps)
-    return f"with {definitions}\nselect * from {name}"
+    return self_contained(f"select * from {name}")

@@ -10,13 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
     BONUS_PAYMENTS,
-    DELIVERY_ORDERS,
     DETAIL_TABLES,
     DM_COURIERS,
     DM_DELIVERIES,
@@ -94,13 +92,13 @@ def load_order_records(warehouse: Warehouse) -> Counts:
     return _convert(warehouse, STG_ORDERS, ORDER_RECORDS, records.orders)
 
 
-def load_pairs(warehouse: Warehouse, table: Table) -> Counts:
-    """Record which orders the deliveries staged since the last run name."""
+def load_order_deliveries(warehouse: Warehouse) -> Counts:
+    """File the deliveries staged since the last run under the orders that they name."""
 
     def plan(staged: DataFrame) -> DataFrame:
         return staged.selectExpr("order_id as order_key", "object_id as delivery_id").dropna()
 
-    return _convert(warehouse, STG_DELIVERIES, table, plan)
+    return _convert(warehouse, STG_DELIVERIES, ORDER_DELIVERIES, plan)
 
 
 def load_payments(warehouse: Warehouse) -> Counts:
@@ -196,7 +194,7 @@ def load_orders(warehouse: Warehouse) -> Counts:
             touched = run.keys(
                 changed.select("order_key"),
                 released.select("order_key"),
-                warehouse.read(DELIVERY_ORDERS, moved).select("order_key"),
+                warehouse.read(ORDER_DELIVERIES, moved, by="delivery_id").select("order_key"),
             )
         return run.commit(_linked_orders(run, touched))
 
@@ -257,18 +255,14 @@ _WAVES = (
         DM_COURIERS: load_couriers,
     },
     {DM_TIMESTAMPS: load_timestamps, DM_PRODUCTS: load_products, BONUS_PAYMENTS: load_payments},
-    {
-        DM_DELIVERIES: load_deliveries,
-        ORDER_DELIVERIES: partial(load_pairs, table=ORDER_DELIVERIES),
-        DELIVERY_ORDERS: partial(load_pairs, table=DELIVERY_ORDERS),
-    },
+    {DM_DELIVERIES: load_deliveries, ORDER_DELIVERIES: load_order_deliveries},
     {DM_ORDERS: load_orders},
     {FCT_PRODUCT_SALES: load_sales},
 )
 _WORKING_TABLES = {
     DM_TIMESTAMPS: (ORDER_RECORDS,),
     DM_PRODUCTS: (MENU_LISTINGS,),
-    DM_ORDERS: (ORDER_RECORDS, ORDER_DELIVERIES, DELIVERY_ORDERS),
+    DM_ORDERS: (ORDER_RECORDS, ORDER_DELIVERIES),
     FCT_PRODUCT_SALES: (ORDER_RECORDS, BONUS_PAYMENTS),
 }
 

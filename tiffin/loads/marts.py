@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tiffin.catalog import (
-    DELIVERY_ORDERS,
     DM_DELIVERIES,
     DM_ORDERS,
     FCT_PRODUCT_SALES,
     MART_TABLES,
+    ORDER_DELIVERIES,
     ORDER_TOTALS,
 )
 from tiffin.loads.run import Run
@@ -36,7 +36,7 @@ def load_order_totals(warehouse: Warehouse) -> Counts:
         if run.idle:
             return run.finish()
         edited = SomeKeys(deliveries.select("delivery_id")) if run.incremental else ALL_KEYS
-        news = orders, sales, warehouse.read(DELIVERY_ORDERS, edited)
+        news = orders, sales, warehouse.read(ORDER_DELIVERIES, edited, by="delivery_id")
         touched = run.keys(*(rows.select("order_key") for rows in news))
         orders = warehouse.read(DM_ORDERS, touched)
         deliveries = warehouse.read(DM_DELIVERIES, run.keys(orders.select("delivery_id")))
@@ -87,7 +87,7 @@ def refresh(
         months = {"months": f"collect_set({mart.table.month()})"}
         periods, found = observed(_stale_periods(run, mart), months)
         periods = run.scratch.keep(periods)
-        totals = with_lines(warehouse.read_months(mart.totals, found.get["months"]))
+        totals = with_lines(warehouse.read_months(mart.totals, found.get["months"], "order_ts"))
         rows = mart.build(totals, payees, terms).join(periods, key, "left_semi")
         return run.commit(rows, scope=periods, withdraws=True)
 

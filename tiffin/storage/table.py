@@ -37,7 +37,9 @@ class Table:
         evidence: Further columns that only rejected and pending rows fill, to trace them.
         filed_by: The id or time column, or a date expression, whose month is a row's partition.
             It must never change for a key. Without one, the table is a single partition.
-        held_by: The same for rejected and pending rows, if it differs.
+        also_by: A second such column. Partitions are then named by both months, as in
+            ``2024-03.2024-02``, and can be chosen by either.
+        held_by: What rejected and pending rows are filed by, if it differs.
         keeps_rejects: Whether a rejected row stays on record once its key has a newer verdict.
     """
 
@@ -50,6 +52,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     evidence: Mapping[str, str] = field(default_factory=dict)
     filed_by: str | None = None
+    also_by: str | None = None
     held_by: str | None = None
     keeps_rejects: bool = False
 
@@ -81,10 +84,16 @@ class Table:
         """For each parent, the column that holds its natural key."""
         return {link.parent: link.column for link in self.links}
 
+    @property
+    def filing(self) -> list[str]:
+        """What loaded rows are partitioned by."""
+        return [source for source in (self.filed_by, self.also_by) if source]
+
     def month(self, held: bool = False) -> str:
         """The expression for the partition of a loaded row, or of one that is held back."""
-        source = (held and self.held_by) or self.filed_by
-        return month_of(source, self.types.get(source, "date")) if source else f"'{NO_MONTH}'"
+        sources = [self.held_by] if held and self.held_by else self.filing
+        months = [month_of(source, self.types.get(source, "date")) for source in sources]
+        return " || '.' || ".join(months) or f"'{NO_MONTH}'"
 
     def with_column(self, name: str, sql_type: str) -> Table:
         """The table with one more nullable column. Stored rows read as null in it, unrewritten."""

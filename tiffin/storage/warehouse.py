@@ -131,11 +131,14 @@ class Warehouse:
         The result reads the files as they are now, so use it up before the table's next load.
         """
         column = by or table.key[0]
-        months = keys.months if column == table.filed_by else None
-        return keys.pick(self.read_months(table, months), column)
-
-    def read_months(self, table: Table, months: Collection[str] | None) -> DataFrame:
-        """The rows of some partitions."""
+        months = keys.months if column in table.filing else None
+        return keys.pick(self.read_months(table, months, column), column)
+
+    def read_months(self, table: Table, months: Collection[str] | None, by: str) -> DataFrame:
+        """The rows of some months, or of all, ``by`` a column that the table is filed by."""
+        if months is not None:
+            place, names = table.filing.index(by), self.statistics(table).months
+            months = [name for name in names if name.split(".")[place] in months]
         return self._scan(table, LOADED, months).selectExpr(*table.columns, *table.surrogates)
 
     def changed_since(self, table: Table, load_no: int = 0) -> DataFrame:
