@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tiffin.runtime.session import configure
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ROW = 96
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -88,9 +90,17 @@ def broadcast_if_small(table: DataFrame, payload_bytes: Column | int = 0) -> Dat
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the shuffle files of finished writes now, not at its next periodic sweep."""
-    spark._jvm.System.gc()
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later sweep."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        # Of callers that overlap, only the one that turned the setting on turns it off.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -33,7 +33,7 @@ from tiffin.llm.frames import (
     broadcast_if_small,
     map_blocks,
     merge_spans,
-    release_shuffles,
+    shuffles_freed,
 )
 from tiffin.llm.suffix_array import permuted_lcp, suffix_array
 from tiffin.llm.texts import Texts, binary_array
@@ -57,13 +57,11 @@ def repeated_spans(
     if length < 1:
         raise ValueError("length must be positive")
     spark, texts = documents.sparkSession, bodies(documents).where(F.length("body") >= length)
-    with Scratch(spark) as scratch:
+    with shuffles_freed(spark), Scratch(spark) as scratch:
         copies, lookalikes = _whole_copies(texts, scratch)
         suspects = _suspects(texts, lookalikes, length).join(copies, "row_key", "left_anti")
         suspects = scratch.keep(suspects)
-        release_shuffles(spark)
         pieces = _spread_pieces(_cut_out(texts, suspects, length), length, shard_bytes, scratch)
-        release_shuffles(spark)
         total = pieces.select(F.sum("size")).first()[0] or 0
         shard = F.pmod("anchor", F.lit(max(1, math.ceil(total / shard_bytes))))
         firsts = (
@@ -89,7 +87,6 @@ def remove_repeats(
     ordered by a hash. Further columns are ignored, and no rows give no rows.
     """
     spans = repeated_spans(documents, length, shard_bytes)
-    release_shuffles(documents.sparkSession)
     return map_blocks(
         _with_spans(bodies(documents), spans, "left"),
         _apply_spans,
