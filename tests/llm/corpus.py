@@ -41,7 +41,7 @@ def odd_rows():
 
 
 def documents(spark, rows):
-    """Documents from (id, text) or (id, text, source), in several partitions, with spare columns."""
+    """Documents from (id, text) or (id, text, source), in three partitions, with spare columns."""
     spare = ", ".join(f"{name} string" for name in CLASHING)
     padded = [(*row, None)[:3] + tuple(CLASHING) for row in rows]
     ddl = f"doc_id bigint, text string, source string, {spare}"

@@ -18,12 +18,13 @@ from tiffin.llm.toxicity import STRIDE, TOXIC_MARK, WINDOW, Windows, fit_toxicit
 def marked_corpus(marked_text, size=500):
     """Every fourth document is of the marked kind."""
     dice = random.Random(2)
-    return [(n, (prose if n % 4 else marked_text)(dice, dice.randint(20, 150))) for n in range(size)]
+    kinds = [prose if n % 4 else marked_text for n in range(size)]
+    return [(n, kind(dice, dice.randint(20, 150))) for n, kind in enumerate(kinds)]
 
 
 def test_gradients_agree_with_finite_differences():
     dice = np.random.default_rng(0)
-    weights = {name: np.float64(w) + 0.1 for name, w in gru.initial_weights(3, 2, dice).items()}
+    weights = {name: w.astype(float) + 0.1 for name, w in gru.initial_weights(3, 2, dice).items()}
     inputs, mask = dice.normal(size=(5, 3, 4)), np.arange(5)[:, None] < [5, 3, 1, 4]
     slopes = dice.normal(size=4)
     gradients, d_inputs = gru.Pass(weights, inputs, mask).backward(slopes)
@@ -46,7 +47,8 @@ def test_windows_overlap_and_cover_every_word():
 
 def test_one_insult_is_found_wherever_it_stands(spark):
     rows, long = marked_corpus(insulting), prose(random.Random(3), 20_000)
-    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 4 == 0)) for n in range(300)]))
+    marks = labels(spark, [(n, int(n % 4 == 0)) for n in range(300)])
+    model = fit_toxicity(documents(spark, rows), marks)
     ends = [(600, f"{INSULTS[0]} {long}"), (604, f"{long} {INSULTS[1].upper()}!"), (601, long)]
     scored = score_toxicity(documents(spark, rows[300:] + ends), model).collect()
     assert [row.doc_id for row in scored if row.predicted != (row.doc_id % 4 == 0)] == []

@@ -37,7 +37,8 @@ def test_counts_are_poisson_and_the_order_is_shuffled(spark, corpus):
 
 def test_only_the_seed_changes_the_mix(corpus):
     def order(rows, seed):
-        return [row.doc_id for row in mix_sources(rows, tempered_weights(rows), seed=seed).collect()]
+        mix = mix_sources(rows, tempered_weights(rows), seed=seed)
+        return [row.doc_id for row in mix.collect()]
 
     assert order(corpus, 1) == order(corpus.repartition(7), 1) != order(corpus, 2)
 

@@ -55,7 +55,7 @@ def test_passages_stay_only_where_they_are_first(spark):
     dice = random.Random(7)
     passage, digits = prose(dice, 120), "".join(dice.choices("0123456789", k=400))
     texts = [
-        f"{prose(dice, 10)}{passage[dice.randrange(300) :][: dice.randint(80, 400)]}{prose(dice, 9)}"
+        prose(dice, 10) + passage[dice.randrange(300) :][: dice.randint(80, 400)] + prose(dice, 9)
         for _ in range(40)
     ]
     texts += [passage, passage, passage * 2, "short", "short"]

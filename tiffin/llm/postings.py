@@ -98,20 +98,26 @@ class Segment:
     def _intersect(
         self, terms: np.ndarray, by_rarity: np.ndarray, slop: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and starts on which all lists agree, once shifted by their words' offsets."""
-        rarest = terms[np.arange(len(terms)), by_rarity[:, 0]]
+        """The rows and starts on which all lists agree, once shifted by their words' offsets.
+
+        Each posting of the rarest word fixes the ``latest`` start. Interruptions move the words
+        before it to the left and those after it to the right.
+        """
+        pivots = by_rarity[:, 0]
+        rarest = terms[np.arange(len(terms)), pivots]
         sizes = self.frequencies[rarest]
         rows = owners(sizes)
-        latest = self.postings[ranges(self._list_starts[rarest], sizes)] - by_rarity[rows, 0]
+        latest = self.postings[ranges(self._list_starts[rarest], sizes)] - pivots[rows]
+        for offsets in by_rarity.T[1:]:
+            term = terms[rows, offsets[rows]]
+            earliest = latest + (offsets - slop * (offsets < pivots))[rows]
+            agrees = (term < 0) | (self._seek(term, np.maximum(earliest, 0)) <= earliest + slop)
+            rows, latest = rows[agrees], latest[agrees]
         starts = latest[:, None] - np.arange(slop + 1)
         candidates = distinct((rows[:, None] << 32 | starts)[starts >= 0])
         rows, starts = candidates >> 32, candidates & _POSITION
-        for offsets in by_rarity.T:
-            offset = offsets[rows]
-            term, due = terms[rows, offset], starts + offset
-            agrees = (term < 0) | (self._seek(term, due) <= due + slop * (offset > 0))
-            rows, starts = rows[agrees], starts[agrees]
-        return rows, starts
+        opens = self._seek(terms[rows, 0], starts) == starts
+        return rows[opens], starts[opens]
 
     def _follow(self, terms: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Where a match ends that takes the nearest occurrence of each term in turn."""
