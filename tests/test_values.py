@@ -150,7 +150,8 @@ def test_nesting_of_any_depth_is_read_and_still_checked():
 
 def test_an_id_is_filed_under_the_month_in_which_it_was_given_out(spark):
     cases = {timed_id("2024-01-31 23:59:59"): "2024-01", timed_id("2024-02-01"): "2024-02"}
-    cases |= dict.fromkeys([timed_id("1999-01-01"), f"{timed_id('2024-02-01')}0", "", None], "other")
+    untimed = [timed_id("1999-01-01"), f"{timed_id('2024-02-01')}0", "", None]
+    cases |= dict.fromkeys(untimed, "other")
     assert evaluate(spark, month_of("text", "string"), cases) == list(cases.values())
 
 

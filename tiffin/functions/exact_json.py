@@ -152,7 +152,9 @@ def field_types(text: Column | str) -> Column:
     return _per_text(text, "array<struct<field_name string, json_type string>>", lambda _: describe)
 
 
-def _per_text(text: Column | str, result: str, plan: Callable[[Codec], Use], **style: Any) -> Column:
+def _per_text(
+    text: Column | str, result: str, plan: Callable[[Codec], Use], **style: Any
+) -> Column:
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -177,7 +179,7 @@ def _reader(kind: DataType, codec: Codec) -> Use:
     if isinstance(kind, MapType):
         fit = _reader(kind.valueType, codec)
         return lambda value: (
-            {_utf8(name): fit(part) for name, part in value.items()} if type(value) is dict else None
+            {_utf8(key): fit(part) for key, part in value.items()} if type(value) is dict else None
         )
     if isinstance(kind, StringType):
         return lambda value: (

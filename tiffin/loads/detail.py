@@ -163,7 +163,8 @@ def load_products(warehouse: Warehouse) -> Counts:
             listed = owners.pick(listings, "restaurant_id")
             owned = warehouse.read(DM_PRODUCTS, owners, by="restaurant_id")
             touched = run.keys(listed.select("product_id"), owned.select("product_id"))
-            listings = touched.pick(listings, "product_id").union(listed.where("product_id is null"))
+            nameless = listed.where("product_id is null")
+            listings = touched.pick(listings, "product_id").union(nameless)
         return run.commit(detail.listed_products(listings), scope=menus)
 
 

@@ -119,7 +119,7 @@ def as_feed(rows: DataFrame, record: str) -> DataFrame:
 def deliveries(staged: DataFrame) -> DataFrame:
     """A row per staged delivery. Spark wrote its JSON from typed columns, and reads it back."""
     record = F.from_json("object_value", FEED_RECORD, {"maxStringLen": str(2**31 - 1)})
-    parsed = computed_once(staged.select("record_no", "update_ts", "object_value"), "record", record)
+    parsed = computed_once(staged, "record", record)
     return feed_deliveries(parsed.selectExpr("record_no", "update_ts as fetched_ts", "record.*"))
 
 

@@ -61,7 +61,8 @@ def _disagreements(table: Table, stored: DataFrame, rebuilt: DataFrame) -> DataF
         f"'{table.name}' as table_name",
         f"{first} as key_1",
         f"{_REST_OF_KEY.get(table, repr(''))} as key_2",
-        "decode(change, 'deleted', 'stored_only', 'inserted', 'rebuilt_only', 'different') as drift",
+        """case change when 'deleted' then 'stored_only' when 'inserted' then 'rebuilt_only'
+                       else 'different' end as drift""",
         f"if(change = 'updated', concat_ws(',', {changed}), null) as changed_columns",
         *(
             f"cast({f'{side}.{amount}' if amount else 'null'} as {MONEY}) as {name}_amount"

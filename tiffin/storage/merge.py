@@ -100,7 +100,8 @@ class Merge:
     def applied(self, current: DataFrame, differences: DataFrame) -> DataFrame:
         """Stored and held rows once the differences have been made."""
         untouched = _join(current, differences, self._slot, "left_anti")
-        return untouched.unionByName(differences.where("row_change != 'deleted'").drop("row_change"))
+        written = differences.where("row_change != 'deleted'").drop("row_change")
+        return untouched.unionByName(written)
 
     @property
     def _meets_stored(self) -> str:

@@ -41,7 +41,11 @@ from tiffin.storage.table import MONTH, Table
 from tiffin.streaming.base import LAYER, StreamJob
 
 # The static tables that grow with the orders, and the column by which a batch picks from them.
-_ORDER_COLUMNS = {STG_ORDERS: "order_key", STG_DELIVERIES: "order_id", STG_BONUS_EVENTS: "order_key"}
+_ORDER_COLUMNS = {
+    STG_ORDERS: "order_key",
+    STG_DELIVERIES: "order_id",
+    STG_BONUS_EVENTS: "order_key",
+}
 
 
 def _live(mart: Mart, name: str) -> Mart:

@@ -44,10 +44,12 @@ def sync(
     """
     spark, run_time = warehouse.spark, run_time or now()
     cursors, next_window = warehouse.cursors("stg"), WINDOW_START.at(run_time - systems.lookback)
-    since = None if backfill else WINDOW_START.position(cursors.load(WINDOW_WORKFLOW) or next_window)
+    window = cursors.load(WINDOW_WORKFLOW) or next_window
+    since = None if backfill else WINDOW_START.position(window)
     cursors.save(WINDOW_WORKFLOW, WINDOW_START.at(since))
     positions = {
-        source: Run(warehouse, table).position(cursor) for table, source, cursor in WORKFLOWS.values()
+        source: Run(warehouse, table).position(cursor)
+        for table, source, cursor in WORKFLOWS.values()
     }
     lost = {}
 
