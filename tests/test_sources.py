@@ -8,7 +8,7 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support.compare import assert_rows, stored
+from tests.support.compare import assert_rows, bag, stored
 from tests.support.frames import frame
 from tiffin import catalog
 from tiffin.loads.staging import load_documents
@@ -217,3 +217,13 @@ def test_syncing_pulls_the_changes_of_all_three_systems(spark, warehouse, tmp_pa
     counts = [stored(warehouse, table).count() for table in catalog.STAGING_TABLES]
     assert counts == [1, 1, 2, 1, 1, 1, 1, 2]
     assert warehouse.changed_since(catalog.STG_BONUS_EVENTS, load_no=1).count() == 1
+
+
+def test_the_pages_of_one_poll_are_shared_among_tasks(spark, settings, many_partitions):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bodies = ['[{"_id": "c"}]'] * 200 + ["[]", '[{"_id": "past the end"}]']
+    rows = [(page, 7, NOON, page * 50, body) for page, body in enumerate(bodies)]
+    answers = frame(spark, SCHEMAS["courier_pages"], rows)
+    for result in pages.before_end(answers), pages.scan(answers, records.COURIER):
+        shares = bag(result.selectExpr("spark_partition_id()"))
+        assert shares.total() == 200 and max(shares.values()) < 100

@@ -20,10 +20,17 @@ def before_end(pages: DataFrame, whole_polls: DataFrame | None = None) -> DataFr
 
     If ``pages`` may hold only a part of a poll, ends are looked for in ``whole_polls``.
     """
-    empty_pages = (pages if whole_polls is None else whole_polls).where(IS_EMPTY)
-    ends = summarize(empty_pages, ["poll_id"], "min(page_offset) as end_offset")
+    return _sliced_before_end(pages, pages if whole_polls is None else whole_polls).drop("slice")
+
+
+def _sliced_before_end(pages: DataFrame, whole_polls: DataFrame) -> DataFrame:
+    """One poll may be all the pages, so each ``slice`` of its offsets meets a copy of its end."""
+    ends = summarize(whole_polls.where(IS_EMPTY), ["poll_id"], "min(page_offset) as end_offset")
+    slices = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    copies = ends.selectExpr("*", f"explode(sequence(0, {slices - 1})) as slice")
     return (
-        pages.join(splittable(ends), "poll_id", "left")
+        pages.selectExpr("*", f"pmod(hash(page_offset), {slices}) as slice")
+        .join(splittable(copies), ["poll_id", "slice"], "left")
         .where("end_offset is null or page_offset < end_offset")
         .drop("end_offset")
     )
@@ -41,8 +48,10 @@ def elements(pages: DataFrame, schema: str) -> DataFrame:
 
 def scan(pages: DataFrame, schema: str) -> DataFrame:
     """The ``elements`` of each poll, read to its end, from each offset's last usable answer."""
-    usable = before_end(pages).where(well_formed("body", ARRAY))
-    return elements(latest_per_key(usable, ["poll_id", "page_offset"], ["page_id"]), schema)
+    usable = _sliced_before_end(pages.where(well_formed("body", ARRAY)), pages)
+    # An offset has one slice. Naming it spares the bodies a second shuffle.
+    last = latest_per_key(usable, ["poll_id", "slice", "page_offset"], ["page_id"])
+    return elements(last.drop("slice"), schema)
 
 
 def offsets(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -72,7 +72,7 @@ def sync(
             return systems.bonus_tables(spark, BONUS_TABLES[source], after_id)
         if source == "courier_pages":
             return polled("couriers")
-        return as_feed(polled("deliveries", since))
+        return scratch.keep(as_feed(polled("deliveries", since)))
 
     with Scratch(spark) as scratch:
         counts = load_staging(warehouse, Sources(spark, open_table))
