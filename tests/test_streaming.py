@@ -10,6 +10,7 @@ from tests.support.background import started_ahead
 from tests.support.compare import assert_rows
 from tests.support.model import Model
 from tests.support.world import at, town, write_rows
+from tiffin.plans import detail
 from tiffin.plans.views import Preview
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming.detail import Deliveries, LinePayments, Products
@@ -117,3 +118,46 @@ def test_an_open_order_counts_while_a_delivery_shares_its_instant(spark, warehou
     world.now = at("2023-03-02")
     world.delivery("unrelated", "elsewhere", "2023-01-10 12:00:01", "c2")
     assert_rows(paid_after_arrival("second.parquet"), [])
+
+
+def arrive(job, world, inbox, name):
+    for source in job.sources:
+        write_rows(source, world[source], inbox / source / f"{name}.parquet")
+        world[source].clear()
+    job.start(str(inbox)).awaitTermination()
+
+
+def test_a_repeated_poll_restates_only_orders_of_several_deliveries(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    world = town()
+    world.sale("steady", "2023-01-10")
+    world.sale("shared", "2023-02-10")
+    world.delivery("rival", "shared", "2023-02-10 12:40:00", "c2")
+    job = CourierLedger(warehouse, Preview.of_folder(spark, world.write(tmp_path)))
+    arrive(job, world, tmp_path, "first")
+    assert_rows(job.result().select("courier_id", "settlement_month"), [("c1", 1), ("c2", 2)])
+
+    def watched(orders, *parents):
+        restated.extend(orders.select("order_key").collect())
+        return link(orders, *parents)
+
+    restated, link = [], detail.orders
+    monkeypatch.setattr(detail, "orders", watched)
+    world.now = at("2023-03-02")
+    world.delivery("d-steady", "steady", "2023-01-10 12:30:00")
+    world.delivery("d-shared", "shared", "2023-02-10 12:30:00")
+    arrive(job, world, tmp_path, "second")
+    assert_rows(job.result().select("courier_id", "settlement_month"), [("c1", 1), ("c1", 2)])
+    assert_rows(restated, [("shared",)])
+
+
+def test_a_repeated_poll_meets_the_static_tables_of_a_restarted_job(spark, warehouse, tmp_path):
+    world = town()
+    world.delivery("d-late", "late", "2023-01-10 12:30:00")
+    for arrival, paid in ("first", []), ("second", [("c1",)]):
+        job = CourierLedger(warehouse, Preview.of_folder(spark, world.write(tmp_path)))
+        arrive(job, world, tmp_path, arrival)
+        assert_rows(job.result().select("courier_id"), paid)
+        world.now = at("2023-03-02")
+        world.sale("late", "2023-01-10")

@@ -7,10 +7,12 @@ finish, and each step gives the same result again.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tiffin.catalog import (
     DM_COURIERS,
@@ -25,12 +27,12 @@ from tiffin.catalog import (
     STG_ORDERS,
 )
 from tiffin.functions.keys import month_of
-from tiffin.functions.times import TIME
+from tiffin.functions.times import TIME, literal
 from tiffin.loads.marts import commit_totals, refresh
 from tiffin.loads.run import Run
 from tiffin.loads.warehouse import now
 from tiffin.operators.batches import past
-from tiffin.operators.lookups import Keys, SomeKeys, splittable
+from tiffin.operators.lookups import ALL_KEYS, Keys, SomeKeys, repeated_keys, splittable
 from tiffin.operators.rules import loadable, with_rejects
 from tiffin.operators.versions import latest_per_key
 from tiffin.plans import detail, records, staging
@@ -146,7 +148,7 @@ class CourierLedger(_LiveMart):
     deliveries = Table(
         LAYER,
         "delivery_records",
-        DM_DELIVERIES.types,
+        {**DM_DELIVERIES.types, "inputs_id": "bigint"},
         DM_DELIVERIES.key,
         filed_by="delivery_id",
         held_by="update_ts",
@@ -155,40 +157,78 @@ class CourierLedger(_LiveMart):
     by_order = replace(ORDER_DELIVERIES, layer=LAYER)
     working_tables = (deliveries, by_order, mart.totals, mart.payees)
 
+    @cached_property
+    def _inputs_id(self) -> int:
+        """Marks the records that have met this job's copy of the static tables."""
+        return secrets.randbits(63)
+
     def apply(self, batch: DataFrame) -> None:
         """The records are stored last, so that a replay still finds the ones that they replace."""
         warehouse, all_orders = self.warehouse, self._inputs[STG_ORDERS]
         with Run(warehouse, self.mart.totals) as run:
-            fresh = run.scratch.keep(records.feed_deliveries(staging.newest_feed_records(batch)))
-            replaced = warehouse.read(self.deliveries, SomeKeys(fresh.select("delivery_id")))
-            versions = run.scratch.keep(fresh.unionByName(replaced))
-            touched = self._touched_orders(run, versions)
+            fresh = run.scratch.keep(self._news(batch))
+            edited = fresh.where("is_edit")
+            pairs = edited.selectExpr("order_id as order_key", "delivery_id").dropna()
+            warehouse.upsert(self.by_order, pairs, unique=True)
+
+            touched = self._touched_orders(run, fresh) if run.incremental else ALL_KEYS
             orders = touched.pick(all_orders, "order_key")
             naming = warehouse.read(self.by_order, touched)
             named, placed = side_by_side(
                 warehouse.spark, run.keys, [naming.select("delivery_id"), orders.select("order_ts")]
             )
-            coinciding = self._newest(versions, placed, "delivery_ts")
+            coinciding = self._newest(edited, placed, "delivery_ts")
             instants = detail.timestamps(placed.pick(all_orders, "order_ts"), coinciding)
-            delivery_records = run.scratch.keep(self._newest(versions, named, "delivery_id"))
-            self._restate(run, touched, orders, delivery_records, loadable(instants))
+            current = self._newest(named.pick(fresh, "delivery_id"), named, "delivery_id")
+            self._restate(run, touched, orders, run.scratch.keep(current), loadable(instants))
 
-            pairs = fresh.selectExpr("order_id as order_key", "delivery_id").dropna()
-            warehouse.upsert(self.by_order, pairs, unique=True)
-            anonymous = records.feed_deliveries(batch.where("delivery_id is null"))
-            rows = with_rejects(fresh, id_missing=anonymous)
-            warehouse.upsert(self.deliveries, rows, version=records.DELIVERY_VERSION)
+            anonymous = records.feed_deliveries(batch.where("delivery_id is null")).distinct()
+            rows = with_rejects(fresh.select(*self.deliveries.columns), id_missing=anonymous)
+            warehouse.upsert(self.deliveries, rows, version=records.DELIVERY_VERSION, unique=True)
 
-    def _newest(self, versions: DataFrame, keys: Keys, by: str) -> DataFrame:
-        """The newest record of each of the batch's deliveries, and of some stored ones."""
-        known = versions.unionByName(self.warehouse.read(self.deliveries, keys, by))
-        return latest_per_key(known, self.deliveries.key, records.DELIVERY_VERSION)
+    def _news(self, batch: DataFrame) -> DataFrame:
+        """The records that become their delivery's newest, with the order and instant they replace.
 
-    def _touched_orders(self, run: Run, versions: DataFrame) -> Keys:
-        """The orders that an old or new version of a delivery names or shares an instant with.
+        Polls overlap, so most only repeat the stored values. For the others ``is_edit`` is true.
+        """
+        table, version = self.deliveries, records.DELIVERY_VERSION
+        months = SomeKeys(batch.select("delivery_id")).months
+        stored = self.warehouse.read_months(table, months, "delivery_id").alias("old")
+        newest = records.feed_deliveries(staging.newest_feed_records(batch))
+        offered = newest.selectExpr("*", f"{literal(self._inputs_id)} as inputs_id").alias("new")
+        old, new = (", ".join(f"{side}.{name}" for name in version) for side in ("old", "new"))
+        same = (f"old.{name} <=> new.{name}" for name in table.columns if name not in version)
+        return (
+            offered.join(stored, F.expr("new.delivery_id = old.delivery_id"), "left")
+            .where(f"struct({new}) >= struct({old})")
+            .selectExpr(
+                "new.*",
+                f"not ({' and '.join(same)}) as is_edit",
+                "nullif(old.order_id, new.order_id) as former_order_id",
+                "nullif(old.delivery_ts, new.delivery_ts) as former_ts",
+            )
+        )
+
+    def _newest(self, fresh: DataFrame, keys: Keys, by: str) -> DataFrame:
+        """The newest record of some of the batch's deliveries, and of some stored ones."""
+        stored = self.warehouse.read(self.deliveries, keys, by)
+        fresh = fresh.select(stored.columns)
+        if not self.warehouse.statistics(self.deliveries).stored_rows:
+            return fresh
+        return latest_per_key(fresh.union(stored), self.deliveries.key, records.DELIVERY_VERSION)
 
-        An unfinished order counts only while a delivery or a finished order has its instant.
+    def _touched_orders(self, run: Run, fresh: DataFrame) -> Keys:
+        """The orders that an edit names or shares an instant with, before or after it.
+
+        An unfinished order counts only while a delivery or a finished order has its instant. A
+        repeat matters only to an order of several deliveries, where the one polled last wins.
         """
+        edited, repeated = fresh.where("is_edit"), fresh.where("not is_edit")
+        instants = SomeKeys(edited.selectExpr("explode(array(delivery_ts, former_ts)) as ts"))
         unfinished = self._inputs[STG_ORDERS].where(f"({detail.IS_FINISHED}) is not true")
-        coinciding = SomeKeys(versions.select("delivery_ts")).pick(unfinished, "order_ts")
-        return run.keys(versions.select("order_id"), coinciding.select("order_key"))
+        naming = self.warehouse.read(self.by_order, SomeKeys(repeated.select("order_id")))
+        return run.keys(
+            edited.selectExpr("explode(array(order_id, former_order_id)) as order_key"),
+            instants.pick(unfinished, "order_ts").select("order_key"),
+            repeated_keys(naming, ["order_key"]).select("order_key"),
+        )
