@@ -10,6 +10,7 @@ from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_rows, bag, data_files, stored
 from tests.support.frames import frame
@@ -202,3 +203,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_upsert_shuffles_stored_rows_once_and_leaves_no_spare_copy(
+    spark, warehouse, stock, settings, monkeypatch
+):
+    table = replace(STOCK, keeps_rejects=True)
+    warehouse.upsert(table, stock(**{JANUARY: 1, FEBRUARY: 1}))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def watched(writer, *path, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *path, **options)
+
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    counts = warehouse.upsert(table, stock(**{JANUARY: 1, FEBRUARY: 2, MARCH: 3}), unique=True)
+    assert counts == Counts(inserted_rows=1, changed_rows=1, stored_rows=3)
+    assert_rows(warehouse.changed_since(table), [(JANUARY, 1, 1), (FEBRUARY, 2, 2), (MARCH, 3, 2)])
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]
+    assert not warehouse.folder.find("_temporary-*")

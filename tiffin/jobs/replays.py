@@ -30,9 +30,10 @@ from tiffin.loads.warehouse import load_warehouse
 from tiffin.operators.groups import summarize
 from tiffin.operators.parsing import with_payload
 from tiffin.plans.staging import newest_feed_records
-from tiffin.reports.drift import AUDITED_TABLES, drift
+from tiffin.reports.drift import AUDITED_TABLES, drift_from, rebuild
 from tiffin.reports.payouts import restatements
 from tiffin.runtime.scratch import keep
+from tiffin.runtime.session import together
 from tiffin.sources.tables import Sources
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Warehouse
@@ -130,7 +131,12 @@ def warehouse_drift_audit(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
     """Find the rows and payouts in which a warehouse loaded in two runs differs from a rebuild."""
-    return drift(*_two_runs(spark, data_dir, AUDITED_TABLES, cut))
+    (warehouse, _), rebuilt = together(
+        spark,
+        lambda: _two_runs(spark, data_dir, AUDITED_TABLES, cut),
+        lambda: rebuild(Sources.in_folder(spark, data_dir)),
+    )
+    return drift_from(warehouse, rebuilt)
 
 
 def settlement_refresh(

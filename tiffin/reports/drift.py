@@ -6,6 +6,7 @@ tables and goes on counting towards payouts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,11 +41,21 @@ def drift(warehouse: Warehouse, sources: Sources) -> DataFrame:
     ``drift`` is stored_only, rebuilt_only or different, the last with its ``changed_columns``.
     Tables that carry money show each side's amount. Nothing in the warehouse is written.
     """
+    return drift_from(warehouse, rebuild(sources))
+
+
+def rebuild(sources: Sources) -> dict[Table, DataFrame]:
+    """The audited tables as a first load would store them. This needs no warehouse."""
     preview = Preview(sources)
     preview.kept(FCT_PRODUCT_SALES)
+    return dict(zip(AUDITED_TABLES, preview.tables(*AUDITED_TABLES)))
+
+
+def drift_from(warehouse: Warehouse, rebuilt: Mapping[Table, DataFrame]) -> DataFrame:
+    """The ``drift`` from a ``rebuild`` made earlier, such as while the warehouse was loading."""
     parts = [
-        _disagreements(table, warehouse.read(table).select(*table.columns), rebuilt)
-        for table, rebuilt in zip(AUDITED_TABLES, preview.tables(*AUDITED_TABLES))
+        _disagreements(table, warehouse.read(table).select(*table.columns), rows)
+        for table, rows in rebuilt.items()
     ]
     return reduce(DataFrame.union, parts)
 

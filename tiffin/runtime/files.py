@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -49,6 +50,15 @@ class Folder:
         """Create an empty folder."""
         self._files.mkdirs(self._at(relative))
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The name of a new folder, which readers skip and which is removed on exit."""
+        own = f"_temporary-{uuid4().hex}"
+        try:
+            yield own
+        finally:
+            self._files.delete(self._at(own), True)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not in use."""
         destination = self._at(target)
