@@ -19,6 +19,9 @@ REQUIRED_SETTINGS = {
     # If a union kept its partitioning, a lookup would join it in place, where a hot key cannot
     # be split.
     "spark.sql.unionOutputPartitioning": "false",
+    # Parsed JSON takes many times the space of its text, and a Python worker keeps what it has
+    # once taken. A text that is larger than this still passes whole.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
 # A load is many short queries, so what it costs to build and compile each one adds up.
