@@ -1,6 +1,7 @@
 """The properties of physical plans that matter on a cluster."""
 
 from datetime import datetime
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
@@ -10,7 +11,7 @@ from tiffin.loads.staging import load_staging
 from tiffin.loads.warehouse import load_warehouse
 from tiffin.operators.batches import past
 from tiffin.operators.lookups import SomeKeys, flag_missing, splittable
-from tiffin.plans import records, staging
+from tiffin.plans import detail, records, staging
 from tiffin.plans.views import RECIPES, Preview
 from tiffin.runtime.scratch import keep
 from tiffin.sources.tables import Sources
@@ -86,3 +87,18 @@ def test_a_lookup_splits_the_children_of_a_hot_key(spark, settings, warehouse, p
     looked_up = flag_missing(children, "k", prepare(children.select("k").distinct()), "missing")
     assert len(looked_up.collect()) == 30000
     assert "skew=true" in plan(looked_up)
+
+
+def test_payments_are_parsed_while_orders_are_linked(sources, warehouse, monkeypatch):
+    def meeting(build):
+        def wait_and_build(*inputs):
+            both.wait()
+            return build(*inputs)
+
+        return wait_and_build
+
+    both = Barrier(2, timeout=30)
+    monkeypatch.setattr(records, "payment_lines", meeting(records.payment_lines))
+    monkeypatch.setattr(detail, "orders", meeting(detail.orders))
+    counts = load_warehouse(warehouse, sources, [catalog.FCT_PRODUCT_SALES])
+    assert counts[catalog.FCT_PRODUCT_SALES].stored_rows > 0

@@ -250,14 +250,14 @@ def load_sales(warehouse: Warehouse) -> Counts:
 _WAVES = (
     {
         ORDER_RECORDS: load_order_records,
-        MENU_LISTINGS: load_listings,
         DM_USERS: load_users,
         DM_RESTAURANTS: load_restaurants,
         DM_COURIERS: load_couriers,
     },
-    {DM_TIMESTAMPS: load_timestamps, DM_PRODUCTS: load_products, BONUS_PAYMENTS: load_payments},
+    {DM_TIMESTAMPS: load_timestamps, MENU_LISTINGS: load_listings},
     {DM_DELIVERIES: load_deliveries, ORDER_DELIVERIES: load_order_deliveries},
-    {DM_ORDERS: load_orders},
+    # Linking orders is many short steps. What only the fact needs uses the cores between them.
+    {DM_ORDERS: load_orders, DM_PRODUCTS: load_products, BONUS_PAYMENTS: load_payments},
     {FCT_PRODUCT_SALES: load_sales},
 )
 _WORKING_TABLES = {
