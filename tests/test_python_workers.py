@@ -3,6 +3,12 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_rows
+from tests.support.frames import frame
+from tests.support.world import at
+from tiffin.plans import records, staging
+from tiffin.sources.tables import SCHEMAS
+
 
 def test_large_texts_reach_python_a_few_at_a_time_and_whole(spark):
     def sizes(texts):
@@ -13,3 +19,17 @@ def test_large_texts_reach_python_a_few_at_a_time_and_whole(spark):
     seen = [row[0] for row in texts.select(F.arrow_udf(sizes, "array<bigint>")("text")).collect()]
     assert max(at_once for at_once, _ in seen) < 10
     assert sum(length for _, length in seen) == 99 * 200000 + 3000000
+
+
+def workers_per_task(rows):
+    stages = rows._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    branches = (branch for stage in stages for branch in stage.split("Scan"))
+    return max(branch.count("ArrowEvalPython") for branch in branches)
+
+
+def test_one_worker_both_normalises_and_reads_a_document(spark):
+    version = ("o1", at("2023-03-01"), '{"user": {"id": {"$oid": "u1"}}}')
+    staged = staging.usable_documents(frame(spark, SCHEMAS["order_docs"], [version]))
+    orders = records.orders(staged).where("user_id is not null").select("order_key", "user_id")
+    assert workers_per_task(orders) == 1
+    assert_rows(orders, [("o1", "u1")])

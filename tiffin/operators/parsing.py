@@ -12,8 +12,9 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a one-element ``explode``.
 
     Through a plain projection, Spark would push later filters down, each with its own copy of it.
+    The value is projected first, so that it shares one Python worker with a function that feeds it.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_payload(rows: DataFrame, column: str, schema: str, wrapped: bool = False) -> DataFrame:
