@@ -33,3 +33,11 @@ def test_one_worker_both_normalises_and_reads_a_document(spark):
     orders = records.orders(staged).where("user_id is not null").select("order_key", "user_id")
     assert workers_per_task(orders) == 1
     assert_rows(orders, [("o1", "u1")])
+
+
+def test_one_worker_reads_both_the_couriers_of_a_page_and_their_ids(spark):
+    page = (1, 1, at("2023-03-01"), 0, '[{"_id": "c1"}, null, {"_id": 1.50}]')
+    couriers = staging.couriers(frame(spark, SCHEMAS["courier_pages"], [page]))
+    assert workers_per_task(couriers) == 1
+    expected = [("c1", '{"_id":"c1"}'), (None, "null"), ("1.50", '{"_id":1.50}')]
+    assert_rows(couriers.select("object_id", "object_value"), expected)

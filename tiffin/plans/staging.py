@@ -8,12 +8,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.exact_json import ARRAY, canonical_json, well_formed
+from tiffin.functions.exact_json import ARRAY, canonical_json, read_json, well_formed
 from tiffin.functions.times import read_time, seconds_between
-from tiffin.operators.parsing import computed_once, with_payload
+from tiffin.operators.parsing import computed_once, unnest
 from tiffin.operators.rules import IS_LOADED, Rule, check, loadable, with_rejects
 from tiffin.operators.versions import latest_or_keyless, latest_per_key
-from tiffin.plans.pages import elements
 
 # Of several versions the greatest wins. The text only settles ties, whatever the row order.
 DOCUMENT_VERSION = ("update_ts", "document")
@@ -67,7 +66,11 @@ def usable_documents(versions: DataFrame, key: Sequence[str] = ("object_id",)) -
 
 def couriers(pages: DataFrame) -> DataFrame:
     """One envelope per courier, from the newest record, stamped with the time of its poll."""
-    records = with_payload(elements(pages, "binary"), "record", "struct<_id string>")
+    # Both are read from the page. Reading ids from the records would take a second Python worker.
+    listed = F.arrays_zip(
+        read_json("body", "array<binary>"), read_json("body", "array<struct<_id string>>")
+    ).cast("array<struct<record binary, payload struct<_id string>>>")
+    records = unnest(computed_once(pages, "listed", listed).drop("body"), "listed")
     records = records.selectExpr("*", "payload._id as object_id")
     newest = latest_or_keyless(records, "object_id", ["fetched_ts", "page_id", "position"])
     stamp = ("fetched_ts as update_ts", "page_id")
