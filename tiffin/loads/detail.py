@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -203,13 +204,14 @@ def load_orders(warehouse: Warehouse) -> Counts:
 def _linked_orders(run: Run, touched: Keys) -> DataFrame:
     warehouse = run.warehouse
     orders = warehouse.read(ORDER_RECORDS, touched).drop("items")
-    # Three of the parents grow with the orders, so only their rows in use enter the joins.
+    # Three of the parents grow with the orders, so a small increment joins only their rows in use.
     in_use = [
         orders.select("user_id"),
         orders.select("order_ts"),
         warehouse.read(ORDER_DELIVERIES, touched).select("delivery_id"),
     ]
-    users, instants, named = side_by_side(warehouse.spark, run.keys, in_use)
+    keys_of = partial(run.parent_keys, touched)
+    users, instants, named = side_by_side(warehouse.spark, keys_of, in_use)
     return detail.orders(
         orders,
         warehouse.read(STG_DELIVERIES, named).withColumnRenamed("object_id", "delivery_id"),

@@ -39,7 +39,8 @@ def load_order_totals(warehouse: Warehouse) -> Counts:
         news = orders, sales, warehouse.read(ORDER_DELIVERIES, edited, by="delivery_id")
         touched = run.keys(*(rows.select("order_key") for rows in news))
         orders = warehouse.read(DM_ORDERS, touched)
-        deliveries = warehouse.read(DM_DELIVERIES, run.keys(orders.select("delivery_id")))
+        named = run.parent_keys(touched, orders.select("delivery_id"))
+        deliveries = warehouse.read(DM_DELIVERIES, named)
         totals = order_totals(warehouse.read(FCT_PRODUCT_SALES, touched), orders, deliveries)
         return commit_totals(run, totals, touched)
 

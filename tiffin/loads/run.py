@@ -20,6 +20,9 @@ from tiffin.storage.warehouse import Counts, Warehouse
 
 log = logging.getLogger(__name__)
 
+# An increment is large from so many keys on, if they are also this share of its table.
+_MANY_KEYS, _LARGE_SHARE = 10_000, 0.25
+
 
 class Run:
     """Hands a load its new input rows, and remembers where its cursors will stand afterwards.
@@ -120,6 +123,15 @@ class Run:
             return ALL_KEYS
         return SomeKeys(self.scratch.keep(reduce(DataFrame.union, columns).distinct()))
 
+    def parent_keys(self, touched: Keys, references: DataFrame) -> Keys:
+        """The keys to read a parent by: at least the ``references`` that the touched rows hold.
+
+        A large increment gets all keys, since picking its parents costs more than it saves.
+        """
+        sizes = self.warehouse.statistics(self.table)
+        large = max(_MANY_KEYS, _LARGE_SHARE * (sizes.stored_rows + sizes.held_rows))
+        return ALL_KEYS if touched.count >= large else self.keys(references)
+
     def commit(self, rows: DataFrame, unique: bool = True, **merging: Any) -> Counts:
         """Upsert rows, by default a plan's with one per key, and then save the cursors."""
         return self.finish(self.warehouse.upsert(self.table, rows, unique=unique, **merging))

@@ -7,6 +7,7 @@ and otherwise splits the children of a hot key over many tasks.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +54,11 @@ class Keys:
 
     Attributes:
         months: The partitions that can hold them, or ``None`` for all.
+        count: How many there are, repeats included.
     """
 
     months: Collection[str] | None = None
+    count: float = inf
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is one of the keys."""
@@ -83,13 +86,15 @@ class SomeKeys(Keys):
             f"sum(octet_length(string({key})) + {_BYTES_PER_ENTRY})",
             f"hex(string(min({key})))",
             f"hex(string(max({key})))",
+            "count(*)",
         ).collect()
         self.months = {month for month, *_ in measures}
+        self.count = sum(count for *_, count in measures)
         self._bytes = sum(size for _, size, *_ in measures)
         # In hexadecimal, a key is safe in SQL text whatever characters it holds.
         self._ranges = [
             f"between cast(string(x'{low}') as {kind}) and cast(string(x'{high}') as {kind})"
-            for _, _, low, high in sorted(measures)
+            for _, _, low, high, _ in sorted(measures)
         ]
 
     def pick(self, rows: DataFrame, column: str) -> DataFrame:

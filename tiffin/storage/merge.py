@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from tiffin.storage.table import LOAD_NO, MONTH, Table
 # The outcome of a row that only names a part of a batch's scope. It is never stored.
 _IN_SCOPE = "in_scope"
 _STAYS = "'existing' as row_change"
+# Fewer rows are not worth a task and a file of their own, and more make a task's sort spill.
+_FEWEST_ROWS, _MOST_ROWS = 2_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,16 @@ class Merge:
         place = ("outcome", MONTH, *table.key)
         values = [name for name in (*table.types, "failed_rules") if name not in table.key]
         rows = self._known(batch, stored, held).unionByName(offered)
-        paired = self._paired(rows, place, [*values, LOAD_NO])
+        # As one struct, the values pass the shuffle and the window without being decoded.
+        packed = rows.selectExpr(
+            *place,
+            "row_change",
+            f"{_struct([*values, LOAD_NO])} as row_values",
+            f"if({IS_SET_ASIDE}, {self._whole}, null) as row_slot",
+        )
+        # The slot spreads held rows that share a key, or have none, over many tasks.
+        dealt = _dealt(packed, [*table.key, "row_slot"], _partition_sizes(offered, stored, held))
+        paired = _paired(dealt, place).selectExpr("*", "row_values.*")
 
         updatable = values if self.update_columns is None else self.update_columns
         listed = [name for name in values if name in updatable]
@@ -120,21 +133,6 @@ class Merge:
             held = _deleted_if_among(held, batch.where(self._meets_held), subject)
         return stored.unionByName(held)
 
-    def _paired(self, rows: DataFrame, place: Sequence[str], values: Sequence[str]) -> DataFrame:
-        """Move each known row that is offered again into ``row_before`` of the offered one."""
-        slotted = rows.selectExpr("*", f"if({IS_SET_ASIDE}, {self._whole}, null) as row_slot")
-        # The hash spreads held rows that share a key, or have none, over many ranges.
-        hashed = slotted.selectExpr("*", "hash(row_slot) as row_hash")
-        # In the alphabet, both changes of a known row come before that of an offered one.
-        slot = f"over (partition by {', '.join(place)}, row_hash, row_slot order by row_change)"
-        before = _struct(f"lag({name}) {slot} as {name}" for name in values)
-        paired = hashed.repartitionByRange(*place, "row_hash").selectExpr(
-            *rows.columns,
-            f"if(lag(row_change) {slot} != 'inserted', {before}, null) as row_before",
-            f"lead(row_change) {slot} <=> 'inserted' as row_replaced",
-        )
-        return paired.where("row_change = 'inserted' or not row_replaced")
-
     @property
     def _meets_stored(self) -> str:
         return "true" if self.withdraws else IS_LOADED
@@ -161,6 +159,43 @@ def _struct(parts: Iterable[str]) -> str:
     return f"struct({', '.join(parts)})"
 
 
+def _partition_sizes(*parts: DataFrame) -> dict[str, int]:
+    """The number of rows in each outcome and month, largest first. No stored value is read."""
+    names = (part.selectExpr(f"outcome || {MONTH} as name") for part in parts)
+    sizes = reduce(DataFrame.union, names).groupBy("name").count().collect()
+    return dict(sorted(sizes, key=lambda size: -size[1]))
+
+
+def _dealt(rows: DataFrame, by: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
+    """Share rows evenly among tasks, with each partition in as few as its size allows.
+
+    Partitions are laid end to end, and a hash gives a row its place within its own. Ranges would
+    do as well, but Spark computes all rows a second time to find their bounds.
+    """
+    spans, total = [], 0
+    for name, size in sizes.items():
+        spans.append(f"'{name}', array({total}L, {size}L)")
+        total += size
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(total // _FEWEST_ROWS, cores * ceil(total / (cores * _MOST_ROWS))))
+    span = f"map({', '.join(spans)})[outcome || {MONTH}]"
+    place = f"{span}[0] + pmod(xxhash64({', '.join(by)}), {span}[1])"
+    task = f"int(({place}) * {tasks} div {total})" if tasks > 1 else "0"
+    return rows.selectExpr("*", f"{task} as row_hash").repartitionById(tasks, "row_hash")
+
+
+def _paired(rows: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Move each known row that is offered again into ``row_before`` of the offered one."""
+    # In the alphabet, both changes of a known row come before that of an offered one.
+    slot = f"over (partition by {', '.join(place)}, row_hash, row_slot order by row_change)"
+    paired = rows.selectExpr(
+        "*",
+        f"if(lag(row_change) {slot} != 'inserted', lag(row_values) {slot}, null) as row_before",
+        f"lead(row_change) {slot} <=> 'inserted' as row_replaced",
+    )
+    return paired.where("row_change = 'inserted' or not row_replaced")
+
+
 def _deleted_if_among(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     named = splittable(others.selectExpr(f"{on} as row_slot").distinct())
     return rows.join(named, F.expr(f"{on} = row_slot"), "left").selectExpr(
